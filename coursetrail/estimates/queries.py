@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.estimates import distinct, frequent, quantiles
-from coursetrail.matching.best import best_match, eligible_submissions
+from coursetrail.matching.best import best_match
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import scratch_path
 

@@ -22,13 +22,9 @@ EXTERNAL_TOOL_TYPES = ("external_tool", "basic_lti_launch")
 
 _CONTEXT_ID = "if(web_application_context_type = 'Assignment', web_application_context_id, NULL)"
 _URL_NUMBER = "/assignments/(0|-?[1-9][0-9]{0,18})"
-_WHOLE_URL_IDS = f"""
-    transform(regexp_extract_all(ifnull(url, ''), '{_URL_NUMBER}(?![0-9])'),
-              digits -> try_cast(digits AS bigint))"""
-_LEADING_URL_IDS = f"""
-    flatten(transform(regexp_extract_all(ifnull(url, ''), '{_URL_NUMBER}'),
-                      digits -> transform(sequence(1, length(digits)),
-                                          n -> try_cast(substr(digits, 1, n) AS bigint))))"""
+_WHOLE_URL_NUMBER = f"{_URL_NUMBER}(?![0-9])"
+# Matches at every digit of such a number, and captures the number up to that digit.
+_URL_NUMBER_SO_FAR = f"[0-9](?<={_URL_NUMBER})"
 
 
 @dataclass(frozen=True)
@@ -70,13 +66,15 @@ def is_submit_route(rules: MatchRules = DEFAULT_RULES) -> Column:
 
 def named_assignments(rules: MatchRules = DEFAULT_RULES) -> Column:
     """The distinct assignment ids that a web request names by id, by context or in its URL."""
-    in_url = _WHOLE_URL_IDS if rules.strict_url else _LEADING_URL_IDS
-    return F.expr(f"array_compact(array_union(array(assignment_id, {_CONTEXT_ID}), {in_url}))")
+    pattern = _WHOLE_URL_NUMBER if rules.strict_url else _URL_NUMBER_SO_FAR
+    path = "if(contains(url, '/assignments/'), substr(url, instr(url, '/assignments/')), '')"
+    in_url = f"try_cast(regexp_extract_all({path}, '{pattern}') AS array<bigint>)"
+    return F.expr(f"array_except(array(assignment_id, {_CONTEXT_ID}) || {in_url}, array(NULL))")
 
 
-def refers_to_assignment(assignment: ColumnOrName, rules: MatchRules = DEFAULT_RULES) -> Column:
-    """Whether a web request names the given assignment."""
-    return F.array_contains(named_assignments(rules), as_column(assignment))
+def refers_to_assignment(named_ids: ColumnOrName, assignment: ColumnOrName) -> Column:
+    """Whether an assignment is among a web request's :func:`named_assignments`."""
+    return F.array_contains(named_ids, as_column(assignment))
 
 
 def evidence_tier(rules: MatchRules = DEFAULT_RULES) -> Column:
@@ -88,10 +86,10 @@ def evidence_tier(rules: MatchRules = DEFAULT_RULES) -> Column:
     )
 
 
-def match_tier(assignment: ColumnOrName, rules: MatchRules = DEFAULT_RULES) -> Column:
-    """The tier of a web request as evidence for a submission to the given assignment."""
-    refers = refers_to_assignment(assignment, rules)
-    return F.when(refers, evidence_tier(rules)).otherwise(NEARBY_TIER)
+def match_tier(tier: ColumnOrName, named_ids: ColumnOrName, assignment: ColumnOrName) -> Column:
+    """A request's tier for one assignment: its :func:`evidence_tier` if it names that, else 3."""
+    refers = refers_to_assignment(named_ids, assignment)
+    return F.when(refers, as_column(tier)).otherwise(NEARBY_TIER)
 
 
 def logged_assignment() -> Column:

@@ -4,6 +4,8 @@ Each function gives a ``(source, country, region, city, isp)`` struct for an acc
 null for any other, so that whole records, not single fields, fall back on each other.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ _FALLBACK_FIELDS = (
     "connection struct<isp string, org string>"
 )
 
+_SEAL = uuid.uuid4().hex
+
 
 def primary_location(status: str = "status", body: str = "body") -> Column:
     """The location in a primary answer. Any JSON object is accepted, even one without a place."""
@@ -51,11 +55,11 @@ def _json_object(body: str, fields: str) -> str:
     """SQL for a one-element array: the parsed body if it is exactly one JSON object, else null.
 
     Spark's JSON functions stop at the end of the first value and overlook what follows it. So the
-    body is parsed as the first of two array elements. The second holds the body's own digest,
-    which the body cannot imitate, and is reached only if nothing else lies in between.
+    body is parsed as the first of two array elements. The second holds a random seal, which the
+    body cannot imitate, and is reached only if nothing else lies in between.
     """
-    seal = f"md5({body})"
-    parsed = f"""from_json(concat('[', {body}, ',{{"seal":"', {seal}, '"}}]'),
+    parsed = f"""from_json(concat('[', {body}, ',{{"seal":"{_SEAL}"}}]'),
                            'array<struct<seal string, {fields}>>',
                            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    return f"transform(array({parsed}), p -> if(size(p) = 2 AND p[1].seal = {seal}, p[0], NULL))"
+    whole = f"size(p) = 2 AND p[1].seal = '{_SEAL}'"
+    return f"transform(array({parsed}), p -> if({whole}, p[0], NULL))"

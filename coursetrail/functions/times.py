@@ -17,6 +17,7 @@ HOUR_US = 60 * MINUTE_US
 DAY_US = 24 * HOUR_US
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01'"
+_MICROSECOND = "INTERVAL 1 MICROSECOND"
 
 # The shapes in which people may type the bound of an audit: a date, or a date with a full time.
 _BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
@@ -29,13 +30,12 @@ _ISO_TIME = rf"\A\s*({_DATE}(?:[T ][0-9].*)?)\s*\z"
 
 def to_micros(time: ColumnOrName) -> Column:
     """Microseconds since 1970 of a time without a zone."""
-    seconds = (as_column(time) - F.expr(_EPOCH)).cast("decimal(18,6)")
-    return (seconds * SECOND_US).cast("bigint")
+    return _in_micros(as_column(time) - F.expr(_EPOCH))
 
 
 def from_micros(micros: ColumnOrName) -> Column:
     """The inverse of :func:`to_micros`."""
-    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * as_column(micros)
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * as_column(micros)
 
 
 def floor_to(number: ColumnOrName, width: int) -> Column:
@@ -46,7 +46,7 @@ def floor_to(number: ColumnOrName, width: int) -> Column:
 
 def time_distance(first: ColumnOrName, second: ColumnOrName) -> Column:
     """The absolute difference of two times, in microseconds."""
-    return F.abs(to_micros(first) - to_micros(second))
+    return F.abs(_in_micros(as_column(first) - as_column(second)))
 
 
 def instant_to_utc(instant: ColumnOrName) -> Column:
@@ -82,3 +82,7 @@ def parse_local_time(text: ColumnOrName) -> Column:
 def parse_iso_time(text: ColumnOrName) -> Column:
     """Read an ISO-style date or time as the wall clock it shows; anything else gives null."""
     return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+
+
+def _in_micros(interval: Column) -> Column:
+    return F.call_function("div", interval, F.expr(_MICROSECOND))

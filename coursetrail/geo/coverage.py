@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import ColumnOrName, named
 from coursetrail.geo.resolve import with_both_locations
+from coursetrail.operators.joins import lookup_join
 
 MONTHLY_ALLOWANCE = 50_000
 
@@ -28,17 +29,13 @@ def infer_missing_locations(resolved: DataFrame) -> DataFrame:
         .groupBy("network")
         .agg(*named(top="min(struct(-votes, country, region, city, votes))", voters="sum(votes)"))
     )
-    return (
-        addresses.where("country = ''")
-        .join(elected, "network", "left")
-        .selectExpr(
-            "ip",
-            "top.country",
-            "top.region",
-            "top.city",
-            "ifnull(top.votes, 0) AS votes",
-            "ifnull(voters, 0) AS neighbours",
-        )
+    return lookup_join(addresses.where("country = ''"), elected, ["network"], "left").selectExpr(
+        "ip",
+        "top.country",
+        "top.region",
+        "top.city",
+        "ifnull(top.votes, 0) AS votes",
+        "ifnull(voters, 0) AS neighbours",
     )
 
 
@@ -49,7 +46,9 @@ def provider_agreement(logs: DataFrame, primary: DataFrame, fallback: DataFrame)
         .groupBy(F.col("remote_ip").alias("ip"))
         .agg(*named(log_rows="count(DISTINCT id)"))
     )
-    verdicts = named(primary_country=_verdict("by_primary"), fallback_country=_verdict("by_fallback"))
+    verdicts = named(
+        primary_country=_verdict("by_primary"), fallback_country=_verdict("by_fallback")
+    )
     return (
         with_both_locations(traffic, primary, fallback)
         .groupBy(*verdicts)

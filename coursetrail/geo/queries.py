@@ -7,6 +7,21 @@ from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, scratch_path
 
 
+def distinct_ips(spark: SparkSession, folder: str) -> DataFrame:
+    """The addresses of the log that need a lookup."""
+    return resolve.distinct_ips(Tables.open(spark, folder).web_logs)
+
+
+def parse_primary_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """What each answer of the primary provider says; all null if it is rejected."""
+    return resolve.parse_primary_geo(Tables.open(spark, folder).geo_primary)
+
+
+def parse_fallback_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """What each answer of the fallback provider says; all null if it is rejected."""
+    return resolve.parse_fallback_geo(Tables.open(spark, folder).geo_fallback)
+
+
 def fetch_geo(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse the lookups for the whole log against the recorded answers, and list every call."""
     tables = Tables.open(spark, folder)
@@ -30,7 +45,8 @@ def enrich_geo(spark: SparkSession, folder: str) -> DataFrame:
     """The whole log, with the place and network provider of each row's address."""
     tables = Tables.open(spark, folder)
     logs = tables.web_logs.select("id", "user_id", "timestamp", "remote_ip", "url")
-    return resolve.enrich_geo(logs, resolve.known_locations(tables.geo_primary, tables.geo_fallback))
+    ip_geo = resolve.known_locations(tables.geo_primary, tables.geo_fallback)
+    return resolve.enrich_geo(logs, ip_geo)
 
 
 def infer_missing_locations(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import quoted
@@ -12,7 +12,7 @@ from coursetrail.functions.geo_answers import (
     fallback_location,
     primary_location,
 )
-from coursetrail.operators.joins import union_all
+from coursetrail.operators.joins import lookup_join, union_all
 from coursetrail.operators.ranking import first_per_key
 
 # The names under which a table may hold its address, and the columns added after it.
@@ -40,13 +40,18 @@ def distinct_ips(*tables: DataFrame) -> DataFrame:
 
 
 def parse_primary_geo(answers: DataFrame) -> DataFrame:
-    """Each address of the primary provider's answers with its ``location``, null if rejected."""
-    return answers.select("ip", primary_location().alias("location"))
+    """The primary provider's answers in ``RESOLVED_SCHEMA``; rejected ones have no source."""
+    return _unpacked(answers, primary_location())
 
 
 def parse_fallback_geo(answers: DataFrame) -> DataFrame:
-    """Each address of the fallback provider's answers with its ``location``, null if rejected."""
-    return answers.select("ip", fallback_location().alias("location"))
+    """The fallback provider's answers in ``RESOLVED_SCHEMA``; rejected ones have no source."""
+    return _unpacked(answers, fallback_location())
+
+
+def _unpacked(answers: DataFrame, location: Column) -> DataFrame:
+    """Unpacking with a generator keeps later filters from parsing each body a second time."""
+    return answers.select("ip", F.inline(F.array(location)))
 
 
 def with_both_locations(ips: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
@@ -81,9 +86,8 @@ def known_locations(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     Joining to this table spares the extra pass over the log that listing its addresses would take.
     """
     parsed = parse_primary_geo(primary).unionByName(parse_fallback_geo(fallback))
-    # Unpacking with a generator keeps the filter above it from parsing each body a second time.
-    accepted = parsed.selectExpr("ip", "inline(array(location))").where("source IS NOT NULL")
-    return first_per_key(accepted.where("ip <> ''"), ["ip"], [F.expr(f"source <> '{PRIMARY}'")])
+    accepted = parsed.where("ip <> '' AND source IS NOT NULL")
+    return first_per_key(accepted, ["ip"], [F.expr(f"source <> '{PRIMARY}'")])
 
 
 def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
@@ -98,12 +102,14 @@ def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
     bare = rows.drop(*LOCATION_COLUMNS)
     columns = [quoted(name) for name in bare.columns]
     split = bare.columns.index(address) + 1
-    locations = ip_geo.selectExpr("ip AS _located_ip", *LOCATION_COLUMNS)
-    joined = bare.join(locations, F.expr(f"CAST({quoted(address)} AS string) = _located_ip"), "left")
+    keyed = bare.selectExpr("*", f"string({quoted(address)}) AS _address")
+    locations = ip_geo.selectExpr("ip AS _address", *LOCATION_COLUMNS)
+    joined = lookup_join(keyed, locations, ["_address"], "left")
     return joined.selectExpr(*columns[:split], *LOCATION_COLUMNS, *columns[split:])
 
 
 def with_country(logs: DataFrame, ip_geo: DataFrame) -> DataFrame:
     """The timed log rows of a known user in a known ``country``."""
     countries = ip_geo.where("country <> ''").selectExpr("ip AS remote_ip", "country")
-    return logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL").join(countries, "remote_ip")
+    timed = logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL")
+    return lookup_join(timed, countries, ["remote_ip"])

@@ -1,6 +1,6 @@
 -- One location per address in the log.
--- Uses: accepted_answers
+-- Uses: distinct_ips, accepted_answers
 SELECT ip, coalesce(provider, 'none') AS source, country, region, city, isp
-FROM (SELECT DISTINCT remote_ip AS ip FROM web_logs WHERE remote_ip <> '')
+FROM distinct_ips
 LEFT JOIN accepted_answers USING (ip)
 QUALIFY row_number() OVER (PARTITION BY ip ORDER BY provider = 'fallback') = 1

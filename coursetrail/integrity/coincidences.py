@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import NEARBY_TIER, is_external_tool
 from coursetrail.functions.times import MINUTE_US
-from coursetrail.matching.best import with_submit_time
-from coursetrail.operators.joins import tiled_join
+from coursetrail.matching.inputs import with_submit_time
+from coursetrail.operators.joins import lookup_join, tiled_join
 from coursetrail.operators.nearest import in_reached_buckets, nearest_events
 from coursetrail.storage.scratch import materialize
 
@@ -51,15 +51,15 @@ def _leads(hand_ins: DataFrame, radius_us: int) -> DataFrame:
     """
     present = in_reached_buckets(hand_ins, radius_us // 2).select(*_SPOT, "user_id").distinct()
     crowds = present.groupBy(*_SPOT).count().where("count > 1")
-    accompanied = present.join(crowds, _SPOT)
+    accompanied = lookup_join(present, crowds, _SPOT)
     order = crowds.groupBy("assignment_id").agg(*named(crowd="max(count)"))
     last = (
-        accompanied.join(order, "assignment_id")
+        lookup_join(accompanied, order, ["assignment_id"])
         .groupBy("user_id")
         .agg(*named(last="max(struct(crowd, assignment_id))"))
     )
     earlier = materialize(
-        accompanied.join(last, "user_id").where("assignment_id <> last.assignment_id")
+        lookup_join(accompanied, last, ["user_id"]).where("assignment_id <> last.assignment_id")
     )
     first = earlier.selectExpr(*_SPOT, "user_id AS user_a", "last AS last_a")
     second = earlier.selectExpr(*_SPOT, "user_id AS user_b", "last AS last_b")

@@ -7,8 +7,9 @@ from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules
 from coursetrail.functions.times import HOUR_US, MINUTE_US, from_micros, to_micros
 from coursetrail.geo.resolve import enrich_geo, with_country
-from coursetrail.matching.best import best_match, with_submit_time
-from coursetrail.operators.joins import union_all
+from coursetrail.matching.best import best_match
+from coursetrail.matching.inputs import with_submit_time
+from coursetrail.operators.joins import lookup_join, union_all
 from coursetrail.operators.running import highest, total, with_running
 from coursetrail.storage.scratch import materialize
 
@@ -80,16 +81,16 @@ def _novelties(probes: DataFrame, logs: DataFrame, ip_geo: DataFrame) -> DataFra
     """A value is in the history exactly if its first use is, so only first uses are joined."""
     pairs = ", ".join(f"'{trait}', {column}" for trait, column in _TRAITS.items())
     per_trait = f"stack({len(_TRAITS)}, {pairs}) AS (trait, value)"
+    used = ["user_id", "trait", "value"]
     clients = logs.groupBy("user_id", *_CLIENT).agg(*named(first_use="min(timestamp)"))
     first_uses = (
         enrich_geo(clients, ip_geo)
         .selectExpr("user_id", "first_use", per_trait)
-        .groupBy("user_id", "trait", "value")
+        .groupBy(*used)
         .agg(to_micros(F.min("first_use")).alias("first_us"))
     )
     return (
-        probes.selectExpr("*", per_trait)
-        .join(first_uses, ["user_id", "trait", "value"], "left")
+        lookup_join(probes.selectExpr("*", per_trait), first_uses, used, "left")
         .withColumn("is_new", F.expr("if(value <> '', ifnull(first_us >= at_us, true), NULL)"))
         .groupBy(*probes.columns)
         .agg(*named(**{trait: f"max(if(trait = '{trait}', is_new, NULL))" for trait in _TRAITS}))
@@ -101,7 +102,8 @@ def resubmission_changes(
 ) -> DataFrame:
     """Each resubmission beside the attempt before it. Work handed in only once isn't matched."""
     work = ["user_id", "assignment_id"]
-    repeated = eligible.join(eligible.groupBy(*work).count().where("count > 1"), work, "left_semi")
+    redone = eligible.groupBy(*work).count().where("count > 1")
+    repeated = lookup_join(eligible, redone, work, "left_semi")
     trusted = (f"if(match_tier < {NEARBY_TIER} AND {c} <> '', {c}, NULL) AS {c}" for c in _CLIENT)
     attempts = materialize(
         with_submit_time(best_match(repeated, logs, rules, _CLIENT)).selectExpr(

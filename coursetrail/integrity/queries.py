@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
 from coursetrail.integrity import access, coincidences, concurrency, origins
-from coursetrail.matching.best import best_match, eligible_submissions
+from coursetrail.matching.best import best_match
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
 
 

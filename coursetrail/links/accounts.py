@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from coursetrail.functions.columns import named
 from coursetrail.operators.graphs import connected_components, core_numbers, within_hops
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import top_per_key
 from coursetrail.plans.scope import select_logins
 from coursetrail.storage.scratch import materialize
@@ -54,7 +55,7 @@ def linked_groups(links: DataFrame) -> DataFrame:
         .groupBy("group_id")
         .agg(*named(group_size="count(*)", group_links="sum(count)"))
     )
-    return members.join(groups, "group_id").selectExpr("node AS user_id", *groups.columns)
+    return lookup_join(members, groups, ["group_id"]).selectExpr("node AS user_id", *groups.columns)
 
 
 def linked_cores(links: DataFrame) -> DataFrame:

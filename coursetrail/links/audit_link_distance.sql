@@ -1,7 +1,7 @@
 -- The shortest of all walks of up to three links from each audited login.
--- Uses: link_arcs, audited_accounts
+-- Uses: link_arcs, select_logins
 WITH RECURSIVE walks (request_id, user_id, hops, via_user_id) AS (
-    SELECT request_id, user_id, 0, NULL::BIGINT FROM audited_accounts
+    SELECT request_id, user_id, 0, NULL::BIGINT FROM select_logins
     UNION
     SELECT request_id, neighbour, hops + 1, node
     FROM walks

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.operators.graphs import both_ways
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import first_per_key, top_per_key
 from coursetrail.storage.scratch import materialize, materialize_counted
 
@@ -40,7 +41,7 @@ def _with_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:
     others = members.selectExpr(
         "node AS neighbour", "community AS other", "size AS other_size", "volume AS other_volume"
     )
-    return arcs.join(members, "node").join(others, "neighbour")
+    return lookup_join(lookup_join(arcs, members, ["node"]), others, ["neighbour"])
 
 
 def _picks(arcs: DataFrame, members: DataFrame, max_size: int, min_share: float) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.operators.joins import tiled_join
+from coursetrail.operators.joins import lookup_join, tiled_join
 from coursetrail.operators.running import total, with_running
 from coursetrail.storage.scratch import materialize
 
@@ -51,7 +51,7 @@ def _candidate_pairs(clients: DataFrame, threshold: Fraction, min_size: int) ->
     sizes = clients.groupBy("user_id").agg(*named(size="count(*)")).where(f"size >= {min_size}")
     holders = clients.groupBy("client").agg(*named(holders="count(*)")).where("holders > 1")
     ordered = with_running(
-        clients.join(holders, "client").join(sizes, "user_id"),
+        lookup_join(lookup_join(clients, sizes, ["user_id"]), holders, ["client"]),
         ["user_id"],
         ["holders", "client"],
         after={"later": total("1")},

@@ -2,45 +2,25 @@
 
 Among the user's requests within the window, the winner has the strongest tier, then the smallest
 distance, the earliest time and the lowest id. It is a heuristic: a tier 3 winner was merely nearby.
-
-The winner is found without listing candidates. Each request is filed in *lanes*: the user's general
-lane, and one lane per assignment for which it is stronger evidence. A submission looks up its
-nearest neighbours in the three lanes that concern it, which takes a sort rather than a join, so the
-cost stays linear even for an account that holds a third of both tables.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.functions.columns import named
-from coursetrail.functions.evidence import (
-    DEFAULT_RULES,
-    NEARBY_TIER,
-    PARTICIPATION_TIER,
-    SUBMIT_TIER,
-    MatchRules,
-    evidence_tier,
-    named_assignments,
-)
-from coursetrail.functions.times import from_micros, to_micros
-from coursetrail.operators.nearest import in_own_bucket, in_reached_buckets, nearest_events
+from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
+from coursetrail.functions.times import time_distance
+from coursetrail.matching.candidates import attach_candidates, candidate_order, candidate_pairs
+from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
+from coursetrail.matching.lanes import USER_BUCKET, bucket_demand, evidence_lanes, nearest_in_lanes
+from coursetrail.operators.nearest import in_reached_buckets
 from coursetrail.operators.ranking import first_per_key
 
-LANE = ("user_id", "match_tier", "lane")
-ADDRESS = ("remote_ip",)
 MATCH_COLUMNS = ("submission_id", "match_tier", "log_id", "log_time", "remote_ip", "distance_us")
 
-
-def eligible_submissions(submissions: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
-    """The submissions that were really handed in, with ``id`` renamed to ``submission_id``."""
-    return (
-        submissions.where(F.col("workflow_state").isin(*rules.states))
-        .where("submission_type IS NOT NULL AND submitted_at IS NOT NULL")
-        .where("user_id IS NOT NULL AND assignment_id IS NOT NULL")
-        .withColumnRenamed("id", "submission_id")
-    )
+# The most submissions that one web request is ever paired with.
+MAX_PAIRED = 16
 
 
 def best_match(
@@ -49,82 +29,44 @@ def best_match(
     rules: MatchRules = DEFAULT_RULES,
     details: Sequence[str] = ADDRESS,
 ) -> DataFrame:
-    """Add its winner to each of :func:`eligible_submissions`.
+    """Add its winner to each eligible submission.
 
-    The new columns are ``match_tier``, ``log_id``, ``log_time``, ``distance_us`` and the log
-    columns named in ``details``. Without any candidate the tier is 3 and the others are null.
+    The new columns are ``match_tier``, ``log_id``, ``log_time``, ``offset_us``, ``distance_us`` and
+    the log columns named in ``details``. Without any candidate the tier is 3 and the rest is null.
     """
-    lanes = evidence_lanes(eligible, logs, rules, details)
-    return pick_best(shortlist(eligible, lanes, rules, details))
+    return attach_best_match(eligible, pick_best(shortlist(eligible, logs, rules, details)))
 
 
-def evidence_lanes(
+def shortlist(
     eligible: DataFrame, logs: DataFrame, rules: MatchRules, details: Sequence[str]
 ) -> DataFrame:
-    """The log rows around the submissions, once for every lane that they belong to."""
-    wanted = (
-        in_reached_buckets(with_submit_time(eligible), rules.window_us)
-        .groupBy("user_id", "bucket")
-        .agg(*named(lowest="min(assignment_id)", highest="max(assignment_id)"))
-    )
-    close = in_own_bucket(graded_logs(logs, rules, details), rules.window_us).join(
-        wanted, ["user_id", "bucket"]
-    )
-    lanes = "explode(concat(array(NULL), filter(tags, tag -> tag BETWEEN lowest AND highest)))"
-    return close.withColumn("lane", F.expr(lanes)).selectExpr(
-        "user_id",
-        f"if(lane IS NULL, {NEARBY_TIER}, evidence_tier) AS match_tier",
-        "ifnull(lane, 0L) AS lane",
-        "at_us",
-        "id",
-        *details,
-    )
-
-
-def graded_logs(logs: DataFrame, rules: MatchRules, details: Sequence[str]) -> DataFrame:
-    """Narrow log rows. ``tags`` lists the assignments for which a row is better than tier 3."""
-    graded = logs.withColumn("evidence_tier", evidence_tier(rules))
-    tags = F.when(F.expr(f"evidence_tier < {NEARBY_TIER}"), named_assignments(rules))
-    return graded.withColumns(
-        {"at_us": to_micros("timestamp"), "tags": tags.otherwise(F.array())}
-    ).selectExpr("user_id", "at_us", "id", "evidence_tier", "tags", *details)
-
+    """Candidates that hold each submission's winner, in this and any narrower window.
 
-def with_submit_time(eligible: DataFrame) -> DataFrame:
-    """Add the time of each submission as ``at_us``."""
-    return eligible.withColumn("at_us", to_micros("submitted_at"))
+    People hand in a few things at a time, and their candidates are simply listed. Where one account
+    crowds a time bucket with submissions, listing would cost submissions times requests; there the
+    same winners are found by sorting. Either way the work is linear in the input.
+    """
+    probes, graded = submission_probes(eligible), graded_logs(logs, rules, details)
+    bucketed = in_reached_buckets(probes, rules.window_us)
+    crowded = bucket_demand(probes, rules).where(f"reached > {MAX_PAIRED}")
+    if crowded.isEmpty():
+        return candidate_pairs(bucketed, graded, rules, details)
+    calm = bucketed.join(crowded, USER_BUCKET, "left_anti")
+    busy = bucketed.join(crowded, USER_BUCKET, "left_semi").drop("bucket")
+    lanes = evidence_lanes(graded, crowded, rules, details)
+    listed = candidate_pairs(calm, graded, rules, details)
+    return listed.unionByName(nearest_in_lanes(busy, lanes, rules, details))
+
+
+def pick_best(candidates: DataFrame) -> DataFrame:
+    """The best candidate of each submission."""
+    return first_per_key(candidates, ["submission_id"], candidate_order())
 
 
-def shortlist(
-    eligible: DataFrame, lanes: DataFrame, rules: MatchRules, details: Sequence[str]
-) -> DataFrame:
-    """At most twelve rows per submission, which hold its winner in this and any narrower window."""
-    probes = with_submit_time(eligible).selectExpr(
-        "*",
-        f"""stack(3, {SUBMIT_TIER}, assignment_id,
-                     {PARTICIPATION_TIER}, assignment_id,
-                     {NEARBY_TIER}, 0L) AS (match_tier, lane)""",
-    )
+def attach_best_match(eligible: DataFrame, winners: DataFrame) -> DataFrame:
+    """Join the winners to their submissions, and spell out their time and distance."""
     return (
-        nearest_events(probes, lanes, LANE, rules.window_us)
-        .where(f"event IS NOT NULL OR match_tier = {NEARBY_TIER}")
-        .withColumn("log_time", from_micros("event.at_us"))
-        .selectExpr(
-            *eligible.columns,
-            "match_tier",
-            "event.id AS log_id",
-            "log_time",
-            "abs(event.at_us - at_us) AS distance_us",
-            *(f"event.{column}" for column in details),
-        )
+        attach_candidates(eligible, winners)
+        .withColumn("log_time", F.expr("submitted_at + offset_us * INTERVAL 1 MICROSECOND"))
+        .withColumn("distance_us", time_distance("log_time", "submitted_at"))
     )
-
-
-def candidate_order() -> list[Column]:
-    """The order of a submission's candidates, best first."""
-    return [F.asc_nulls_last(name) for name in ("match_tier", "distance_us", "log_time", "log_id")]
-
-
-def pick_best(candidates: DataFrame, keys: Sequence[str] = ("submission_id",)) -> DataFrame:
-    """The best candidate of each submission."""
-    return first_per_key(candidates, keys, candidate_order())

@@ -1,52 +1,62 @@
-"""All the evidence behind a match, for auditors who want to see what lost."""
+"""The candidates of a submission: its user's web requests within the window, each with its tier."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules
-from coursetrail.functions.times import from_micros
-from coursetrail.matching.best import ADDRESS, candidate_order, graded_logs, with_submit_time
+from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules, match_tier
+from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
 from coursetrail.operators.nearest import in_own_bucket, in_reached_buckets, near_any
 
 
-def nearby_logs(
-    eligible: DataFrame,
-    logs: DataFrame,
-    rules: MatchRules = DEFAULT_RULES,
-    details: Sequence[str] = ADDRESS,
+def candidate_pairs(
+    bucketed_probes: DataFrame, graded: DataFrame, rules: MatchRules, details: Sequence[str]
 ) -> DataFrame:
-    """Left-join each submission to its user's web requests within the window, with their tiers.
+    """The interval join of submissions and web requests.
 
-    The join is on user and time bucket, so a submission is compared only with requests less than
-    three windows away, and a busy user is spread over as many tasks as there are buckets.
+    It is an equi-join on user and time bucket, so a submission is compared only with requests less
+    than three windows away, and a busy user is spread over as many tasks as there are buckets.
     """
-    probes = with_submit_time(eligible).select("submission_id", "user_id", "assignment_id", "at_us")
-    close = near_any(graded_logs(logs, rules, details), probes, ["user_id"], rules.window_us)
-    events = in_own_bucket(close.distinct(), rules.window_us).withColumnRenamed("at_us", "log_us")
-    pairs = (
-        in_reached_buckets(probes, rules.window_us)
-        .join(events, ["user_id", "bucket"])
+    events = in_own_bucket(graded, rules.window_us).withColumnRenamed("at_us", "log_us")
+    return (
+        events.join(bucketed_probes, ["user_id", "bucket"])
         .where(f"abs(log_us - at_us) <= {rules.window_us}")
-        .withColumn("log_time", from_micros("log_us"))
+        .withColumn("match_tier", match_tier("evidence_tier", "tags", "assignment_id"))
         .selectExpr(
-            "submission_id",
-            f"if(array_contains(tags, assignment_id), evidence_tier, {NEARBY_TIER}) AS match_tier",
-            "id AS log_id",
-            "log_time",
-            "log_us - at_us AS offset_us",
-            "abs(log_us - at_us) AS distance_us",
-            *details,
+            "submission_id", "match_tier", "id AS log_id", "log_us - at_us AS offset_us", *details
         )
     )
-    return eligible.join(pairs, "submission_id", "left").fillna({"match_tier": NEARBY_TIER})
+
+
+def candidate_order() -> list[Column]:
+    """Best first: by tier, then distance, then time, then id."""
+    terms = ("match_tier", F.abs("offset_us"), "offset_us", "log_id")
+    return [F.asc_nulls_last(term) for term in terms]
+
+
+def attach_candidates(eligible: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Left-join candidates to their submissions. Having none at all counts as tier 3."""
+    return eligible.join(candidates, "submission_id", "left").fillna({"match_tier": NEARBY_TIER})
+
+
+def nearby_logs(
+    eligible: DataFrame,
+    logs: DataFrame,
+    rules: MatchRules = DEFAULT_RULES,
+    details: Sequence[str] = ADDRESS,
+) -> DataFrame:
+    """Each submission with each of its distinct candidates, or once with nulls if it has none."""
+    probes = submission_probes(eligible)
+    close = near_any(graded_logs(logs, rules, details), probes, ["user_id"], rules.window_us)
+    bucketed = in_reached_buckets(probes, rules.window_us)
+    return attach_candidates(eligible, candidate_pairs(bucketed, close.distinct(), rules, details))
 
 
 def rank_candidates(
     eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Every candidate of every submission, ranked so that the winner is number 1."""
+    """All the evidence behind each match, ranked so that the winner is number 1."""
     rank = F.row_number().over(Window.partitionBy("submission_id").orderBy(*candidate_order()))
     return (
         nearby_logs(eligible, logs, rules)

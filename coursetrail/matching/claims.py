@@ -11,7 +11,7 @@ from coursetrail.functions.evidence import (
     logged_assignment,
 )
 from coursetrail.functions.times import from_micros, to_micros
-from coursetrail.matching.best import with_submit_time
+from coursetrail.matching.inputs import submission_probes, with_submit_time
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.running import highest, lowest, total, with_running
 
@@ -35,7 +35,7 @@ def with_last_event(eligible: DataFrame, events: DataFrame) -> DataFrame:
     id, and ``events_before`` counts all such events.
     """
     details = ", ".join(column for column in events.columns if column not in _WORK)
-    probes = with_submit_time(eligible).select("submission_id", *_WORK, "at_us")
+    probes = submission_probes(eligible)
     swept = with_running(
         union_all([probes, events]),
         _WORK,

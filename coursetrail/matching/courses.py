@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from coursetrail.functions.columns import named
-from coursetrail.operators.joins import repeat_rows
+from coursetrail.operators.joins import lookup_join, repeat_rows
 
 IS_STUDENT = "type = 'StudentEnrollment'"
 IS_ACTIVE = "workflow_state = 'active'"
@@ -23,7 +23,9 @@ def course_labels(courses: DataFrame) -> DataFrame:
     )
 
 
-def join_assignment_course(rows: DataFrame, assignments: DataFrame, courses: DataFrame) -> DataFrame:
+def join_assignment_course(
+    rows: DataFrame, assignments: DataFrame, courses: DataFrame
+) -> DataFrame:
     """Add the assignment's title and course, dropping rows for which either doesn't exist."""
     return rows.join(course_assignments(assignments), "assignment_id").join(
         course_labels(courses), "course_id"
@@ -40,7 +42,10 @@ def active_students(enrollments: DataFrame) -> DataFrame:
     )
 
 
-def join_active_students(rows: DataFrame, enrollments: DataFrame, dedupe: bool = False) -> DataFrame:
+def join_active_students(
+    rows: DataFrame, enrollments: DataFrame, dedupe: bool = False
+) -> DataFrame:
     """Keep the rows of active students of their course: once per enrollment, or only once."""
-    enrolled = rows.join(active_students(enrollments), ["user_id", "course_id"])
-    return (enrolled if dedupe else repeat_rows(enrolled, "enrollment_rows")).drop("enrollment_rows")
+    enrolled = lookup_join(rows, active_students(enrollments), ["user_id", "course_id"])
+    listed = enrolled if dedupe else repeat_rows(enrolled, "enrollment_rows")
+    return listed.drop("enrollment_rows")

@@ -2,13 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursetrail.matching import best, candidates, claims, reliability
+from coursetrail.matching import best, candidates, claims, courses, inputs, reliability
 from coursetrail.sources.tables import Tables
 
 
 def _eligible_and_logs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tables = Tables.open(spark, folder)
-    return best.eligible_submissions(tables.submissions), tables.web_logs
+    return inputs.eligible_submissions(tables.submissions), tables.web_logs
+
+
+def eligible_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """The submissions that were really handed in, and that matching applies to."""
+    return inputs.eligible_submissions(Tables.open(spark, folder).submissions)
+
+
+def join_active_students(spark: SparkSession, folder: str) -> DataFrame:
+    """The submissions that an audit can list: those of active students, once per enrollment."""
+    tables = Tables.open(spark, folder)
+    eligible = inputs.eligible_submissions(tables.submissions)
+    placed = courses.join_assignment_course(eligible, tables.assignments, tables.courses)
+    return courses.join_active_students(placed, tables.enrollments).select(
+        "submission_id", "user_id", "assignment", "course_id", "course_sis_id", "course_name"
+    )
 
 
 def best_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,16 +14,19 @@ from coursetrail.functions.evidence import (
     evidence_tier,
     named_assignments,
 )
-from coursetrail.matching.best import (
-    ADDRESS,
+from coursetrail.functions.times import MINUTE_US
+from coursetrail.matching.best import best_match, pick_best, shortlist
+from coursetrail.matching.candidates import attach_candidates
+from coursetrail.matching.courses import join_assignment_course
+from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
+from coursetrail.matching.lanes import (
     LANE,
-    best_match,
+    bucket_demand,
     evidence_lanes,
-    pick_best,
-    shortlist,
-    with_submit_time,
+    nearest_in_lanes,
+    with_winning_lane,
 )
-from coursetrail.matching.courses import join_assignment_course
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.medians import exact_median
 from coursetrail.operators.ranges import count_distinct_nearby
 from coursetrail.operators.ranking import top_per_key
@@ -61,16 +64,15 @@ def window_sensitivity(
 ) -> DataFrame:
     """Per window and submission type, the tiers reached and the winners that differ from today's.
 
-    The log is searched once, at the widest window: the nearest request in a lane is also the
-    nearest for every narrower window that still holds it.
+    The log is searched once, at the widest window, whose shortlist serves the narrower ones too.
     """
     minutes = sorted({*windows, rules.window_minutes})
     widest = replace(rules, window_minutes=minutes[-1])
-    options = shortlist(eligible, evidence_lanes(eligible, logs, widest, ()), widest, ())
+    options = attach_candidates(eligible, shortlist(eligible, logs, widest, ()))
     winners = (
         f"""named_struct('window_minutes', {width}, 'winner',
-                min(if(distance_us <= {replace(rules, window_minutes=width).window_us},
-                       struct(match_tier, distance_us, log_time, log_id), NULL)))"""
+                min(if(abs(offset_us) <= {width * MINUTE_US},
+                       struct(match_tier, abs(offset_us), offset_us, log_id), NULL)))"""
         for width in minutes
     )
     outcomes = (
@@ -101,7 +103,7 @@ def url_prefix_false_matches(
     first = best_match(eligible, logs.withColumn("in_full", in_full), loose, [*ADDRESS, "in_full"])
     doubtful = materialize(
         first.where(f"match_tier < {NEARBY_TIER} AND NOT array_contains(in_full, assignment_id)")
-        .drop("in_full", "log_time", "distance_us")
+        .drop("in_full", "offset_us")
         .withColumnsRenamed(
             {"log_id": "loose_log_id", "match_tier": "loose_tier", "remote_ip": "loose_ip"}
         )
@@ -119,35 +121,27 @@ def url_prefix_false_matches(
 def ambiguous_matches(
     eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Matches with a tie, with rival addresses in their tier, or whose winner wins other work too."""
-    lanes = materialize(evidence_lanes(eligible, logs, rules, ADDRESS).distinct())
-    matches = pick_best(shortlist(eligible, lanes.drop(*ADDRESS), rules, ()))
-    winners = materialize(
-        with_submit_time(matches.where("log_id IS NOT NULL")).selectExpr(
-            "submission_id",
-            "assignment_id",
-            "user_id",
-            "match_tier",
-            f"if(match_tier = {NEARBY_TIER}, 0L, assignment_id) AS lane",
-            "at_us",
-            "log_id",
-            "distance_us",
-        )
-    )
+    """Matches with a tie, with rival addresses in their tier, or with a winner that is reused."""
+    probes, graded = submission_probes(eligible), graded_logs(logs, rules, ADDRESS)
+    filed = evidence_lanes(graded, bucket_demand(probes, rules), rules, ADDRESS)
+    lanes = materialize(filed.distinct())
+    best = pick_best(nearest_in_lanes(probes, lanes.drop(*ADDRESS), rules, ()))
+    winners = materialize(with_winning_lane(probes.join(best, "submission_id")))
     addressed = lanes.withColumn("ip", non_empty("remote_ip"))
     rivals = count_distinct_nearby(winners, addressed, LANE, rules.window_us, "ip", "addresses")
     reuse = winners.groupBy("log_id").agg(*named(assignments_won="count(DISTINCT assignment_id)"))
+    doubts = ("tied_rows", "addresses", "assignments_won")
     return (
-        rivals.join(_count_ties(winners, lanes), "submission_id")
-        .join(reuse, "log_id")
-        .where("greatest(tied_rows, addresses, assignments_won) > 1")
-        .select("submission_id", "log_id", "match_tier", "tied_rows", "addresses", "assignments_won")
+        lookup_join(rivals, reuse, ["log_id"])
+        .join(_count_ties(winners, lanes), "submission_id")
+        .where(F.greatest(*doubts) > 1)
+        .select("submission_id", "log_id", "match_tier", *doubts)
     )
 
 
 def _count_ties(winners: DataFrame, lanes: DataFrame) -> DataFrame:
     """Ties can lie at only two instants, the winner's distance before and after the submission."""
-    instants = F.expr("explode(array_distinct(array(at_us - distance_us, at_us + distance_us)))")
+    instants = F.expr("explode(array_distinct(array(at_us - offset_us, at_us + offset_us)))")
     return (
         winners.withColumn("at_us", instants)
         .join(lanes.groupBy(*LANE, "at_us").count(), [*LANE, "at_us"])
@@ -163,7 +157,9 @@ def sample_matches(matches: DataFrame, size: int = 25, seed: str = "review") ->
     depend on how the input is ordered or split.
     """
     stratum = ["match_tier", "submission_type"]
-    won = materialize(matches.where("log_id IS NOT NULL").select("submission_id", *stratum, "log_id"))
+    won = materialize(
+        matches.where("log_id IS NOT NULL").select("submission_id", *stratum, "log_id")
+    )
     ticket = F.sha2(F.concat_ws(":", F.lit(seed), "submission_id"), 256)
     drawn = top_per_key(won, stratum, [ticket], size, "draw_no")
     weight = F.col("count") / F.max("draw_no").over(Window.partitionBy(*stratum))

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import to_micros
-from coursetrail.matching.best import best_match, candidate_order, with_submit_time
+from coursetrail.matching.best import best_match
+from coursetrail.matching.candidates import candidate_order
+from coursetrail.matching.inputs import with_submit_time
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.nearest import near_any
 from coursetrail.operators.ranking import first_per_key
@@ -14,7 +16,8 @@ from coursetrail.storage.scratch import materialize
 
 _SUBMISSION = ("submission_id", "user_id", "assignment_id", "submitted_at")
 _SCHEMA = """submission_id bigint, user_id bigint, assignment_id bigint, submitted_at timestamp_ntz,
-    match_tier int, log_id bigint, log_time timestamp_ntz, remote_ip string, distance_us bigint"""
+    match_tier int, log_id bigint, log_time timestamp_ntz, remote_ip string,
+    offset_us bigint, distance_us bigint"""
 
 
 class MatchStore:
@@ -39,7 +42,8 @@ class MatchStore:
         challengers = best_match(held.select(*_SUBMISSION), new_logs, self.rules)
         contest = union_all([found, challengers, held.withColumn("is_stored", F.lit(True))])
         order = [*candidate_order(), F.asc_nulls_last("is_stored")]
-        self.table.merge(first_per_key(contest, ["submission_id"], order).where("is_stored IS NULL"))
+        winners = first_per_key(contest, ["submission_id"], order)
+        self.table.merge(winners.where("is_stored IS NULL"))
 
     def changes_since(self, version: int) -> DataFrame:
         """Every match beside what it was at an earlier version of the table."""

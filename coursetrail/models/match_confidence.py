@@ -12,7 +12,8 @@ from coursetrail.functions.evidence import (
     logged_assignment,
 )
 from coursetrail.functions.times import MINUTE_US, SECOND_US
-from coursetrail.matching.best import best_match, graded_logs, with_submit_time
+from coursetrail.matching.best import best_match
+from coursetrail.matching.inputs import graded_logs, with_submit_time
 from coursetrail.models.probability import with_probability
 from coursetrail.operators.nearest import near_any, nearest_events_avoiding
 from coursetrail.storage.scratch import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
-from coursetrail.matching.best import eligible_submissions
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.models.expected_score import expected_scores
 from coursetrail.models.match_confidence import estimate_match_confidence
 from coursetrail.models.participation import estimate_participation

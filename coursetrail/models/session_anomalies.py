@@ -9,6 +9,7 @@ from coursetrail.functions.columns import named
 from coursetrail.functions.report_text import location_label
 from coursetrail.functions.times import LOCAL_ZONE, utc_to_local
 from coursetrail.geo.resolve import enrich_geo
+from coursetrail.operators.joins import lookup_join
 from coursetrail.storage.scratch import materialize
 from coursetrail.usage.sessions import SESSION, session_rows
 
@@ -32,11 +33,8 @@ def session_anomalies(
     shown = materialize(_habits_shown(logs, ip_geo, zone))
     habit = ["user_id", "habit"]
     sessions = shown.groupBy(*habit).agg(*named(sessions="count(DISTINCT session_id)"))
-    surprises = (
-        shown.groupBy(*habit, "value")
-        .count()
-        .join(sessions, habit)
-        .selectExpr(*habit, "value", "ln(sessions / count) AS surprise")
+    surprises = lookup_join(shown.groupBy(*habit, "value").count(), sessions, habit).selectExpr(
+        *habit, "value", "ln(sessions / count) AS surprise"
     )
     per_habit = {
         f"{name}_surprise": f"""ifnull(sum(surprise * requests) FILTER (WHERE habit = '{name}')

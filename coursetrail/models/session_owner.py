@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.geo.coverage import address_network
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage.scratch import materialize
 
@@ -35,7 +36,7 @@ def guess_session_owners(logs: DataFrame) -> DataFrame:
     candidates, and the work is linear in the log.
     """
     rows = logs.where("session_id <> '' AND remote_ip <> ''")
-    traits = materialize(_traits(rows).join(_roles(rows), "session_id"))
+    traits = materialize(lookup_join(_traits(rows), _roles(rows), ["session_id"]))
     rules = (
         _clues(traits.where("role = 'train'"))
         .groupBy("clue", "owner_id")
@@ -49,8 +50,7 @@ def guess_session_owners(logs: DataFrame) -> DataFrame:
         )
     )
     ballots = (
-        _clues(traits.where("role <> 'train'"))
-        .join(rules, "clue", "left")
+        lookup_join(_clues(traits.where("role <> 'train'")), rules, ["clue"], "left")
         .groupBy("session_id", "role", "owner_id", "guessed_user_id")
         .agg(*named(votes="sum(vote)"))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.operators.joins import union_all
+from coursetrail.operators.joins import lookup_join, union_all
 from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
 
 _STEPS_BETWEEN_COLLAPSES = 6
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own lowest neighbour."""
     lowest = edges.groupBy("high").agg(F.min("low")).toDF("low", "lowest")
-    return edges.join(lowest, "low", "left").selectExpr(
+    return lookup_join(edges, lowest, ["low"], "left").selectExpr(
         "ifnull(lowest, low) AS low", "high", "lowest IS NOT NULL AS moved"
     )
 
@@ -46,7 +46,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node's lower neighbours on the lowest of them."""
     lowest = edges.groupBy("high").agg(*named(lowest="min(low)"))
-    rewired = edges.join(lowest, "high").selectExpr(
+    rewired = lookup_join(edges, lowest, ["high"]).selectExpr(
         "lowest AS low", "if(low = lowest, high, low) AS high", "moved OR low <> lowest AS moved"
     )
     return rewired.groupBy("low", "high").agg(*named(moved="max(moved)"))
@@ -72,7 +72,8 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 
 def _with_neighbour_core(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
-    return arcs.join(estimates.selectExpr("node AS neighbour", "core AS other_core"), "neighbour")
+    others = estimates.selectExpr("node AS neighbour", "core AS other_core")
+    return lookup_join(arcs, others, ["neighbour"])
 
 
 def _h_indices(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def _collapse_chains(arcs: DataFrame, estimates: DataFrame) -> DataFrame:
     )
     chains = connected_components(materialize(chain_links))
     failing = chains.join(fragile.where("support < core"), "node").select("component").distinct()
-    falling = chains.join(failing, "component").selectExpr("node", "1 AS fall")
+    falling = lookup_join(chains, failing, ["component"]).selectExpr("node", "1 AS fall")
     marked = estimates.join(falling, "node", "left")
     return marked.selectExpr("node", "core - ifnull(fall, 0) AS core")
 

@@ -1,4 +1,4 @@
-"""Joins and unions that multiply or combine rows."""
+"""Unions, and joins that stay balanced when one key is very frequent."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -19,6 +19,19 @@ def repeat_rows(rows: DataFrame, *factors: str) -> DataFrame:
     return rows
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows, among which one key may be very frequent, to a table that was computed per key.
+
+    Spark broadcasts the table if it is small. Otherwise adaptive execution splits the hot key over
+    many tasks, but only if both sides come straight out of a shuffle, and a table grouped by the
+    key would be joined where it lies. Recomputing its key makes Spark shuffle it afresh.
+    """
+    afresh = table.withColumns({key: F.expr(f"greatest({key}, {key})") for key in keys})
+    return rows.join(afresh, list(keys), how)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
 ) -> DataFrame:
@@ -29,10 +42,10 @@ def tiled_join(
     and its right rows are copied to every tile. ``left`` is read twice.
     """
     sizes = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {tile_rows}) AS _tiles"))
-    dealt = left.join(sizes, list(keys)).withColumn(
+    dealt = lookup_join(left, sizes, keys).withColumn(
         "_tile", F.pmod(F.xxhash64(*left.columns), "_tiles")
     )
-    copied = right.join(sizes, list(keys)).withColumn(
+    copied = lookup_join(right, sizes, keys).withColumn(
         "_tile", F.expr("explode(sequence(0, _tiles - 1))")
     )
     place = [*keys, "_tile"]

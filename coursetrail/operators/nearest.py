@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursetrail.functions.times import floor_to
+from coursetrail.operators.joins import lookup_join
 
 _SIDES = {"_earlier": F.asc, "_later": F.desc}
 
@@ -31,7 +32,7 @@ def near_any(
 ) -> DataFrame:
     """Drop the events in buckets that no probe reaches; all within the radius of one remain."""
     reached = in_reached_buckets(probes, radius_us).select(*keys, "bucket").distinct()
-    kept = in_own_bucket(events, radius_us).join(reached, [*keys, "bucket"], "left_semi")
+    kept = lookup_join(in_own_bucket(events, radius_us), reached, [*keys, "bucket"], "left_semi")
     return kept.select(*events.columns)
 
 
@@ -63,7 +64,7 @@ def nearest_events_avoiding(
     for side, direction in _SIDES.items():
         others = _so_far([*keys, "bucket"], direction, last_row=-1)
         rows = rows.withColumn(side, F.last("event", ignorenulls=True).over(others))
-    rows = rows.withColumn("_tag", F.expr(f"explode(if(event IS NULL, array({avoid}), event.tags))"))
+    rows = rows.selectExpr("*", f"explode(if(event IS NULL, array({avoid}), event.tags)) AS _tag")
     for side, direction in _SIDES.items():
         note = F.expr(f"if(array_contains({side}.tags, _tag), NULL, struct({side} AS outside))")
         run = _so_far([*keys, "bucket", "_tag"], direction)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import top_per_key
 from coursetrail.operators.running import total, with_running
 from coursetrail.storage.scratch import materialize_measured
@@ -90,7 +91,7 @@ def _best_rival(asks: DataFrame, offers: DataFrame, place: Sequence[str], offer:
     cell = [*place, "level", "cell"]
     per_label = offers.groupBy(*cell, *named(other="label")).agg(*named(offer=f"max({offer})"))
     best = top_per_key(per_label, cell, [F.desc("offer"), "other"], 2, "_rank")
-    joined = asks.join(best, cell, "left")
+    joined = lookup_join(asks, best, cell, "left")
     return joined.withColumn("offer", F.expr("if(other <> label, offer, NULL)"))
 
 

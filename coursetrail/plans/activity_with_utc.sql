@@ -5,12 +5,6 @@ SELECT DISTINCT w.timestamp AS utc, request_id,
        username, remote_ip AS ip, country, region, city, isp,
        user_agent, http_method, http_status, session_id, url,
        COLUMNS('^web_application_(.*)') AS '\1',
-       (SELECT title FROM discussion_topics t WHERE t.id = w.discussion_id) AS discussion_topic,
-       (SELECT subject FROM lms_conversations t WHERE t.id = w.conversation_id)
-           AS conversation_subject,
-       (SELECT title FROM assignments t WHERE t.id = w.assignment_id) AS assignment,
-       (SELECT title FROM quizzes t WHERE t.id = w.quiz_id) AS quiz,
-       (SELECT sis_source_id FROM courses t WHERE t.id = w.course_id) AS course_sis_id,
-       (SELECT name FROM courses t WHERE t.id = w.course_id) AS course_name
+       discussion_topic, conversation_subject, assignment, quiz, course_sis_id, course_name
 FROM audited_logs w
 LEFT JOIN resolve_geo g ON g.ip = w.remote_ip

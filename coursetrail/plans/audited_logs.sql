@@ -1,6 +1,6 @@
--- The distinct log rows that each valid request covers.
--- Uses: audited_accounts
+-- The distinct labelled log rows that each valid request covers.
+-- Uses: select_logins, label_activity
 SELECT DISTINCT request_id, username, w.*
-FROM audited_accounts
-JOIN web_logs w USING (user_id)
+FROM select_logins
+JOIN label_activity w USING (user_id)
 WHERE w.timestamp >= start_utc AND w.timestamp < end_utc

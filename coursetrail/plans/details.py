@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import LOCAL_ZONE, from_micros, to_micros, utc_to_local
-from coursetrail.matching.best import ADDRESS, with_submit_time
+from coursetrail.matching.inputs import ADDRESS, with_submit_time
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.localize import localize_timestamps
 from coursetrail.operators.nearest import near_any, nearest_events_avoiding
@@ -27,7 +27,9 @@ _CONTENT = {
 }
 
 
-def timeline(tables: Tables, scope: AuditScope, options: AuditOptions = DEFAULT_OPTIONS) -> DataFrame:
+def timeline(
+    tables: Tables, scope: AuditScope, options: AuditOptions = DEFAULT_OPTIONS
+) -> DataFrame:
     """Web requests and submissions merged into one numbered sequence per audit request."""
     logs = (
         scope.join_logins(tables.web_logs, "timestamp")
@@ -78,8 +80,8 @@ def content_access(tables: Tables, scope: AuditScope, zone: str = LOCAL_ZONE) ->
         tables[table].selectExpr(f"'{kind}' AS kind", "id AS item_id", f"{title} AS title")
         for kind, (_, table, title) in _CONTENT.items()
     )
-    titled = items.join(titles, ["kind", "item_id"], "left")
-    return localize_timestamps(titled, zone).select("request_id", "kind", "item_id", "title", *measures)
+    titled = localize_timestamps(items.join(titles, ["kind", "item_id"], "left"), zone)
+    return titled.select("request_id", "kind", "item_id", "title", *measures)
 
 
 def address_neighbours(
@@ -119,3 +121,23 @@ def address_neighbours(
         "nearest.id AS nearest_user_id",
         "nearest.distance_us AS nearest_us",
     )
+
+
+def completeness(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Per valid request, the web requests that were logged only after its range had ended.
+
+    An extract drawn before ``complete_at`` (UTC) lacks rows that the log holds now.
+    """
+    covered = AuditScope(requests, tables.pseudonyms).join_logins(tables.web_logs, "timestamp")
+    arrivals = (
+        covered.selectExpr("request_id", "id", "received_at", "received_at >= end_utc AS is_late")
+        .distinct()
+        .groupBy("request_id")
+        .agg(*named(all_rows="count(*)", late="count_if(is_late)", latest="max(received_at)"))
+    )
+    return requests.join(arrivals, "request_id", "left").selectExpr(
+        "request_id",
+        "ifnull(all_rows, 0) AS log_rows",
+        "ifnull(late, 0) AS late_rows",
+        "greatest(latest, end_utc) AS complete_at",
+    )

@@ -64,7 +64,7 @@ class Output(NamedTuple):
 
 
 def folder_owners(requests: DataFrame) -> DataFrame:
-    """Of valid requests that name the same folder the latest, with the folder's ``stem`` on disk."""
+    """The latest valid request for each folder, with the folder's ``stem`` on disk."""
     latest = first_per_key(requests, ["folder"], [F.desc("request_id")])
     return latest.withColumn("stem", folder_stem("folder"))
 
@@ -86,11 +86,12 @@ def folder_path(stem: str) -> Column:
     return F.concat(F.lit("folders/folder="), stem)
 
 
-def export_counts(owners: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``row_count`` of each folder's output, zero included."""
-    counts = rows.groupBy("request_id").agg(*named(row_count="count(*)"))
-    listed = owners.select("request_id", "folder").join(counts, "request_id", "left")
-    return listed.fillna({"row_count": 0})
+def export_counts(owners: DataFrame, output: Output) -> DataFrame:
+    """The ``row_count`` of an output in each folder of ``owners``, zero included."""
+    counted = owners.join(output.rows.groupBy("request_id").count(), "request_id", "left")
+    return counted.selectExpr(
+        "folder", f"'{output.kind}' AS kind", "request_id", "ifnull(count, 0) AS row_count"
+    )
 
 
 def export(output: Output, owners: DataFrame, root: str) -> None:
@@ -140,14 +141,15 @@ def _blank_out_earlier(output: Output, owners: DataFrame, root: str) -> None:
     spark, marker = owners.sparkSession, f"{root}/folders/_has_{output.kind}"
     if files.exists(spark, marker):
         empty = _places(owners, output.kind).join(output.rows, "request_id", "left_anti")
-        _writer(empty.selectExpr("folder", "output", "string(NULL) AS blank")).csv(f"{root}/folders")
+        blanks = empty.selectExpr("folder", "output", "string(NULL) AS blank")
+        _writer(blanks).csv(f"{root}/folders")
     files.touch(spark, marker)
 
 
 def read_extracts(
     owners: DataFrame, root: str, kind: str, file_format: str | None = None
 ) -> DataFrame:
-    """The rows in the extracts of ``owners``, with ``folder``, ``file`` and a rising ``position``."""
+    """The rows in the extracts of ``owners``, with ``folder``, ``file`` and ``position``."""
     spark = owners.sparkSession
     file_format = file_format or FORMATS[kind]
     reader = spark.read.schema(EXTRACT_SCHEMAS[kind]).format(file_format)
@@ -161,7 +163,7 @@ def read_extracts(
 
 
 def number_blocks(extracts: DataFrame) -> DataFrame:
-    """Show the file order of :func:`read_extracts` as ``block_no``, which counts runs of one time."""
+    """Show the file order of :func:`read_extracts` by numbering its runs of equal times."""
     rows = materialize(extracts)
     columns = [name for name in rows.columns if name not in ("folder", "file", "position")]
     numbered = number_runs(rows, ["folder"], "file", "position", "timestamp_est", "block_no")

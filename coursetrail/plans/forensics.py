@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.geo.resolve import enrich_geo
-from coursetrail.matching.best import best_match, eligible_submissions, with_submit_time
+from coursetrail.matching.best import best_match
 from coursetrail.matching.courses import (
     IS_ACTIVE,
     IS_STUDENT,
     join_active_students,
     join_assignment_course,
 )
-from coursetrail.operators.joins import repeat_rows
+from coursetrail.matching.inputs import eligible_submissions, with_submit_time
+from coursetrail.operators.joins import lookup_join, repeat_rows
 from coursetrail.operators.localize import localize_timestamps
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
 from coursetrail.plans.scope import AuditScope
@@ -116,12 +117,14 @@ def excluded_submissions(
                      WHEN student IS NULL THEN 'not_enrolled'
                      WHEN student = 0 THEN 'not_student'
                      WHEN active = 0 THEN 'not_active' END AS reason"""
-    return (
+    placed = (
         scope.join_logins(tables.submissions, "submitted_at")
         .withColumn("handed_in", F.col("workflow_state").isin(*rules.states))
         .join(contexts, "assignment_id", "left")
         .join(courses, "course_id", "left")
-        .join(standings, ["user_id", "course_id"], "left")
+    )
+    return (
+        lookup_join(placed, standings, ["user_id", "course_id"], "left")
         .selectExpr("request_id", "id AS submission_id", "user_id", "submitted_at", reason)
         .where("reason IS NOT NULL")
     )

@@ -6,10 +6,10 @@ Jobs that write files take an output ``root``; without one they use a fresh scra
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
-from coursetrail.plans import activity, audit, details, exports, forensics, report, requests
+from coursetrail.operators.joins import union_all
+from coursetrail.plans import activity, audit, details, exports, forensics, report, requests, scope
 from coursetrail.plans.delivery import prepare_outputs
 from coursetrail.plans.options import CORRECTED_OPTIONS
-from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, scratch_path
 
@@ -21,9 +21,14 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame, DataFr
     return tables, requests.valid_requests(tables.audit_requests), ip_geo
 
 
-def _scoped(spark: SparkSession, folder: str) -> tuple[Tables, AuditScope]:
+def _scoped(spark: SparkSession, folder: str) -> tuple[Tables, scope.AuditScope]:
     tables = Tables.open(spark, folder)
-    return tables, AuditScope(requests.valid_requests(tables.audit_requests), tables.pseudonyms)
+    valid = requests.valid_requests(tables.audit_requests)
+    return tables, scope.AuditScope(valid, tables.pseudonyms)
+
+
+def _owners(tables: Tables) -> DataFrame:
+    return materialize(exports.folder_owners(requests.valid_requests(tables.audit_requests)))
 
 
 def _export(
@@ -31,7 +36,7 @@ def _export(
 ) -> tuple[DataFrame, exports.Output]:
     """Write one kind of output, and return the folders' owners and what was written."""
     tables = Tables.open(spark, folder)
-    owners = materialize(exports.folder_owners(requests.valid_requests(tables.audit_requests)))
+    owners = _owners(tables)
     (output,) = prepare_outputs(tables, owners, [kind])
     exports.export(output, owners, root)
     return owners, output
@@ -49,6 +54,19 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("request_id", "status", "start_utc", "end_utc", "folder")
 
 
+def select_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """The users that each valid request will be answered for; a shared login shows several."""
+    tables = Tables.open(spark, folder)
+    logins = scope.select_logins(tables.pseudonyms, requests.valid_requests(tables.audit_requests))
+    return logins.select("request_id", "username", "user_id", "login_rows", "start_utc", "end_utc")
+
+
+def label_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole log, audited or not, with the titles of what each request was about."""
+    tables = Tables.open(spark, folder)
+    return activity.label_activity(tables.web_logs, tables)
+
+
 def activity_log(spark: SparkSession, folder: str) -> DataFrame:
     """Each audited login's web requests, with titles, local times and places."""
     return activity.activity_log(*_inputs(spark, folder))
@@ -77,6 +95,21 @@ def summary_lines_flat(spark: SparkSession, folder: str) -> DataFrame:
     return report.summary_lines(submissions.drop("course_sis_id", "course_name"), valid)
 
 
+def group_by_course(spark: SparkSession, folder: str) -> DataFrame:
+    """The contents of each report: its courses, their submissions and the lines before each."""
+    fields = report.normalize_report_input(forensics.submission_forensics(*_inputs(spark, folder)))
+    return report.group_by_course(report.fill_report_defaults(fields))
+
+
+def export_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run: the rows that each output of each folder would hold."""
+    tables = Tables.open(spark, folder)
+    owners = _owners(tables)
+    return union_all(
+        exports.export_counts(owners, output) for output in prepare_outputs(tables, owners)
+    )
+
+
 def export_activity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write each folder's activity extract as CSV, and return the rows as read back."""
     root = root or scratch_path(spark, "audit")
@@ -96,7 +129,7 @@ def export_summaries(spark: SparkSession, folder: str, root: str | None = None)
     root = root or scratch_path(spark, "audit")
     owners, output = _export(spark, folder, root, exports.SUMMARY)
     return (
-        exports.export_counts(owners, output.rows)
+        exports.export_counts(owners, output)
         .join(exports.read_summaries(owners, root), "folder")
         .selectExpr("folder", "request_id", "row_count AS line_count", "document")
     )
@@ -120,3 +153,9 @@ def audit_content_access(spark: SparkSession, folder: str) -> DataFrame:
 def audit_address_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The other accounts active at the address of each audited submission."""
     return details.address_neighbours(*_scoped(spark, folder))
+
+
+def audit_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each audit had to wait for the last log row of its range."""
+    tables = Tables.open(spark, folder)
+    return details.completeness(tables, requests.valid_requests(tables.audit_requests))

@@ -33,7 +33,7 @@ def refresh_activity_exports(
     touched = materialize(delivered.join(covering.select("request_id").distinct(), "request_id"))
     (output,) = prepare_outputs(tables, touched, [ACTIVITY], options)
     compared = materialize(
-        delivered.join(export_counts(touched, output.rows), ["folder", "request_id"], "left")
+        delivered.join(export_counts(touched, output), ["folder", "request_id"], "left")
         .selectExpr("*", "ifnull(row_count, rows_before) AS rows_after")
         .selectExpr("*", "rows_after <> rows_before AS rewritten")
     )

@@ -14,7 +14,7 @@ from coursetrail.functions.columns import named, quoted
 from coursetrail.functions.evidence import is_external_tool
 from coursetrail.functions.report_text import format_report_time, location_label, report_title
 from coursetrail.functions.times import HOUR_US, floor_to, instant_to_utc, parse_iso_time, to_micros
-from coursetrail.operators.joins import union_all
+from coursetrail.operators.joins import lookup_join, union_all
 from coursetrail.operators.running import total, with_running
 from coursetrail.plans.options import EXTERNAL_TOOL_NOTICE
 from coursetrail.storage.scratch import materialize
@@ -117,7 +117,7 @@ def summary_lines(
         section = ["request_id", "course_name"]
         courses = group_by_course(entries)
         frame = [_lines(titled, [_TITLE], "0"), _lines(courses, _COURSE_LINES, "1 + course_offset")]
-        placed = order_report(entries, section).join(courses, section)
+        placed = lookup_join(order_report(entries, section), courses, section)
         offset = f"1 + course_offset + {len(_COURSE_LINES)} + entry_offset"
     else:
         frame = [_lines(titled, [_TITLE, _LABEL], "0")]
@@ -134,13 +134,17 @@ def group_by_course(entries: DataFrame) -> DataFrame:
     their first submission.
     """
     courses = entries.groupBy("request_id", "course_name").agg(
-        *named(first_time="min(time)", length=f"{len(_COURSE_LINES)} + sum({_ENTRY_LENGTH})")
+        *named(
+            submissions="count(*)",
+            first_time="min(time)",
+            length=f"{len(_COURSE_LINES)} + sum({_ENTRY_LENGTH})",
+        )
     )
     order = Window.partitionBy("request_id").orderBy(
         F.lower("course_name"), F.asc_nulls_last("first_time"), "course_name"
     )
     offset = F.sum("length").over(order) - F.col("length")
-    return courses.select("request_id", "course_name", offset.alias("course_offset"))
+    return courses.withColumn("course_offset", offset).drop("length")
 
 
 def order_report(entries: DataFrame, section: Sequence[str]) -> DataFrame:

@@ -30,6 +30,13 @@ def in_time_range(time: ColumnOrName, start: ColumnOrName, end: ColumnOrName) ->
     return (moment >= as_column(start)) & (moment < as_column(end))
 
 
+def filter_time_range(rows: DataFrame, time: str, start: Column, end: Column) -> DataFrame:
+    """The rows in a constant range. A table partitioned by date is pruned to the range's days."""
+    if DAY in rows.columns:
+        rows = rows.where(F.col(DAY).between(start.cast("date"), end.cast("date")))
+    return rows.where(in_time_range(time, start, end))
+
+
 class AuditScope:
     """The users and ranges behind some valid requests, worked out once and measured.
 
@@ -58,9 +65,11 @@ class AuditScope:
         self._is_small = self._extent["size"] * SLOTS <= broadcast_bytes
 
     def join_logins(self, rows: DataFrame, time: str) -> DataFrame:
-        """Each row once per request that covers it, with ``request_id, username, login_rows``."""
+        """Each row once per request that covers it, with that request's id, login and end."""
         joined = self._join(rows, time, 0, "inner")
-        return joined.selectExpr(*rows.columns, "request_id", "username", "login_rows")
+        return joined.selectExpr(
+            *rows.columns, "request_id", "username", "login_rows", "_end AS end_utc"
+        )
 
     def restrict(self, rows: DataFrame, time: str, margin_minutes: int = 0) -> DataFrame:
         """The rows that any request covers, its range widened by a margin on both sides."""
@@ -95,7 +104,5 @@ class AuditScope:
     def _within_extent(self, rows: DataFrame, time: str, margin_us: int) -> DataFrame:
         start = from_micros(F.lit(self._extent["start_us"] - margin_us))
         end = from_micros(F.lit(self._extent["end_us"] + margin_us))
-        users = f"user_id >= {self._extent['first_user']}L AND user_id <= {self._extent['last_user']}L"
-        if DAY in rows.columns:
-            rows = rows.where(F.col(DAY).between(start.cast("date"), end.cast("date")))
-        return rows.where(in_time_range(time, start, end)).where(users)
+        users = F.col("user_id").between(self._extent["first_user"], self._extent["last_user"])
+        return filter_time_range(rows, time, start, end).where(users)

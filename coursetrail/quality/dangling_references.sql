@@ -21,7 +21,8 @@ WITH keys (reference, used, known) AS (
      array(SELECT user_id FROM pseudonyms)),
     ('enrollments.course_id', array(SELECT course_id FROM enrollments),
      array(SELECT id FROM courses)),
-    ('assignments.context_id', array(SELECT context_id FROM assignments WHERE context_type = 'Course'),
+    ('assignments.context_id',
+     array(SELECT context_id FROM assignments WHERE context_type = 'Course'),
      array(SELECT id FROM courses))
 ), dangling AS (
     SELECT reference, count(key) AS dangling_rows, count(DISTINCT key) AS dangling_keys

@@ -53,6 +53,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> DataFrame:
+def load_table(
+    spark: SparkSession, name: str, path: str, file_format: str = "parquet"
+) -> DataFrame:
     """Read a table from self-describing files, failing if a declared column is missing."""
     return conform(spark.read.format(file_format).load(path), name)

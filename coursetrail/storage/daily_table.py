@@ -49,7 +49,8 @@ class DailyTable:
         if extent["row_count"]:
             stored = self.read(extent["days"])
             new = arrived.join(stored, list(self.keys), "left_anti").select(*stored.columns)
-            ordered = in_sorted_ranges(new, extent["row_count"], [DAY, *self.cluster_by, *self.keys])
+            order = [DAY, *self.cluster_by, *self.keys]
+            ordered = in_sorted_ranges(new, extent["row_count"], order)
             ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
         return sorted(extent["days"])
 

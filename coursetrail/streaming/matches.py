@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import DAY_US
-from coursetrail.matching.best import MATCH_COLUMNS, eligible_submissions
+from coursetrail.matching.best import MATCH_COLUMNS
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.matching.store import MatchStore
 from coursetrail.operators.joins import union_all
 from coursetrail.sources.landing import log_table, with_log_date

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules, is_submit_route
 from coursetrail.functions.times import MINUTE_US
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.spans import with_span_times
 from coursetrail.sources.landing import with_log_date
 from coursetrail.sources.schemas import ddl
@@ -91,8 +92,7 @@ class SubmitErrorWatch(StreamJob):
         days = with_adjacent(self.submits.append_new(batch))
         touched = _in_windows(batch).select("window_start").distinct()
         counts = (
-            _in_windows(self.submits.read(days))
-            .join(touched, "window_start", "left_semi")
+            lookup_join(_in_windows(self.submits.read(days)), touched, ["window_start"])
             .groupBy("window_start")
             .agg(
                 *named(

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.times import HOUR_US, from_micros, to_micros
-from coursetrail.matching.best import with_submit_time
 from coursetrail.matching.courses import course_assignments
+from coursetrail.matching.inputs import with_submit_time
 from coursetrail.operators.ranges import range_totals
 
 READING_CONTROLLERS = ("pages", "files")

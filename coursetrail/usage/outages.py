@@ -1,12 +1,17 @@
-"""Periods in which the platform was failing."""
+"""Periods in which the platform was failing, and the work that they held up."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.functions.times import MINUTE_US, floor_to, to_micros
+from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
+from coursetrail.functions.times import HOUR_US, MINUTE_US, floor_to, to_micros
+from coursetrail.matching.claims import unrecorded_submit_attempts
 from coursetrail.operators.spans import number_islands, with_span_times
 from coursetrail.storage.scratch import materialize
 
+_SERVER_ERROR = "http_status BETWEEN 500 AND 599"
+
 
 def outage_windows(
     logs: DataFrame, slot_minutes: int = 15, min_errors: int = 3, min_share: float = 0.25
@@ -16,7 +21,7 @@ def outage_windows(
     tallies = materialize(
         logs.where("timestamp IS NOT NULL")
         .withColumn("from_us", floor_to(to_micros("timestamp"), width))
-        .selectExpr("id", "from_us", "user_id", "http_status BETWEEN 500 AND 599 AS failed")
+        .selectExpr("id", "from_us", "user_id", f"{_SERVER_ERROR} AS failed")
         .groupBy("from_us", "failed", *named(affected="if(failed, user_id, NULL)"))
         .agg(*named(requests="count(DISTINCT id)"))
     )
@@ -36,3 +41,33 @@ def outage_windows(
         .agg(*named(from_us="min(from_us)", to_us="max(to_us)", **totals))
     )
     return with_span_times(outages).select("started_at", "ended_at", *totals)
+
+
+def outage_claims(
+    outages: DataFrame,
+    eligible: DataFrame,
+    logs: DataFrame,
+    rules: MatchRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The students whose attempts to hand in met a server error during one of ``outages``.
+
+    One row per outage, user and assignment, for attempts that left no submission behind, with the
+    time at which the work did come in afterwards, if it did.
+    """
+    hours = F.sequence(F.expr(f"from_us DIV {HOUR_US}"), F.expr(f"to_us DIV {HOUR_US}"))
+    by_hour = outages.select(
+        "started_at", to_micros("started_at").alias("from_us"), to_micros("ended_at").alias("to_us")
+    ).withColumn("hour", F.explode(hours))
+    return (
+        unrecorded_submit_attempts(eligible, logs.where(_SERVER_ERROR), rules)
+        .withColumn("at_us", to_micros("log_time"))
+        .join(by_hour, F.expr(f"at_us DIV {HOUR_US} = hour AND at_us >= from_us AND at_us < to_us"))
+        .groupBy(*named(outage_started_at="started_at"), "user_id", "assignment_id")
+        .agg(
+            *named(
+                attempts="count(*)",
+                first_attempt_at="min(log_time)",
+                next_submitted_at="min(next_submitted_at)",
+            )
+        )
+    )

@@ -6,6 +6,7 @@ from coursetrail.functions.columns import named
 from coursetrail.functions.report_text import location_label
 from coursetrail.functions.times import LOCAL_ZONE, local_date
 from coursetrail.geo.resolve import enrich_geo
+from coursetrail.operators.joins import lookup_join
 
 _LEVELS = ("country", "region", "city")
 
@@ -52,7 +53,7 @@ def user_address_history(logs: DataFrame, ip_geo: DataFrame, zone: str = LOCAL_Z
     )
     totals = uses.groupBy("user_id").agg(*named(user_rows="sum(log_rows)"))
     return (
-        enrich_geo(uses.join(totals, "user_id"), ip_geo)
+        enrich_geo(lookup_join(uses, totals, ["user_id"]), ip_geo)
         .withColumn("place", location_label("city", "region", "country"))
         .selectExpr(
             "user_id",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
-from coursetrail.matching.best import eligible_submissions
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
 from coursetrail.usage import attendance, effort, outages, places, sessions, visits
 
@@ -28,6 +28,13 @@ def outage_windows(spark: SparkSession, folder: str) -> DataFrame:
     return outages.outage_windows(Tables.open(spark, folder).web_logs)
 
 
+def outage_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """The students who tried in vain to hand in during an outage, and may be owed an extension."""
+    tables = Tables.open(spark, folder)
+    eligible = eligible_submissions(tables.submissions)
+    return outages.outage_claims(outages.outage_windows(tables.web_logs), eligible, tables.web_logs)
+
+
 def daily_course_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per course and local day."""
     return attendance.daily_course_activity(Tables.open(spark, folder).web_logs)

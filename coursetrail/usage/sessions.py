@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules, is_submit_route
 from coursetrail.functions.times import to_micros
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.running import with_previous
 
 ROUTE = "ifnull(web_application_controller, '?') || '#' || ifnull(web_application_action, '?')"
@@ -44,7 +45,7 @@ def summarize_sessions(logs: DataFrame) -> DataFrame:
         )
     )
     sharing = rows.groupBy("session_id").agg(*named(session_users="count(DISTINCT user_id)"))
-    return sessions.join(sharing, "session_id").select(*sessions.columns, "session_users")
+    return lookup_join(sessions, sharing, ["session_id"]).select(*sessions.columns, "session_users")
 
 
 def submit_paths(logs: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
