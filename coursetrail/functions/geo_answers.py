@@ -4,11 +4,11 @@ Each function gives a ``(source, country, region, city, isp)`` struct for an acc
 null for any other, so that whole records, not single fields, fall back on each other.
 """
 
-import uuid
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coursetrail.functions.strict_json import json_object_sql
+
 PRIMARY, FALLBACK, UNRESOLVED = "primary", "fallback", "none"
 
 # The fields of each provider's JSON answer that are used.
@@ -18,8 +18,6 @@ _FALLBACK_FIELDS = (
     "connection struct<isp string, org string>"
 )
 
-_SEAL = uuid.uuid4().hex
-
 
 def primary_location(status: str = "status", body: str = "body") -> Column:
     """The location in a primary answer. Any JSON object is accepted, even one without a place."""
@@ -47,19 +45,5 @@ def _location(
     """Parse the body once and read the location from it; the keywords are SQL over answer ``a``."""
     location = f"""named_struct('source', '{source}', 'country', {country}, 'region', a.region,
                                 'city', a.city, 'isp', {isp})"""
-    accepted = f"filter({_json_object(body, fields)}, a -> a IS NOT NULL AND {good})"
+    accepted = f"filter(array({json_object_sql(body, fields)}), a -> a IS NOT NULL AND {good})"
     return F.expr(f"if({status} = 200, get(transform({accepted}, a -> {location}), 0), NULL)")
-
-
-def _json_object(body: str, fields: str) -> str:
-    """SQL for a one-element array: the parsed body if it is exactly one JSON object, else null.
-
-    Spark's JSON functions stop at the end of the first value and overlook what follows it. So the
-    body is parsed as the first of two array elements. The second holds a random seal, which the
-    body cannot imitate, and is reached only if nothing else lies in between.
-    """
-    parsed = f"""from_json(concat('[', {body}, ',{{"seal":"{_SEAL}"}}]'),
-                           'array<struct<seal string, {fields}>>',
-                           map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    whole = f"size(p) = 2 AND p[1].seal = '{_SEAL}'"
-    return f"transform(array({parsed}), p -> if({whole}, p[0], NULL))"

@@ -1,9 +1,9 @@
 """Cutting the link graph into communities small enough to be handled as one case.
 
 Communities grow from single accounts. In each step every community picks the neighbour it is most
-closely tied to. Two that pick each other merge, and take in those that picked either of them while
-there is room. Ties are judged against the communities' own link weight and not against the whole
-graph's, so a community doesn't depend on how many unrelated accounts exist.
+closely tied to. Two that pick each other merge, and while there is room take in those that picked either of
+them and depend on it. Ties are judged against the communities' own link weight and not against the
+whole graph's, so the outcome doesn't change with the number of unrelated accounts.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -54,6 +54,7 @@ def _picks(arcs: DataFrame, members: DataFrame, max_size: int, min_share: float)
         .where(f"weight >= {min_share} * least(volume, other_volume)")
         .selectExpr(
             "*",
+            f"weight >= {min_share} * volume AS depends",
             "weight / sqrt(double(volume) * other_volume) AS closeness",
             "array(least(community, other), greatest(community, other)) AS pair",
         )
@@ -63,7 +64,8 @@ def _picks(arcs: DataFrame, members: DataFrame, max_size: int, min_share: float)
 
 def _after_merging(members: DataFrame, picks: DataFrame, max_size: int) -> DataFrame:
     mutual = picks.groupBy("pair").count().where("count = 2")
-    applicants = picks.join(mutual.selectExpr("pair AS seed", "explode(pair) AS other"), "other")
+    seeds = mutual.selectExpr("pair AS seed", "explode(pair) AS other")
+    applicants = picks.join(seeds, "other").where("pair = seed OR depends")
     order = [F.expr("pair <> seed"), F.desc("closeness"), "community"]
     merger = Window.partitionBy("seed")
     merged = F.struct(

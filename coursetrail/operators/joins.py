@@ -50,4 +50,5 @@ def tiled_join(
     )
     place = [*keys, "_tile"]
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return dealt.repartition(tasks, *place).join(copied, place).drop("_tile", "_tiles")
+    joined = dealt.repartition(tasks, *place).join(copied.repartition(tasks, *place), place)
+    return joined.drop("_tile", "_tiles")

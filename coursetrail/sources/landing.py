@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
+from coursetrail.functions.strict_json import json_object_sql
 from coursetrail.sources.schemas import SCHEMAS, ddl
 from coursetrail.storage.daily_table import DAY, DailyTable
 from coursetrail.storage.keyed_table import KeyedTable
@@ -11,8 +12,6 @@ from coursetrail.storage.scratch import materialize
 
 NO_DATE = "none"
 
-_JSON_OPTIONS = {"columnNameOfCorruptRecord": "unreadable", "allowSingleQuotes": "false"}
-
 
 def log_table(spark: SparkSession, root: str) -> DailyTable:
     """The landed log: one row per web request, by UTC date, and sorted by user within a date."""
@@ -54,8 +53,8 @@ def land_log_lines(lines: DataFrame, root: str) -> DataFrame:
 
 def _judge(lines: DataFrame) -> DataFrame:
     """Parse each line; its text is kept only if there is a ``reason`` to set it aside."""
-    parsed = F.from_json("line", f"{ddl('web_logs')}, unreadable string", _JSON_OPTIONS)
-    reason = """CASE WHEN parsed IS NULL OR parsed.unreadable IS NOT NULL THEN 'corrupt'
+    parsed = F.expr(json_object_sql("line", ddl("web_logs")))
+    reason = """CASE WHEN parsed IS NULL THEN 'corrupt'
                      WHEN parsed.timestamp IS NULL THEN 'no_time'
                      WHEN parsed.id IS NULL THEN 'corrupt' END"""
     judged = lines.withColumn("parsed", parsed).withColumn("reason", F.expr(reason))
