@@ -1,9 +1,9 @@
 """Cutting the link graph into communities small enough to be handled as one case.
 
 Communities grow from single accounts. In each step every community picks the neighbour it is most
-closely tied to. Two that pick each other merge, and while there is room take in those that picked either of
-them and depend on it. Ties are judged against the communities' own link weight and not against the
-whole graph's, so the outcome doesn't change with the number of unrelated accounts.
+closely tied to. Two that pick each other merge, and while there is room they take in others that
+picked one of them and depend on it. Ties are judged against the communities' own link weight, not
+the whole graph's, so the outcome doesn't change with the number of unrelated accounts.
 """
 
 from pyspark.sql import DataFrame, Window

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules, match_tier
 from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
+from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.nearest import in_own_bucket, in_reached_buckets, near_any
 
 
@@ -20,7 +21,7 @@ def candidate_pairs(
     """
     events = in_own_bucket(graded, rules.window_us).withColumnRenamed("at_us", "log_us")
     return (
-        events.join(bucketed_probes, ["user_id", "bucket"])
+        lookup_join(events, bucketed_probes, ["user_id", "bucket"])
         .where(f"abs(log_us - at_us) <= {rules.window_us}")
         .withColumn("match_tier", match_tier("evidence_tier", "tags", "assignment_id"))
         .selectExpr(

@@ -16,7 +16,6 @@ from coursetrail.functions.evidence import (
 )
 from coursetrail.functions.times import MINUTE_US
 from coursetrail.matching.best import best_match, pick_best, shortlist
-from coursetrail.matching.candidates import attach_candidates
 from coursetrail.matching.courses import join_assignment_course
 from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
 from coursetrail.matching.lanes import (
@@ -68,20 +67,19 @@ def window_sensitivity(
     """
     minutes = sorted({*windows, rules.window_minutes})
     widest = replace(rules, window_minutes=minutes[-1])
-    options = attach_candidates(eligible, shortlist(eligible, logs, widest, ()))
-    winners = (
-        f"""named_struct('window_minutes', {width}, 'winner',
-                min(if(abs(offset_us) <= {width * MINUTE_US},
-                       struct(match_tier, abs(offset_us), offset_us, log_id), NULL)))"""
+    ranked = "struct(match_tier, abs(offset_us), offset_us, log_id)"
+    within = {
+        f"within_{width}": f"min(if(abs(offset_us) <= {width * MINUTE_US}, {ranked}, NULL))"
         for width in minutes
-    )
+    }
+    winners = shortlist(eligible, logs, widest, ()).groupBy("submission_id").agg(*named(**within))
+    per_window = ", ".join(f"{width}, within_{width}" for width in minutes)
     outcomes = (
-        options.groupBy("submission_id", "submission_type")
-        .agg(*named(winners=f"array({', '.join(winners)})"))
+        eligible.join(winners, "submission_id", "left")
         .selectExpr(
             "submission_type",
-            f"winners[{minutes.index(rules.window_minutes)}].winner.log_id AS usual_log_id",
-            "inline(winners)",
+            f"within_{rules.window_minutes}.log_id AS usual_log_id",
+            f"stack({len(minutes)}, {per_window}) AS (window_minutes, winner)",
         )
         .selectExpr("*", "winner.match_tier", "winner.log_id")
     )

@@ -60,21 +60,22 @@ def session_anomalies(
 
 
 def _habits_shown(logs: DataFrame, ip_geo: DataFrame, zone: str) -> DataFrame:
-    """The requests of each session per habit and value. Unknown values say nothing and drop out."""
-    hours = (F.hour(utc_to_local("timestamp", zone)) / 3).cast("int").alias("hours")
-    kinds = (
-        session_rows(logs)
-        .groupBy(*SESSION, "remote_ip", "user_agent", "web_application_controller", hours)
-        .agg(*named(requests="count(DISTINCT id)", first_time="min(timestamp)"))
-    )
-    place = F.when(F.col("city") != "", location_label("city", "region", "country"))
-    habits = """stack(5, 'country', country, 'place', place, 'browser', user_agent,
-                         'hours', string(hours), 'pages', web_application_controller)"""
+    """The requests of each session per habit and hashed value. Unknown values are left out."""
+    habits = {
+        "country": F.col("country"),
+        "place": F.when(F.col("city") != "", location_label("city", "region", "country")),
+        "browser": F.col("user_agent"),
+        "hours": F.floor(F.hour(utc_to_local("timestamp", zone)) / 3).cast("string"),
+        "pages": F.col("web_application_controller"),
+    }
+    hashes = (F.when(text != "", F.xxhash64(text)).alias(name) for name, text in habits.items())
     return (
-        enrich_geo(kinds, ip_geo)
-        .withColumn("place", place)
-        .selectExpr(*SESSION, "requests", "first_time", f"{habits} AS (habit, value)")
-        .where("value <> ''")
+        enrich_geo(session_rows(logs), ip_geo)
+        .select(*SESSION, "id", "timestamp", *hashes)
+        .groupBy(*SESSION, *habits)
+        .agg(*named(requests="count(DISTINCT id)", first_time="min(timestamp)"))
+        .unpivot([*SESSION, "requests", "first_time"], list(habits), "habit", "value")
+        .where("value IS NOT NULL")
         .groupBy(*SESSION, "habit", "value")
         .agg(*named(requests="sum(requests)", first_time="min(first_time)"))
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.geo.coverage import address_network
 from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage.scratch import materialize
@@ -12,17 +11,10 @@ from coursetrail.storage.scratch import materialize
 # The combinations of a session's traits that serve as clues.
 _CLUES = (
     ("ip",),
-    ("agent",),
-    ("course",),
     ("ip", "agent"),
     ("ip", "course"),
-    ("ip", "day"),
     ("agent", "course"),
-    ("agent", "day"),
-    ("agent", "daytime"),
-    ("network", "agent"),
     ("ip", "agent", "course"),
-    ("ip", "agent", "daytime"),
     ("agent", "course", "daytime"),
 )
 
@@ -70,12 +62,11 @@ def _traits(rows: DataFrame) -> DataFrame:
     traits = rows.selectExpr(
         "session_id",
         "remote_ip AS ip",
-        "nullif(user_agent, '') AS agent",
+        "if(user_agent <> '', xxhash64(user_agent), NULL) AS agent",
         "course_id AS course",
-        "CAST(timestamp AS date) AS day",
         "hour(timestamp) DIV 4 AS daytime",
     )
-    return traits.distinct().withColumn("network", address_network("ip"))
+    return traits.distinct()
 
 
 def _clues(traits: DataFrame) -> DataFrame:

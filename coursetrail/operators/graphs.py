@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.operators.joins import lookup_join, union_all
+from coursetrail.operators.joins import lookup_join, tiled_join, union_all
 from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
 
 _STEPS_BETWEEN_COLLAPSES = 6
@@ -119,12 +119,16 @@ def within_hops(edges: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame
     """Breadth-first search from many origins at once.
 
     ``starts`` has distinct rows of ``origin, node``. The result adds the least number of ``hops``,
-    and ``via``, the lowest neighbour that is one hop closer.
+    and ``via``, the lowest neighbour that is one hop closer. Many origins can arrive at one hub and
+    each take all its edges, so that step is spread over tasks.
     """
     arcs = both_ways(edges.select("low", "high"))
     rings = [materialize(starts.selectExpr("origin", "node", "0 AS hops", "bigint(NULL) AS via"))]
     for hops in range(1, max_hops + 1):
-        reached = rings[-1].join(arcs, "node").groupBy("origin", "neighbour").agg(F.min("node"))
-        ring = reached.toDF("origin", "node", "via").withColumn("hops", F.lit(hops))
-        rings.append(materialize(ring.join(union_all(rings[-2:]), ["origin", "node"], "left_anti")))
+        steps = tiled_join(rings[-1].select("origin", "node"), arcs, ["node"]).selectExpr(
+            "origin", "neighbour AS node", f"{hops} AS hops", "node AS via"
+        )
+        nearest = union_all([steps, *rings[-2:]]).groupBy("origin", "node")
+        ring = nearest.agg(*named(hops="min(hops)", via="min(via)")).where(f"hops = {hops}")
+        rings.append(materialize(ring))
     return union_all(rings)

@@ -8,7 +8,7 @@ partition overwrite, which replaces exactly the outputs being written and leaves
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
@@ -106,16 +106,15 @@ def export_table(output: Output, owners: DataFrame, root: str, file_format: str)
     """Write an extract per folder as CSV or Parquet, ascending by the UTC time ``at_us``."""
     _blank_out_earlier(output, owners, root)
     columns = [c for c in output.rows.columns if c not in ("request_id", "submission_id", "at_us")]
-    writer = _writer(order_by_time(output, owners).select("folder", "output", *columns))
-    options = _CSV_OPTIONS if file_format == "csv" else {}
-    writer.options(**options).format(file_format).save(f"{root}/folders")
+    ordered = order_by_time(output, owners).select("folder", "output", *columns)
+    _replace_outputs(ordered, root, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
 
 
 def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
     """Write a Markdown document per folder from the lines of its report."""
     lines = output.rows.join(_places(owners, SUMMARY), "request_id")
     ordered = in_sorted_ranges(lines, output.row_count, ["folder", "output", "line_no"])
-    _writer(ordered.selectExpr("folder", "output", f"{_MARKDOWN} AS line")).text(f"{root}/folders")
+    _replace_outputs(ordered.selectExpr("folder", "output", f"{_MARKDOWN} AS line"), root, "text")
 
 
 def order_by_time(output: Output, owners: DataFrame) -> DataFrame:
@@ -128,9 +127,20 @@ def _places(owners: DataFrame, kind: str) -> DataFrame:
     return owners.selectExpr("request_id", "stem AS folder", f"stem || '-{kind}' AS output")
 
 
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    writer = rows.write.partitionBy("folder", "output").mode("overwrite")
-    return writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_TASK)
+def _folders(root: str) -> str:
+    return f"{root}/folders"
+
+
+def _marker(root: str, kind: str) -> str:
+    """A file that is set before the first output of a kind is begun under a root."""
+    return f"{root}/_has_{kind}"
+
+
+def _replace_outputs(rows: DataFrame, root: str, file_format: str, **options: str) -> None:
+    """A new root has nothing to replace, and is spared the output-by-output swap at the end."""
+    mode = "overwrite" if files.exists(rows.sparkSession, _folders(root)) else "error"
+    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_TASK)
+    writer.save(_folders(root), file_format, mode, ["folder", "output"], **options)
 
 
 def _blank_out_earlier(output: Output, owners: DataFrame, root: str) -> None:
@@ -138,11 +148,11 @@ def _blank_out_earlier(output: Output, owners: DataFrame, root: str) -> None:
 
     A partitioned write touches only the folders for which it has rows.
     """
-    spark, marker = owners.sparkSession, f"{root}/folders/_has_{output.kind}"
+    spark, marker = owners.sparkSession, _marker(root, output.kind)
     if files.exists(spark, marker):
-        empty = _places(owners, output.kind).join(output.rows, "request_id", "left_anti")
-        blanks = empty.selectExpr("folder", "output", "string(NULL) AS blank")
-        _writer(blanks).csv(f"{root}/folders")
+        filled = output.rows.select("request_id").distinct()
+        empty = _places(owners, output.kind).join(filled, "request_id", "left_anti")
+        _replace_outputs(empty.selectExpr("folder", "output", "string(NULL) AS blank"), root, "csv")
     files.touch(spark, marker)
 
 
@@ -158,7 +168,7 @@ def read_extracts(
         # Empty fields always read as null; naming an unused null text keeps "" from doing so too.
         reader = reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
         position = "monotonically_increasing_id()"
-    stored = reader.load(f"{root}/folders", **_files_ending(file_format))
+    stored = reader.load(_folders(root), **_files_ending(file_format))
     return _of_owners(stored, owners, kind, f"{position} AS position")
 
 
@@ -172,7 +182,7 @@ def number_blocks(extracts: DataFrame) -> DataFrame:
 
 def read_summaries(owners: DataFrame, root: str) -> DataFrame:
     """The ``document`` in each folder of ``owners``, without the line feed that ends its file."""
-    parts = owners.sparkSession.read.text(f"{root}/folders", wholetext=True, **_files_ending("txt"))
+    parts = owners.sparkSession.read.text(_folders(root), wholetext=True, **_files_ending("txt"))
     return (
         _of_owners(parts, owners, SUMMARY)
         .groupBy("folder")
