@@ -46,7 +46,8 @@ def similar_footprints(logs: DataFrame, threshold: float = 0.5, min_size: int =
 def _candidate_pairs(clients: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """Pairs sharing a client from which on both still have enough ``left`` to be similar.
 
-    Similarity t takes an overlap of t / (1 + t) times the sum of the two sizes.
+    Similarity t takes an overlap of t / (1 + t) times the sum of the two sizes. Before the other
+    size is known, it is at least ``min_size`` and at least t times the own.
     """
     sizes = clients.groupBy("user_id").agg(*named(size="count(*)")).where(f"size >= {min_size}")
     holders = clients.groupBy("client").agg(*named(holders="count(*)")).where("holders > 1")
@@ -58,7 +59,11 @@ def _candidate_pairs(clients: DataFrame, threshold: Fraction, min_size: int) ->
         chunk=F.expr("holders * 256 + int(conv(hex(substr(client, 1, 1)), 16, 10))"),
     )
     part, whole = threshold.numerator, threshold.denominator
-    early = materialize(ordered.where(f"(later + 1) * {whole} >= size * {part}"))
+    early = materialize(
+        ordered.where(f"(later + 1) * {whole} >= size * {part}").where(
+            f"(later + 1) * {part + whole} >= (size + {min_size}) * {part}"
+        )
+    )
     small, large = (
         early.selectExpr(
             "client", f"user_id AS {side}", f"size AS {side}_size", f"later + 1 AS {side}_left"

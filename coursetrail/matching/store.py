@@ -14,9 +14,9 @@ from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage.keyed_table import KeyedTable
 from coursetrail.storage.scratch import materialize
 
-_SUBMISSION = ("submission_id", "user_id", "assignment_id", "submitted_at")
+_SUBMISSION = ("submission_id", "user_id", "assignment_id", "submitted_at", "at_us")
 _SCHEMA = """submission_id bigint, user_id bigint, assignment_id bigint, submitted_at timestamp_ntz,
-    match_tier int, log_id bigint, log_time timestamp_ntz, remote_ip string,
+    at_us bigint, match_tier int, log_id bigint, log_time timestamp_ntz, remote_ip string,
     offset_us bigint, distance_us bigint"""
 
 
@@ -24,7 +24,7 @@ class MatchStore:
     """One row per eligible submission at ``path``, with its best match so far."""
 
     def __init__(self, spark: SparkSession, path: str, rules: MatchRules = DEFAULT_RULES) -> None:
-        self.table = KeyedTable(spark, path, _SCHEMA, ["submission_id"])
+        self.table = KeyedTable(spark, path, _SCHEMA, ["submission_id"], cluster_by=["at_us"])
         self.rules = rules
 
     def refresh(self, new_eligible: DataFrame, new_logs: DataFrame, all_logs: DataFrame) -> None:
@@ -34,11 +34,12 @@ class MatchStore:
         Stored submissions never meet old log rows again: their winner has beaten those already.
         Only rows that change are written, so the same refresh can be run twice.
         """
-        found = best_match(new_eligible.select(*_SUBMISSION), all_logs, self.rules)
+        arrived = with_submit_time(new_eligible).select(*_SUBMISSION)
+        found = best_match(arrived, all_logs, self.rules)
         if not self.table.version:
             self.table.merge(found)
             return
-        held = materialize(self.table.read(lambda stored: self._near(stored, new_logs)))
+        held = materialize(self._stored_near(new_logs))
         challengers = best_match(held.select(*_SUBMISSION), new_logs, self.rules)
         contest = union_all([found, challengers, held.withColumn("is_stored", F.lit(True))])
         order = [*candidate_order(), F.asc_nulls_last("is_stored")]
@@ -56,6 +57,12 @@ class MatchStore:
         current = self.table.read().select("submission_id", "log_id", "match_tier")
         return current.join(earlier, "submission_id", "left").withColumn("change", F.expr(change))
 
-    def _near(self, stored: DataFrame, logs: DataFrame) -> DataFrame:
+    def _stored_near(self, logs: DataFrame) -> DataFrame:
+        """The stored matches that some log rows may affect. Files of older ones are skipped."""
+        radius_us = self.rules.window_us
         arrivals = logs.withColumn("at_us", to_micros("timestamp"))
-        return near_any(with_submit_time(stored), arrivals, ["user_id"], self.rules.window_us)
+        earliest_us = arrivals.selectExpr("ifnull(min(at_us), 0)").first()[0]
+        recent = f"at_us >= {earliest_us - radius_us}"
+        return self.table.read(
+            lambda rows: near_any(rows.where(recent), arrivals, ["user_id"], radius_us)
+        )

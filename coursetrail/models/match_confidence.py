@@ -13,9 +13,11 @@ from coursetrail.functions.evidence import (
 )
 from coursetrail.functions.times import MINUTE_US, SECOND_US
 from coursetrail.matching.best import best_match
-from coursetrail.matching.inputs import graded_logs, with_submit_time
+from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes, with_submit_time
+from coursetrail.matching.lanes import bucket_demand, evidence_lanes
 from coursetrail.models.probability import with_probability
 from coursetrail.operators.nearest import near_any, nearest_events_avoiding
+from coursetrail.operators.ranges import range_totals
 from coursetrail.storage.scratch import materialize
 
 # ``weak`` is the best tier 3 candidate and ``facing`` the nearest on the submission's other side.
@@ -27,10 +29,10 @@ _FEATURES = {
     "other_work": "if(weak.about <> assignment_id, 1, 0)",
     "confirmed": "if(facing.remote_ip = weak.remote_ip, 1, 0)",
     "contradicted": "if(facing.remote_ip NOT IN ('', weak.remote_ip), 1, 0)",
-    "contradicted_on_work": (
-        "if(facing.remote_ip NOT IN ('', weak.remote_ip) AND facing.about = assignment_id, 1, 0)"
-    ),
     "two_sessions": "if(facing.session_id <> weak.session_id, 1, 0)",
+    "company": "ln(candidates)",
+    "agreement": "at_address / candidates",
+    "unanimous": "if(at_address = candidates, 1, 0)",
 }
 
 
@@ -45,26 +47,28 @@ def estimate_match_confidence(
     role = f"""CASE WHEN match_tier = {NEARBY_TIER} THEN 'apply'
                     WHEN submission_id % 5 = 0 THEN 'test' ELSE 'train' END"""
     label = f"if(match_tier = {SUBMIT_TIER}, weak.remote_ip = remote_ip, NULL)"
-    rows = materialize(
-        _with_weak_candidates(eligible, logs, rules)
-        .where("weak.remote_ip <> ''")
-        .select("submission_id", *named(role=role, label=label, **_FEATURES))
-    )
+    close = materialize(_logs_nearby(eligible, logs, rules))
+    weak = materialize(_with_weak_candidates(best_match(eligible, logs, rules), close, rules))
+    described = named(role=role, label=label, **_FEATURES)
+    rows = materialize(_with_agreement(weak, close, rules).select("submission_id", *described))
     training = rows.where("role = 'train'").selectExpr("*", "1 AS weight")
     encoder = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     return with_probability(rows, training, encoder, prior_strength=5).drop(*_FEATURES)
 
 
-def _with_weak_candidates(eligible: DataFrame, logs: DataFrame, rules: MatchRules) -> DataFrame:
+def _logs_nearby(eligible: DataFrame, logs: DataFrame, rules: MatchRules) -> DataFrame:
+    details = ["remote_ip", "session_id", "about"]
+    graded = graded_logs(logs.withColumn("about", logged_assignment()), rules, details)
+    return near_any(graded, submission_probes(eligible), ["user_id"], rules.window_us).distinct()
+
+
+def _with_weak_candidates(matched: DataFrame, close: DataFrame, rules: MatchRules) -> DataFrame:
+    """The submissions that have a role, with their ``weak`` and ``facing`` candidates."""
     matches = (
-        with_submit_time(best_match(eligible, logs, rules))
+        with_submit_time(matched)
         .where(f"match_tier IN ({SUBMIT_TIER}, {NEARBY_TIER}) AND remote_ip <> ''")
         .select("submission_id", "user_id", "assignment_id", "at_us", "match_tier", "remote_ip")
     )
-    events = graded_logs(
-        logs.withColumn("about", logged_assignment()), rules, ["remote_ip", "session_id", "about"]
-    )
-    close = near_any(events, with_submit_time(eligible), ["user_id"], rules.window_us)
     ranked = "struct(abs(event.at_us - at_us), event.at_us, event.id, event)"
     return (
         nearest_events_avoiding(matches, close, ["user_id"], rules.window_us, avoid="assignment_id")
@@ -81,4 +85,39 @@ def _with_weak_candidates(eligible: DataFrame, logs: DataFrame, rules: MatchRule
             "least(earlier, later).event AS weak",
             "if(earlier <> later, greatest(earlier, later).event, NULL) AS facing",
         )
+        .where("weak.remote_ip <> ''")
+        .drop("earlier", "later")
+    )
+
+
+def _with_agreement(weak: DataFrame, close: DataFrame, rules: MatchRules) -> DataFrame:
+    """Count the tier 3 ``candidates`` that have an address, and those ``at_address`` of the best.
+
+    Tier 3 candidates are all requests in the window, less those that are stronger evidence. The
+    empty address stands for any.
+    """
+    events = (
+        evidence_lanes(close.where("remote_ip <> ''"), bucket_demand(weak, rules), rules, ADDRESS)
+        .selectExpr("*", f"if(match_tier = {NEARBY_TIER}, 1, -1) AS sign")
+        .selectExpr("*", "explode(array('', remote_ip)) AS address")
+    )
+    probes = weak.selectExpr("*", "stack(2, 1, 0L, -1, assignment_id) AS (sign, lane)").selectExpr(
+        "submission_id",
+        "user_id",
+        "sign",
+        "lane",
+        "explode(array('', weak.remote_ip)) AS address",
+        f"at_us - {rules.window_us} AS from_us",
+        f"at_us + {rules.window_us} + 1 AS until_us",
+    )
+    counts = (
+        range_totals(probes, events, ["user_id", "sign", "lane", "address"], {"signed": "sign"})
+        .groupBy("submission_id")
+        .agg(
+            *named(
+                candidates="sum(if(address = '', signed, 0))",
+                at_address="sum(if(address = '', 0, signed))",
+            )
+        )
     )
+    return weak.join(counts, "submission_id")

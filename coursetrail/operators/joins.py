@@ -19,6 +19,12 @@ def repeat_rows(rows: DataFrame, *factors: str) -> DataFrame:
     return rows
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of a table's size is within the session's broadcast threshold."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.times import LOCAL_ZONE, to_micros
 from coursetrail.geo.resolve import enrich_geo
+from coursetrail.operators.joins import fits_broadcast, lookup_join
 from coursetrail.operators.localize import localize_timestamps
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
@@ -63,14 +64,27 @@ def activity_rows(tables: Tables, scope: AuditScope, zone: str = LOCAL_ZONE) ->
 def label_activity(logs: DataFrame, tables: Tables) -> DataFrame:
     """Add the titles of whatever each log row was about; null and dangling ids give null.
 
-    Spark broadcasts those tables that it finds small enough. For the others, the many rows without
-    an id get a scattered stand-in that never matches, or they would all meet in one task.
+    Small title tables are broadcast. Large ones would each cost a shuffle of the wide log rows, so
+    then the distinct combinations of ids are labelled instead, and joined back in one go.
     """
-    for key, (table, labels) in _LABELS.items():
-        on = F.expr(f"coalesce({key}, xxhash64(id)) = _labelled_id AND {key} IS NOT NULL")
-        titles = tables[table].selectExpr("id AS _labelled_id", *labels)
-        logs = logs.join(titles, on, "left").drop("_labelled_id")
-    return logs
+    titles = {
+        key: tables[table].selectExpr("id AS _labelled_id", *labels)
+        for key, (table, labels) in _LABELS.items()
+    }
+    if all(fits_broadcast(table) for table in titles.values()):
+        return _with_titles(logs, titles)
+    ids = F.struct(*_LABELS)
+    labelled = _with_titles(logs.select(*_LABELS).distinct(), titles).withColumn("_ids", ids)
+    return lookup_join(logs.withColumn("_ids", ids), labelled.drop(*_LABELS), ["_ids"]).drop("_ids")
+
+
+def _with_titles(rows: DataFrame, titles: dict[str, DataFrame]) -> DataFrame:
+    """A missing id gets a scattered stand-in that never matches, or all would meet in one task."""
+    stand_in = f"xxhash64({', '.join(titles)})"
+    for key, table in titles.items():
+        on = F.expr(f"coalesce({key}, {stand_in}) = _labelled_id AND {key} IS NOT NULL")
+        rows = rows.join(table, on, "left").drop("_labelled_id")
+    return rows
 
 
 def project_activity(labelled: DataFrame) -> DataFrame:

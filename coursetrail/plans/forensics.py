@@ -21,6 +21,7 @@ from coursetrail.operators.localize import localize_timestamps
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
+from coursetrail.storage.scratch import materialize
 
 # The columns of the submissions extract: first the submission's, then those of its winning log
 # row under their new names.
@@ -82,7 +83,7 @@ def audited_matches(
     """
     eligible = scope.restrict(eligible_submissions(tables.submissions, rules), "submitted_at")
     logs = scope.restrict(tables.web_logs, "timestamp", rules.window_minutes)
-    return best_match(eligible, logs, rules, details)
+    return best_match(materialize(eligible), logs, rules, details)
 
 
 def project_submissions(listed: DataFrame) -> DataFrame:

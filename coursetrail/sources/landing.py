@@ -38,7 +38,8 @@ def land_log_lines(lines: DataFrame, root: str) -> DataFrame:
     """Land lines of JSON under ``root`` and count their outcomes per date.
 
     A line is ``corrupt``, has ``no_time``, is a ``repeat`` of another among these lines, or is
-    ``stored``. The first two go to the quarantine. Landing the same files again adds nothing.
+    ``stored``. The first two go to the quarantine. A field of the wrong type is read as null.
+    Landing the same files again adds nothing.
     """
     spark = lines.sparkSession
     judged = materialize(_judge(lines))

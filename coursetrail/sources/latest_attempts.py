@@ -28,9 +28,10 @@ class LatestAttempts:
         A row replaces the stored one only if it is later by time, then attempt, then id.
         """
         self.quarantine.merge(submissions.where(f"NOT ({_USABLE})").distinct())
-        arrivals = submissions.where(_USABLE).selectExpr(
+        usable = submissions.where(_USABLE).selectExpr(
             *_KEYS, "id AS submission_id", *_VALUES, "true AS arrived"
         )
-        held = self.table.read_matching(arrivals, _KEYS).withColumn("arrived", F.lit(False))
         newest = [F.desc("submitted_at"), F.desc("attempt"), F.desc("submission_id"), "arrived"]
+        arrivals = first_per_key(usable, _KEYS, newest)
+        held = self.table.read_matching(arrivals, _KEYS).withColumn("arrived", F.lit(False))
         self.table.merge(first_per_key(arrivals.unionByName(held), _KEYS, newest).where("arrived"))

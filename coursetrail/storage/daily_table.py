@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.storage import files
-from coursetrail.storage.layout import in_sorted_ranges
+from coursetrail.storage.layout import in_sorted_ranges, no_rows
 from coursetrail.storage.scratch import materialize_measured
 
 DAY = "log_date"
@@ -36,10 +36,10 @@ class DailyTable:
         else:
             names = {f"{DAY}={day}" for day in days} & set(files.children(self.spark, self.path))
             paths = [f"{self.path}/{name}" for name in sorted(names)]
-        reader = self.spark.read.schema(f"{self.schema}, {DAY} date")
+        schema = f"{self.schema}, {DAY} date"
         if not paths:
-            return reader.parquet().limit(0)
-        return reader.option("basePath", self.path).parquet(*paths)
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def append_new(self, rows: DataFrame) -> list[date]:
         """Store the rows that aren't stored yet, and return the days that ``rows`` touch."""

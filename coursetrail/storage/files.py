@@ -20,10 +20,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     system, location = _resolve(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    # The listing is joined into one text inside the JVM, as fetching each name takes three calls.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless there is one."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for scratch tables that this process has written itself."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)

@@ -6,8 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coursetrail.operators.joins import union_all
 from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage import versions
+from coursetrail.storage.layout import no_rows
 
 
 @dataclass(frozen=True)
@@ -15,13 +17,15 @@ class KeyedTable:
     """A merge writes only the rows that change; a read takes the newest row of each key.
 
     After ``max_changes`` merges the table is written in full again, so a read never has to
-    combine more versions than that.
+    combine more versions than that. Files are sorted by ``cluster_by``, so that a filter on those
+    columns skips most of them.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
+    cluster_by: Sequence[str] = ()
     max_changes: int = 32
 
     @property
@@ -37,14 +41,14 @@ class KeyedTable:
         ``narrow`` filters the stored rows before versions are compared, so that only the wanted
         keys are shuffled. It must keep either all versions of a key or none.
         """
-        paths = self._live_paths(as_of)
+        live = self._live_versions(as_of)
+        if not live:
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        stored = reader.parquet(*paths) if paths else reader.parquet().limit(0)
+        stored = reader.parquet(*(version.path for version in live))
         if narrow:
             stored = narrow(stored).select(*stored.columns)
-        if len(paths) > 1:
-            stored = first_per_key(stored, self.keys, [F.desc("_version")])
-        return stored.where("NOT _deleted").drop("_version", "_deleted")
+        return self._newest(stored) if len(live) > 1 else _present(stored)
 
     def read_matching(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
         """The rows that agree with some row of ``wanted`` in the given key columns."""
@@ -61,32 +65,44 @@ class KeyedTable:
         Each key may occur once in the two together. Giving a ``version`` makes the merge safe to
         repeat: it does nothing if the table has reached that version already.
         """
-        current = self.version
+        live = self._live_versions()
+        current = live[0].number if live else 0
         number = current + 1 if version is None else version
         if number <= current:
             return
-        stored = self.read()
-        rows = stored.limit(0) if upserts is None else upserts.to(stored.schema)
-        rows = rows.withColumn("_deleted", F.lit(False))
+        empty = no_rows(self.spark, self.schema)
+        rows = _stamped(empty if upserts is None else upserts.to(empty.schema), number)
         if deletes is not None:
-            gone = deletes.selectExpr(*self.keys, "true AS _deleted")
-            rows = rows.unionByName(gone, allowMissingColumns=True)
-        content = versions.CHANGES if current else versions.FULL
-        if len(self._live_paths()) > self.max_changes:
-            rows, content = self._applied(rows, stored), versions.FULL
+            rows = union_all([rows, _stamped(deletes.select(*self.keys), number, deleted=True)])
+        content = versions.CHANGES if live else versions.FULL
+        if len(live) > self.max_changes:
+            rows, content = _stamped(self._in_full(rows), number), versions.FULL
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.cluster_by)
         with versions.new_version(self.spark, self.path, number, content) as path:
-            rows.withColumn("_version", F.lit(number).cast("bigint")).write.parquet(path)
+            rows.write.parquet(path)
 
-    def _applied(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        earlier = stored.selectExpr("*", "false AS _deleted", "0 AS _version")
-        both = changes.withColumn("_version", F.lit(1)).unionByName(earlier)
-        return first_per_key(both, self.keys, [F.desc("_version")]).where("NOT _deleted")
+    def _in_full(self, changes: DataFrame) -> DataFrame:
+        rows = self._newest(union_all([changes, _stamped(self.read(), 0)]))
+        return rows.repartitionByRange(*self.cluster_by) if self.cluster_by else rows
 
-    def _live_paths(self, as_of: int | None = None) -> list[str]:
-        paths = []
+    def _newest(self, stamped: DataFrame) -> DataFrame:
+        return _present(first_per_key(stamped, self.keys, [F.desc("_version")]))
+
+    def _live_versions(self, as_of: int | None = None) -> list[versions.Version]:
+        """Newest first, back to the last one that holds the table in full."""
+        live = []
         for version in versions.newest_first(self.spark, self.path):
             if as_of is None or version.number <= as_of:
-                paths.append(version.path)
+                live.append(version)
                 if version.content == versions.FULL:
                     break
-        return paths
+        return live
+
+
+def _stamped(rows: DataFrame, version: int, deleted: bool = False) -> DataFrame:
+    return rows.selectExpr("*", f"{version}L AS _version", f"{deleted} AS _deleted")
+
+
+def _present(stamped: DataFrame) -> DataFrame:
+    return stamped.where("NOT _deleted").drop("_version", "_deleted")

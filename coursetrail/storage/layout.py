@@ -3,11 +3,16 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 2_000_000
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """What a table without files holds. The limit lets the optimizer see that it is empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def in_sorted_ranges(rows: DataFrame, row_count: int, order: Sequence[str]) -> DataFrame:
     """Sort rows across evenly sized write tasks.
 

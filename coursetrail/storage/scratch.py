@@ -1,17 +1,23 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder.
 
 A written table outlives any executor, cuts the lineage of iterative jobs, and tells the optimizer
-its true size. Everything an application writes here lies under ``coursetrail-<application id>``
-and can be expired by the folder's retention policy once the application has ended.
+its true size. Everything an application writes here lies under ``coursetrail-<application id>``.
+Tables that back a returned DataFrame stay there until the folder's retention policy expires them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from coursetrail.functions.columns import named
+from coursetrail.storage import files
+
+_written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -25,6 +31,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
+    if (written := _written_in_block.get()) is not None:
+        written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -41,6 +49,23 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return table, measures["n"]
 
 
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` wrote inside the block, and nothing else.
+
+    For work whose results are stored elsewhere. No DataFrame made in the block may outlive it
+    unless it reads only those results.
+    """
+    written: list[str] = []
+    outer = _written_in_block.set(written)
+    try:
+        yield
+    finally:
+        _written_in_block.reset(outer)
+        for path in written:
+            files.remove(spark, path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from coursetrail.sources.schemas import ddl
+from coursetrail.storage.scratch import discarding_intermediates
 
 
 def read_table_stream(
@@ -37,10 +38,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume: at an ``interval`` such as ``"5 minutes"``, or until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.prepare(stream).writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = self.prepare(stream).writeStream.foreachBatch(self._run_batch).trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.root}/checkpoint").start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
+
+    def _run_batch(self, batch: DataFrame, batch_no: int) -> None:
+        with discarding_intermediates(batch.sparkSession):
+            self.apply(batch, batch_no)

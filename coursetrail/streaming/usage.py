@@ -12,7 +12,7 @@ from coursetrail.sources.landing import with_log_date
 from coursetrail.sources.schemas import ddl
 from coursetrail.storage.daily_table import DailyTable, with_adjacent
 from coursetrail.storage.keyed_table import KeyedTable
-from coursetrail.storage.scratch import materialize
+from coursetrail.storage.scratch import materialize, materialize_measured
 from coursetrail.streaming.job import StreamJob
 from coursetrail.usage.visits import PAUSE_MINUTES, activity_spans, merge_into_visits
 
@@ -35,7 +35,8 @@ class LiveVisits(StreamJob):
             spark,
             f"{root}/visits",
             "user_id bigint, from_us bigint, to_us bigint, log_rows bigint, participations bigint",
-            ["user_id", "from_us", "to_us"],
+            keys=["user_id", "from_us", "to_us"],
+            cluster_by=["to_us"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,19 +45,25 @@ class LiveVisits(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         days = self.seen.append_new(batch.selectExpr("*", f"{batch_no}L AS batch_no"))
         first_arrivals = self.seen.read(days).where(f"batch_no = {batch_no}")
-        spans = materialize(activity_spans(first_arrivals, self.pause_minutes))
-        held = self._visits_near(spans)
+        spans, extent = materialize_measured(
+            activity_spans(first_arrivals, self.pause_minutes), earliest_us="min(from_us)"
+        )
+        if extent["earliest_us"] is None:
+            return
+        held = self._visits_near(spans, extent["earliest_us"])
         merged = materialize(merge_into_visits(spans.unionByName(held), self.pause_minutes))
         replaced = held.join(merged, list(self.visits.keys), "left_anti")
         self.visits.merge(merged, replaced, version=batch_no + 1)
 
-    def _visits_near(self, spans: DataFrame) -> DataFrame:
+    def _visits_near(self, spans: DataFrame, earliest_us: int) -> DataFrame:
+        """The stored visits that new spans may touch. Files of older visits are skipped."""
         pause = self.pause_minutes * MINUTE_US
         reach = spans.groupBy(*named(active_user="user_id")).agg(
             *named(since=f"min(from_us) - {pause}", till=f"max(to_us) + {pause}")
         )
         touched = F.expr("user_id = active_user AND to_us >= since AND from_us <= till")
-        return self.visits.read(lambda stored: stored.join(reach, touched, "left_semi"))
+        recent = f"to_us >= {earliest_us - pause}"
+        return self.visits.read(lambda rows: rows.where(recent).join(reach, touched, "left_semi"))
 
     def result(self) -> DataFrame:
         """All visits so far, open ones included."""

@@ -23,7 +23,8 @@ from coursetrail.plans.audit import (
 from coursetrail.plans.forensics import submission_forensics
 from coursetrail.plans.options import AuditOptions
 from coursetrail.plans.refresh import refresh_activity_exports
-from coursetrail.plans.requests import valid_requests
+from coursetrail.plans.requests import single_request, valid_requests
+from coursetrail.plans.scope import AuditScope
 from tests.support.expected import assert_matches_sql
 from tests.support.rows import (
     MINUTE,
@@ -195,3 +196,9 @@ def test_the_command_line_reports_bad_arguments(spark, school, tmp_path, root, c
     with pytest.raises(SystemExit):
         cli.main(["login", str(tmp_path / "tables"), str(root), "ana", "2025-08-26", "x"], spark)
     assert "bad_end" in capsys.readouterr().err
+
+
+def test_a_range_may_span_the_whole_calendar(spark, school):
+    request = valid_requests(single_request(spark, "ana", "0001-01-01", "9999-12-31 23:59:59"))
+    scope = AuditScope(request, school.pseudonyms)
+    assert scope.restrict(school.web_logs, "timestamp", margin_minutes=20).count() == 4

@@ -181,3 +181,19 @@ def test_a_session_from_abroad_ranks_first_and_a_first_session_is_no_surprise(sp
     assert (found["abroad"].anomaly_rank, found["abroad"].main_reason) == (1, "country")
     assert (found["at night"].anomaly_rank, found["at night"].main_reason) == (2, "hours")
     assert (found["only one"].score, found["only one"].anomaly_rank) == (0, len(rows))
+
+
+def test_surprise_equals_a_count_over_each_accounts_sessions(spark, awkward_folder):
+    sessions = sql_rows(
+        awkward_folder,
+        """SELECT user_id, session_id, count(*), list(user_agent) FILTER (user_agent <> '')
+           FROM user_logs WHERE session_id <> '' GROUP BY ALL ORDER BY 1, 2""",
+        uses="user_logs",
+    )
+    found = sorted(queries.learn_session_anomalies(spark, awkward_folder).collect())
+    for row, (user, session, log_rows, agents) in zip(found, sessions, strict=True):
+        history = [set(other[3]) for other in sessions if other[0] == user and other[3]]
+        shares = [np.mean([agent in used for used in history]) for agent in agents or []]
+        assert (row.user_id, row.session_id, row.log_rows) == (user, session, log_rows)
+        assert row.browser_surprise == pytest.approx(-np.mean(np.log(shares or [1])))
+        assert row.anomaly_rank == 1 + sum(other.score > row.score for other in found)

@@ -2,7 +2,9 @@
 
 import pytest
 
+from coursetrail.definitions import definition
 from coursetrail.geo.resolve import enrich_geo, known_locations
+from coursetrail.plans.activity import label_activity
 from coursetrail.plans.exports import ACTIVITY, Output, export_table
 from coursetrail.plans.requests import single_request, valid_requests
 from coursetrail.plans.scope import AuditScope
@@ -10,6 +12,8 @@ from coursetrail.sources.landing import log_table, with_log_date
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.layout import ROWS_PER_TASK
 from tests.support.campus import BUSY_USER
+from tests.support.catalog import library_queries
+from tests.support.expected import assert_matches_sql
 from tests.support.plans import physical_plan
 from tests.support.rows import source_frame, tally
 
@@ -70,3 +74,16 @@ def test_one_large_folder_is_written_by_several_tasks_in_order(spark, tmp_path):
     values = [int(line) for path in parts for line in path.read_text().split()[1:]]
     assert len(parts) >= 3
     assert values == list(range(-4999, 1))
+
+
+@pytest.mark.parametrize("name", ["activity_log", "label_activity", "submission_forensics"])
+def test_results_are_the_same_when_no_table_is_small(spark, awkward_folder, configure, name):
+    configure(NO_BROADCASTS | EAGER_SKEW_SPLITTING)
+    result = library_queries()[name](spark, awkward_folder)
+    assert_matches_sql(result, awkward_folder, definition(name))
+
+
+def test_large_title_tables_cost_one_shuffle_of_the_log(tables, configure):
+    configure(NO_BROADCASTS)
+    steps = physical_plan(label_activity(tables.web_logs, tables)).split("\n\n")
+    assert sum(") Exchange" in step and "user_agent" in step for step in steps) == 1

@@ -5,15 +5,16 @@ from datetime import date
 import pytest
 
 from coursetrail.storage.daily_table import DailyTable, with_adjacent
+from coursetrail.storage.files import exists
 from coursetrail.storage.keyed_table import KeyedTable
-from coursetrail.storage.scratch import materialize_counted
+from coursetrail.storage.scratch import discarding_intermediates, materialize, materialize_counted
 from tests.support.rows import mapping
 
 SCHEMA = "key int, value string"
 
 
 def test_merges_insert_replace_and_delete_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], cluster_by=["key"], max_changes=2)
     assert table.read().collect() == []
     states = [{}]
     for step in range(5):
@@ -66,3 +67,12 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert row_count == 2
     assert all(shared.removeprefix("file:") in path for path in table.inputFiles())
+
+
+def test_a_block_discards_only_the_intermediate_tables_written_in_it(spark):
+    before = materialize(spark.range(1))
+    with discarding_intermediates(spark):
+        inside = materialize(before)
+    after = materialize(before)
+    kept = [exists(spark, table.inputFiles()[0]) for table in (before, inside, after)]
+    assert kept == [True, False, True]
