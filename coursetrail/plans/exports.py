@@ -1,8 +1,8 @@
 """The files of an audit: one folder per request, holding two extracts and a summary.
 
-Outputs lie at ``<root>/folders/folder=<name>/output=<name>-<kind>/``. A large one consists of
-several part files, which are in order when taken by number. They are written by Spark's dynamic
-partition overwrite, which replaces exactly the outputs being written and leaves all others alone.
+Outputs lie at ``<root>/folders/folder=<name>/output=<name>-<kind>/``. Each is one file, except that
+a very large one has several parts, which are in order when taken by number. Spark's dynamic
+partition overwrite replaces exactly the outputs being written and leaves all others alone.
 """
 
 import uuid
@@ -15,12 +15,14 @@ from coursetrail.functions.columns import named
 from coursetrail.operators.ranking import first_per_key
 from coursetrail.operators.running import number_runs
 from coursetrail.storage import files
-from coursetrail.storage.layout import ROWS_PER_TASK, in_sorted_ranges
+from coursetrail.storage.layout import ROWS_PER_TASK, write_tasks
 from coursetrail.storage.scratch import materialize
 
 ACTIVITY, SUBMISSIONS, SUMMARY = "activity", "submissions", "summary"
 KINDS = (ACTIVITY, SUBMISSIONS, SUMMARY)
 
+SINGLE_FILE_ROWS = 250_000
+
 FORMATS = {ACTIVITY: "csv", SUBMISSIONS: "parquet"}
 EXTRACT_SCHEMAS = {
     ACTIVITY: """timestamp_est timestamp_ntz, username string, ip string, country string,
@@ -112,15 +114,26 @@ def export_table(output: Output, owners: DataFrame, root: str, file_format: str)
 
 def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
     """Write a Markdown document per folder from the lines of its report."""
-    lines = output.rows.join(_places(owners, SUMMARY), "request_id")
-    ordered = in_sorted_ranges(lines, output.row_count, ["folder", "output", "line_no"])
+    ordered = _in_file_order(output, owners, "line_no")
     _replace_outputs(ordered.selectExpr("folder", "output", f"{_MARKDOWN} AS line"), root, "text")
 
 
 def order_by_time(output: Output, owners: DataFrame) -> DataFrame:
     """The rows of ``owners`` with their place on disk, sorted by that place and by UTC time."""
-    placed = output.rows.join(_places(owners, output.kind), "request_id")
-    return in_sorted_ranges(placed, output.row_count, ["folder", "output", "at_us"])
+    return _in_file_order(output, owners, "at_us")
+
+
+def _in_file_order(output: Output, owners: DataFrame, order: str) -> DataFrame:
+    """Keep each output of up to ``SINGLE_FILE_ROWS`` in one task, and cut larger ones by range."""
+    places = _places(owners, output.kind)
+    tasks = write_tasks(owners.sparkSession, output.row_count)
+    if output.row_count <= SINGLE_FILE_ROWS:
+        spread = output.rows.join(places, "request_id").repartition(tasks, "folder")
+    else:
+        sized = materialize(places.join(output.rows.groupBy("request_id").count(), "request_id"))
+        cut = F.expr(f"if(count > {SINGLE_FILE_ROWS}, {order}, NULL)")
+        spread = output.rows.join(sized, "request_id").repartitionByRange(tasks, "folder", cut)
+    return spread.sortWithinPartitions("folder", "output", order)
 
 
 def _places(owners: DataFrame, kind: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.storage import files
-from coursetrail.storage.layout import in_sorted_ranges, no_rows
+from coursetrail.storage.layout import no_rows, write_tasks
 from coursetrail.storage.scratch import materialize_measured
 
 DAY = "log_date"
@@ -49,11 +49,15 @@ class DailyTable:
         if extent["row_count"]:
             stored = self.read(extent["days"])
             new = arrived.join(stored, list(self.keys), "left_anti").select(*stored.columns)
-            order = [DAY, *self.cluster_by, *self.keys]
-            ordered = in_sorted_ranges(new, extent["row_count"], order)
-            ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
+            self._append(new, write_tasks(self.spark, extent["row_count"]))
         return sorted(extent["days"])
 
+    def _append(self, rows: DataFrame, tasks: int) -> None:
+        """Ranges rather than hashes spread a busy day over many tasks."""
+        order = [DAY, *self.cluster_by, *self.keys]
+        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
+
 
 def with_adjacent(days: Iterable[date], reach: int = 1) -> set[date]:
     """The given days and those up to ``reach`` days away, for windows that cross midnight."""

@@ -1,11 +1,10 @@
-"""Arranging rows into files."""
+"""What all stored tables share: how an empty one reads, and how many tasks write one."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = 1_000_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -13,12 +12,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def in_sorted_ranges(rows: DataFrame, row_count: int, order: Sequence[str]) -> DataFrame:
-    """Sort rows across evenly sized write tasks.
+def write_tasks(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to use all cores, and to keep each one's share of the rows moderate.
 
-    Ranges rather than hashes are used so that one huge folder or day spreads over many tasks, and
-    its part files, taken by number, are still in order.
+    Adaptive execution would size them by bytes, which misjudges a write of many small files.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count), math.ceil(row_count / ROWS_PER_TASK))
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, row_count), math.ceil(row_count / ROWS_PER_TASK))

@@ -10,17 +10,26 @@ from coursetrail.session import build_session
 from tests.support.campus import awkward_campus
 from tests.support.rows import write_tables
 
+# Tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_JOBS = {
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     """Neither the session nor the JVM is in UTC, so any reliance on their zone shows."""
     settings = {
+        **QUICK_JOBS,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": (
-            "-Duser.timezone=America/Chicago -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        ),
+        "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Chicago {QUICK_JVM}",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -82,6 +82,8 @@ def test_the_manifest_and_the_files_agree_on_awkward_data(spark, awkward_folder,
         assert (root / row.path).resolve().parent == (root / "folders").resolve()
         name = row.path.partition("=")[2]
         assert len(activity_in(root, name)) == row.activity_rows
+        assert len(part_files(root, name, "activity")) <= 1
+        assert len(part_files(root, name, "summary")) == 1
         parts = part_files(root, name, "submissions")
         assert sum(pq.read_metadata(path).num_rows for path in parts) == row.submission_rows
 

@@ -1,22 +1,42 @@
 """Every query that has a SQL definition returns exactly what the definition says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from coursetrail.definitions import definition, definition_files
 from tests.support.catalog import library_queries
 from tests.support.expected import assert_matches_sql
-from tests.support.plans import physical_plan
 
 QUERIES = library_queries()
 DEFINED = sorted(QUERIES.keys() & definition_files().keys())
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("data_set", ["tiny_folder", "awkward_folder"])
-@pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, data_set):
-    folder = request.getfixturevalue(data_set)
+def check(spark, name, folder):
     result = QUERIES[name](spark, folder)
-    plan = physical_plan(result)
+    plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
     assert_matches_sql(result, folder, definition(name))
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected cases, run a few at a time: one small query alone leaves most cores idle."""
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["data_set"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data_set): pool.submit(check, spark, name, request.getfixturevalue(data_set))
+        for name, data_set in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data_set", ["tiny_folder", "awkward_folder"])
+@pytest.mark.parametrize("name", DEFINED)
+def test_query_matches_its_definition(checks, name, data_set):
+    checks[name, data_set].result()

@@ -4,13 +4,14 @@ import pytest
 
 from coursetrail.definitions import definition
 from coursetrail.geo.resolve import enrich_geo, known_locations
+from coursetrail.plans import exports
 from coursetrail.plans.activity import label_activity
-from coursetrail.plans.exports import ACTIVITY, Output, export_table
+from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.requests import single_request, valid_requests
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.landing import log_table, with_log_date
 from coursetrail.sources.tables import Tables
-from coursetrail.storage.layout import ROWS_PER_TASK
+from coursetrail.storage import layout
 from tests.support.campus import BUSY_USER
 from tests.support.catalog import library_queries
 from tests.support.expected import assert_matches_sql
@@ -65,15 +66,24 @@ def test_a_gateway_is_split_over_tasks_when_locations_are_too_many_to_broadcast(
     assert "skew=true" in physical_plan(located)
 
 
-def test_one_large_folder_is_written_by_several_tasks_in_order(spark, tmp_path):
-    rows = spark.range(5000).selectExpr("1L AS request_id", "-id AS at_us", "-id AS value")
-    owners = spark.range(1).selectExpr("1L AS request_id", "'busy' AS stem")
-    output = Output(ACTIVITY, rows, row_count=3 * ROWS_PER_TASK)
-    export_table(output, owners, str(tmp_path), "csv")
-    parts = sorted(tmp_path.rglob("part-*.csv"))
-    values = [int(line) for path in parts for line in path.read_text().split()[1:]]
-    assert len(parts) >= 3
-    assert values == list(range(-4999, 1))
+def test_only_a_large_extract_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "SINGLE_FILE_ROWS", 2000)
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
+    rows = spark.range(6000).selectExpr("id DIV 4000 AS request_id", "-id AS at_us", "-id AS value")
+    owners = spark.createDataFrame([(0, "busy"), (1, "calm")], "request_id long, stem string")
+    exports.export_table(Output(ACTIVITY, rows, row_count=6000), owners, str(tmp_path), "csv")
+    busy, calm = (sorted(tmp_path.rglob(f"*{name}*/part-*.csv")) for name in ("busy", "calm"))
+    values = [int(line) for path in busy for line in path.read_text().split()[1:]]
+    assert len(busy) >= 3 and len(calm) == 1
+    assert values == list(range(-3999, 1))
+
+
+@pytest.mark.parametrize("name", ["export_activity", "export_summaries"])
+def test_outputs_in_several_parts_read_back_the_same(spark, awkward_folder, monkeypatch, name):
+    monkeypatch.setattr(exports, "SINGLE_FILE_ROWS", 50)
+    monkeypatch.setattr(exports, "ROWS_PER_TASK", 100)
+    result = library_queries()[name](spark, awkward_folder)
+    assert_matches_sql(result, awkward_folder, definition(name))
 
 
 @pytest.mark.parametrize("name", ["activity_log", "label_activity", "submission_forensics"])
