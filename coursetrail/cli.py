@@ -1,6 +1,7 @@
 """The audit jobs as commands, for ``python -m coursetrail`` and ``spark-submit``."""
 
 import argparse
+import logging
 import os
 from collections.abc import Sequence
 
@@ -21,9 +22,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command and print its outcome. Unusable arguments or sources end the process."""
     parser = _parser()
     arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("coursetrail").setLevel(logging.INFO)
     try:
         outcome = arguments.run(spark or build_session(), arguments)
-    except ValueError as error:
+    except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
     outcome.show(100, truncate=False)
 

@@ -61,7 +61,7 @@ def window_sensitivity(
     rules: MatchRules = DEFAULT_RULES,
     windows: Sequence[int] = COMPARED_WINDOWS,
 ) -> DataFrame:
-    """Per window and submission type, the tiers reached and the winners that differ from today's.
+    """Per window and submission type, the tiers reached and the winners that would change.
 
     The log is searched once, at the widest window, whose shortlist serves the narrower ones too.
     """

@@ -4,6 +4,7 @@ No node's neighbours are ever gathered into one row, so hubs do no harm. Every s
 the shared checkpoint folder, so a lost executor costs one step at most.
 """
 
+import logging
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -13,6 +14,8 @@ from coursetrail.functions.columns import named
 from coursetrail.operators.joins import lookup_join, tiled_join, union_all
 from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
 
+logger = logging.getLogger(__name__)
+
 _STEPS_BETWEEN_COLLAPSES = 6
 
 
@@ -32,6 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, moved = edges.select("low", "high"), True
     while moved:
         edges, moved = materialize_counted(_small_star(_large_star(edges)), "moved")
+        logger.info("Components: %d edges moved", moved)
     return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
 
@@ -63,6 +67,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     previous_total = None
     for step in count(1):
         estimates, measures = materialize_measured(_h_indices(arcs, estimates), total="sum(core)")
+        logger.info("Cores: estimates sum to %s after step %d", measures["total"], step)
         if measures["total"] == previous_total:
             break
         previous_total = measures["total"]

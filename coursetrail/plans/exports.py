@@ -5,15 +5,12 @@ a very large one has several parts, which are in order when taken by number. Spa
 partition overwrite replaces exactly the outputs being written and leaves all others alone.
 """
 
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.functions.columns import named
 from coursetrail.operators.ranking import first_per_key
-from coursetrail.operators.running import number_runs
 from coursetrail.storage import files
 from coursetrail.storage.layout import ROWS_PER_TASK, write_tasks
 from coursetrail.storage.scratch import materialize
@@ -40,7 +37,7 @@ EXTRACT_SCHEMAS = {
 }
 
 # Standard CSV in which every value survives: null is an empty field and empty text is "".
-_CSV_OPTIONS = {
+CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "lineSep": "\n",
@@ -109,7 +106,7 @@ def export_table(output: Output, owners: DataFrame, root: str, file_format: str)
     _blank_out_earlier(output, owners, root)
     columns = [c for c in output.rows.columns if c not in ("request_id", "submission_id", "at_us")]
     ordered = order_by_time(output, owners).select("folder", "output", *columns)
-    _replace_outputs(ordered, root, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
+    _replace_outputs(ordered, root, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
 
 
 def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
@@ -140,81 +137,27 @@ def _places(owners: DataFrame, kind: str) -> DataFrame:
     return owners.selectExpr("request_id", "stem AS folder", f"stem || '-{kind}' AS output")
 
 
-def _folders(root: str) -> str:
+def folders_under(root: str) -> str:
+    """Where an output root keeps its folders."""
     return f"{root}/folders"
 
 
-def _marker(root: str, kind: str) -> str:
-    """A file that is set before the first output of a kind is begun under a root."""
-    return f"{root}/_has_{kind}"
-
-
 def _replace_outputs(rows: DataFrame, root: str, file_format: str, **options: str) -> None:
     """A new root has nothing to replace, and is spared the output-by-output swap at the end."""
-    mode = "overwrite" if files.exists(rows.sparkSession, _folders(root)) else "error"
+    mode = "overwrite" if files.exists(rows.sparkSession, folders_under(root)) else "error"
     writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_TASK)
-    writer.save(_folders(root), file_format, mode, ["folder", "output"], **options)
+    writer.save(folders_under(root), file_format, mode, ["folder", "output"], **options)
 
 
 def _blank_out_earlier(output: Output, owners: DataFrame, root: str) -> None:
     """Put an empty file in the place of each empty extract, if an earlier one may be there.
 
-    A partitioned write touches only the folders for which it has rows.
+    A partitioned write touches only the folders for which it has rows. A marker, set before the
+    first extract of a kind is begun, tells whether there can be earlier ones.
     """
-    spark, marker = owners.sparkSession, _marker(root, output.kind)
+    spark, marker = owners.sparkSession, f"{root}/_has_{output.kind}"
     if files.exists(spark, marker):
         filled = output.rows.select("request_id").distinct()
         empty = _places(owners, output.kind).join(filled, "request_id", "left_anti")
         _replace_outputs(empty.selectExpr("folder", "output", "string(NULL) AS blank"), root, "csv")
     files.touch(spark, marker)
-
-
-def read_extracts(
-    owners: DataFrame, root: str, kind: str, file_format: str | None = None
-) -> DataFrame:
-    """The rows in the extracts of ``owners``, with ``folder``, ``file`` and ``position``."""
-    spark = owners.sparkSession
-    file_format = file_format or FORMATS[kind]
-    reader = spark.read.schema(EXTRACT_SCHEMAS[kind]).format(file_format)
-    position = "_metadata.row_index"
-    if file_format == "csv":
-        # Empty fields always read as null; naming an unused null text keeps "" from doing so too.
-        reader = reader.options(**_CSV_OPTIONS, multiLine=True, nullValue=uuid.uuid4().hex)
-        position = "monotonically_increasing_id()"
-    stored = reader.load(_folders(root), **_files_ending(file_format))
-    return _of_owners(stored, owners, kind, f"{position} AS position")
-
-
-def number_blocks(extracts: DataFrame) -> DataFrame:
-    """Show the file order of :func:`read_extracts` by numbering its runs of equal times."""
-    rows = materialize(extracts)
-    columns = [name for name in rows.columns if name not in ("folder", "file", "position")]
-    numbered = number_runs(rows, ["folder"], "file", "position", "timestamp_est", "block_no")
-    return numbered.selectExpr("folder", "block_no", *columns)
-
-
-def read_summaries(owners: DataFrame, root: str) -> DataFrame:
-    """The ``document`` in each folder of ``owners``, without the line feed that ends its file."""
-    parts = owners.sparkSession.read.text(_folders(root), wholetext=True, **_files_ending("txt"))
-    return (
-        _of_owners(parts, owners, SUMMARY)
-        .groupBy("folder")
-        .agg(*named(text="array_join(sort_array(collect_list(struct(file, value))).value, '')"))
-        .selectExpr("folder", "left(text, length(text) - 1) AS document")
-    )
-
-
-def _files_ending(extension: str) -> dict[str, str]:
-    return {"recursiveFileLookup": "true", "pathGlobFilter": f"*.{extension}"}
-
-
-def _of_owners(stored: DataFrame, owners: DataFrame, kind: str, *extra: str) -> DataFrame:
-    """Keep the rows in the owners' outputs of one kind; ``file`` sorts as the part files do."""
-    located = stored.selectExpr(
-        "*",
-        f"regexp_extract(_metadata.file_path, '/output=([^/]+)-{kind}/[^/]+$') AS stem",
-        """bigint(regexp_extract(_metadata.file_name, '^part-([0-9]+)')) * 1000000
-           + bigint(regexp_extract(_metadata.file_name, '[.]c([0-9]+)[.]')) AS file""",
-        *extra,
-    )
-    return owners.select("stem", "folder").join(located, "stem").drop("stem")

@@ -10,6 +10,7 @@ from coursetrail.operators.joins import union_all
 from coursetrail.plans import activity, audit, details, exports, forensics, report, requests, scope
 from coursetrail.plans.delivery import prepare_outputs
 from coursetrail.plans.options import CORRECTED_OPTIONS
+from coursetrail.plans.readback import number_blocks, read_extracts, read_summaries
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, scratch_path
 
@@ -114,14 +115,14 @@ def export_activity(spark: SparkSession, folder: str, root: str | None = None) -
     """Write each folder's activity extract as CSV, and return the rows as read back."""
     root = root or scratch_path(spark, "audit")
     owners, _ = _export(spark, folder, root, exports.ACTIVITY)
-    return exports.number_blocks(exports.read_extracts(owners, root, exports.ACTIVITY))
+    return number_blocks(read_extracts(owners, root, exports.ACTIVITY))
 
 
 def export_submissions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Write each folder's submissions extract as Parquet, and return the rows as read back."""
     root = root or scratch_path(spark, "audit")
     owners, _ = _export(spark, folder, root, exports.SUBMISSIONS)
-    return exports.number_blocks(exports.read_extracts(owners, root, exports.SUBMISSIONS))
+    return number_blocks(read_extracts(owners, root, exports.SUBMISSIONS))
 
 
 def export_summaries(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -130,7 +131,7 @@ def export_summaries(spark: SparkSession, folder: str, root: str | None = None)
     owners, output = _export(spark, folder, root, exports.SUMMARY)
     return (
         exports.export_counts(owners, output)
-        .join(exports.read_summaries(owners, root), "folder")
+        .join(read_summaries(owners, root), "folder")
         .selectExpr("folder", "request_id", "row_count AS line_count", "document")
     )
 

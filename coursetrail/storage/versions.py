@@ -42,6 +42,17 @@ def latest_number(spark: SparkSession, root: str) -> int:
     return next((version.number for version in newest_first(spark, root)), 0)
 
 
+def superseded(spark: SparkSession, root: str) -> list[str]:
+    """The folders that the current content doesn't need, for a retention job to expire.
+
+    Readers that started earlier may still be using them.
+    """
+    complete = newest_first(spark, root)
+    oldest_needed = next((version.number for version in complete if version.content == FULL), 0)
+    names = filter(None, map(_NAME.fullmatch, files.children(spark, root)))
+    return [f"{root}/{name.group()}" for name in names if int(name.group(1)) < oldest_needed]
+
+
 @contextmanager
 def new_version(spark: SparkSession, root: str, number: int, content: str) -> Iterator[str]:
     """Yield a path to write to, and publish it if the block ends without an error."""

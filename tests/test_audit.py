@@ -22,9 +22,11 @@ from coursetrail.plans.audit import (
 )
 from coursetrail.plans.forensics import submission_forensics
 from coursetrail.plans.options import AuditOptions
+from coursetrail.plans.readback import read_extracts
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.plans.requests import single_request, valid_requests
 from coursetrail.plans.scope import AuditScope
+from coursetrail.sources.snapshot import write_snapshot
 from tests.support.expected import assert_matches_sql
 from tests.support.rows import (
     MINUTE,
@@ -104,7 +106,7 @@ def test_a_rerun_replaces_only_its_own_folders(spark, school, root):
     assert manifest.collect() == [(7, "written", "ana", 0, 0, 1, "folders/folder=ana")]
     owners = exports.folder_owners(valid_requests(takeover))
     for kind in (exports.ACTIVITY, exports.SUBMISSIONS):
-        assert exports.read_extracts(owners, str(root), kind).isEmpty()
+        assert read_extracts(owners, str(root), kind).isEmpty()
     (summary,) = part_files(root, "ana", "summary")
     assert summary.read_text() == "**nobody logs summary report (2025-08-26 to 2025-12-01)**\n"
     assert part_files(root, "ben", "activity") == bens_files
@@ -204,3 +206,11 @@ def test_a_range_may_span_the_whole_calendar(spark, school):
     request = valid_requests(single_request(spark, "ana", "0001-01-01", "9999-12-31 23:59:59"))
     scope = AuditScope(request, school.pseudonyms)
     assert scope.restrict(school.web_logs, "timestamp", margin_minutes=20).count() == 4
+
+
+def test_the_command_line_serves_requests_from_a_snapshot(spark, school, tmp_path, root, capsys):
+    snapshots = str(tmp_path / "snapshots")
+    write_snapshot(spark, school.replace(web_logs=school.web_logs.where("id = 2")), snapshots)
+    cli.main(["requests", str(tmp_path / "tables"), str(root), "--snapshot", snapshots], spark)
+    assert "bad_end" in capsys.readouterr().out
+    assert [row["url"] for row in activity_in(root, "ana")] == ["/2"]

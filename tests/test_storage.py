@@ -8,6 +8,7 @@ from coursetrail.storage.daily_table import DailyTable, with_adjacent
 from coursetrail.storage.files import exists
 from coursetrail.storage.keyed_table import KeyedTable
 from coursetrail.storage.scratch import discarding_intermediates, materialize, materialize_counted
+from coursetrail.storage.versions import superseded
 from tests.support.rows import mapping
 
 SCHEMA = "key int, value string"
@@ -27,6 +28,7 @@ def test_merges_insert_replace_and_delete_across_compactions(spark, tmp_path):
         assert mapping(table.read(), "key", "value") == states[-1]
     assert len(list(tmp_path.glob("*-full-*"))) == 2
     assert mapping(table.read(as_of=2), "key", "value") == states[2]
+    assert superseded(spark, str(tmp_path)) == sorted(map(str, tmp_path.glob("v*0[123]-*-*")))
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):

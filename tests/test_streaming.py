@@ -9,7 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from coursetrail.definitions import definition
 from coursetrail.geo.resolve import known_locations, resolve_geo
-from coursetrail.plans.exports import ACTIVITY, read_extracts
+from coursetrail.plans.exports import ACTIVITY
+from coursetrail.plans.readback import read_extracts
 from coursetrail.plans.requests import valid_requests
 from coursetrail.sources.tables import Tables, table_path
 from coursetrail.streaming.audits import AuditQueue, LiveActivityLog
