@@ -6,14 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import quoted
-from coursetrail.functions.geo_answers import (
-    PRIMARY,
-    UNRESOLVED,
-    fallback_location,
-    primary_location,
-)
+from coursetrail.functions.geo_answers import UNRESOLVED, fallback_location, primary_location
 from coursetrail.operators.joins import lookup_join, union_all
-from coursetrail.operators.ranking import first_per_key
 
 # The names under which a table may hold its address, and the columns added after it.
 ADDRESS_COLUMNS = ("ip", "remote_ip", "ip_at_submit")
@@ -21,6 +15,8 @@ LOCATION_COLUMNS = ("country", "region", "city", "isp")
 
 RESOLVED_SCHEMA = "ip string, source string, country string, region string, city string, isp string"
 
+_SECOND_ANSWER = ("second_status", "second_body")
+
 Resolver = Callable[[DataFrame], DataFrame]
 """Takes distinct addresses in a column ``ip`` and gives each one row of ``RESOLVED_SCHEMA``."""
 
@@ -56,15 +52,21 @@ def _unpacked(answers: DataFrame, location: Column) -> DataFrame:
 
 def with_both_locations(ips: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """Add the structs ``by_primary`` and ``by_fallback``. Only answers for ``ips`` are parsed."""
-    second = fallback.selectExpr("ip", "status AS second_status", "body AS second_body")
-    answered = ips.join(primary.select("ip", "status", "body"), "ip", "left")
-    return answered.join(second, "ip", "left").select(
+    first, second = _side_by_side(primary, fallback)
+    answered = ips.join(first, "ip", "left").join(second, "ip", "left")
+    return answered.select(
         *ips.columns,
         primary_location().alias("by_primary"),
-        fallback_location("second_status", "second_body").alias("by_fallback"),
+        fallback_location(*_SECOND_ANSWER).alias("by_fallback"),
     )
 
 
+def _side_by_side(primary: DataFrame, fallback: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two tables of answers, with column names that let them share a row."""
+    answer = ("ip", "status", "body")
+    return primary.select(*answer), fallback.select(*answer).toDF("ip", *_SECOND_ANSWER)
+
+
 def resolve_geo(ips: DataFrame, primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """Give each address the primary's whole record, else the fallback's, else source ``none``."""
     return (
@@ -84,10 +86,12 @@ def known_locations(primary: DataFrame, fallback: DataFrame) -> DataFrame:
     """The rows of :func:`resolve_geo` for every address with an accepted answer.
 
     Joining to this table spares the extra pass over the log that listing its addresses would take.
+    A fallback answer is parsed only where the primary one is rejected.
     """
-    parsed = parse_primary_geo(primary).unionByName(parse_fallback_geo(fallback))
-    accepted = parsed.where("ip <> '' AND source IS NOT NULL")
-    return first_per_key(accepted, ["ip"], [F.expr(f"source <> '{PRIMARY}'")])
+    answers = union_all(_side_by_side(primary, fallback)).where("ip <> ''")
+    paired = answers.groupBy("ip").agg(*(F.max(name).alias(name) for name in answers.columns[1:]))
+    location = F.coalesce(primary_location(), fallback_location(*_SECOND_ANSWER))
+    return _unpacked(paired, location).where("source IS NOT NULL")
 
 
 def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:

@@ -1,9 +1,15 @@
 """The physical plans have the properties that large inputs depend on."""
 
+from collections import Counter
+
 import pytest
 
 from coursetrail.definitions import definition
+from coursetrail.functions.times import MINUTE_US
 from coursetrail.geo.resolve import enrich_geo, known_locations
+from coursetrail.operators.nearest import nearest_events
+from coursetrail.operators.ranges import count_distinct_nearby
+from coursetrail.operators.running import total, with_running
 from coursetrail.plans import exports
 from coursetrail.plans.activity import label_activity
 from coursetrail.plans.exports import ACTIVITY, Output
@@ -97,3 +103,16 @@ def test_large_title_tables_cost_one_shuffle_of_the_log(tables, configure):
     configure(NO_BROADCASTS)
     steps = physical_plan(label_activity(tables.web_logs, tables)).split("\n\n")
     assert sum(") Exchange" in step and "user_agent" in step for step in steps) == 1
+
+
+@pytest.mark.parametrize("operator", ["running", "nearest", "distinct"])
+def test_one_key_that_holds_all_rows_is_spread_over_all_tasks(spark, configure, operator):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("1 AS key", f"id * {MINUTE_US} AS at_us", "id")
+    results = {
+        "running": with_running(rows, ["key"], ["at_us"], before={"n": total("1")}),
+        "nearest": nearest_events(rows, rows, ["key"], 20 * MINUTE_US),
+        "distinct": count_distinct_nearby(rows, rows, ["key"], 20 * MINUTE_US, "id", "n"),
+    }
+    placed = results[operator].selectExpr("*", "spark_partition_id() AS task").collect()
+    assert max(Counter(row.task for row in placed).values()) < len(placed) / 5
