@@ -43,14 +43,12 @@ class DailyTable:
 
     def append_new(self, rows: DataFrame) -> list[date]:
         """Store the rows that aren't stored yet, and return the days that ``rows`` touch."""
-        arrived, extent = materialize_measured(
-            rows.distinct(), days=f"collect_set({DAY})", row_count="count(*)"
-        )
-        if extent["row_count"]:
-            stored = self.read(extent["days"])
+        arrived, row_count, days = materialize_with_days(rows.distinct(), DAY)
+        if row_count:
+            stored = self.read(days)
             new = arrived.join(stored, list(self.keys), "left_anti").select(*stored.columns)
-            self._append(new, write_tasks(self.spark, extent["row_count"]))
-        return sorted(extent["days"])
+            self._append(new, write_tasks(self.spark, row_count))
+        return days
 
     def _append(self, rows: DataFrame, tasks: int) -> None:
         """Ranges rather than hashes spread a busy day over many tasks."""
@@ -59,6 +57,15 @@ class DailyTable:
         ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
 
 
+def materialize_with_days(rows: DataFrame, time: str) -> tuple[DataFrame, int, list[date]]:
+    """Store rows, and tell their number and the days that a column of dates or times falls on."""
+    table, extent = materialize_measured(
+        rows, row_count="count(*)", days=f"collect_set(unix_date(CAST({time} AS date)))"
+    )
+    days = sorted(date(1970, 1, 1) + timedelta(number) for number in extent["days"])
+    return table, extent["row_count"], days
+
+
 def with_adjacent(days: Iterable[date], reach: int = 1) -> set[date]:
     """The given days and those up to ``reach`` days away, for windows that cross midnight."""
     return {

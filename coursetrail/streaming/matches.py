@@ -11,8 +11,7 @@ from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.matching.store import MatchStore
 from coursetrail.operators.joins import union_all
 from coursetrail.sources.landing import log_table, with_log_date
-from coursetrail.storage.daily_table import with_adjacent
-from coursetrail.storage.scratch import materialize_measured
+from coursetrail.storage.daily_table import materialize_with_days, with_adjacent
 from coursetrail.streaming.job import StreamJob
 
 
@@ -39,12 +38,10 @@ class LiveMatches(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         new_logs = with_log_date(batch.select("log.*").where("user_id IS NOT NULL"))
         self.logs.append_new(new_logs)
-        eligible, extent = materialize_measured(
-            eligible_submissions(batch.select("submission.*"), self.rules),
-            days="collect_set(CAST(submitted_at AS date))",
-        )
-        days = with_adjacent(extent["days"], math.ceil(self.rules.window_us / DAY_US))
-        self.matches.refresh(eligible, new_logs, self.logs.read(days))
+        submissions = eligible_submissions(batch.select("submission.*"), self.rules)
+        eligible, _, days = materialize_with_days(submissions, "submitted_at")
+        reached = with_adjacent(days, math.ceil(self.rules.window_us / DAY_US))
+        self.matches.refresh(eligible, new_logs, self.logs.read(reached))
 
     def result(self) -> DataFrame:
         """Each submission's best match so far."""

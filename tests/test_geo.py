@@ -3,6 +3,8 @@
 import time
 from collections import Counter
 
+import pytest
+
 from coursetrail.geo.cache import cached, geo_cache, update_geo_cache
 from coursetrail.geo.fetch import CallLimits, calling, fetch_geo, fetched_answers
 from coursetrail.geo.resolve import (
@@ -128,6 +130,24 @@ def test_each_address_is_asked_once_and_failures_become_rows(spark, tmp_path):
     assert list(Counter(journal.read_text().split()).values()) == [1] * 7
 
 
+def test_a_failed_fetch_keeps_the_portions_that_it_finished(spark, tmp_path):
+    asked = []
+
+    def provider(ips):
+        asked.extend(row.ip for row in ips.collect())
+        return ips.selectExpr("ip", "503 AS status", "'' AS body")
+
+    def broken(ips):
+        raise InterruptedError
+
+    ips = addresses(spark, *"abcdefgh")
+    with pytest.raises(InterruptedError):
+        fetch_geo(ips, provider, broken, str(tmp_path), portion=4)
+    assert 0 < len(asked) < 8
+    assert fetch_geo(ips, provider, provider, str(tmp_path), portion=4).count() == 16
+    assert Counter(asked) == dict.fromkeys("abcdefgh", 2)
+
+
 def test_calls_are_limited_and_paced(spark):
     def lookup(ip):
         return 200, str(time.monotonic())

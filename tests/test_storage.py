@@ -60,6 +60,14 @@ def test_a_daily_table_takes_each_row_once_and_reads_only_wanted_days(spark, tmp
     assert all(str(tuesday) in path for path in table.read([tuesday, friday]).inputFiles())
 
 
+def test_a_day_that_old_calendars_skip_is_recognized_again(spark, tmp_path):
+    table = DailyTable(spark, str(tmp_path / "table"), "id int")
+    rows = spark.createDataFrame([(1, date(1582, 10, 10))], "id int, log_date date")
+    for _ in range(2):
+        table.append_new(rows)
+    assert table.read().collect() == rows.collect()
+
+
 def test_adjacent_days_stop_at_the_ends_of_the_calendar():
     assert with_adjacent([date.min]) == {date.min, date(1, 1, 2)}
 
