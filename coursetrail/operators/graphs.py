@@ -1,7 +1,8 @@
 """Algorithms on undirected graphs, given as distinct edges ``low, high`` with ``low < high``.
 
 No node's neighbours are ever gathered into one row, so hubs do no harm. Every step is written to
-the shared checkpoint folder, so a lost executor costs one step at most.
+the shared checkpoint folder, so a lost executor costs one step at most, and is removed again once
+the next one is stored.
 """
 
 import logging
@@ -12,7 +13,12 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.operators.joins import lookup_join, tiled_join, union_all
-from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
+from coursetrail.storage.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, moved = edges.select("low", "high"), True
     while moved:
-        edges, moved = materialize_counted(_small_star(_large_star(edges)), "moved")
+        before = edges
+        edges, moved = materialize_counted(_small_star(_large_star(before)), "moved")
+        discard(before)
         logger.info("Components: %d edges moved", moved)
     return edges.selectExpr("explode(array(low, high)) AS node", "low AS component").distinct()
 
@@ -64,9 +72,11 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     arcs = both_ways(edges.select("low", "high"))
     estimates = arcs.groupBy("node").agg(*named(core="count(*)"))
-    previous_total = None
+    stored, previous_total = estimates, None
     for step in count(1):
         estimates, measures = materialize_measured(_h_indices(arcs, estimates), total="sum(core)")
+        discard(stored)
+        stored = estimates
         logger.info("Cores: estimates sum to %s after step %d", measures["total"], step)
         if measures["total"] == previous_total:
             break

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 << 20
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, by column name; a column that a part lacks is null there."""
@@ -25,6 +27,15 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
+    """Mark a table for broadcast if it was measured at no more than ``BROADCAST_BYTES``.
+
+    A larger table is joined by shuffle, as is any table in a session that has broadcasts off.
+    """
+    allowed = table.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
+    return F.broadcast(table) if allowed and measured_bytes <= BROADCAST_BYTES else table
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -10,7 +10,10 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -18,6 +21,7 @@ from coursetrail.functions.columns import named
 from coursetrail.storage import files
 
 _written_in_block: ContextVar[list[str] | None] = ContextVar("written_in_block", default=None)
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -33,7 +37,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     if (written := _written_in_block.get()) is not None:
         written.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _paths[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -49,6 +55,16 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return table, measures["n"]
 
 
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if (path := _paths.pop(table, None)) is not None:
+            files.remove(table.sparkSession, path)
+
+
 @contextmanager
 def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
     """Remove the tables that :func:`materialize` wrote inside the block, and nothing else.
@@ -73,5 +89,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="coursetrail-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="coursetrail-")).as_uri()

@@ -2,17 +2,18 @@
 
 import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
+from pathlib import Path
 
 import coursetrail
 
 
 def library_queries() -> dict[str, Callable]:
-    """Every public function of those modules, by name."""
+    """Every public function of those modules, by name. The corpus queries have their own tests."""
     found = {}
-    for module in pkgutil.walk_packages(coursetrail.__path__, "coursetrail."):
-        if module.name.endswith(".queries"):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found |= {n: f for n, f in members if f.__module__ == module.name and n[0] != "_"}
+    for path in sorted(Path(coursetrail.__file__).parent.glob("*/queries.py")):
+        if path.parent.name != "llm":
+            module = importlib.import_module(f"coursetrail.{path.parent.name}.queries")
+            members = inspect.getmembers(module, inspect.isfunction)
+            found |= {n: f for n, f in members if f.__module__ == module.__name__ and n[0] != "_"}
     return found
