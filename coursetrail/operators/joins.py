@@ -28,12 +28,8 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark a table for broadcast if it was measured at no more than ``BROADCAST_BYTES``.
-
-    A larger table is joined by shuffle, as is any table in a session that has broadcasts off.
-    """
-    allowed = table.sparkSession._jconf.autoBroadcastJoinThreshold() >= 0
-    return F.broadcast(table) if allowed and measured_bytes <= BROADCAST_BYTES else table
+    """Mark a table for broadcast if it was measured at no more than ``BROADCAST_BYTES``."""
+    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
 
 
 def lookup_join(

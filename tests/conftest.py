@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from coursetrail.operators import joins
 from coursetrail.session import build_session
 from tests.support.campus import awkward_campus
 from tests.support.rows import write_tables
@@ -51,19 +52,32 @@ def configure(spark: SparkSession) -> Iterator:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_broadcasts(configure, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Plan as if every table were too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+
+
+def data_set(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return data_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return data_set("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return data_set("sf0.1")
 
 
 @pytest.fixture(scope="session")
