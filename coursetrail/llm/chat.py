@@ -218,7 +218,7 @@ class _Machine:
         """The state after each of a series of turns."""
         return F.aggregate(
             roles,
-            F.array(entry),
+            F.array(entry).cast("array<int>"),
             lambda states, role: F.array_append(states, self.step(F.element_at(states, -1), role)),
             lambda states: F.slice(states, 2, F.size(states)),
         )
@@ -242,7 +242,7 @@ def _block_entries(blocks: GroupedData, machine: _Machine) -> DataFrame:
         before, entry = last["before"] + block["size"], F.get(block["outcomes"], last["entry"])
         return F.array_append(entries, F.struct(before.alias("before"), entry.alias("entry")))
 
-    first = F.expr("array(named_struct('before', 0L, 'entry', 0))")
+    first = F.expr("CAST(array((0, 0)) AS array<struct<before bigint, entry int>>)")
     return (
         summaries.groupBy("conv_id")
         .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
