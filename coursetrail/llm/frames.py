@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursetrail.functions.columns import ColumnOrName
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -18,6 +20,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def grouped_by(rows: DataFrame, key: str, *order: ColumnOrName) -> DataFrame:
+    """The rows of each key together and in order, for a task that streams over many small groups.
+
+    The number of tasks is fixed, as adaptive execution sizes them by bytes and not by work.
+    """
+    return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, *order)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each job's shuffle files as soon as the job ends.

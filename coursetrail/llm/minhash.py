@@ -46,12 +46,7 @@ class MinHash:
         """The distinct shingle hashes of all texts, and the bounds between the texts."""
         words = Words.split(texts, NON_BLANK)
         spaced, starts, bounds = self._lay_out(words, words.hashes())
-        shingles = hash_windows(spaced, self.shingle_words)[starts]
-        for start, stop in pairwise(bounds.tolist()):
-            shingles[start:stop].sort()
-        distinct = begins_run(shingles)
-        distinct[bounds[bounds < len(shingles)]] = True
-        return shingles[distinct], bounds_of(distinct)[bounds]
+        return _distinct(hash_windows(spaced, self.shingle_words)[starts], bounds)
 
     def signatures(self, shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """One row per set. A value also identifies its coordinate, as each has its own hashes."""
@@ -67,24 +62,15 @@ class MinHash:
                 coordinate[filled] = chain(coordinate[filled], least)
         return np.ascontiguousarray(scramble(values).T)
 
-    def are_similar(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each pair of texts reaches ``percent``, judged on the shingles themselves."""
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        words = Words.split(texts.dictionary, NON_BLANK)
+    def exact_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`shingle_sets`, with small numbers that are equal only for equal shingles."""
+        words = Words.split(texts, NON_BLANK)
         spaced, starts, bounds = self._lay_out(words, words.codes + 1)
-        radix, shingles = len(words.vocabulary) + 1, spaced[starts]
+        shingles = spaced[starts]
         for step in range(1, self.shingle_words):
-            if shingles.max(initial=0) >= 2**62 // radix:
-                shingles = np.unique(shingles, return_inverse=True)[1]
-            shingles = shingles * radix + spaced[starts + step]
-        ordered = (np.sort(shingles[start:stop]) for start, stop in pairwise(bounds.tolist()))
-        sets = [members[begins_run(members)] for members in ordered]
-        similar = np.zeros(len(left), bool)
-        for pair, (a, b) in enumerate(texts.indices.to_numpy().reshape(2, -1).T.tolist()):
-            common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-            union = len(sets[a]) + len(sets[b]) - common
-            similar[pair] = 100 * common >= self.percent * union > 0
-        return similar
+            longer = pa.array(shingles * (len(words.vocabulary) + 1) + spaced[starts + step])
+            shingles = longer.dictionary_encode().indices.to_numpy().astype(np.intp)
+        return _distinct(shingles, bounds)
 
     def _lay_out(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, ...]:
         """The words' values with zeros after each text, where shingles start, and their bounds."""
@@ -96,6 +82,36 @@ class MinHash:
         return spaced, ranges(origins[:-1], shingles), bounds_of(shingles)
 
 
+class Comparison:
+    """Some texts with their signatures, ready to be compared with each other."""
+
+    def __init__(self, minhash: MinHash, texts: pa.Array, signatures: np.ndarray) -> None:
+        self._percent, self._min_matches = minhash.percent, minhash.min_matches
+        self._signatures = signatures
+        self._shingles, self._bounds = minhash.exact_sets(texts)
+        self._sizes = np.diff(self._bounds)
+        self._held = np.zeros(self._shingles.max(initial=0) + 1, np.int32)
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of the others that reach the match threshold, and ``percent`` on the full sets."""
+        collisions = np.count_nonzero(self._signatures[others] == self._signatures[one], axis=1)
+        others = others[collisions >= self._min_matches]
+        own, sizes = self._shingles[self._bounds[one] : self._bounds[one + 1]], self._sizes[others]
+        self._held[own] = 1
+        held = self._held[self._shingles[ranges(self._bounds[others], sizes)]]
+        self._held[own] = 0
+        common = sums_between(held, bounds_of(sizes)).astype(np.int64)
+        return others[100 * common >= self._percent * (len(own) + sizes - common)]
+
+
+def _distinct(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    for start, stop in pairwise(bounds.tolist()):
+        shingles[start:stop].sort()
+    first = begins_run(shingles)
+    first[bounds[bounds < len(shingles)]] = True
+    return shingles[first], bounds_of(first)[bounds]
+
+
 def set_digests(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """128 bits for each set, as two columns, that depend on all its members."""
     return np.stack([sums_between(scramble(shingles, seed), bounds) for seed in (1, 2)], axis=1)

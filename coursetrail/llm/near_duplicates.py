@@ -8,20 +8,22 @@
    Filtering Algorithms for Approximate String Searches", 2008).
 4. Pairs that reach the match threshold are confirmed on their full sets, and joined in components.
 
-No list is expanded into all its pairs. Its members are first tried against its most central one,
-and from then on only pairs from different components are formed, until none is left untested. So a
-group of near copies costs about one comparison per member, and no link that matters is lost.
+No list is expanded into pairs. Documents that meet in lists are gathered in blocks of bounded size,
+and a task grows the *cells* of a block, its components, comparing a document only with those not
+yet reached. Where a list spans blocks, one document of its largest cell visits the others, which
+joins up a large group of near copies. Then all that are still outside the list's largest component
+do so too, and so no link between components is lost.
 """
 
-import logging
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import (
@@ -31,33 +33,34 @@ from coursetrail.llm.arrays import (
     sums_between,
     whole_groups,
 )
-from coursetrail.llm.frames import ids_and_texts, releasing_shuffles, shuffle_partitions
+from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles
 from coursetrail.llm.hashing import scramble
-from coursetrail.llm.minhash import (
-    COORDINATES_PER_WORD,
-    LOW_BITS,
-    MinHash,
-    set_digests,
-    sketch_differences,
-    sketches,
-)
+from coursetrail.llm.minhash import Comparison, MinHash, set_digests, sketch_differences, sketches
 from coursetrail.operators.graphs import connected_components
-from coursetrail.operators.joins import broadcast_if_small, lookup_join, tiled_join, union_all
+from coursetrail.operators.joins import broadcast_if_small, lookup_join, union_all
+from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage.scratch import discard, materialize, materialize_counted
 
-logger = logging.getLogger(__name__)
-
 _SIGNED = (
-    "node bigint, doc_id bigint, text_hash bigint, n_shingles bigint,"
+    "node bigint, doc_id bigint, text_hash bigint, n_bytes int, n_shingles bigint,"
     " digest array<bigint>, signature array<bigint>, sketch array<bigint>"
 )
+# A cell is named after its first document, and only that one has the ``size`` and the ``lists``.
+_CELLS = pa.schema(
+    dict.fromkeys(["node", "doc_id", "block", "cell", "size"], pa.int64())
+    | {"lists": pa.list_(pa.int64())}
+)
 _ID_ROW_BYTES = 32
+_EVIDENCE_ROW_BYTES = 1024
 _POSTINGS_PER_BATCH = 1 << 15
-_PIVOT_GROWTH = 32
+_TEXTS_PER_BATCH = 128
 
 
 def near_duplicates(
-    docs: DataFrame, minhash: MinHash = MinHash(), crowded_list: int = 1024
+    docs: DataFrame,
+    minhash: MinHash = MinHash(),
+    crowded_list: int = 1024,
+    block_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Each row with ``n_shingles``, its ``component_id`` and whether it is ``kept``.
 
@@ -67,16 +70,20 @@ def near_duplicates(
 
     A null or blank text has no shingles and is linked with nothing. So is a row without an id; it
     is kept, with a null component. Rows that share an id are one document, with the links of all
-    its texts. A list of over ``crowded_list`` documents is spread over tasks, which has no effect
-    on the result.
+    its texts. No task merges a list of over ``crowded_list`` documents, or compares much more than
+    ``block_bytes`` of them with each other; neither has an effect on the result.
     """
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     with releasing_shuffles(docs.sparkSession):
-        numbered = texts.withColumn("node", F.monotonically_increasing_id())
+        numbered = texts.select(
+            "*", *named(node="monotonically_increasing_id()", n_bytes="octet_length(text)")
+        )
         signed = materialize(numbered.mapInArrow(partial(_sign, minhash), _SIGNED))
         distinct, copy_links = _collapse_equal_sets(signed)
         members = _list_members(distinct, minhash, crowded_list)
-        links = union_all([copy_links, *_link_members(members, distinct, texts, minhash)])
+        evidence = _in_blocks(members, distinct, texts, block_bytes)
+        links = union_all([copy_links, *_links(evidence, minhash)])
+        discard(members, evidence)
         components = connected_components(links).toDF("doc_id", "component")
     return (
         signed.join(components, "doc_id", "left")
@@ -115,7 +122,7 @@ def _sign(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             "sketch": sketches(signatures),
         }
         yield pa.record_batch(
-            {name: batch[name] for name in ("node", "doc_id", "text_hash")}
+            {name: batch[name] for name in ("node", "doc_id", "text_hash", "n_bytes")}
             | {"n_shingles": np.diff(bounds)}
             | {name: rows_as_lists(matrix.view(np.int64)) for name, matrix in matrices.items()}
         )
@@ -150,26 +157,23 @@ def _prefixes(distinct: DataFrame, min_matches: int) -> DataFrame:
 
 
 def _list_members(distinct: DataFrame, minhash: MinHash, crowded_list: int) -> DataFrame:
-    """The prefix postings that may have a partner, each starting as a ``component`` of its own."""
-    facts = distinct.select("node", "doc_id", "n_shingles", "sketch")
-    prefixes = materialize(_prefixes(distinct, minhash.min_matches).join(facts, "node"))
+    """Each ``node`` that may have a partner, those ``lists``, and the least node in any of them."""
+    sketched = distinct.select("node", "sketch")
+    prefixes = materialize(_prefixes(distinct, minhash.min_matches).join(sketched, "node"))
     postings = prefixes.selectExpr("explode(lists) AS list", "node", "sketch")
-    crowded, number = materialize_counted(
-        postings.groupBy("list").count().where(F.col("count") > crowded_list)
-    )
+    lists = postings.groupBy("list").agg(*named(n="count(*)", leader="min(node)"))
+    crowded, number = materialize_counted(lists.where(F.col("n") > crowded_list))
     crowded = broadcast_if_small(crowded, number * _ID_ROW_BYTES)
-    merged = (
-        postings.join(crowded, "list", "left_anti")
-        .repartition(shuffle_partitions(postings), "list")
-        .sortWithinPartitions("list")
-        .mapInArrow(partial(_merge_lists, minhash), "list bigint, node bigint")
-        .distinct()
+    merged = grouped_by(postings.join(crowded, "list", "left_anti"), "list").mapInArrow(
+        partial(_merge_lists, minhash), "list bigint, node bigint, leader bigint"
     )
-    members = merged.union(postings.join(crowded, "list", "left_semi").select("list", "node"))
-    described = prefixes.selectExpr(
-        "node", "doc_id AS component", "n_shingles", "sketch", "size(lists) AS centrality"
+    members = materialize(
+        merged.union(postings.join(crowded, "list").select(merged.columns))
+        .groupBy("node")
+        .agg(*named(lists="collect_set(list)", leader="min(leader)", centrality="count(*)"))
     )
-    return materialize(members.join(described, "node"))
+    discard(prefixes)
+    return members
 
 
 def _merge_lists(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,92 +198,135 @@ def _merge_lists(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterato
             partnered[searching[close]] = True
             searching = searching[~close & (length[searching] > distance + 1)]
         nodes = batch["node"].to_numpy()
-        names = np.repeat(sums_between(scramble(nodes) * partnered, bounds), lengths)
-        yield pa.record_batch({"list": names[partnered].view(np.int64), "node": nodes[partnered]})
+        names = sums_between(scramble(nodes) * partnered, bounds).view(np.int64)
+        leaders = np.minimum.reduceat(np.where(partnered, nodes, nodes.max()), bounds[:-1])
+        merged = {"list": names.repeat(lengths), "node": nodes, "leader": leaders.repeat(lengths)}
+        yield pa.record_batch(merged).filter(partnered)
 
 
-def _link_members(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, minhash: MinHash
-) -> Iterator[DataFrame]:
-    """Links ``low, high`` that connect whatever the similar pairs within the lists connect."""
-    keys = ["doc_id", "text_hash"]
-    suspects, number = materialize_counted(
-        distinct.select("node", *keys, "signature").join(members, "node", "left_semi")
-    )
-    wanted = broadcast_if_small(suspects.select(keys), number * _ID_ROW_BYTES)
-    found = texts.join(wanted, keys, "left_semi").distinct()
-    evidence = materialize(suspects.join(found, keys).drop(*keys))
-    for step in count():
-        marked, number = materialize_counted(_mark_pivots(members, step))
-        logger.info("Near duplicates: %d postings are open at step %d", number, step)
-        if not number:
-            break
-        links, number = materialize_counted(_confirm(_pairs(marked, minhash), evidence, minhash))
-        members = marked.where("NOT pivot").drop("pivot")
-        if number:
-            moves = connected_components(links).toDF("component", "into").where("into < component")
-            yield moves.selectExpr("into AS low", "component AS high")
-            moved = lookup_join(members, moves, ["component"], "left")
-            members = moved.withColumn("component", F.coalesce("into", "component")).drop("into")
-    discard(suspects, evidence)
-
-
-def _mark_pivots(members: DataFrame, step: int) -> DataFrame:
-    """The lists that still span components, with the members to try against all others next.
-
-    At first that is the member with the most collisions. Later it is a growing number of those
-    outside the list's largest component, whose members need never be compared with each other.
-    """
-    lists = (
-        members.groupBy("list", "component")
-        .agg(*named(n="count(*)", centrality="max(centrality)"))
-        .groupBy("list")
-        .agg(*named(main="min((-n, -centrality, component)).component", others="sum(n) - max(n)"))
-        .where("others > 0")
+def _in_blocks(
+    members: DataFrame, distinct: DataFrame, texts: DataFrame, block_bytes: int
+) -> DataFrame:
+    """The members with their signature and text, and a ``block`` among those of their leader."""
+    described, keys = members.join(distinct, "node"), ["doc_id", "text_hash"]
+    needed = named(blocks=f"ceil(sum(n_bytes + {_EVIDENCE_ROW_BYTES}L) / {block_bytes})")
+    block = "xxhash64(leader, pmod(xxhash64(node), blocks)) AS block"
+    dealt = lookup_join(described, described.groupBy("leader").agg(*needed), ["leader"])
+    placed, number = materialize_counted(
+        dealt.selectExpr("node", *keys, "signature", "lists", "centrality", block)
     )
-    drawn = f"(xxhash64(node, {step}) >>> 11) / {2**53}D * others < {_PIVOT_GROWTH**step}D"
-    pivot = f"component <> main AND {drawn}" if step else "component = main"
-    marked = lookup_join(members, lists, ["list"]).withColumn("pivot", F.expr(pivot))
-    return marked.drop("main", "others")
-
-
-def _pairs(marked: DataFrame, minhash: MinHash) -> DataFrame:
-    """The distinct pairs ``a, b`` of a pivot and another component's member that may be similar."""
-    columns = ["list", "struct(node, component) AS one", "n_shingles", "sketch"]
-    pivots = marked.where("pivot").selectExpr(columns)
-    others = pivots.toDF("list", "other", "other_shingles", "other_sketch")
-    words = range(minhash.coordinates // COORDINATES_PER_WORD)
-    bits = (f"(sketch[{word}] ^ other_sketch[{word}])" for word in words)
-    differences = " + ".join(f"bit_count(({x} | {x} >>> 1) & {LOW_BITS})" for x in bits)
-    sizes = "(n_shingles, other_shingles)"
-    return (
-        tiled_join(marked.selectExpr(columns), others, ["list"])
-        .where("one.component <> other.component")
-        .where(f"100 * least{sizes} >= {minhash.percent} * greatest{sizes}")
-        .where(f"{differences} <= {minhash.coordinates - minhash.min_matches}")
-        .selectExpr("least(one, other) AS a", "greatest(one, other) AS b")
+    wanted = broadcast_if_small(placed.select(keys), number * _ID_ROW_BYTES)
+    evidence = materialize(placed.join(texts.join(wanted, keys, "left_semi").distinct(), keys))
+    discard(placed)
+    return evidence
+
+
+def _links(evidence: DataFrame, minhash: MinHash) -> Iterator[DataFrame]:
+    """Stored links ``low, high`` that connect whatever the similar pairs in the lists connect."""
+    blocks = grouped_by(evidence, "block", F.desc("centrality"), "node")
+    cells = materialize(blocks.mapInArrow(partial(_grow_cells, minhash), from_arrow_schema(_CELLS)))
+    yield _as_links(cells, "doc_id", "cell")
+
+    listed = cells.selectExpr("explode(lists) AS list", "node", "block", "cell", "size")
+    spread = listed.groupBy("list").agg(*named(spans="min(block) < max(block)")).where("spans")
+    present, number = materialize_counted(lookup_join(listed, spread, ["list"], "left_semi"))
+    if not number:
+        return
+    stops = present.selectExpr("list", "block AS stop").distinct()
+    envoys = first_per_key(present, ["list"], [F.desc("size"), "node"])
+    trips = lookup_join(stops, envoys, ["list"]).where("stop <> block").select("node", "stop")
+    links = _visit(trips.distinct(), cells.withColumn("component", cells.cell), evidence, minhash)
+    components = connected_components(links).toDF("cell", "joined")
+    yield _as_links(components, "cell", "joined")
+
+    def with_component(rows: DataFrame) -> DataFrame:
+        joined = lookup_join(rows, components, ["cell"], "left")
+        return joined.withColumn("component", F.coalesce("joined", "cell"))
+
+    present = with_component(present)
+    sizes = present.groupBy("list", "component").agg(*named(total="sum(size)"))
+    largest = first_per_key(sizes, ["list"], [F.desc("total"), "component"])
+    routes = (
+        lookup_join(present, largest, ["list", "component"], "left_anti")
+        .transform(lookup_join, stops, ["list"])
+        .where("stop <> block")
+        .select("block", "cell", "stop")
         .distinct()
     )
-
-
-def _confirm(pairs: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
-    """Count all collisions of each pair, and test those at the threshold on their full sets."""
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, "a_text"):
-            a, b = (batch[f"{side}_signature"].flatten().to_numpy() for side in "ab")
-            collisions = (a == b).reshape(len(batch), -1).sum(axis=1)
-            likely = batch.filter(collisions >= minhash.min_matches)
-            confirmed = minhash.are_similar(likely["a_text"], likely["b_text"])
-            yield likely.select(["low", "high"]).filter(confirmed)
-
-    for side in "ab":
-        own = evidence.toDF(*(f"{side}_{name}" for name in evidence.columns))
-        pairs = pairs.join(own, F.expr(f"{side}.node = {side}_node"))
-    ends = "(a.component, b.component)"
-    return (
-        pairs.select(*named(low=f"least{ends}", high=f"greatest{ends}"), "*")
-        .drop("a", "b")
-        .mapInArrow(similar, "low bigint, high bigint")
-        .distinct()
+    trips = cells.join(routes, ["block", "cell"]).select("node", "stop")
+    yield _visit(trips, with_component(cells), evidence, minhash)
+
+
+def _visit(trips: DataFrame, labels: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
+    """Compare each ``node`` with the block at its ``stop``, and link their components."""
+    trips, number = materialize_counted(trips)
+    if not number:
+        return _as_links(trips, "node", "stop")
+    own = evidence.select("node", "block", "signature", "text")
+    visited = trips.selectExpr("stop AS block").distinct()
+    hosts = own.join(broadcast_if_small(visited, number * _ID_ROW_BYTES), "block", "left_semi")
+    guests = own.join(broadcast_if_small(trips, number * _ID_ROW_BYTES), "node")
+    meeting = (
+        union_all([hosts, guests.withColumn("block", F.col("stop"))])
+        .join(labels.select("node", "component"), "node")
+        .selectExpr("block", "stop IS NOT NULL AS is_guest", "component", "signature", "text")
+    )
+    found = grouped_by(meeting, "block", "is_guest").mapInArrow(
+        partial(_host_guests, minhash), "guest bigint, host bigint"
     )
+    return materialize(_as_links(found, "guest", "host").distinct())
+
+
+def _as_links(rows: DataFrame, one: str, other: str) -> DataFrame:
+    ends = named(low=f"least({one}, {other})", high=f"greatest({one}, {other})")
+    return rows.select(*ends).where("low < high")
+
+
+def _grow_cells(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "block", _TEXTS_PER_BATCH):
+        comparison = _comparison(minhash, batch)
+        rows = batch.select(["node", "doc_id", "block", "lists"]).to_pylist()
+        for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
+            unreached = np.arange(start, stop)
+            while len(unreached):
+                cell, unreached = [unreached[0]], unreached[1:]
+                for member in cell:
+                    if len(unreached) and len(found := comparison.similar(member, unreached)):
+                        cell += found.tolist()
+                        unreached = np.setdiff1d(unreached, found, assume_unique=True)
+                first, lists = rows[cell[0]], set()
+                for member in cell:
+                    rows[member]["cell"] = first["doc_id"]
+                    lists.update(rows[member].pop("lists"))
+                first.update(size=len(cell), lists=list(lists))
+        yield pa.RecordBatch.from_pylist(rows, _CELLS)
+
+
+def _host_guests(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A block's own documents come first and are held; its guests, however many, stream past."""
+    hosts: list[pa.RecordBatch] = []
+    for batch in small_batches(batches, max_bytes=4 << 20):
+        for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
+            if hosts and hosts[0]["block"][0] != batch["block"][start]:
+                hosts = []
+            first_guest = stop - batch["is_guest"][start:stop].true_count
+            if start < first_guest:
+                hosts.append(batch[start:first_guest])
+            if first_guest < stop:
+                yield _meet(minhash, pa.concat_batches([*hosts, batch[first_guest:stop]]))
+
+
+def _meet(minhash: MinHash, rows: pa.RecordBatch) -> pa.RecordBatch:
+    comparison, components = _comparison(minhash, rows), rows["component"].to_numpy()
+    hosts, linked = components[: rows["is_guest"].false_count], {}
+    for guest in range(len(hosts), len(rows)):
+        known = linked.setdefault(components[guest], {components[guest]})
+        strangers = np.flatnonzero(~np.isin(hosts, list(known)))
+        known.update(hosts[comparison.similar(guest, strangers)])
+    pairs = np.array([(guest, host) for guest, known in linked.items() for host in known])
+    return pa.record_batch({"guest": pairs[:, 0], "host": pairs[:, 1]})
+
+
+def _comparison(minhash: MinHash, batch: pa.RecordBatch) -> Comparison:
+    signatures = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
+    return Comparison(minhash, batch["text"], signatures)
