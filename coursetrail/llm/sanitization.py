@@ -12,6 +12,7 @@ term never occurs without the entity. Terms are runs of ASCII letters, digits an
 characters, with A to Z lower-cased.
 """
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -43,7 +44,7 @@ PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
 _SPAN = pa.struct({"kind": pa.utf8(), "start": pa.int64(), "end": pa.int64()})
 _SANITIZED = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN), "sanitized": pa.utf8()})
-_PAIRS_PER_BATCH = 1 << 19
+_ROWS_PER_BATCH = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -190,7 +191,7 @@ def _neighbours(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         terms = layout.words.hashes().view(np.int64) * layout.outside(firsts, afters)
         lows = np.maximum(firsts - policy.context_words, layout.words.bounds[owners])
         sizes = np.minimum(afters + policy.context_words, layout.words.bounds[owners + 1]) - lows
-        for rows in slices_by_weight(np.bincount(owners, sizes), _PAIRS_PER_BATCH):
+        for rows in slices_by_weight(np.bincount(owners, sizes), _ROWS_PER_BATCH):
             part = slice(*np.searchsorted(owners, [rows.start, rows.stop]))
             near = terms[ranges(lows[part], sizes[part])]
             pairs = {
@@ -204,14 +205,24 @@ def _neighbours(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _term_counts(wanted: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each batch, the number of its rows that hold each wanted term."""
+    """The number of rows that hold each wanted term, added up in the task as far as is bounded."""
+    totals: Counter[int] = Counter()
+
+    def drained() -> pa.RecordBatch:
+        terms, counts = np.fromiter(totals, np.int64), np.fromiter(totals.values(), np.int64)
+        totals.clear()
+        return pa.record_batch({"term": terms, "n": counts})
+
     for batch in small_batches(batches):
         words = Words.split(batch["text"], ALPHANUMERIC)
         terms = hash_strings(words.vocabulary)
         chosen = wanted.may_hold(terms)[words.codes]
         held = np.sort(words.codes[chosen] * len(batch) + words.owners()[chosen])
         codes, counts = np.unique(held[begins_run(held)] // len(batch), return_counts=True)
-        yield pa.record_batch({"term": terms[codes].view(np.int64), "n": counts})
+        totals.update(dict(zip(terms[codes].view(np.int64).tolist(), counts.tolist(), strict=True)))
+        if len(totals) >= _ROWS_PER_BATCH:
+            yield drained()
+    yield drained()
 
 
 def _suspect_words(
