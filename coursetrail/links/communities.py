@@ -3,7 +3,8 @@
 Communities grow from single accounts. In each step every community picks the neighbour it is most
 closely tied to. Two that pick each other merge, and while there is room they take in others that
 picked one of them and depend on it. Ties are judged against the communities' own link weight, not
-the whole graph's, so the outcome doesn't change with the number of unrelated accounts.
+the whole graph's, so the outcome doesn't change with the number of unrelated accounts. The closest
+tie of all is always mutual, so every step merges something and the steps end with no pick left.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,12 +14,10 @@ from coursetrail.functions.columns import named
 from coursetrail.operators.graphs import both_ways
 from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.ranking import first_per_key, top_per_key
-from coursetrail.storage.scratch import materialize, materialize_counted
+from coursetrail.storage.scratch import discard, materialize, materialize_counted
 
 
-def account_communities(
-    links: DataFrame, max_size: int = 25, min_share: float = 0.1, max_steps: int = 20
-) -> DataFrame:
+def account_communities(links: DataFrame, max_size: int = 25, min_share: float = 0.1) -> DataFrame:
     """Put every linked user into one connected community of at most ``max_size`` users.
 
     Two communities merge only if ``min_share`` of the lighter one's link weight leads to the other,
@@ -29,12 +28,12 @@ def account_communities(
     edges = links.selectExpr("user_a AS low", "user_b AS high", f"bigint(100 * {weight}) AS weight")
     arcs = both_ways(materialize(edges))
     members = arcs.groupBy("node").agg(*named(community="node", size="1L", volume="sum(weight)"))
-    for _ in range(max_steps):
+    while True:
         picks, any_picks = materialize_counted(_picks(arcs, members, max_size, min_share))
         if not any_picks:
-            break
-        members = materialize(_after_merging(members, picks, max_size))
-    return _describe(arcs, members)
+            return _describe(arcs, members)
+        before, members = members, materialize(_after_merging(members, picks, max_size))
+        discard(before, picks)
 
 
 def _with_communities(arcs: DataFrame, members: DataFrame) -> DataFrame:

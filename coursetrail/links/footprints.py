@@ -3,7 +3,8 @@
 This is an exact similarity join by prefix filtering (Xiao et al., "Efficient Similarity Joins for
 Near Duplicate Detection", 2008). With each footprint ordered rarest client first, two similar
 footprints must share a client early on. A gateway sorts last and so seldom proposes a pair, yet it
-still counts when a pair is verified.
+still counts when a pair is verified. Users who have nothing but common clients must share two of
+them early on, and a hashed bitmap of each footprint rules out most pairs before they are verified.
 """
 
 from fractions import Fraction
@@ -16,6 +17,10 @@ from coursetrail.operators.joins import lookup_join, tiled_join
 from coursetrail.operators.running import total, with_running
 from coursetrail.storage.scratch import materialize
 
+_COMMON_HOLDERS = 32
+_MAX_DOUBLED_SIZE = 32
+_BITMAP_WORDS = 4
+
 
 def similar_footprints(logs: DataFrame, threshold: float = 0.5, min_size: int = 4) -> DataFrame:
     """All pairs of users whose sets of (address, browser) reach a Jaccard similarity."""
@@ -29,7 +34,7 @@ def similar_footprints(logs: DataFrame, threshold: float = 0.5, min_size: int =
     )
     pairs = _candidate_pairs(clients, Fraction(threshold).limit_denominator(), min_size)
     return (
-        pairs.join(clients.withColumnRenamed("user_id", "small"), "small")
+        tiled_join(materialize(pairs), clients.withColumnRenamed("user_id", "small"), ["small"])
         .join(clients.withColumnRenamed("user_id", "large"), ["large", "client"])
         .groupBy("small", "large", "sizes")
         .count()
@@ -49,7 +54,11 @@ def _candidate_pairs(clients: DataFrame, threshold: Fraction, min_size: int) ->
     Similarity t takes an overlap of t / (1 + t) times the sum of the two sizes. Before the other
     size is known, it is at least ``min_size`` and at least t times the own.
     """
-    sizes = clients.groupBy("user_id").agg(*named(size="count(*)")).where(f"size >= {min_size}")
+    words = range(_BITMAP_WORDS)
+    bit, word = "shiftleft(1L, hash(client) & 63)", f"pmod(xxhash64(client), {_BITMAP_WORDS})"
+    bitmap = ", ".join(f"bit_or(if({word} = {n}, {bit}, 0))" for n in words)
+    sizes = clients.groupBy("user_id").agg(*named(size="count(*)", bitmap=f"array({bitmap})"))
+    sizes = sizes.where(f"size >= {min_size}")
     holders = clients.groupBy("client").agg(*named(holders="count(*)")).where("holders > 1")
     ordered = with_running(
         lookup_join(lookup_join(clients, sizes, ["user_id"]), holders, ["client"]),
@@ -59,23 +68,43 @@ def _candidate_pairs(clients: DataFrame, threshold: Fraction, min_size: int) ->
         chunk=F.expr("holders * 256 + int(conv(hex(substr(client, 1, 1)), 16, 10))"),
     )
     part, whole = threshold.numerator, threshold.denominator
-    early = materialize(
-        ordered.where(f"(later + 1) * {whole} >= size * {part}").where(
-            f"(later + 1) * {part + whole} >= (size + {min_size}) * {part}"
-        )
-    )
+    keyed = _prefix_keys(ordered.withColumn("left", F.col("later") + 1), threshold, min_size)
     small, large = (
-        early.selectExpr(
-            "client", f"user_id AS {side}", f"size AS {side}_size", f"later + 1 AS {side}_left"
-        )
-        for side in ("small", "large")
+        keyed.select("client", "second", F.struct("user_id", "size", "left", "bitmap").alias(side))
+        for side in "ab"
     )
-    small = small.where(f"small_left * {part + whole} >= 2 * small_size * {part}")
+    small = small.where(f"a.left * {part + whole} >= 2 * a.size * {part}")
+    apart = " + ".join(f"bit_count(a.bitmap[{n}] ^ b.bitmap[{n}])" for n in words)
     return (
-        tiled_join(small, large, ["client"])
-        .where("small_size < large_size OR (small_size = large_size AND small < large)")
-        .selectExpr("*", "small_size + large_size AS sizes")
-        .where(f"least(small_left, large_left) * {part + whole} >= sizes * {part}")
-        .select("small", "large", "sizes")
+        tiled_join(small, large, ["client", "second"])
+        .where("(a.size, a.user_id) < (b.size, b.user_id)")
+        .selectExpr("*", "a.size + b.size AS sizes")
+        .where(f"least(a.left, b.left) * {part + whole} >= sizes * {part}")
+        .where(f"({apart}) * {part + whole} <= sizes * {whole - part}")
+        .selectExpr("a.user_id AS small", "b.user_id AS large", "sizes")
         .distinct()
     )
+
+
+def _prefix_keys(ordered: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """Each client that may be the first that its user shares with a similar one.
+
+    A common client is paired with each that may be the ``second``. That is done for pairs whose
+    smaller footprint is within ``_MAX_DOUBLED_SIZE``, which bounds the keys of one user.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+
+    def enough(shared: str) -> str:
+        return f"""{shared} * {whole} >= size * {part}
+                   AND {shared} * {part + whole} >= (size + {min_size}) * {part}"""
+
+    early = materialize(ordered.where(enough("(left + 1)")))
+    firsts, common = early.where(enough("left")), f"holders > {_COMMON_HOLDERS}"
+    must_share_two = 2 * min_size * part > part + whole
+    limit = _MAX_DOUBLED_SIZE if must_share_two else 0
+    seconds = early.where(f"size * {part} <= {limit * whole}").selectExpr(
+        "user_id", "client AS second", "left AS second_left"
+    )
+    doubled = firsts.where(common).join(seconds, "user_id").where("second_left < left")
+    single = firsts.where(f"NOT {common} OR size > {limit}").withColumn("second", F.lit(b""))
+    return single.unionByName(doubled.drop("second_left"))

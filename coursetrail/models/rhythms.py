@@ -14,22 +14,19 @@ Centres = dict[int, list[float]]
 
 
 def activity_rhythms(
-    logs: DataFrame,
-    zone: str = LOCAL_ZONE,
-    min_rows: int = 20,
-    max_steps: int = 20,
-    tolerance: float = 0.005,
+    logs: DataFrame, zone: str = LOCAL_ZONE, min_rows: int = 20, tolerance: float = 0.005
 ) -> DataFrame:
     """Cluster users by their share of requests in each local hour, with k-means.
 
     The clusters start as night, morning, afternoon and evening people. That makes the result
     repeatable and easy to read, and since no step raises the error, it is never worse than that
-    simple grouping. Each step collects only the four centres.
+    simple grouping. Each step collects only the four centres, and the steps go on until one lowers
+    the error by no more than the share ``tolerance``.
     """
     profiles = materialize(_profiles(logs, zone).where(f"log_rows >= {min_rows}"))
     assigned = profiles.withColumn("cluster", F.col("busiest_block"))
     centres, error = _centres(assigned)
-    for _ in range(max_steps):
+    while True:
         assigned = profiles.withColumn("cluster", F.array_min(_distances(centres))["cluster"])
         previous_error = error
         centres, error = _centres(assigned)
