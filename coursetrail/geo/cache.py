@@ -13,14 +13,17 @@ def geo_cache(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{RESOLVED_SCHEMA}, run_no int", ["ip"])
 
 
-def update_geo_cache(cache: KeyedTable, ips: DataFrame, resolve: Resolver) -> None:
+def update_geo_cache(
+    cache: KeyedTable, ips: DataFrame, resolve: Resolver, run_no: int | None = None
+) -> None:
     """Resolve and add those of the distinct addresses that the cache lacks.
 
-    Failures are added too and entries never change, so no address costs a second lookup.
+    Failures are added too and entries never change, so no address costs a second lookup. Without a
+    ``run_no``, the runs that add something are numbered from 1.
     """
-    run_no = cache.version + 1
     unseen, count = materialize_counted(ips.join(cache.read(), "ip", "left_anti"))
-    cache.merge(resolve(unseen).withColumn("run_no", F.lit(run_no)) if count else None)
+    if count:
+        cache.merge(resolve(unseen).withColumn("run_no", F.lit(run_no or cache.version + 1)))
 
 
 def cached(resolve: Resolver, cache: KeyedTable) -> Resolver:

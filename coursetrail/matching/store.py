@@ -11,6 +11,7 @@ from coursetrail.matching.inputs import with_submit_time
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.nearest import near_any
 from coursetrail.operators.ranking import first_per_key
+from coursetrail.storage.daily_table import materialize_with_days, near_days_sql
 from coursetrail.storage.keyed_table import KeyedTable
 from coursetrail.storage.scratch import materialize
 
@@ -35,7 +36,8 @@ class MatchStore:
         Only rows that change are written, so the same refresh can be run twice.
         """
         arrived = with_submit_time(new_eligible).select(*_SUBMISSION)
-        found = best_match(arrived, all_logs, self.rules)
+        nearby = near_any(_timed(all_logs), arrived, ["user_id"], self.rules.window_us)
+        found = best_match(arrived, nearby, self.rules)
         if not self.table.version:
             self.table.merge(found)
             return
@@ -58,11 +60,14 @@ class MatchStore:
         return current.join(earlier, "submission_id", "left").withColumn("change", F.expr(change))
 
     def _stored_near(self, logs: DataFrame) -> DataFrame:
-        """The stored matches that some log rows may affect. Files of older ones are skipped."""
+        """The stored matches that some log rows may affect. Files of other days are skipped."""
         radius_us = self.rules.window_us
-        arrivals = logs.withColumn("at_us", to_micros("timestamp"))
-        earliest_us = arrivals.selectExpr("ifnull(min(at_us), 0)").first()[0]
-        recent = f"at_us >= {earliest_us - radius_us}"
+        arrivals, _, days = materialize_with_days(logs.select("user_id", "timestamp"), "timestamp")
+        nearby = near_days_sql("at_us", "at_us", days, radius_us)
         return self.table.read(
-            lambda rows: near_any(rows.where(recent), arrivals, ["user_id"], radius_us)
+            lambda rows: near_any(rows.where(nearby), _timed(arrivals), ["user_id"], radius_us)
         )
+
+
+def _timed(logs: DataFrame) -> DataFrame:
+    return logs.withColumn("at_us", to_micros("timestamp"))

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coursetrail.storage.scratch import materialize_measured
+
 BROADCAST_BYTES = 32 << 20
 
 
@@ -32,6 +34,44 @@ def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
 
 
+def key_bytes_sql(keys: Sequence[str]) -> str:
+    """An aggregate that bounds the size of some columns as a broadcast table."""
+    sizes = " + ".join(f"8 + ifnull(octet_length(string({key})), 0)" for key in keys)
+    return f"ifnull(sum(16 + {sizes}), 0)"
+
+
+def measured_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some rows, stored, and marked for broadcast if they turn out small.
+
+    A semi-join with them then reduces a large table at its scan, before anything is shuffled.
+    """
+    table, measures = materialize_measured(rows.select(*keys).distinct(), size=key_bytes_sql(keys))
+    return broadcast_if_small(table, measures["size"])
+
+
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join a ``_salt`` that spreads each key of ``rows`` by its share.
+
+    A key with a third of the rows gets a third as many salts as there are shuffle partitions, and
+    the table's rows for it are copied to each. Fewer keys than partitions can need more than one,
+    which bounds the list of them. The key column of ``rows`` is read once more to find them.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts, measures = materialize_measured(rows.groupBy(key).count(), total="sum(count)")
+    salts = counts.selectExpr(key, f"ceil(count / {measures['total'] or 1} * {tasks}) AS _salts")
+    hot = F.broadcast(salts.where("_salts > 1"))
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        return side.join(hot, key, "left").select(*side.columns, F.expr(f"{salt} AS _salt"))
+
+    return (
+        salted(rows, f"pmod(xxhash64({spread_by}), ifnull(_salts, 1))"),
+        salted(table, "explode(sequence(0, ifnull(_salts, 1) - 1))"),
+    )
+
+
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from coursetrail.functions.times import floor_to
-from coursetrail.operators.joins import lookup_join
+from coursetrail.operators.joins import measured_keys
 
 _SIDES = {"_earlier": F.asc, "_later": F.desc}
 
@@ -30,10 +30,13 @@ def in_reached_buckets(probes: DataFrame, radius_us: int) -> DataFrame:
 def near_any(
     events: DataFrame, probes: DataFrame, keys: Sequence[str], radius_us: int
 ) -> DataFrame:
-    """Drop the events in buckets that no probe reaches; all within the radius of one remain."""
-    reached = in_reached_buckets(probes, radius_us).select(*keys, "bucket").distinct()
-    kept = lookup_join(in_own_bucket(events, radius_us), reached, [*keys, "bucket"], "left_semi")
-    return kept.select(*events.columns)
+    """Drop the events in buckets that no probe reaches; all within the radius of one remain.
+
+    The buckets are measured first. If they are few, the events are reduced without a shuffle.
+    """
+    place = [*keys, "bucket"]
+    reached = measured_keys(in_reached_buckets(probes, radius_us), place)
+    return in_own_bucket(events, radius_us).join(reached, place, "left_semi").select(events.columns)
 
 
 def nearest_events(

@@ -64,10 +64,12 @@ PLATFORM_TABLES = {
 }
 
 _PROVIDER_ANSWERS = {"ip": "string", "status": "int", "body": "string"}
+ANSWER_TABLES = {"geo_primary": _PROVIDER_ANSWERS, "geo_fallback": _PROVIDER_ANSWERS}
 
-# The platform's tables, the orders to audit a login, and the location providers' answers.
+# The platform's tables, its deadlines, the orders to audit a login, and the providers' answers.
 SCHEMAS = {
     **PLATFORM_TABLES,
+    "assignment_deadlines": {"assignment_id": "bigint", "due_at": TIME},
     "audit_requests": {
         "request_id": "bigint",
         "username": "string",
@@ -75,8 +77,7 @@ SCHEMAS = {
         "end_text": "string",
         "output_name": "string",
     },
-    "geo_primary": _PROVIDER_ANSWERS,
-    "geo_fallback": _PROVIDER_ANSWERS,
+    **ANSWER_TABLES,
 }
 
 
@@ -98,13 +99,13 @@ def require_columns(table: str, present: Iterable[str]) -> None:
         raise MissingColumnsError(f"The source of {table} lacks the columns: {', '.join(missing)}")
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give rows from any source the table's declared columns and types, and no others.
+def conform(rows: DataFrame, table: str, **extra: str) -> DataFrame:
+    """Give rows from any source the table's declared columns and types, and any ``extra`` ones.
 
     Boolean flags become 1 or 0, and zoned times become UTC.
     """
     require_columns(table, rows.columns)
-    declared = SCHEMAS[table]
+    declared = SCHEMAS[table] | extra
     zoned = [
         field.name
         for field in rows.schema

@@ -1,33 +1,42 @@
 """One stored copy of the platform's tables, so that all audits see the same data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursetrail.operators.joins import union_all
-from coursetrail.sources.schemas import PLATFORM_TABLES
+from coursetrail.sources.schemas import PLATFORM_TABLES, ddl
 from coursetrail.sources.tables import Tables, table_path
 from coursetrail.storage import versions
+from coursetrail.storage.daily_table import DAY
 
 
 def write_snapshot(spark: SparkSession, tables: Tables, root: str) -> Tables:
     """Store the platform's tables under ``root`` and return the stored ones.
 
     The new snapshot takes the place of an earlier one only when all its tables are complete.
-    Audits that are still reading the earlier one are not disturbed.
+    Audits that are still reading the earlier one are not disturbed. The log keeps all its rows, but
+    is stored by UTC date and sorted by user, so that an audit reads little of it.
     """
-    sources = {name: tables[name] for name in PLATFORM_TABLES}
-    number = versions.latest_number(spark, root) + 1
-    with versions.new_version(spark, root, number, versions.FULL) as folder:
-        for name, rows in sources.items():
-            rows.write.parquet(table_path(folder, name))
+    sources = {name: tables[name].select(*columns) for name, columns in PLATFORM_TABLES.items()}
+    folder = versions.unpublished_path(root, versions.latest_number(spark, root) + 1, versions.FULL)
+    order = [DAY, "user_id", "id"]
+    logs = sources.pop("web_logs").withColumn(DAY, F.col("timestamp").cast("date"))
+    clustered = logs.repartitionByRange(*order).sortWithinPartitions(*order)
+    clustered.write.partitionBy(DAY).parquet(table_path(folder, "web_logs"))
+    for name, rows in sources.items():
+        rows.write.parquet(table_path(folder, name))
+    versions.publish(spark, folder)
     return open_snapshot(spark, root)
 
 
 def open_snapshot(spark: SparkSession, root: str) -> Tables:
-    """The tables of the current snapshot under ``root``."""
+    """The tables of the current snapshot under ``root``. The log has its ``log_date``."""
     current = next(versions.newest_first(spark, root), None)
     if current is None:
         raise FileNotFoundError(f"There is no complete snapshot under {root}")
-    return Tables.open(spark, current.path)
+    by_day = spark.read.schema(f"{ddl('web_logs')}, {DAY} date")
+    logs = by_day.parquet(table_path(current.path, "web_logs"))
+    return Tables.load(spark, current.path).replace(web_logs=logs)
 
 
 def profile_tables(tables: Tables) -> DataFrame:

@@ -4,7 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursetrail.sources.schemas import SCHEMAS, conform, ddl
+from coursetrail.sources.schemas import ANSWER_TABLES, SCHEMAS, conform, ddl
+from coursetrail.storage import files
+from coursetrail.storage.daily_table import DAY
+from coursetrail.storage.layout import no_rows
 
 
 class Tables:
@@ -28,8 +31,17 @@ class Tables:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tables":
-        """The ``NAME.parquet`` tables of a folder made elsewhere, checked and converted."""
-        return cls(lambda name: load_table(spark, name, table_path(folder, name)))
+        """The ``NAME.parquet`` tables of a folder made elsewhere, checked and converted.
+
+        The providers' answers may be absent, in which case no address has a location.
+        """
+
+        def load(name: str) -> DataFrame:
+            if name in ANSWER_TABLES and not files.exists(spark, table_path(folder, name)):
+                return no_rows(spark, ddl(name))
+            return load_table(spark, name, table_path(folder, name))
+
+        return cls(load)
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """The same tables with some of them exchanged."""
@@ -56,5 +68,11 @@ def table_path(folder: str, name: str) -> str:
 def load_table(
     spark: SparkSession, name: str, path: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read a table from self-describing files, failing if a declared column is missing."""
-    return conform(spark.read.format(file_format).load(path), name)
+    """Read a table from self-describing files, failing if a declared column is missing.
+
+    A log that is partitioned by ``log_date``, which must then be the UTC date of its timestamps,
+    keeps that column so that audits read only their own days.
+    """
+    by_day = any(child.startswith(f"{DAY}=") for child in files.children(spark, path))
+    extra = {DAY: "date"} if by_day and name == "web_logs" else {}
+    return conform(spark.read.format(file_format).load(path), name, **extra)

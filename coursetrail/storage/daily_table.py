@@ -5,22 +5,27 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from coursetrail.functions.times import DAY_US
+from coursetrail.operators.joins import broadcast_if_small, key_bytes_sql
 from coursetrail.storage import files
 from coursetrail.storage.layout import no_rows, write_tasks
-from coursetrail.storage.scratch import materialize_measured
+from coursetrail.storage.scratch import discard, materialize_measured
 
 DAY = "log_date"
 
+_EPOCH = date(1970, 1, 1)
+
 
 @dataclass(frozen=True)
 class DailyTable:
     """Rows that agree in ``keys`` are copies, and copies must fall on the same day.
 
     The table is its own record of what has been seen. A copy is recognized however late it comes,
-    at the price of reading the keys of its day, and a load that was cut short can simply be run
-    again. ``schema`` leaves out the partition column ``log_date``. Within a day, files are sorted
-    by ``cluster_by``, which lets readers skip most of them.
+    and a load that was cut short can simply be run again. ``schema`` leaves out the partition
+    column ``log_date``. Within a day, files are sorted by ``cluster_by`` and ``keys``, which lets
+    readers skip most of them. The first of those must be an integer in which copies agree.
     """
 
     spark: SparkSession
@@ -43,12 +48,33 @@ class DailyTable:
 
     def append_new(self, rows: DataFrame) -> list[date]:
         """Store the rows that aren't stored yet, and return the days that ``rows`` touch."""
-        arrived, row_count, days = materialize_with_days(rows.distinct(), DAY)
-        if row_count:
-            stored = self.read(days)
-            new = arrived.join(stored, list(self.keys), "left_anti").select(*stored.columns)
-            self._append(new, write_tasks(self.spark, row_count))
-        return days
+        arrived, extent = materialize_measured(
+            rows.distinct(), count="count(*)", size=key_bytes_sql(self.keys), days=_days_sql(DAY)
+        )
+        if extent["count"]:
+            new = self.unseen(arrived, extent["size"])
+            self._append(new, write_tasks(self.spark, extent["count"]))
+        discard(arrived)
+        return _dates(extent["days"])
+
+    def unseen(self, arrived: DataFrame, key_bytes: int) -> DataFrame:
+        """Those of some rows that aren't stored, given the measured size of their keys.
+
+        The stored rows are reduced at the scan: to the days of the arrived rows, to each day's
+        range of the sort column, and to the arrived keys. So what is shuffled follows the batch.
+        """
+        keys, column = list(self.keys), [*self.cluster_by, *self.keys][0]
+        extremes = (F.min(column), F.max(column), F.bool_or(F.isnull(column)))
+        spans = arrived.groupBy(F.unix_date(DAY)).agg(*extremes).collect()
+        in_span = [
+            f"({DAY} = date_from_unix_date({day}) AND ({nulls} AND {column} IS NULL"
+            + ("))" if low is None else f" OR {column} >= {low} AND {column} <= {high}))")
+            for day, low, high, nulls in spans
+        ]
+        stored = self.read(_dates(span[0] for span in spans)).where(" OR ".join(in_span) or "false")
+        copies = stored.join(broadcast_if_small(arrived.select(keys), key_bytes), keys, "left_semi")
+        new = arrived.join(broadcast_if_small(copies.select(keys), key_bytes), keys, "left_anti")
+        return new.select(*stored.columns)
 
     def _append(self, rows: DataFrame, tasks: int) -> None:
         """Ranges rather than hashes spread a busy day over many tasks."""
@@ -59,11 +85,23 @@ class DailyTable:
 
 def materialize_with_days(rows: DataFrame, time: str) -> tuple[DataFrame, int, list[date]]:
     """Store rows, and tell their number and the days that a column of dates or times falls on."""
-    table, extent = materialize_measured(
-        rows, row_count="count(*)", days=f"collect_set(unix_date(CAST({time} AS date)))"
-    )
-    days = sorted(date(1970, 1, 1) + timedelta(number) for number in extent["days"])
-    return table, extent["row_count"], days
+    table, extent = materialize_measured(rows, row_count="count(*)", days=_days_sql(time))
+    return table, extent["row_count"], _dates(extent["days"])
+
+
+def _days_sql(time: str) -> str:
+    return f"collect_set(unix_date(CAST({time} AS date)))"
+
+
+def _dates(day_numbers: Iterable[int]) -> list[date]:
+    return sorted(_EPOCH + timedelta(number) for number in day_numbers)
+
+
+def near_days_sql(from_us: str, to_us: str, days: Iterable[date], margin_us: int) -> str:
+    """Whether a span of time comes within a margin of any of some days, as a scan can test it."""
+    midnights = ((day - _EPOCH).days * DAY_US for day in days)
+    reaches = ((start - margin_us, start + DAY_US + margin_us) for start in midnights)
+    return " OR ".join(f"{to_us} >= {a} AND {from_us} <= {z}" for a, z in reaches) or "false"
 
 
 def with_adjacent(days: Iterable[date], reach: int = 1) -> set[date]:

@@ -33,6 +33,6 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder. Only for scratch tables that this process has written itself."""
+    """Delete a folder. Only for tables that this process has just written itself."""
     system, location = _resolve(spark, path)
     system.delete(location, True)

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.ranking import first_per_key
-from coursetrail.storage import versions
+from coursetrail.storage import files, versions
 from coursetrail.storage.layout import no_rows
+from coursetrail.storage.scratch import discard, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,8 @@ class KeyedTable:
         """Insert or replace some rows and remove others, all or nothing.
 
         Each key may occur once in the two together. Giving a ``version`` makes the merge safe to
-        repeat: it does nothing if the table has reached that version already.
+        repeat: it does nothing if the table has reached that version already. A merge without any
+        rows leaves no trace.
         """
         live = self._live_versions()
         current = live[0].number if live else 0
@@ -74,13 +76,24 @@ class KeyedTable:
         rows = _stamped(empty if upserts is None else upserts.to(empty.schema), number)
         if deletes is not None:
             rows = union_all([rows, _stamped(deletes.select(*self.keys), number, deleted=True)])
-        content = versions.CHANGES if live else versions.FULL
-        if len(live) > self.max_changes:
-            rows, content = _stamped(self._in_full(rows), number), versions.FULL
+        if len(live) <= self.max_changes:
+            self._write(rows, number, versions.CHANGES if live else versions.FULL, optional=True)
+            return
+        changes, count = materialize_counted(rows)
+        if count:
+            self._write(_stamped(self._in_full(changes), number), number, versions.FULL)
+        discard(changes)
+
+    def _write(self, rows: DataFrame, number: int, content: str, optional: bool = False) -> None:
+        """Publish a version. An ``optional`` one that turns out to have no rows is taken back."""
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*self.cluster_by)
-        with versions.new_version(self.spark, self.path, number, content) as path:
-            rows.write.parquet(path)
+        path, written = versions.unpublished_path(self.path, number, content), Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(path)
+        if optional and not written.get["rows"]:
+            files.remove(self.spark, path)
+        else:
+            versions.publish(self.spark, path)
 
     def _in_full(self, changes: DataFrame) -> DataFrame:
         rows = self._newest(union_all([changes, _stamped(self.read(), 0)]))

@@ -8,7 +8,6 @@ renamed or deleted. There must be one writer at a time.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -53,9 +52,11 @@ def superseded(spark: SparkSession, root: str) -> list[str]:
     return [f"{root}/{name.group()}" for name in names if int(name.group(1)) < oldest_needed]
 
 
-@contextmanager
-def new_version(spark: SparkSession, root: str, number: int, content: str) -> Iterator[str]:
-    """Yield a path to write to, and publish it if the block ends without an error."""
-    path = f"{root}/v{number:010d}-{content}-{uuid.uuid4().hex}"
-    yield path
+def unpublished_path(root: str, number: int, content: str) -> str:
+    """A new path to write a version to. Readers ignore it until it is published."""
+    return f"{root}/v{number:010d}-{content}-{uuid.uuid4().hex}"
+
+
+def publish(spark: SparkSession, path: str) -> None:
+    """Make a completely written version visible."""
     files.touch(spark, f"{path}/{_MARKER}")

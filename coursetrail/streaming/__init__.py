@@ -2,6 +2,6 @@
 
 Log rows can be weeks late and an audit may not miss any, so there are no watermarks. Rather than
 hold every key ever seen in executor state, each job checks a micro-batch against its own stored
-tables: it shuffles only the keys that the batch touches, and of tables that grow with time it reads
-only the days concerned. Each can replay its last batch, and so resumes exactly after any stop.
+tables. Of those that grow with time it reads only the days concerned, and reduces them at the scan
+to the batch's keys. Each can replay its last batch, and so resumes exactly after any stop.
 """

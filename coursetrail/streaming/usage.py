@@ -1,18 +1,20 @@
 """Visits and failing submits, kept exact under late and repeated log rows."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules, is_submit_route
-from coursetrail.functions.times import MINUTE_US
-from coursetrail.operators.joins import lookup_join
+from coursetrail.functions.times import DAY_US, MINUTE_US
+from coursetrail.operators.joins import measured_keys
 from coursetrail.operators.spans import with_span_times
 from coursetrail.sources.landing import with_log_date
 from coursetrail.sources.schemas import ddl
-from coursetrail.storage.daily_table import DailyTable, with_adjacent
+from coursetrail.storage.daily_table import DailyTable, near_days_sql, with_adjacent
 from coursetrail.storage.keyed_table import KeyedTable
-from coursetrail.storage.scratch import materialize, materialize_measured
+from coursetrail.storage.scratch import materialize, materialize_counted
 from coursetrail.streaming.job import StreamJob
 from coursetrail.usage.visits import PAUSE_MINUTES, activity_spans, merge_into_visits
 
@@ -45,25 +47,25 @@ class LiveVisits(StreamJob):
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         days = self.seen.append_new(batch.selectExpr("*", f"{batch_no}L AS batch_no"))
         first_arrivals = self.seen.read(days).where(f"batch_no = {batch_no}")
-        spans, extent = materialize_measured(
-            activity_spans(first_arrivals, self.pause_minutes), earliest_us="min(from_us)"
-        )
-        if extent["earliest_us"] is None:
+        spans, count = materialize_counted(activity_spans(first_arrivals, self.pause_minutes))
+        if not count:
             return
-        held = self._visits_near(spans, extent["earliest_us"])
+        held = materialize(self._visits_near(spans, days))
         merged = materialize(merge_into_visits(spans.unionByName(held), self.pause_minutes))
         replaced = held.join(merged, list(self.visits.keys), "left_anti")
         self.visits.merge(merged, replaced, version=batch_no + 1)
 
-    def _visits_near(self, spans: DataFrame, earliest_us: int) -> DataFrame:
-        """The stored visits that new spans may touch. Files of older visits are skipped."""
+    def _visits_near(self, spans: DataFrame, days: list[date]) -> DataFrame:
+        """The stored visits on days on which a new span of their user may touch them."""
         pause = self.pause_minutes * MINUTE_US
-        reach = spans.groupBy(*named(active_user="user_id")).agg(
-            *named(since=f"min(from_us) - {pause}", till=f"max(to_us) + {pause}")
-        )
-        touched = F.expr("user_id = active_user AND to_us >= since AND from_us <= till")
-        recent = f"to_us >= {earliest_us - pause}"
-        return self.visits.read(lambda rows: rows.where(recent).join(reach, touched, "left_semi"))
+        active = measured_keys(_on_each_day(spans, pause), ["user_id", "day"])
+        nearby = near_days_sql("from_us", "to_us", days, pause)
+
+        def narrow(stored: DataFrame) -> DataFrame:
+            daily = _on_each_day(stored.where(nearby), 0)
+            return daily.join(active, ["user_id", "day"], "left_semi").drop("day").distinct()
+
+        return self.visits.read(narrow)
 
     def result(self) -> DataFrame:
         """All visits so far, open ones included."""
@@ -97,9 +99,10 @@ class SubmitErrorWatch(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         days = with_adjacent(self.submits.append_new(batch))
-        touched = _in_windows(batch).select("window_start").distinct()
+        touched = measured_keys(_in_windows(batch), ["window_start"])
         counts = (
-            lookup_join(_in_windows(self.submits.read(days)), touched, ["window_start"])
+            _in_windows(self.submits.read(days))
+            .join(touched, "window_start", "left_semi")
             .groupBy("window_start")
             .agg(
                 *named(
@@ -116,5 +119,10 @@ class SubmitErrorWatch(StreamJob):
         return self.windows.read()
 
 
+def _on_each_day(spans: DataFrame, margin_us: int) -> DataFrame:
+    first, last = f"(from_us - {margin_us}) DIV {DAY_US}", f"(to_us + {margin_us}) DIV {DAY_US}"
+    return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS day")
+
+
 def _in_windows(rows: DataFrame) -> DataFrame:
     return rows.withColumn("window_start", F.window("timestamp", "1 hour", "15 minutes")["start"])

@@ -7,7 +7,12 @@ import pytest
 from coursetrail.storage.daily_table import DailyTable, with_adjacent
 from coursetrail.storage.files import exists
 from coursetrail.storage.keyed_table import KeyedTable
-from coursetrail.storage.scratch import discarding_intermediates, materialize, materialize_counted
+from coursetrail.storage.scratch import (
+    discard,
+    discarding_intermediates,
+    materialize,
+    materialize_counted,
+)
 from coursetrail.storage.versions import superseded
 from tests.support.rows import mapping
 
@@ -72,13 +77,33 @@ def test_adjacent_days_stop_at_the_ends_of_the_calendar():
     assert with_adjacent([date.min]) == {date.min, date(1, 1, 2)}
 
 
-def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
+def test_a_merge_without_rows_leaves_no_trace(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_changes=1)
+    for step in range(3):
+        rows = spark.createDataFrame([(step, "kept")], SCHEMA)
+        table.merge(rows.where("key < 0").distinct())
+        table.merge(deletes=rows.limit(0))
+        assert table.version == len(list(tmp_path.iterdir())) == step
+        table.merge(rows)
+
+
+def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: f"{tmp_path}/")
     table, row_count = materialize_counted(spark.range(5), "id > 2")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert row_count == 2
+    shared = spark.conf.get("spark.checkpoint.dir", None) or str(tmp_path)
     assert all(shared.removeprefix("file:") in path for path in table.inputFiles())
 
 
+def test_only_a_scratch_table_itself_can_be_discarded(spark):
+    table = materialize(spark.range(1))
+    path = table.inputFiles()[0]
+    discard(table.select("id"), spark.read.parquet(path))
+    assert exists(spark, path)
+    discard(table)
+    assert not exists(spark, path)
+
+
 def test_a_block_discards_only_the_intermediate_tables_written_in_it(spark):
     before = materialize(spark.range(1))
     with discarding_intermediates(spark):
