@@ -2,6 +2,7 @@
 
 import time
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -157,6 +158,20 @@ def test_calls_are_limited_and_paced(spark):
     assert times[-1] - times[0] >= 0.6
 
 
+def test_a_call_that_timed_out_has_ended_before_the_next_begins(spark, tmp_path):
+    journal = tmp_path / "signs of life.txt"
+
+    def hanging(ip):
+        while True:
+            with journal.open("a") as signs:
+                signs.write(ip)
+            time.sleep(0.01)
+
+    provider = calling(hanging, CallLimits(parallelism=1, timeout_seconds=0.5))
+    assert tally(provider(addresses(spark, *"abcde")), "status") == {(None,): 5}
+    assert sorted(ip for ip, _ in groupby(journal.read_text())) == list("abcde")
+
+
 def test_the_cache_remembers_failures_and_resolves_only_new_addresses(spark, tmp_path):
     asked = []
 
