@@ -9,7 +9,7 @@ from coursetrail.functions.times import HOUR_US, MINUTE_US, from_micros, to_micr
 from coursetrail.geo.resolve import enrich_geo, with_country
 from coursetrail.matching.best import best_match
 from coursetrail.matching.inputs import with_submit_time
-from coursetrail.operators.joins import lookup_join, union_all
+from coursetrail.operators.joins import lookup_join, measured_keys, union_all
 from coursetrail.operators.running import highest, total, with_running
 from coursetrail.storage.scratch import materialize
 
@@ -58,16 +58,20 @@ def unusual_submit_origin(
             "submission_id", "user_id", history_ends, *_TRAITS.values()
         )
     )
-    judged = _novelties(probes, logs, ip_geo).join(_history_sizes(probes, logs), "submission_id")
+    history = materialize(
+        logs.where("timestamp IS NOT NULL")
+        .join(measured_keys(probes, ["user_id"]), "user_id", "left_semi")
+        .select("user_id", to_micros("timestamp").alias("at_us"), "id", *_CLIENT)
+    )
+    sizes = _history_sizes(probes, history)
+    judged = _novelties(probes, history, ip_geo).join(sizes, "submission_id")
     return judged.selectExpr(
         "submission_id", "user_id", "remote_ip AS ip", "country", "history_rows", *_TRAITS
     )
 
 
-def _history_sizes(probes: DataFrame, logs: DataFrame) -> DataFrame:
-    events = logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL").select(
-        "user_id", to_micros("timestamp").alias("at_us"), "id"
-    )
+def _history_sizes(probes: DataFrame, history: DataFrame) -> DataFrame:
+    events = history.select("user_id", "at_us", "id")
     swept = with_running(
         union_all([probes.select("submission_id", "user_id", "at_us"), events.distinct()]),
         ["user_id"],
@@ -77,17 +81,17 @@ def _history_sizes(probes: DataFrame, logs: DataFrame) -> DataFrame:
     return swept.where("id IS NULL").select("submission_id", "history_rows")
 
 
-def _novelties(probes: DataFrame, logs: DataFrame, ip_geo: DataFrame) -> DataFrame:
+def _novelties(probes: DataFrame, history: DataFrame, ip_geo: DataFrame) -> DataFrame:
     """A value is in the history exactly if its first use is, so only first uses are joined."""
     pairs = ", ".join(f"'{trait}', {column}" for trait, column in _TRAITS.items())
     per_trait = f"stack({len(_TRAITS)}, {pairs}) AS (trait, value)"
     used = ["user_id", "trait", "value"]
-    clients = logs.groupBy("user_id", *_CLIENT).agg(*named(first_use="min(timestamp)"))
+    clients = history.groupBy("user_id", *_CLIENT).agg(*named(first_use="min(at_us)"))
     first_uses = (
         enrich_geo(clients, ip_geo)
         .selectExpr("user_id", "first_use", per_trait)
         .groupBy(*used)
-        .agg(to_micros(F.min("first_use")).alias("first_us"))
+        .agg(*named(first_us="min(first_use)"))
     )
     return (
         lookup_join(probes.selectExpr("*", per_trait), first_uses, used, "left")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules, match_tier
 from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
-from coursetrail.operators.joins import lookup_join
+from coursetrail.operators.joins import lookup_join, tiled_join
 from coursetrail.operators.nearest import in_own_bucket, in_reached_buckets, near_any
 
+_TILE_SUBMISSIONS = 8
+
 
 def candidate_pairs(
     bucketed_probes: DataFrame, graded: DataFrame, rules: MatchRules, details: Sequence[str]
@@ -19,10 +21,17 @@ def candidate_pairs(
     It is an equi-join on user and time bucket, so a submission is compared only with requests less
     than three windows away, and a busy user is spread over as many tasks as there are buckets.
     """
-    events = in_own_bucket(graded, rules.window_us).withColumnRenamed("at_us", "log_us")
+    pairs = lookup_join(_events(graded, rules), bucketed_probes, ["user_id", "bucket"])
+    return _graded_pairs(pairs, rules, details)
+
+
+def _events(graded: DataFrame, rules: MatchRules) -> DataFrame:
+    return in_own_bucket(graded, rules.window_us).withColumnRenamed("at_us", "log_us")
+
+
+def _graded_pairs(pairs: DataFrame, rules: MatchRules, details: Sequence[str]) -> DataFrame:
     return (
-        lookup_join(events, bucketed_probes, ["user_id", "bucket"])
-        .where(f"abs(log_us - at_us) <= {rules.window_us}")
+        pairs.where(f"abs(log_us - at_us) <= {rules.window_us}")
         .withColumn("match_tier", match_tier("evidence_tier", "tags", "assignment_id"))
         .selectExpr(
             "submission_id", "match_tier", "id AS log_id", "log_us - at_us AS offset_us", *details
@@ -47,11 +56,16 @@ def nearby_logs(
     rules: MatchRules = DEFAULT_RULES,
     details: Sequence[str] = ADDRESS,
 ) -> DataFrame:
-    """Each submission with each of its distinct candidates, or once with nulls if it has none."""
+    """Each submission with each of its distinct candidates, or once with nulls if it has none.
+
+    The submissions of a crowded bucket are dealt into tiles, so its pairs are made by many tasks.
+    """
     probes = submission_probes(eligible)
     close = near_any(graded_logs(logs, rules, details), probes, ["user_id"], rules.window_us)
     bucketed = in_reached_buckets(probes, rules.window_us)
-    return attach_candidates(eligible, candidate_pairs(bucketed, close.distinct(), rules, details))
+    events = _events(close.distinct(), rules)
+    pairs = tiled_join(bucketed, events, ["user_id", "bucket"], _TILE_SUBMISSIONS)
+    return attach_candidates(eligible, _graded_pairs(pairs, rules, details))
 
 
 def rank_candidates(

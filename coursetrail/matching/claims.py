@@ -71,6 +71,16 @@ def unrecorded_submit_attempts(
     eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES
 ) -> DataFrame:
     """Submit requests with no submission within the window, and when the next one followed."""
+    return submit_attempts(eligible, logs, rules).where("NOT recorded").drop("recorded")
+
+
+def submit_attempts(
+    eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES
+) -> DataFrame:
+    """Every submit request, with the first submission at or after it.
+
+    It counts as ``recorded`` if there is a submission within the window, on either side.
+    """
     attempts = assignment_events(logs.where(is_submit_route(rules)), "http_status", "remote_ip")
     handed_in = with_submit_time(eligible).selectExpr(*_WORK, "at_us", "at_us AS submitted_us")
     swept = with_running(
@@ -81,11 +91,12 @@ def unrecorded_submit_attempts(
         after={"next_us": lowest("submitted_us")},
     )
     recorded = F.expr(f"least(at_us - previous_us, next_us - at_us) <= {rules.window_us}")
-    return swept.where(F.isnotnull("id") & ~recorded.eqNullSafe(True)).select(
+    return swept.where("id IS NOT NULL").select(
         F.col("id").alias("log_id"),
         *_WORK,
         from_micros("at_us").alias("log_time"),
         "http_status",
         "remote_ip",
         from_micros("next_us").alias("next_submitted_at"),
+        recorded.eqNullSafe(True).alias("recorded"),
     )

@@ -5,7 +5,8 @@ is cut into chunks, such as hours. The window runs within each chunk, and what t
 contribute is worked out on one summary row per chunk and joined back. Row numbers, previous rows,
 as-of joins and range counts are all instances of this.
 
-The input is read twice, so materialize it first if it is costly. Keys and chunks must not be null,
+The input is used twice. If it ends in ``distinct()``, both uses share that shuffle and its source
+is scanned once; otherwise materialize it first if it is costly. Keys and chunks must not be null,
 and the chunk must never decrease along the order.
 """
 
@@ -56,7 +57,7 @@ def with_running(
 
     ``order`` ascends with nulls last. The default chunk is the hour of its first column.
     """
-    chunked = rows.withColumn("_chunk", floor_to(order[0], HOUR_US) if chunk is None else chunk)
+    chunked = _in_chunks(rows, floor_to(order[0], HOUR_US) if chunk is None else chunk)
     place = [*keys, "_chunk"]
     summaries, near, far, results = [], {}, [], {}
     for folds, direction in ((before, F.asc_nulls_last), (after, F.desc_nulls_first)):
@@ -70,7 +71,9 @@ def with_running(
             near[f"_near_{name}"] = aggregate.over(other_rows)
             far.append(fold.aggregate(name).over(other_chunks).alias(f"_far_{name}"))
             results[name] = fold.combine(f"_near_{name}", f"_far_{name}")
-    carry = chunked.groupBy(*place).agg(*summaries).select(*place, *far)
+    # Without the count, the optimizer would drop a distinct below only this use of the input.
+    counted = chunked.groupBy(*place).agg(*summaries, *named(_rows="count(*)")).where("_rows > 0")
+    carry = counted.select(*place, *far)
     joined = chunked.withColumns(near).join(carry, place)
     return joined.withColumns(results).select(*rows.columns, *results)
 
@@ -79,7 +82,7 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, names: Sequence[str]
 ) -> DataFrame:
     """Add the non-null ``value`` of the key's previous rows, one per name, the nearest first."""
-    chunked = rows.withColumn("_chunk", floor_to(order[0], HOUR_US))
+    chunked = _in_chunks(rows, floor_to(order[0], HOUR_US))
     place, depth = [*keys, "_chunk"], len(names)
     tails = (
         top_per_key(chunked, place, [F.desc(column) for column in order], depth, "_back")
@@ -118,5 +121,10 @@ def number_runs(
     return local.join(offsets, place).select(*rows.columns, *named(**{name: "_offset + _run"}))
 
 
+def _in_chunks(rows: DataFrame, chunk: Column) -> DataFrame:
+    """A chunk that may be null would earn one side of the join a filter, and a scan, of its own."""
+    return rows.withColumn("_chunk", F.coalesce(chunk, F.lit(0)))
+
+
 def _preceding(partition: Sequence[str], order: Sequence[Column]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.times import HOUR_US, from_micros, to_micros
 from coursetrail.matching.courses import course_assignments
 from coursetrail.matching.inputs import with_submit_time
+from coursetrail.operators.nearest import near_any
 from coursetrail.operators.ranges import range_totals
 
 READING_CONTROLLERS = ("pages", "files")
@@ -30,8 +31,11 @@ def work_before_submission(
         to_micros("timestamp").alias("at_us"),
         F.col("web_application_controller").isin(*READING_CONTROLLERS).alias("is_reading"),
     )
+    radius_us = hours * HOUR_US // 2
+    centres = probes.selectExpr(*member, f"from_us + {radius_us} AS at_us")
+    reached = near_any(events, centres, member, radius_us)
     sums = {"log_rows": "1", "reading_rows": "if(is_reading, 1, 0)"}
-    return range_totals(probes, events.distinct(), member, sums, with_extent=True).select(
+    return range_totals(probes, reached.distinct(), member, sums, with_extent=True).select(
         "submission_id",
         "course_id",
         *sums,

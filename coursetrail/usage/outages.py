@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import HOUR_US, MINUTE_US, floor_to, to_micros
-from coursetrail.matching.claims import unrecorded_submit_attempts
+from coursetrail.matching.claims import submit_attempts
 from coursetrail.operators.spans import number_islands, with_span_times
 from coursetrail.storage.scratch import materialize
 
@@ -51,15 +51,16 @@ def outage_claims(
 ) -> DataFrame:
     """The students whose attempts to hand in met a server error during one of ``outages``.
 
-    One row per outage, user and assignment, for attempts that left no submission behind, with the
-    time at which the work did come in afterwards, if it did.
+    One row per outage, user and assignment, with the time at which the work came in after the first
+    failure, if it did. Even minutes can miss a deadline, so every case is listed; ``recorded`` says
+    whether each of its failures has a submission within the window.
     """
     hours = F.sequence(F.expr(f"from_us DIV {HOUR_US}"), F.expr(f"to_us DIV {HOUR_US}"))
     by_hour = outages.select(
         "started_at", to_micros("started_at").alias("from_us"), to_micros("ended_at").alias("to_us")
     ).withColumn("hour", F.explode(hours))
     return (
-        unrecorded_submit_attempts(eligible, logs.where(_SERVER_ERROR), rules)
+        submit_attempts(eligible, logs.where(_SERVER_ERROR), rules)
         .withColumn("at_us", to_micros("log_time"))
         .join(by_hour, F.expr(f"at_us DIV {HOUR_US} = hour AND at_us >= from_us AND at_us < to_us"))
         .groupBy(*named(outage_started_at="started_at"), "user_id", "assignment_id")
@@ -68,6 +69,7 @@ def outage_claims(
                 attempts="count(*)",
                 first_attempt_at="min(log_time)",
                 next_submitted_at="min(next_submitted_at)",
+                recorded="every(recorded)",
             )
         )
     )

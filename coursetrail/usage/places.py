@@ -7,6 +7,7 @@ from coursetrail.functions.report_text import location_label
 from coursetrail.functions.times import LOCAL_ZONE, local_date
 from coursetrail.geo.resolve import enrich_geo
 from coursetrail.operators.joins import lookup_join
+from coursetrail.storage.scratch import materialize
 
 _LEVELS = ("country", "region", "city")
 
@@ -36,7 +37,7 @@ def activity_by_location(logs: DataFrame, ip_geo: DataFrame) -> DataFrame:
 
 def user_address_history(logs: DataFrame, ip_geo: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Every address of every user, with its place, its span of use and its share of the traffic."""
-    uses = (
+    uses = materialize(
         logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL AND remote_ip <> ''")
         .selectExpr("id", "user_id", "remote_ip AS ip", "timestamp")
         .distinct()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursetrail.geo.resolve import known_locations
 from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
-from coursetrail.usage import attendance, effort, outages, places, sessions, visits
+from coursetrail.usage import attendance, deadlines, effort, outages, places, sessions, visits
 
 
 def session_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +35,11 @@ def outage_claims(spark: SparkSession, folder: str) -> DataFrame:
     return outages.outage_claims(outages.outage_windows(tables.web_logs), eligible, tables.web_logs)
 
 
+def late_and_missing_work(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each student's work was on time, late or missing, and whether they tried in time."""
+    return deadlines.late_and_missing_work(Tables.open(spark, folder))
+
+
 def daily_course_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per course and local day."""
     return attendance.daily_course_activity(Tables.open(spark, folder).web_logs)

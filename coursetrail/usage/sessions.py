@@ -8,6 +8,7 @@ from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules, is_submit_
 from coursetrail.functions.times import to_micros
 from coursetrail.operators.joins import lookup_join
 from coursetrail.operators.running import with_previous
+from coursetrail.storage.scratch import materialize
 
 ROUTE = "ifnull(web_application_controller, '?') || '#' || ifnull(web_application_action, '?')"
 SESSION = ("user_id", "session_id")
@@ -20,9 +21,9 @@ def session_rows(logs: DataFrame) -> DataFrame:
 
 def summarize_sessions(logs: DataFrame) -> DataFrame:
     """Each session's span, size, entry and exit, and its addresses, browsers and accounts."""
-    rows = session_rows(logs)
     per_client = (
-        rows.select(*SESSION, "remote_ip", "user_agent", "timestamp", "id", "url")
+        session_rows(logs)
+        .select(*SESSION, "remote_ip", "user_agent", "timestamp", "id", "url")
         .distinct()
         .groupBy(*SESSION, "remote_ip", "user_agent")
         .agg(
@@ -44,8 +45,9 @@ def summarize_sessions(logs: DataFrame) -> DataFrame:
             exit_url="max(exit).url",
         )
     )
-    sharing = rows.groupBy("session_id").agg(*named(session_users="count(DISTINCT user_id)"))
-    return lookup_join(sessions, sharing, ["session_id"]).select(*sessions.columns, "session_users")
+    stored = materialize(sessions)
+    sharing = stored.groupBy("session_id").agg(*named(session_users="count(*)"))
+    return lookup_join(stored, sharing, ["session_id"]).select(*stored.columns, "session_users")
 
 
 def submit_paths(logs: DataFrame, rules: MatchRules = DEFAULT_RULES) -> DataFrame:
