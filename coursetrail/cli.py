@@ -3,19 +3,22 @@
 import argparse
 import logging
 import os
+import pkgutil
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import LOCAL_ZONE
-from coursetrail.plans.audit import audit_login, resume_audit, run_audit
-from coursetrail.plans.options import AuditOptions
+from coursetrail.geo.fetch import calling, fetched_answers
+from coursetrail.plans import audit
+from coursetrail.plans.options import ROWS_PER_PART, AuditOptions
 from coursetrail.session import build_session
-from coursetrail.sources.database import Database
+from coursetrail.sources.database import Database, is_connection_string
 from coursetrail.sources.schemas import PLATFORM_TABLES
 from coursetrail.sources.snapshot import open_snapshot, profile_tables, write_snapshot
 from coursetrail.sources.tables import Tables
+from coursetrail.storage.versions import superseded
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -33,13 +36,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _parser() -> argparse.ArgumentParser:
     auditing = argparse.ArgumentParser(add_help=False)
-    auditing.add_argument("tables", help="folder of NAME.parquet source tables")
+    auditing.add_argument("tables", help="folder of NAME.parquet tables, or a connection string")
     auditing.add_argument("root", help="where the outputs go")
     auditing.add_argument("--snapshot", help="take the platform's tables from this snapshot root")
     auditing.add_argument("--zone", default=LOCAL_ZONE, help="zone of typed and shown times")
     auditing.add_argument("--window-minutes", type=int, default=DEFAULT_RULES.window_minutes)
     auditing.add_argument("--strict-url", action="store_true", help="match whole ids in URLs only")
     auditing.add_argument("--dedupe", action="store_true", help="list each submission once")
+    auditing.add_argument("--rows-per-part", type=int, default=ROWS_PER_PART, help="rows in a file")
+    auditing.add_argument(
+        "--lookups",
+        nargs=2,
+        metavar=("PRIMARY", "FALLBACK"),
+        type=pkgutil.resolve_name,
+        help="two functions, each as module:name, that ask a provider for an address's location",
+    )
 
     parser = argparse.ArgumentParser(prog="coursetrail", description="Learning-platform audits.")
     commands = parser.add_subparsers(required=True)
@@ -58,12 +69,24 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = commands.add_parser("snapshot", help="copy the tables out of PostgreSQL")
     snapshot.add_argument("root", help="where the snapshots are kept")
     snapshot.add_argument("--slices", type=int, default=8, help="connections per table")
+    snapshot.add_argument("--connection", help="a connection string, which wins over PG variables")
     snapshot.set_defaults(run=_snapshot)
+
+    verify = commands.add_parser("verify", help="check delivered files against their digests")
+    verify.add_argument("root", help="where the outputs are")
+    verify.set_defaults(run=_verify)
+
+    expirable = commands.add_parser("expirable", help="list versions that are no longer needed")
+    expirable.add_argument("root", help="a snapshot root or a stored table")
+    expirable.set_defaults(run=_expirable)
     return parser
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    tables = Tables.load(spark, arguments.tables)
+    if is_connection_string(arguments.tables):
+        tables = Database.from_settings(arguments.tables, os.environ).tables(spark)
+    else:
+        tables = Tables.load(spark, arguments.tables)
     if not arguments.snapshot:
         return tables
     snapshot = open_snapshot(spark, arguments.snapshot)
@@ -72,28 +95,44 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
 
 def _options(arguments: argparse.Namespace) -> AuditOptions:
     rules = MatchRules(arguments.window_minutes, arguments.strict_url)
-    return AuditOptions(arguments.zone, rules, arguments.dedupe)
+    resolver = None
+    if arguments.lookups:
+        resolver = fetched_answers(*map(calling, arguments.lookups), f"{arguments.root}/answers")
+    return AuditOptions(
+        zone=arguments.zone,
+        rules=rules,
+        dedupe=arguments.dedupe,
+        resolver=resolver,
+        rows_per_part=arguments.rows_per_part,
+    )
 
 
 def _audit_login(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return audit_login(
-        _tables(spark, arguments),
-        arguments.username,
-        arguments.start,
-        arguments.end,
-        arguments.root,
-        arguments.name,
-        _options(arguments),
-    )
+    order = (arguments.username, arguments.start, arguments.end, arguments.root, arguments.name)
+    if is_connection_string(arguments.tables) and not arguments.snapshot:
+        database = Database.from_settings(arguments.tables, os.environ)
+        return audit.audit_login_in_database(spark, database, *order, _options(arguments))
+    return audit.audit_login(_tables(spark, arguments), *order, _options(arguments))
 
 
 def _audit_requests(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     tables = _tables(spark, arguments)
-    serve = resume_audit if arguments.resume else run_audit
+    serve = audit.resume_audit if arguments.resume else audit.run_audit
     manifest = serve(tables, tables.audit_requests, arguments.root, _options(arguments))
     return manifest.groupBy("status").count()
 
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    database = Database.from_postgres_variables(os.environ, arguments.slices)
+    database = Database.from_settings(arguments.connection, os.environ, arguments.slices)
     return profile_tables(write_snapshot(spark, database.tables(spark), arguments.root))
+
+
+def _verify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    if not audit.progress_table(spark, arguments.root).version:
+        raise FileNotFoundError(f"Nothing has been delivered under {arguments.root}")
+    verdicts = audit.verify_exports(spark, arguments.root).select("status", "folder", "kind")
+    return verdicts.orderBy(verdicts.status == "intact", "folder", "kind")
+
+
+def _expirable(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame(zip(superseded(spark, arguments.root)), "path string")

@@ -5,11 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from coursetrail.geo.resolve import distinct_ips, enrich_geo, recorded_answers
+from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.plans.activity import activity_rows
 from coursetrail.plans.exports import ACTIVITY, KINDS, SUBMISSIONS, SUMMARY, Output
-from coursetrail.plans.forensics import forensic_rows
+from coursetrail.plans.forensics import forensic_rows, listed_submissions
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
-from coursetrail.plans.report import summary_lines
+from coursetrail.plans.report import count_lines, summary_lines
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, materialize_counted
@@ -38,10 +39,30 @@ def prepare_outputs(
     resolve = options.resolver or recorded_answers(tables.geo_primary, tables.geo_fallback)
     ip_geo = materialize(resolve(distinct_ips(*(rows for rows, _ in extracts.values()))))
     outputs = {
-        kind: Output(kind, enrich_geo(rows, ip_geo), row_count)
+        kind: Output(kind, enrich_geo(rows, ip_geo), row_count, options.rows_per_part)
         for kind, (rows, row_count) in extracts.items()
     }
     if SUMMARY in kinds:
         lines = summary_lines(outputs[SUBMISSIONS].rows, requests, options.notice)
-        outputs[SUMMARY] = Output(SUMMARY, *materialize_counted(lines))
+        outputs[SUMMARY] = Output(SUMMARY, *materialize_counted(lines), options.rows_per_part)
     return [outputs[kind] for kind in KINDS if kind in kinds]
+
+
+def count_outputs(
+    tables: Tables, requests: DataFrame, options: AuditOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The ``row_count`` that each kind of output would have for some valid requests.
+
+    Nothing is matched, located or stored, as none of that changes the number of rows.
+    """
+    scope = AuditScope(requests, tables.pseudonyms)
+    activity = activity_rows(tables, scope, options.zone).groupBy("request_id").count()
+    eligible = eligible_submissions(tables.submissions, options.rules)
+    reports = count_lines(listed_submissions(eligible, tables, scope, options.dedupe), requests)
+    counts = f"""stack(3, '{ACTIVITY}', ifnull(count, 0), '{SUBMISSIONS}', submissions,
+                          '{SUMMARY}', lines) AS (kind, row_count)"""
+    return (
+        reports.join(activity, "request_id", "left")
+        .selectExpr("folder", "request_id", counts)
+        .select("folder", "kind", "request_id", "row_count")
+    )

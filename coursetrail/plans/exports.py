@@ -1,8 +1,11 @@
 """The files of an audit: one folder per request, holding two extracts and a summary.
 
-Outputs lie at ``<root>/folders/folder=<name>/output=<name>-<kind>/``. Each is one file, except that
-a very large one has several parts, which are in order when taken by number. Spark's dynamic
-partition overwrite replaces exactly the outputs being written and leaves all others alone.
+Outputs lie at ``<root>/folders/folder=<name>/output=<name>-<kind>/``. At every size, the row at
+position ``p`` is in file ``p DIV rows_per_part`` when the files are taken by number.
+
+The task that writes a new output also puts it in place, so nothing is left to do for each folder
+when the job ends. Only where an earlier output may lie does Spark's dynamic partition overwrite
+swap the new one in, leaving all others alone.
 """
 
 from typing import NamedTuple
@@ -11,15 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.operators.ranking import first_per_key
-from coursetrail.storage import files
-from coursetrail.storage.layout import ROWS_PER_TASK, write_tasks
-from coursetrail.storage.scratch import materialize
+from coursetrail.operators.running import total, with_running
+from coursetrail.plans.options import ROWS_PER_PART
+from coursetrail.storage.keyed_table import KeyedTable
+from coursetrail.storage.layout import write_tasks
+from coursetrail.storage.scratch import materialize_measured
 
 ACTIVITY, SUBMISSIONS, SUMMARY = "activity", "submissions", "summary"
 KINDS = (ACTIVITY, SUBMISSIONS, SUMMARY)
 
-SINGLE_FILE_ROWS = 250_000
-
 FORMATS = {ACTIVITY: "csv", SUBMISSIONS: "parquet"}
 EXTRACT_SCHEMAS = {
     ACTIVITY: """timestamp_est timestamp_ntz, username string, ip string, country string,
@@ -46,6 +49,8 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _MARKDOWN = """
     CASE WHEN style IN ('title', 'heading') THEN '**' || text || '**'
          WHEN style = 'item' THEN '- ' || text
@@ -60,6 +65,7 @@ class Output(NamedTuple):
     kind: str
     rows: DataFrame
     row_count: int
+    rows_per_part: int = ROWS_PER_PART
 
 
 def folder_owners(requests: DataFrame) -> DataFrame:
@@ -103,38 +109,30 @@ def export(output: Output, owners: DataFrame, root: str) -> None:
 
 def export_table(output: Output, owners: DataFrame, root: str, file_format: str) -> None:
     """Write an extract per folder as CSV or Parquet, ascending by the UTC time ``at_us``."""
-    _blank_out_earlier(output, owners, root)
     columns = [c for c in output.rows.columns if c not in ("request_id", "submission_id", "at_us")]
-    ordered = order_by_time(output, owners).select("folder", "output", *columns)
-    _replace_outputs(ordered, root, file_format, **(CSV_OPTIONS if file_format == "csv" else {}))
+    places = _deliver(order_by_time(output), columns, output, owners, root, file_format)
+    _blank_out(places.where("begun").join(output.rows, "request_id", "left_anti"), root)
 
 
 def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
     """Write a Markdown document per folder from the lines of its report."""
-    ordered = _in_file_order(output, owners, "line_no")
-    _replace_outputs(ordered.selectExpr("folder", "output", f"{_MARKDOWN} AS line"), root, "text")
-
-
-def order_by_time(output: Output, owners: DataFrame) -> DataFrame:
-    """The rows of ``owners`` with their place on disk, sorted by that place and by UTC time."""
-    return _in_file_order(output, owners, "at_us")
-
-
-def _in_file_order(output: Output, owners: DataFrame, order: str) -> DataFrame:
-    """Keep each output of up to ``SINGLE_FILE_ROWS`` in one task, and cut larger ones by range."""
-    places = _places(owners, output.kind)
-    tasks = write_tasks(owners.sparkSession, output.row_count)
-    if output.row_count <= SINGLE_FILE_ROWS:
-        spread = output.rows.join(places, "request_id").repartition(tasks, "folder")
-    else:
-        sized = materialize(places.join(output.rows.groupBy("request_id").count(), "request_id"))
-        cut = F.expr(f"if(count > {SINGLE_FILE_ROWS}, {order}, NULL)")
-        spread = output.rows.join(sized, "request_id").repartitionByRange(tasks, "folder", cut)
-    return spread.sortWithinPartitions("folder", "output", order)
+    lines = output.rows.selectExpr(
+        "request_id",
+        f"(line_no - 1) DIV {output.rows_per_part} AS part",
+        "line_no AS sort_key",
+        f"{_MARKDOWN} AS line",
+    )
+    _deliver(lines, ["line"], output, owners, root, "text")
 
 
-def _places(owners: DataFrame, kind: str) -> DataFrame:
-    return owners.selectExpr("request_id", "stem AS folder", f"stem || '-{kind}' AS output")
+def order_by_time(output: Output) -> DataFrame:
+    """The rows with their UTC time as ``sort_key``, and the ``part`` that their position is in."""
+    rows = output.rows.withColumn("sort_key", F.col("at_us"))
+    if output.row_count <= output.rows_per_part:
+        return rows.withColumn("part", F.lit(0))
+    decided = rows.withColumn("tie", F.xxhash64(F.to_json(F.struct(*output.rows.columns))))
+    placed = with_running(decided, ["request_id"], ["at_us", "tie"], before={"before": total("1")})
+    return placed.selectExpr(*rows.columns, f"before DIV {output.rows_per_part} AS part")
 
 
 def folders_under(root: str) -> str:
@@ -142,22 +140,42 @@ def folders_under(root: str) -> str:
     return f"{root}/folders"
 
 
-def _replace_outputs(rows: DataFrame, root: str, file_format: str, **options: str) -> None:
-    """A new root has nothing to replace, and is spared the output-by-output swap at the end."""
-    mode = "overwrite" if files.exists(rows.sparkSession, folders_under(root)) else "error"
-    writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=ROWS_PER_TASK)
-    writer.save(folders_under(root), file_format, mode, ["folder", "output"], **options)
+def _deliver(
+    rows: DataFrame, columns: list[str], output: Output, owners: DataFrame, root: str, form: str
+) -> DataFrame:
+    """Write the owners' rows, with whole parts to a task, and return their places."""
+    places, groups = _begin(owners, output.kind, root)
+    tasks = write_tasks(owners.sparkSession, output.row_count)
+    options = {"maxRecordsPerFile": output.rows_per_part, **(CSV_OPTIONS if form == "csv" else {})}
+    for begun in groups:
+        ordered = (
+            rows.join(places.where(F.col("begun") == begun), "request_id")
+            .repartitionByRange(tasks, "folder", "part")
+            .sortWithinPartitions("folder", "output", "part", "sort_key")
+        )
+        _write(ordered.select("folder", "output", *columns), root, form, begun, **options)
+    return places
+
+
+def _begin(owners: DataFrame, kind: str, root: str) -> tuple[DataFrame, list[bool]]:
+    """Note the outputs as begun, and tell for each whether an earlier run had ``begun`` it."""
+    begun = KeyedTable(owners.sparkSession, f"{root}/begun", "output string", ["output"])
+    wanted = owners.selectExpr("request_id", "stem AS folder", f"stem || '-{kind}' AS output")
+    earlier = begun.read_matching(wanted, ["output"]).withColumn("begun", F.lit(True))
+    places, found = materialize_measured(
+        wanted.join(earlier, "output", "left").fillna({"begun": False}), groups="collect_set(begun)"
+    )
+    begun.merge(places.where("NOT begun"))
+    return places, list(found["groups"])
 
 
-def _blank_out_earlier(output: Output, owners: DataFrame, root: str) -> None:
-    """Put an empty file in the place of each empty extract, if an earlier one may be there.
+def _write(rows: DataFrame, root: str, form: str, replace: bool, **options: str | int) -> None:
+    options |= {"partitionOverwriteMode": "dynamic"} if replace else _COMMIT_BY_TASK
+    mode = "overwrite" if replace else "append"
+    rows.write.save(folders_under(root), form, mode, ["folder", "output"], **options)
 
-    A partitioned write touches only the folders for which it has rows. A marker, set before the
-    first extract of a kind is begun, tells whether there can be earlier ones.
-    """
-    spark, marker = owners.sparkSession, f"{root}/_has_{output.kind}"
-    if files.exists(spark, marker):
-        filled = output.rows.select("request_id").distinct()
-        empty = _places(owners, output.kind).join(filled, "request_id", "left_anti")
-        _replace_outputs(empty.selectExpr("folder", "output", "string(NULL) AS blank"), root, "csv")
-    files.touch(spark, marker)
+
+def _blank_out(places: DataFrame, root: str) -> None:
+    """Replace earlier extracts by an empty file, as a write skips places that get no rows."""
+    if not places.isEmpty():
+        _write(places.selectExpr("folder", "output", "string(NULL) AS blank"), root, "csv", True)

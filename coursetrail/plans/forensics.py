@@ -66,14 +66,20 @@ def forensic_rows(
     which keeps the extract comparable with those drawn by joining the tables in the database.
     """
     matches = audited_matches(tables, scope, options.rules, list(_WINNER_COLUMNS))
-    covered = scope.join_logins(matches, "submitted_at")
-    placed = join_assignment_course(covered, tables.assignments, tables.courses)
-    listed = join_active_students(placed, tables.enrollments, options.dedupe)
-    if not options.dedupe:
-        listed = repeat_rows(listed, "login_rows", "login_rows")
+    listed = listed_submissions(matches, tables, scope, options.dedupe)
     return localize_timestamps(project_submissions(with_submit_time(listed)), options.zone)
 
 
+def listed_submissions(
+    eligible: DataFrame, tables: Tables, scope: AuditScope, dedupe: bool
+) -> DataFrame:
+    """Each submission with its course and request, as often as the extract lists it."""
+    covered = scope.join_logins(eligible, "submitted_at")
+    placed = join_assignment_course(covered, tables.assignments, tables.courses)
+    listed = join_active_students(placed, tables.enrollments, dedupe)
+    return listed if dedupe else repeat_rows(listed, "login_rows", "login_rows")
+
+
 def audited_matches(
     tables: Tables, scope: AuditScope, rules: MatchRules, details: Sequence[str]
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from coursetrail.functions.times import LOCAL_ZONE
 from coursetrail.geo.resolve import Resolver
 
 EXTERNAL_TOOL_NOTICE = "Third-party tool: activity is not logged; the time shows grade arrival."
+ROWS_PER_PART = 250_000
 
 
 @dataclass(frozen=True)
@@ -20,6 +21,7 @@ class AuditOptions:
             repeated in the source tables.
         notice: What the report says about work done in a third-party tool.
         resolver: How a delivery locates addresses. By default, from the tables of recorded answers.
+        rows_per_part: The rows, or lines, in each file of an output but its last.
     """
 
     zone: str = LOCAL_ZONE
@@ -27,6 +29,11 @@ class AuditOptions:
     dedupe: bool = False
     notice: str = EXTERNAL_TOOL_NOTICE
     resolver: Resolver | None = None
+    rows_per_part: int = ROWS_PER_PART
+
+    def __post_init__(self) -> None:
+        if self.rows_per_part < 1:
+            raise ValueError(f"rows_per_part must be at least 1, not {self.rows_per_part}")
 
 
 DEFAULT_OPTIONS = AuditOptions()

@@ -6,9 +6,8 @@ Jobs that write files take an output ``root``; without one they use a fresh scra
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
-from coursetrail.operators.joins import union_all
 from coursetrail.plans import activity, audit, details, exports, forensics, report, requests, scope
-from coursetrail.plans.delivery import prepare_outputs
+from coursetrail.plans.delivery import count_outputs, prepare_outputs
 from coursetrail.plans.options import CORRECTED_OPTIONS
 from coursetrail.plans.readback import number_blocks, read_extracts, read_summaries
 from coursetrail.sources.tables import Tables
@@ -105,10 +104,7 @@ def group_by_course(spark: SparkSession, folder: str) -> DataFrame:
 def export_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: the rows that each output of each folder would hold."""
     tables = Tables.open(spark, folder)
-    owners = _owners(tables)
-    return union_all(
-        exports.export_counts(owners, output) for output in prepare_outputs(tables, owners)
-    )
+    return count_outputs(tables, _owners(tables))
 
 
 def export_activity(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:

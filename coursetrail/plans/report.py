@@ -127,24 +127,36 @@ def summary_lines(
     return union_all([*frame, _numbered(placed.withColumn("notice", F.lit(notice)), lines, offset)])
 
 
+def count_lines(submissions: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request with the number of ``submissions`` and ``lines`` in its report by course."""
+    courses = _course_sizes(fill_report_defaults(normalize_report_input(submissions)))
+    sizes = courses.groupBy("request_id").agg(*named(n="sum(submissions)", length="sum(length)"))
+    return requests.join(sizes, "request_id", "left").selectExpr(
+        *requests.columns, "ifnull(n, 0) AS submissions", "1 + ifnull(length, 0) AS lines"
+    )
+
+
 def group_by_course(entries: DataFrame) -> DataFrame:
     """One row per request and course name, with the number of lines that earlier courses take.
 
     Courses that share a name merge. Names that differ only in case stay apart, and are ordered by
     their first submission.
     """
-    courses = entries.groupBy("request_id", "course_name").agg(
+    order = Window.partitionBy("request_id").orderBy(
+        F.lower("course_name"), F.asc_nulls_last("first_time"), "course_name"
+    )
+    offset = F.sum("length").over(order) - F.col("length")
+    return _course_sizes(entries).withColumn("course_offset", offset).drop("length")
+
+
+def _course_sizes(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("request_id", "course_name").agg(
         *named(
             submissions="count(*)",
             first_time="min(time)",
             length=f"{len(_COURSE_LINES)} + sum({_ENTRY_LENGTH})",
         )
     )
-    order = Window.partitionBy("request_id").orderBy(
-        F.lower("course_name"), F.asc_nulls_last("first_time"), "course_name"
-    )
-    offset = F.sum("length").over(order) - F.col("length")
-    return courses.withColumn("course_offset", offset).drop("length")
 
 
 def order_report(entries: DataFrame, section: Sequence[str]) -> DataFrame:

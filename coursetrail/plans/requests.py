@@ -49,11 +49,16 @@ def valid_requests(requests: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def single_request(
-    spark: SparkSession, username: str, start: str, end: str, output_name: str | None = None
+    spark: SparkSession,
+    username: str,
+    start: str,
+    end: str,
+    output_name: str | None = None,
+    request_id: int = 0,
 ) -> DataFrame:
     """A request table of one row."""
     texts = {"username": username, "start_text": start, "end_text": end, "output_name": output_name}
-    return spark.range(1, numPartitions=1).select(
+    return spark.range(request_id, request_id + 1, numPartitions=1).select(
         F.col("id").alias("request_id"),
         *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
     )

@@ -1,10 +1,13 @@
 """Which rows an audit covers: those of the requested logins, in the requested ranges."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import ColumnOrName, as_column, named
-from coursetrail.functions.times import MINUTE_US, from_micros, to_micros
+from coursetrail.functions.times import DAY_US, MINUTE_US, from_micros, to_micros
+from coursetrail.operators.joins import salt_hot_keys
 from coursetrail.storage.daily_table import DAY
 from coursetrail.storage.scratch import materialize_measured
 
@@ -12,6 +15,7 @@ BROADCAST_BYTES = 128 << 20
 SLOTS = 16
 
 _FIXED_ROW_BYTES = 80
+_USER_ROW_BYTES = 24
 
 
 def select_logins(pseudonyms: DataFrame, requests: DataFrame) -> DataFrame:
@@ -42,9 +46,11 @@ class AuditScope:
 
     The measurements become literal filters, which reach the scan and prune date partitions, and
     they decide whether the scope is small enough to broadcast. Joins are on the user and a slot,
-    the day modulo ``SLOTS``. That spreads a very active user over several tasks and keeps short
-    ranges away from most of that user's rows, while even a range of decades is copied only
-    ``SLOTS`` times.
+    the day modulo ``SLOTS``. That keeps short ranges away from most of a very active user's rows,
+    while even a range of decades is copied only ``SLOTS`` times.
+
+    A scope too large to broadcast is joined by shuffle. The rows are then first reduced to the
+    audited users, whose ids take far less room, and each busy user is salted by their share.
     """
 
     def __init__(
@@ -54,15 +60,19 @@ class AuditScope:
         accounts = select_logins(pseudonyms, ranges).withColumns(
             {"start_us": to_micros("start_utc"), "end_us": to_micros("end_utc")}
         )
+        row_bytes = f"({_FIXED_ROW_BYTES} + octet_length(username))"
+        slots = f"least(abs(end_us - start_us) DIV {DAY_US} + 2, {SLOTS})"
         self._accounts, self._extent = materialize_measured(
             accounts,
-            size=f"ifnull(sum({_FIXED_ROW_BYTES} + octet_length(username)), 0)",
+            size=f"ifnull(sum({row_bytes}), 0)",
+            slots_size=f"ifnull(sum({row_bytes} * {slots}), 0)",
+            users_size=f"count(*) * {_USER_ROW_BYTES}",
             start_us="ifnull(min(start_us), 0)",
             end_us="ifnull(max(end_us), 0)",
             first_user="ifnull(min(user_id), 0)",
             last_user="ifnull(max(user_id), 0)",
         )
-        self._is_small = self._extent["size"] * SLOTS <= broadcast_bytes
+        self._broadcast_bytes = broadcast_bytes
 
     def join_logins(self, rows: DataFrame, time: str) -> DataFrame:
         """Each row once per request that covers it, with that request's id, login and end."""
@@ -73,18 +83,30 @@ class AuditScope:
 
     def restrict(self, rows: DataFrame, time: str, margin_minutes: int = 0) -> DataFrame:
         """The rows that any request covers, its range widened by a margin on both sides."""
-        return self._join(rows, time, margin_minutes, "left_semi")
+        return self._join(rows, time, margin_minutes, "left_semi").select(*rows.columns)
 
     def _join(self, rows: DataFrame, time: str, margin_minutes: int, how: str) -> DataFrame:
-        slots = self._slots(margin_minutes)
-        condition = F.expr(
-            f"user_id = _user_id AND pmod(unix_date(CAST({time} AS date)), {SLOTS}) = _slot"
-        )
-        return self._within_extent(rows, time, margin_minutes * MINUTE_US).join(
-            F.broadcast(slots) if self._is_small else slots.hint("merge"),
-            condition & in_time_range(time, "_start", "_end"),
-            how,
-        )
+        margin_us = margin_minutes * MINUTE_US
+        rows, slots = self._within_extent(rows, time, margin_us), self._slots(margin_minutes)
+        same_slot = f"user_id = _user_id AND pmod(unix_date(CAST({time} AS date)), {SLOTS}) = _slot"
+        condition = F.expr(same_slot) & in_time_range(time, "_start", "_end")
+        margin_size = self._extent["size"] * math.ceil(2 * margin_us / DAY_US)
+        if self._extent["slots_size"] + margin_size <= self._broadcast_bytes:
+            slots = F.broadcast(slots)
+        else:
+            rows, slots = salt_hot_keys(self._of_audited_users(rows), slots, "user_id", time)
+            condition &= F.expr("_salt = _slot_salt")
+        renamed = slots.withColumnsRenamed({"user_id": "_user_id", "_salt": "_slot_salt"})
+        return rows.join(renamed, condition, how)
+
+    def _of_audited_users(self, rows: DataFrame) -> DataFrame:
+        users = self._accounts.select("user_id").distinct()
+        size = self._extent["users_size"]
+        if size > self._broadcast_bytes:
+            size = users.count() * _USER_ROW_BYTES
+        if size > self._broadcast_bytes:
+            return rows
+        return rows.join(F.broadcast(users), "user_id", "left_semi")
 
     def _slots(self, margin_minutes: int) -> DataFrame:
         first_day, last_day = "unix_date(CAST(_start AS date))", "unix_date(CAST(_end AS date))"
@@ -93,7 +115,7 @@ class AuditScope:
             "request_id",
             "username",
             "login_rows",
-            "user_id AS _user_id",
+            "user_id",
             f"start_utc - INTERVAL {margin_minutes} MINUTES AS _start",
             f"end_utc + INTERVAL {margin_minutes} MINUTES AS _end",
         )

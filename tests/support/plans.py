@@ -11,3 +11,21 @@ def physical_plan(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
+
+
+def shuffled_rows(rows: DataFrame) -> list[int]:
+    """Run a query, and tell how many rows each of its shuffles wrote."""
+    rows.collect()
+    written, pending = [], [rows._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        name = node.getClass().getSimpleName()
+        if name == "ShuffleExchangeExec":
+            written.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if name == "AdaptiveSparkPlanExec":
+            pending.append(node.executedPlan())
+        elif name.endswith("QueryStageExec"):
+            pending.append(node.plan())
+        else:
+            pending += (node.children().apply(n) for n in range(node.children().size()))
+    return written

@@ -19,6 +19,7 @@ from coursetrail.plans.audit import (
     progress_table,
     resume_audit,
     run_audit,
+    verify_exports,
 )
 from coursetrail.plans.forensics import submission_forensics
 from coursetrail.plans.options import AuditOptions
@@ -26,7 +27,10 @@ from coursetrail.plans.readback import read_extracts
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.plans.requests import single_request, valid_requests
 from coursetrail.plans.scope import AuditScope
+from coursetrail.sources.schemas import PLATFORM_TABLES, SCHEMAS
 from coursetrail.sources.snapshot import write_snapshot
+from coursetrail.storage import files
+from coursetrail.storage.scratch import scratch_path
 from tests.support.expected import assert_matches_sql
 from tests.support.rows import (
     MINUTE,
@@ -39,6 +43,7 @@ from tests.support.rows import (
     tally,
 )
 
+NAMES = ("ana", "ben")
 AUTUMN_NIGHT = datetime(2025, 11, 2, 5, 45)
 
 
@@ -189,7 +194,61 @@ def test_a_single_audit_with_bad_arguments_writes_nothing(school, root, start, e
     assert not root.exists()
 
 
-def test_the_command_line_audits_one_login_in_any_zone(spark, school, tmp_path, root, capsys):
+def test_each_single_audit_has_its_own_row_and_leaves_no_copies(spark, school, root):
+    scratch = scratch_path(spark, "any").rpartition("/")[0]
+    before = files.children(spark, scratch)
+    results = [audit_login(school, name, "2025-8-26", "2025-12-1", str(root)) for name in NAMES]
+    assert files.children(spark, scratch) == before
+    assert [mapping(result, "kind", "row_count")["activity"] for result in results] == [4, 1]
+    manifest = manifest_table(spark, str(root)).read()
+    assert sorted(tally(manifest, "request_id", "status", "folder")) == [
+        (-2, "written", "ben"),
+        (-1, "written", "ana"),
+    ]
+    ben = manifest.where("folder = 'ben'").selectExpr("folder", "folder AS stem")
+    opened = read_extracts(ben, str(root), exports.ACTIVITY).inputFiles()
+    assert ["ben-activity" in path for path in opened if "/folders/" in path] == [True]
+
+
+def test_verifying_finds_every_kind_of_damage(spark, school, root):
+    run_audit(school, school.audit_requests, str(root), AuditOptions(rows_per_part=3))
+    record = progress_table(spark, str(root)).read().where("folder = 'ana'")
+    assert mapping(record, "kind", "parts") == {"activity": 2, "submissions": 1, "summary": 3}
+    assert tally(verify_exports(spark, str(root)), "status") == {("intact",): 6}
+    # The damage is made up for the test.
+    changed = part_files(root, "ana", "activity")[1]
+    changed.write_bytes(changed.read_bytes().replace(b"ana", b"eve"))
+    for name, kind in (("ana", "submissions"), ("ana", "summary")):
+        part_files(root, name, kind)[0].unlink()
+    (root / "folders/folder=ben/note.txt").write_text("foreign")
+    verdicts = verify_exports(spark, str(root)).collect()
+    assert sorted(row[:5] for row in verdicts) == [
+        ("ana", "activity", 1, 4, "altered"),
+        ("ana", "submissions", 1, 1, "missing"),
+        ("ana", "summary", 1, 8, "altered"),
+        ("ben", "activity", 2, 1, "intact"),
+        ("ben", "other", 2, None, "unexpected"),
+        ("ben", "submissions", 2, 0, "intact"),
+        ("ben", "summary", 2, 1, "intact"),
+    ]
+    assert all((row[5] == row[6]) == (row.status == "intact") for row in verdicts)
+
+
+def made_up_provider(ip):
+    return 200, '{"country": "XA"}'
+
+
+def test_the_command_line_takes_lookups(spark, tmp_path, root):
+    small_school(spark, tmp_path / "tables", web_logs=[log_row(1, remote_ip="192.0.2.1")])
+    arguments = ["ana", "2025-08-26", "2025-12-01", "--lookups"]
+    arguments += [f"{__name__}:made_up_provider"] * 2
+    cli.main(["login", str(tmp_path / "tables"), str(root), *arguments], spark)
+    assert activity_in(root, "ana")[0]["country"] == "XA"
+
+
+def test_the_command_line_needs_only_the_platforms_tables(spark, school, tmp_path, root, capsys):
+    for name in SCHEMAS.keys() - PLATFORM_TABLES.keys():
+        (tmp_path / "tables" / f"{name}.parquet").unlink()
     arguments = ["ana", "2025-08-26", "2025-12-01", "--zone", "Asia/Tokyo"]
     cli.main(["login", str(tmp_path / "tables"), str(root), *arguments], spark)
     assert "ana-summary" in capsys.readouterr().out

@@ -1,28 +1,35 @@
 """The physical plans have the properties that large inputs depend on."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursetrail.definitions import definition
 from coursetrail.functions.times import MINUTE_US
 from coursetrail.geo.resolve import enrich_geo, known_locations
+from coursetrail.matching import candidates
+from coursetrail.matching.inputs import eligible_submissions
+from coursetrail.operators.joins import salt_hot_keys
 from coursetrail.operators.nearest import nearest_events
 from coursetrail.operators.ranges import count_distinct_nearby
 from coursetrail.operators.running import total, with_running
-from coursetrail.plans import exports
+from coursetrail.plans import exports, queries, readback
 from coursetrail.plans.activity import label_activity
 from coursetrail.plans.exports import ACTIVITY, Output
+from coursetrail.plans.options import AuditOptions
 from coursetrail.plans.requests import single_request, valid_requests
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.landing import log_table, with_log_date
 from coursetrail.sources.tables import Tables
 from coursetrail.storage import layout
+from coursetrail.storage.daily_table import DailyTable
 from tests.support.campus import BUSY_USER
 from tests.support.catalog import library_queries
 from tests.support.expected import assert_matches_sql
-from tests.support.plans import physical_plan
-from tests.support.rows import source_frame, tally
+from tests.support.plans import physical_plan, shuffled_rows
+from tests.support.rows import log_row, source_frame, submission_row, tally
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EAGER_SKEW_SPLITTING = {
@@ -41,13 +48,56 @@ def test_the_scope_is_broadcast_only_if_it_was_measured_to_be_small(tables, conf
     configure(NO_BROADCASTS)
     requests = valid_requests(tables.audit_requests)
     small = AuditScope(requests, tables.pseudonyms)
-    large = AuditScope(requests, tables.pseudonyms, broadcast_bytes=1000)
+    large = AuditScope(requests, tables.pseudonyms, broadcast_bytes=0)
     by_broadcast, by_shuffle = (s.join_logins(tables.web_logs, "timestamp") for s in (small, large))
-    assert "BroadcastHashJoin" in physical_plan(by_broadcast)
-    assert "Broadcast" not in physical_plan(by_shuffle)
+    assert "SortMergeJoin" not in physical_plan(by_broadcast)
+    sent = [step for step in physical_plan(by_shuffle).split("\n\n") if ") BroadcastExch" in step]
+    assert all("_salts" in step for step in sent)
     assert tally(by_broadcast, "request_id", "id") == tally(by_shuffle, "request_id", "id")
 
 
+def test_a_large_scope_shuffles_only_the_rows_of_audited_users(spark, tables, configure):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    logins = source_frame(spark, "pseudonyms", [{"user_id": 12, "unique_id": "ana"}])
+    request = valid_requests(single_request(spark, "ana", "2000-01-01", "2036-01-01"))
+    both = logins.union(logins.withColumn("user_id", logins.user_id + 18))
+    scope = AuditScope(request, both, broadcast_bytes=100)
+    covered = scope.join_logins(tables.web_logs, "timestamp")
+    wanted = tally(tables.web_logs.where("user_id IN (12, 30) AND timestamp IS NOT NULL"), "id")
+    shuffles = shuffled_rows(covered)
+    assert wanted.total() in shuffles and max(shuffles) < tables.web_logs.count() / 10
+    assert tally(covered, "id") == wanted
+
+
+def test_a_hot_key_is_salted_by_its_share(spark):
+    rows = spark.range(8000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    salted, table = salt_hot_keys(rows, spark.range(3).toDF("key"), "key", "id")
+    assert tally(table, "key") == {(0,): 4, (1,): 1, (2,): 1}
+    assert max(tally(salted, "key", "_salt").values()) < 1100
+
+
+def test_a_few_late_rows_cost_what_they_hold(spark, tmp_path, configure):
+    configure(NO_BROADCASTS)
+    table = DailyTable(spark, str(tmp_path), "id bigint, user_id bigint", cluster_by=["user_id"])
+    rows = spark.range(200_000).selectExpr(
+        "id", "nullif(id % 997, 5) AS user_id", "date_add('2025-09-01', int(id % 20)) AS log_date"
+    )
+    table.append_new(rows.where("id < 199980"))
+    new = table.unseen(rows.where("id >= 199960 OR id = 5"), key_bytes=1000)
+    assert sum(shuffled_rows(new)) <= 41
+    assert sorted(row.id for row in new.collect()) == list(range(199_980, 200_000))
+
+
+def test_a_crowded_bucket_makes_its_pairs_in_many_tasks(spark, no_broadcasts):
+    submissions = source_frame(spark, "submissions", [submission_row(n) for n in range(2000)])
+    logs = source_frame(spark, "web_logs", [log_row(n) for n in range(2000)])
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(candidates, "attach_candidates", lambda eligible, pairs: pairs)
+        pairs = candidates.nearby_logs(eligible_submissions(submissions), logs)
+    made = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 2000 * 2000 and max(made) < sum(made) / 5
+
+
 def test_one_audit_prunes_days_users_and_columns_of_the_landed_log(spark, tables, tmp_path):
     landed = log_table(spark, str(tmp_path))
     landed.append_new(with_log_date(tables.web_logs))
@@ -72,22 +122,27 @@ def test_a_gateway_is_split_over_tasks_when_locations_are_too_many_to_broadcast(
     assert "skew=true" in physical_plan(located)
 
 
-def test_only_a_large_extract_is_written_by_several_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(exports, "SINGLE_FILE_ROWS", 2000)
-    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
-    rows = spark.range(6000).selectExpr("id DIV 4000 AS request_id", "-id AS at_us", "-id AS value")
+@pytest.mark.parametrize("rows_per_task", [100, 1_000_000])
+def test_outputs_are_cut_alike_by_any_number_of_tasks(spark, tmp_path, monkeypatch, rows_per_task):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", rows_per_task)
+    rows = spark.range(4300).selectExpr(
+        "id DIV 3500 AS request_id", f"-id * {MINUTE_US} AS at_us", "-id AS value"
+    )
     owners = spark.createDataFrame([(0, "busy"), (1, "calm")], "request_id long, stem string")
-    exports.export_table(Output(ACTIVITY, rows, row_count=6000), owners, str(tmp_path), "csv")
-    busy, calm = (sorted(tmp_path.rglob(f"*{name}*/part-*.csv")) for name in ("busy", "calm"))
-    values = [int(line) for path in busy for line in path.read_text().split()[1:]]
-    assert len(busy) >= 3 and len(calm) == 1
-    assert values == list(range(-3999, 1))
+    exports.export_table(Output(ACTIVITY, rows, 4300, 1000), owners, str(tmp_path), "csv")
+    busy, calm = (
+        [path.read_text().split()[1:] for path in sorted(tmp_path.rglob(f"*{name}*/part-*.csv"))]
+        for name in ("busy", "calm")
+    )
+    assert [len(part) for part in busy + calm] == [1000, 1000, 1000, 500, 800]
+    assert [int(value) for part in busy for value in part] == list(range(-3499, 1))
 
 
 @pytest.mark.parametrize("name", ["export_activity", "export_summaries"])
 def test_outputs_in_several_parts_read_back_the_same(spark, awkward_folder, monkeypatch, name):
-    monkeypatch.setattr(exports, "SINGLE_FILE_ROWS", 50)
-    monkeypatch.setattr(exports, "ROWS_PER_TASK", 100)
+    small_parts = partial(queries.prepare_outputs, options=AuditOptions(rows_per_part=100))
+    monkeypatch.setattr(queries, "prepare_outputs", small_parts)
+    monkeypatch.setattr(readback, "_NAMED_OUTPUTS", 3)
     result = library_queries()[name](spark, awkward_folder)
     assert_matches_sql(result, awkward_folder, definition(name))
 
@@ -99,6 +154,16 @@ def test_results_are_the_same_when_no_table_is_small(spark, awkward_folder, conf
     assert_matches_sql(result, awkward_folder, definition(name))
 
 
+@pytest.mark.parametrize(
+    "name", ["rapid_country_changes", "submit_paths", "work_before_submission"]
+)
+def test_running_aggregates_scan_the_log_once(spark, awkward_folder, name):
+    result = library_queries()[name](spark, awkward_folder)
+    result.collect()
+    final = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+    assert sum("FileScan" in step and "timestamp#" in step for step in final.splitlines()) == 1
+
+
 def test_large_title_tables_cost_one_shuffle_of_the_log(tables, configure):
     configure(NO_BROADCASTS)
     steps = physical_plan(label_activity(tables.web_logs, tables)).split("\n\n")

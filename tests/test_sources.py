@@ -6,12 +6,16 @@ from datetime import datetime
 
 import pytest
 
-from coursetrail.sources.database import Database
+from coursetrail import cli
+from coursetrail.plans.requests import single_request, valid_requests
+from coursetrail.plans.scope import AuditScope
+from coursetrail.sources.database import DATABASE_NAMES, Database
 from coursetrail.sources.landing import land_log_lines, line_quarantine, log_table, read_log_lines
 from coursetrail.sources.latest_attempts import LatestAttempts
-from coursetrail.sources.schemas import SCHEMAS, MissingColumnsError, conform
+from coursetrail.sources.schemas import PLATFORM_TABLES, SCHEMAS, MissingColumnsError, conform
 from coursetrail.sources.snapshot import open_snapshot, write_snapshot
 from coursetrail.sources.tables import Tables
+from tests.support.plans import physical_plan
 from tests.support.rows import (
     HOUR,
     NOON,
@@ -108,16 +112,59 @@ def test_a_column_missing_from_the_database_is_named(spark, derby):
 def test_connection_settings_are_checked_and_the_password_is_not_shown():
     # The host and the credentials are made up for the test.
     variables = {"PGHOST": "db.example", "PGDATABASE": "lms", "PGUSER": "u", "PGPASSWORD": "hush"}
-    database = Database.from_postgres_variables(variables)
+    database = Database.from_settings(None, variables)
     assert database.url == "jdbc:postgresql://db.example:5432/lms"
     assert database.properties == {"user": "u", "password": "hush"}
     assert "hush" not in repr(database)
     with pytest.raises(ValueError, match="PGDATABASE, PGUSER"):
-        Database.from_postgres_variables({"PGHOST": "db.example", "PGUSER": ""})
+        Database.from_settings("", {"PGHOST": "db.example", "PGUSER": ""})
     with pytest.raises(ValueError, match="url"):
         Database("")
 
 
+@pytest.mark.parametrize(
+    "connection", ["postgresql://v:a%20b@db.example:6/x", "host=db.example port=6 dbname=x user=v"]
+)
+def test_a_connection_string_wins_over_separate_settings(connection):
+    # The hosts and the credentials are made up for the test.
+    variables = {"PGHOST": "other.example", "PGUSER": "u", "PGPASSWORD": "a b"}
+    database = Database.from_settings(connection, variables)
+    assert database.url == "jdbc:postgresql://db.example:6/x"
+    assert database.properties == {"user": "v", "password": "a b"}
+    assert Database.from_settings("jdbc:any", variables) == Database("jdbc:any")
+
+
+def test_an_audit_has_the_database_select_its_rows(spark, derby, tmp_path):
+    url, execute = derby
+    types = {"string": "VARCHAR(40)", "timestamp_ntz": "TIMESTAMP"}
+    for name, columns in PLATFORM_TABLES.items():
+        listed = ", ".join(f"{column} {types.get(kind, kind)}" for column, kind in columns.items())
+        execute(f"CREATE TABLE {DATABASE_NAMES.get(name, name)} ({listed})")
+    execute("INSERT INTO pseudonyms VALUES (1, 'o''neil'), (2, 'ben'), (3, 'o''neil ')")
+    visits = [(1, "09-10"), (1, "09-11"), (1, "10-10"), (2, "09-10"), (3, "09-10")]
+    for number, (user, day) in enumerate(visits):
+        values = f"{number}, {user}, '2025-{day} 12:00:0{number}'"
+        execute(f"INSERT INTO web_logs (id, user_id, timestamp) VALUES ({values})")
+    fetched = Database(url).tables_of_login(spark, "o'neil", NOON.date(), NOON.date()).web_logs
+    assert sorted(row.id for row in fetched.collect()) == [0, 1, 4]
+    cli.main(["login", url, str(tmp_path / "out"), "o'neil", "2025-09-10", "2025-09-11"], spark)
+    (extract,) = (tmp_path / "out").rglob("*.csv")
+    assert [line[:19] for line in extract.read_text().splitlines()[1:]] == ["2025-09-10 08:00:00"]
+
+
+def test_a_snapshot_keeps_every_log_row_and_is_pruned_by_date(spark, tmp_path):
+    logs = [log_row(1), log_row(1), log_row(2, None), log_row(3, NOON + 48 * HOUR)]
+    school = small_school(spark, tmp_path / "tables", web_logs=logs)
+    stored = write_snapshot(spark, school, str(tmp_path / "snapshots"))
+    (folder,) = (tmp_path / "snapshots").iterdir()
+    for tables in (stored, Tables.load(spark, str(folder))):
+        assert tally(tables.web_logs.drop("log_date")) == tally(school.web_logs)
+        request = valid_requests(single_request(spark, "ana", "2025-09-10", "2025-09-11"))
+        covered = AuditScope(request, tables.pseudonyms).restrict(tables.web_logs, "timestamp")
+        assert "PartitionFilters: [isnotnull(log_date" in physical_plan(covered)
+        assert tally(covered, "id") == {(1,): 2}
+
+
 def test_raw_lines_are_landed_once_and_bad_ones_quarantined(spark, tmp_path):
     good = json.dumps({"id": 2**60 + 1, "timestamp": "2026-03-08T02:30:00.000001", "url": ""})
     # These lines are broken on purpose for the test.
