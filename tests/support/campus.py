@@ -17,6 +17,7 @@ COURSES = [1, 2, 3, 4, 5, 6]
 ASSIGNMENTS = [0, 1, 12, 123, -12, 45, 46, 47, 2**62 + 5]
 GATEWAY = "192.0.2.1"
 ADDRESSES = [*(f"198.51.100.{n}" for n in range(12)), "2001:db8::1", "2001:db8::2", " junk "]
+ABROAD = {"203.0.113.1": "XY", "203.0.113.2": "XZ"}
 AGENTS = ["Agent/1", "Agent/2", 'Agent "3", beta', ""]
 TITLES = ["Lab", "lab", "", " padded ", 'a, "b"\\c', "two\nlines", "x\r\ny", "Ökologie 🌿", "**b**"]
 NAMES = ["Ökologie", "ökologie", "Zoology", "algebra"]
@@ -70,9 +71,23 @@ def awkward_campus(seed: int) -> dict[str, list[dict]]:
     logs += [{**row, "id": 2**55 + n} for n, row in enumerate(rng.sample(logs, 60))]
     logs += rng.choices(logs, k=200)
     rng.shuffle(logs)
+    tables["assignment_deadlines"] = [
+        {"assignment_id": number, "due_at": rng.choice([None, *MOMENTS[:3] * 3])}
+        for number in ASSIGNMENTS
+    ]
+    _add_travel(rng, tables)
     return tables
 
 
+def _add_travel(rng: random.Random, tables: dict[str, list[dict]]) -> None:
+    """Requests from two further countries, so that accounts change country within minutes."""
+    for number, (ip, country) in enumerate(ABROAD.items()):
+        body = json.dumps({"country": country})
+        tables["geo_primary"].append({"ip": ip, "status": 200, "body": body})
+        ids = range(3000 + 100 * number, 3040 + 100 * number)
+        tables["web_logs"] += [_log(rng, log_id) | {"remote_ip": ip} for log_id in ids]
+
+
 def _user(rng: random.Random) -> int:
     return BUSY_USER if rng.random() < 1 / 3 else rng.choice(USERS)
 

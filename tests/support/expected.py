@@ -26,8 +26,12 @@ def sql_rows(folder: str, statement: str, uses: str | None = None) -> list[tuple
 
 
 def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
-    """Same columns in the same order, and the same rows the same number of times."""
+    """Same columns in the same order, and the same rows the same number of times.
+
+    There must be some: two empty results would agree whatever the query did.
+    """
     columns, rows = run_sql(folder, statement)
+    assert rows, "The data set gives this statement no rows"
     assert result.columns == columns
     found, wanted = _comparable(result.collect()), _comparable(rows)
     assert found == wanted, (
