@@ -37,7 +37,7 @@ from coursetrail.llm.arrays import (
     text_bytes,
     whole_groups,
 )
-from coursetrail.llm.frames import ids_and_texts, releasing_shuffles, shuffle_partitions
+from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles
 from coursetrail.llm.hashing import chain, scramble
 from coursetrail.llm.suffix_array import MAX_BYTES, SuffixSorter
 from coursetrail.operators.joins import lookup_join, union_all
@@ -88,7 +88,12 @@ class PassageSearch:
     @property
     def shard_pieces(self) -> int:
         """The number of pieces that fill a shard."""
-        return max(2, self.shard_bytes // (self.length + self.max_lead // 2))
+        return max(1, self.shard_bytes // (self.length + self.max_lead // 2))
+
+    @property
+    def anchor_pieces(self) -> int:
+        """The number of pieces that one anchor may bring into a shard."""
+        return max(4, self.shard_pieces // 16)
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -130,14 +135,11 @@ def _repeated_windows(texts: DataFrame, search: PassageSearch) -> Iterator[DataF
     pieces = pieces.withColumn("anchor", _anchor(width, search))
     while True:
         salt = f"pmod(xxhash64(doc, tie, start DIV {search.length * 4}), shards)"
-        outcome, unsettled = materialize_counted(
-            pieces.withColumn("shard", F.xxhash64("anchor", F.expr(salt)))
-            .drop("anchor")
-            .repartition(shuffle_partitions(texts), "shard")
-            .sortWithinPartitions("shard")
-            .mapInArrow(partial(_search_shards, search), f"{_PLACE}, content binary"),
-            "content IS NOT NULL",
+        dealt = pieces.withColumn("shard", F.xxhash64("anchor", F.expr(salt))).drop("anchor")
+        searched = grouped_by(dealt, "shard").mapInArrow(
+            partial(_search_shards, search), f"{_PLACE}, content binary"
         )
+        outcome, unsettled = materialize_counted(searched, "content IS NOT NULL")
         discard(plans)
         yield outcome.where("content IS NULL").select(*_DOCUMENT, "start", "windows")
         if not unsettled:
@@ -175,7 +177,7 @@ def _pieces_with_shared_anchors(segments: DataFrame, search: PassageSearch) -> D
 def _shards_needed(pieces: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``anchor`` that occurs more than once, with the ``shards`` to spread it over."""
     counts = pieces.groupBy("anchor").count().where("count > 1")
-    return counts.selectExpr("anchor", f"ceil(count / {search.shard_pieces}) AS shards")
+    return counts.selectExpr("anchor", f"ceil(count / {search.anchor_pieces}) AS shards")
 
 
 def _anchor(width: int, search: PassageSearch) -> Column:
