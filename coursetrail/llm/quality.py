@@ -14,6 +14,7 @@ from coursetrail.llm.arrays import rows_as_lists, small_batches
 from coursetrail.llm.frames import ids_and_texts
 from coursetrail.llm.network import Network, NetworkTraining, fit_network
 from coursetrail.llm.word_vectors import RandomIndexing, WordVectors
+from coursetrail.storage.scratch import discard, materialize_counted
 
 
 @dataclass(frozen=True)
@@ -44,18 +45,16 @@ def train_quality_model(
             features = rows_as_lists(vectors.pool(batch["text"]))
             yield batch.select(["doc_id", "quality"]).append_column("features", features)
 
-    def drawn(rows: DataFrame) -> DataFrame:
-        draw = F.xxhash64(F.lit(training.seed), "doc_id")
-        return rows.distinct().orderBy(draw, *rows.columns).limit(max_examples)
-
     texts = ids_and_texts(docs)
     usable = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS quality")
-    chosen = drawn(usable.join(texts, "doc_id", "left_semi"))
-    examples = drawn(
-        texts.join(F.broadcast(chosen), "doc_id").mapInArrow(
-            pool, "doc_id bigint, quality int, features array<double>"
-        )
-    ).toArrow()
+    known, number = materialize_counted(usable.distinct().join(texts, "doc_id", "left_semi"))
+    draw = F.expr(f"(xxhash64({training.seed}, doc_id) >>> 11) / {2**53}D * {number}")
+    chosen = known.where(draw < max_examples).orderBy(draw, "quality").limit(max_examples)
+    pooled = texts.join(F.broadcast(chosen), "doc_id").mapInArrow(
+        pool, "doc_id bigint, quality int, features array<double>"
+    )
+    examples = pooled.distinct().orderBy(draw, *pooled.columns).limit(max_examples).toArrow()
+    discard(known)
     features = examples["features"].combine_chunks().flatten().to_numpy()
     matrix = features.reshape(-1, vectors.pooled_size)
     return QualityModel(vectors, fit_network(matrix, examples["quality"].to_numpy(), training))
