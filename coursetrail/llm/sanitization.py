@@ -12,10 +12,10 @@ term never occurs without the entity. Terms are runs of ASCII letters, digits an
 characters, with A to Z lower-cased.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -38,13 +38,19 @@ from coursetrail.llm.hashing import HashFilter, hash_strings
 from coursetrail.llm.identifiers import ANY_IDENTIFIER_NEEDS, Span, find_identifiers
 from coursetrail.llm.words import ALPHANUMERIC, Words
 from coursetrail.operators.joins import broadcast_if_small, lookup_join
-from coursetrail.storage.scratch import discard, materialize_counted, materialize_measured
+from coursetrail.storage.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 PROTECTED, GENERALISED, REMOVED = "protected", "generalised", "removed"
 
 _SPAN = pa.struct({"kind": pa.utf8(), "start": pa.int64(), "end": pa.int64()})
 _SANITIZED = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN), "sanitized": pa.utf8()})
 _ROWS_PER_BATCH = 1 << 19
+_BATCHES_PER_SUM = 32
 
 
 @dataclass(frozen=True)
@@ -55,8 +61,9 @@ class Policy:
     remove_from: float = 0.99
     context_words: int = 10
     """A term is near an entity if it is among this many words on either side."""
-    min_texts: int = 2
-    """A term must stand near an entity in this many different texts; once may be chance."""
+    min_texts: int = 1
+    """In how many different texts a term must stand near an entity. One catches a rare name beside
+    an address that is mentioned once; more spare rare words that stand there by chance."""
     protected_words: tuple[str, ...] = ()
     """Single words, such as names or diagnoses, to protect like the direct identifiers."""
     broader: Mapping[str, str] = field(default_factory=dict)
@@ -68,7 +75,7 @@ class Policy:
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """The hash of each ``term`` that reaches a threshold, with its greatest ``disclosure``."""
     texts = _valid_texts(docs)
-    pairs, number = materialize_counted(
+    pairs = materialize(
         _mentioning(texts, policy)
         .mapInArrow(partial(_neighbours, policy), "text_hash bigint, entity bigint, term bigint")
         .groupBy("entity", "term")
@@ -77,10 +84,9 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     )
     entities = pairs.where("term IS NULL").selectExpr("entity", "together AS with_entity")
     pairs = pairs.where("term IS NOT NULL")
-    wanted = HashFilter.of(pairs, "term", number)
     terms = (
         texts.select("text")
-        .mapInArrow(partial(_term_counts, wanted), "term bigint, n bigint")
+        .mapInArrow(_term_counts, "term bigint, n bigint")
         .groupBy("term")
         .agg(*named(with_term="sum(n)"))
     )
@@ -204,25 +210,18 @@ def _neighbours(policy: Policy, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             yield from once.set_column(0, "text_hash", hashes).to_batches()
 
 
-def _term_counts(wanted: HashFilter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of rows that hold each wanted term, added up in the task as far as is bounded."""
-    totals: Counter[int] = Counter()
-
-    def drained() -> pa.RecordBatch:
-        terms, counts = np.fromiter(totals, np.int64), np.fromiter(totals.values(), np.int64)
-        totals.clear()
-        return pa.record_batch({"term": terms, "n": counts})
+def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of rows that hold each term, added up over a bounded run of batches."""
 
-    for batch in small_batches(batches):
+    def counted(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = Words.split(batch["text"], ALPHANUMERIC)
-        terms = hash_strings(words.vocabulary)
-        chosen = wanted.may_hold(terms)[words.codes]
-        held = np.sort(words.codes[chosen] * len(batch) + words.owners()[chosen])
-        codes, counts = np.unique(held[begins_run(held)] // len(batch), return_counts=True)
-        totals.update(dict(zip(terms[codes].view(np.int64).tolist(), counts.tolist(), strict=True)))
-        if len(totals) >= _ROWS_PER_BATCH:
-            yield drained()
-    yield drained()
+        held = np.sort(words.codes * len(batch) + words.owners())
+        counts = np.bincount(held[begins_run(held)] // len(batch))
+        return pa.record_batch({"term": hash_strings(words.vocabulary).view(np.int64), "n": counts})
+
+    for run in batched(map(counted, small_batches(batches)), _BATCHES_PER_SUM):
+        terms = pa.Table.from_batches(run).group_by("term", use_threads=False)
+        yield from terms.aggregate([("n", "sum")]).rename_columns(["term", "n"]).to_batches()
 
 
 def _suspect_words(

@@ -70,13 +70,13 @@ def test_the_query_reports_all_identifiers_and_leaves_other_texts_alone(spark, s
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
-    terms = disclosing_terms(frame(spark, BACKGROUND + MENTIONS), Policy(generalise_from=0.5))
+    terms = disclosing_terms(frame(spark, BACKGROUND + MENTIONS), Policy(0.5, min_texts=2))
     harbour = math.log(204 * 2 / (2 * 4)) / math.log(204 / 2)
     assert sorted(row.disclosure for row in terms.collect()) == pytest.approx([harbour, 1])
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcasts):
-    found = sanitize(frame(spark, BACKGROUND + MENTIONS), Policy(generalise_from=0.8)).collect()
+    found = sanitize(frame(spark, BACKGROUND + MENTIONS), Policy(0.8, min_texts=2)).collect()
     assert {row.doc_id: row.sanitized for row in found} == dict(BACKGROUND) | {
         301: "Zoë [removed]: write to [email] of the [name] office",
         302: "😀 the [name] [removed], [email]",
@@ -88,19 +88,21 @@ def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcasts):
 
 
 def test_named_words_are_protected_and_given_away_nowhere(spark):
-    rows = [(1, "zorvex for Glimmerpox"), (2, "glimmerpox: the zorvex"), (3, "the zorvex of town")]
+    rows = [(1, "zorvex to Glimmerpox"), (2, "glimmerpox: the zorvex"), (3, "the zorvex of town")]
     policy = Policy(protected_words=("GlimmerPox",), broader={"zorvex": "drug"}, everywhere=True)
     found = sanitize(frame(spark, BACKGROUND + rows), policy).where("size(spans) > 0")
     assert {row.sanitized for row in found.collect()} == {
-        "drug for [protected]",
+        "drug to [protected]",
         "[protected]: the drug",
         "the drug of town",
     }
 
 
-def test_odd_rows_and_overlapping_spans(spark):
+def test_odd_rows_overlapping_spans_and_a_name_seen_once(spark):
     long = ODD_ROWS[-1][1]
-    added = {"+4222222222222@a.example!": "[email]!", f"{long} a@b.example": f"{long} [email]"}
+    far = f"{long}{' one' * 9}"
+    added = {"+4222222222222@a.example!": "[email]!", "one": "one"}
+    added[f"{far} Quillfeather a@b.example"] = f"{far} [removed] [email]"
     found = sanitize(frame(spark, ODD_ROWS + [(None, text) for text in added]))
     wanted = [(row[0], row[1] or "") for row in ODD_ROWS] + [(None, t) for t in added.values()]
     assert bag(found.select("doc_id", "sanitized")) == bag(wanted)
