@@ -44,20 +44,25 @@ class Network:
 
 
 def fit_network(
-    features: np.ndarray, labels: np.ndarray, training: NetworkTraining = NetworkTraining()
+    features: np.ndarray,
+    labels: np.ndarray,
+    emphasis: np.ndarray | float = 1.0,
+    training: NetworkTraining = NetworkTraining(),
 ) -> Network:
     """Fit on all rows, and find the temperature on logits of rows that were held out in turn.
 
-    Without rows of both labels, every input gets the smoothed share of label 1: 0.5 without rows.
+    Each input is scaled to a standard deviation of its ``emphasis``. Without rows of both labels,
+    the probability is always the smoothed share of label 1, which is 0.5 without any rows.
     """
-    network = _fit_weights(features, labels, training)
+    network = _fit_weights(features, labels, emphasis, training)
     if len(np.unique(labels)) < 2:
         return network
     folds = np.argsort(np.argsort(labels, stable=True)) % _FOLDS
     unseen = np.zeros(len(labels))
     for fold in range(_FOLDS):
         held = folds == fold
-        unseen[held] = _fit_weights(features[~held], labels[~held], training).logits(features[held])
+        others = _fit_weights(features[~held], labels[~held], emphasis, training)
+        unseen[held] = others.logits(features[held])
     return replace(network, temperature=best_temperature(unseen, labels))
 
 
@@ -67,7 +72,12 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(_TEMPERATURES, key=lambda value: np.logaddexp(0, -margins / value).sum()))
 
 
-def _fit_weights(features: np.ndarray, labels: np.ndarray, training: NetworkTraining) -> Network:
+def _fit_weights(
+    features: np.ndarray,
+    labels: np.ndarray,
+    emphasis: np.ndarray | float,
+    training: NetworkTraining,
+) -> Network:
     (rows, width), random = features.shape, np.random.default_rng(training.seed)
     inner = random.normal(0, width**-0.5, (width, training.hidden))
     inner_bias, outer = np.zeros(training.hidden), np.zeros(training.hidden)
@@ -75,7 +85,7 @@ def _fit_weights(features: np.ndarray, labels: np.ndarray, training: NetworkTrai
     weights = (inner, inner_bias, outer, outer_bias)
     if len(np.unique(labels)) < 2:
         return Network(np.zeros(width), np.ones(width), *weights)
-    centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
+    centre, scale = features.mean(axis=0), (features.std(axis=0) + 1e-3) / emphasis
     inputs, optimizer = (features - centre) / scale, Adam(*weights, rate=0.005)
     penalty = training.penalty + 1 / rows
     for _ in range(training.steps):

@@ -56,8 +56,9 @@ def train_quality_model(
     examples = pooled.distinct().orderBy(draw, *pooled.columns).limit(max_examples).toArrow()
     discard(known)
     features = examples["features"].combine_chunks().flatten().to_numpy()
-    matrix = features.reshape(-1, vectors.pooled_size)
-    return QualityModel(vectors, fit_network(matrix, examples["quality"].to_numpy(), training))
+    matrix = features.reshape(-1, len(vectors.emphasis))
+    network = fit_network(matrix, examples["quality"].to_numpy(), vectors.emphasis, training)
+    return QualityModel(vectors, network)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

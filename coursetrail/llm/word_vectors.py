@@ -76,9 +76,10 @@ class WordVectors:
         return cls(indexing, np.ascontiguousarray(_unit(distinctive).T, np.float32))
 
     @property
-    def pooled_size(self) -> int:
-        """The number of values that :meth:`pool` gives for a text."""
-        return 2 * len(self.table) + len(_LAGS) + 2
+    def emphasis(self) -> np.ndarray:
+        """A weight for each value of :meth:`pool`, so that a vector counts like a single value."""
+        dimensions = len(self.table)
+        return np.repeat([dimensions**-0.5, 1], [2 * dimensions, len(_LAGS) + 2])
 
     def pool(self, texts: pa.Array) -> np.ndarray:
         """One row per text, from the vectors of all its tokens; zeros if there are none.
