@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.operators.joins import broadcast_if_small, lookup_join
-from coursetrail.storage.scratch import materialize, materialize_measured
+from coursetrail.operators.joins import broadcast_if_small, lookup_join, union_all
+from coursetrail.storage.scratch import discard, materialize, materialize_measured
+
+_IDENTITY = "xxhash64(doc_id, text) AS identity"
+_SOURCE_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -28,6 +31,9 @@ class MixOptions:
     max_repeats: float = 3.0
     """No target exceeds this multiple of its source's size; the excess goes to the others."""
     seed: int = 0
+    attempts: int = 32
+    """Of this many seeds, each source takes the one whose draws come nearest to its target. That
+    matters for sources with few documents; with 1, all draws are independent."""
 
 
 def word_count(text: Column) -> Column:
@@ -48,74 +54,88 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return lookup_join(ranged, offsets, ["part"]).select("source", weight.alias("weight"))
 
 
-def source_rates(
+def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptions()) -> DataFrame:
+    """One row per document: its ``size``, its ``copies`` in the mix, and the words ``taken``.
+
+    Beside them are its source's ``source_size``, ``target`` in words and ``rate``. ``weights`` has
+    ``source, weight``. Several weights of a source add up. A source with no weight, or with a null
+    or negative one, gets nothing.
+    """
+    sized = _sized(docs)
+    return _with_copies(sized, _rates(sized, weights, options)).selectExpr(
+        *("doc_id", "size", "source_size", "target", "size * copies AS taken"),
+        *("source", "rate", "copies"),
+    )
+
+
+def mix_sources(
     docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptions()
 ) -> DataFrame:
-    """Each ``source`` with its ``source_size``, its ``target`` in words and its ``rate``.
+    """The mix itself: each row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
+    sized = _sized(docs)
+    rates = _rates(sized, weights, options)
+    discard(sized)
+    counted = _with_copies(docs.selectExpr("struct(*) AS doc", "source", _IDENTITY), rates)
+    return counted.selectExpr("doc", "explode(array_repeat(0, copies))").select("doc.*")
 
-    ``weights`` has ``source, weight``. Several weights of a source add up. A source with no weight,
-    or with a null or negative one, gets nothing.
-    """
-    sizes = docs.select("source", word_count(F.col("text")).alias("size"))
-    given = weights.selectExpr("source", "double(weight) AS weight")
-    sources, measures = materialize_measured(
-        sizes.unionByName(given, allowMissingColumns=True)
-        .groupBy("source")
-        .agg(*named(source_size="ifnull(sum(size), 0)", weight="greatest(sum(weight), 0D)")),
-        words="ifnull(sum(source_size), 0)",
-        size="ifnull(sum(64 + ifnull(octet_length(source), 0)), 0)",
+
+def _sized(docs: DataFrame) -> DataFrame:
+    size = word_count(F.col("text")).alias("size")
+    return materialize(docs.select("doc_id", "source", size, F.expr(_IDENTITY)))
+
+
+def _rates(sized: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
+    """The rows of :func:`_targets`, each with the ``seed`` of its draws."""
+    targets = _targets(sized, weights, options)
+    misses = (
+        f"struct(abs(sum(size * {_copies_sql(f'{seed}L')}) - target) AS miss, {seed}L AS seed)"
+        for seed in range(options.seed * options.attempts, (options.seed + 1) * options.attempts)
+    )
+    return _stored_by_source(
+        sized.join(targets, F.expr("source <=> rated"))
+        .groupBy(targets.columns)
+        .agg(*named(seed=f"array_min(array({', '.join(misses)})).seed"))
+    )
+
+
+def _targets(sized: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
+    """Each source, as ``rated``, with its ``source_size``, ``target`` and ``rate``."""
+    sources = _stored_by_source(
+        union_all([sized, weights.selectExpr("source", "double(weight) AS weight")])
+        .groupBy(*named(rated="source"))
+        .agg(*named(source_size="ifnull(sum(size), 0)", weight="greatest(sum(weight), 0D)"))
     )
     ceiling = F.col("source_size") * float(options.max_repeats)
-    level = _words_per_weight(sources, ceiling, options.share * measures["words"])
-    target = F.least(ceiling, F.col("weight") * level)
+    target = F.least(ceiling, F.col("weight") * _words_per_weight(sources, ceiling, options.share))
     rate = F.coalesce(F.try_divide(target, "source_size"), F.lit(0.0))
-    rates = sources.select("source", "source_size", target.alias("target"), rate.alias("rate"))
-    return broadcast_if_small(rates, measures["size"])
+    return sources.select("rated", "source_size", target.alias("target"), rate.alias("rate"))
 
 
-def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:
+def _words_per_weight(sources: DataFrame, ceiling: Column, share: float) -> float:
     """Raise the level until the sources below their ceiling take up what the others cannot."""
     level = 0.0
     while True:
         full = ceiling <= F.col("weight") * level
-        held, open_weight = sources.agg(
-            F.sum(F.when(full, ceiling).otherwise(0.0)), F.sum(F.when(~full, F.col("weight")))
+        words, open_weight = sources.agg(
+            F.sum("source_size") * float(share) - F.sum(F.when(full, ceiling).otherwise(0.0)),
+            F.sum(F.when(~full, F.col("weight"))),
         ).first()
-        if not open_weight or (raised := (budget - held) / open_weight) <= level:
+        if not open_weight or words / open_weight <= level:
             return level
-        level = raised
+        level = words / open_weight
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptions()) -> DataFrame:
-    """One row per document: its ``size``, its ``copies`` in the mix, and the words ``taken``."""
-    size = word_count(F.col("doc.text"))
-    return _with_copies(docs, weights, options).select(
-        "doc.doc_id",
-        size.alias("size"),
-        "source_size",
-        "target",
-        (size * F.col("copies")).alias("taken"),
-        "source",
-        "rate",
-        "copies",
-    )
+def _stored_by_source(sources: DataFrame) -> DataFrame:
+    size = f"ifnull(sum({_SOURCE_ROW_BYTES} + ifnull(octet_length(rated), 0)), 0)"
+    table, measures = materialize_measured(sources, size=size)
+    return broadcast_if_small(table, measures["size"])
 
 
-def mix_sources(
-    docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptions()
-) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, as often as :func:`plan_mix` says."""
-    counted = _with_copies(docs, weights, options)
-    return counted.selectExpr("doc", "explode(array_repeat(0, copies))").select("doc.*")
+def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    rated = rows.join(rates, F.expr("source <=> rated"))
+    return rated.withColumn("copies", F.expr(_copies_sql("seed")))
 
 
-def _with_copies(docs: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
-    rates = source_rates(docs, weights, options)
-    bits = F.xxhash64(F.lit(options.seed), "doc.doc_id", "doc.text")
-    draw = F.shiftrightunsigned(bits, 11) / float(1 << 53)
-    whole = F.floor("rate")
-    return (
-        docs.select(F.struct("*").alias("doc"))
-        .join(rates, F.expr("doc.source <=> source"))
-        .withColumn("copies", (whole + (draw < F.col("rate") - whole).cast("int")).cast("int"))
-    )
+def _copies_sql(seed: str) -> str:
+    draw = f"shiftrightunsigned(xxhash64({seed}, identity), 11) / {2**53}D"
+    return f"int(floor(rate) + if({draw} < rate - floor(rate), 1, 0))"

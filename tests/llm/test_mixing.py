@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from coursetrail.definitions import definition
-from coursetrail.llm.mixing import MixOptions, cyclic_weights, mix_sources, plan_mix, source_rates
+from coursetrail.llm.mixing import MixOptions, cyclic_weights, mix_sources, plan_mix
 from coursetrail.llm.queries import source_mix
 from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, write_corpus
 
@@ -24,8 +24,8 @@ def test_excess_is_reshared_until_no_source_is_over_its_ceiling(spark):
     sizes = {"a": 2, "b": 13, "c": 80, "unweighted": 5}
     docs = frame(spark, [(1, "w " * size, None, source) for source, size in sizes.items()])
     given = weights(spark, ("a", 1.0), ("b", 1.0), ("c", 0.5), ("c", 0.5), ("absent", 9.0))
-    targets = {row.source: row.target for row in source_rates(docs, given).collect()}
-    assert targets == {"a": 6, "b": 39, "c": 55, "unweighted": 0, "absent": 0}
+    targets = {row.source: row.target for row in plan_mix(docs, given).collect()}
+    assert targets == {"a": 6, "b": 39, "c": 55, "unweighted": 0}
 
 
 def test_a_document_comes_floor_of_its_rate_times_or_once_more(spark, no_broadcasts):
@@ -40,6 +40,11 @@ def test_a_document_comes_floor_of_its_rate_times_or_once_more(spark, no_broadca
     assert bag(plan_mix(docs.repartition(7), given)) == bag(plan)
 
 
+def test_small_sources_come_near_their_targets(spark, small_folder):
+    totals = source_mix(spark, small_folder).groupBy("source", "target").sum("taken").collect()
+    assert all(taken == pytest.approx(target, rel=0.05) for _, target, taken in totals)
+
+
 def test_the_mix_repeats_whole_rows_as_planned(spark):
     docs = frame(spark, ODD_ROWS)
     given = cyclic_weights(docs, [5, 2, 1])
