@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import small_batches
-from coursetrail.llm.frames import ids_and_texts, releasing_shuffles, shuffle_partitions
+from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles, shuffle_partitions
 from coursetrail.operators.joins import broadcast_if_small, union_all
 from coursetrail.storage.scratch import materialize_measured
 
@@ -107,11 +107,10 @@ def _groups_of_copies(records: DataFrame, size: int, table_bytes: int) -> DataFr
     tasks, levels, groups = shuffle_partitions(records), [], 0
     for level in count():
         buckets = max(tasks * _BUCKETS_PER_TASK, math.ceil(size / (table_bytes * _PLANNED_LOAD)))
+        bucket = F.pmod(F.xxhash64(F.lit(level), "content"), buckets)
+        dealt = grouped_by(records.withColumn("bucket", bucket), "bucket")
         outcome, measures = materialize_measured(
-            records.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "content"), buckets))
-            .repartition(tasks, "bucket")
-            .sortWithinPartitions("bucket")
-            .mapInArrow(partial(_resolve_buckets, table_bytes), f"{_RECORDS}, spilled boolean"),
+            dealt.mapInArrow(partial(_resolve, table_bytes), f"{_RECORDS}, spilled boolean"),
             size=f"sum(if(spilled, {_RECORD_BYTES}, 0))",
             groups="count_if(NOT spilled)",
         )
@@ -135,9 +134,7 @@ def _merge_locally(table_bytes: int, batches: Iterator[pa.RecordBatch]) -> Itera
     yield _batch(table.records)
 
 
-def _resolve_buckets(
-    table_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _resolve(table_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spilled records as they came, and finished groups with a digest in place of their content."""
     for _, bucket in groupby(_rows(batches), itemgetter(3)):
         table = ContentTable(table_bytes)
