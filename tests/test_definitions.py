@@ -10,6 +10,13 @@ from tests.support.expected import assert_matches_sql
 
 QUERIES = library_queries()
 DEFINED = sorted(QUERIES.keys() & definition_files().keys())
+# Nobody fails to hand in during an outage of the tiny data set.
+STORED_DATA = {"outage_claims": "large_folder"}
+CASES = [
+    (name, data_set)
+    for name in DEFINED
+    for data_set in (STORED_DATA.get(name, "tiny_folder"), "awkward_folder")
+]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
@@ -36,7 +43,6 @@ def checks(spark, request):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data_set", ["tiny_folder", "awkward_folder"])
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(("name", "data_set"), CASES)
 def test_query_matches_its_definition(checks, name, data_set):
     checks[name, data_set].result()
