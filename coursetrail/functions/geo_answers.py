@@ -7,7 +7,7 @@ null for any other, so that whole records, not single fields, fall back on each
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursetrail.functions.strict_json import json_object_sql
+from coursetrail.functions.strict_json import decimals_as_text_sql, json_object_sql
 
 PRIMARY, FALLBACK, UNRESOLVED = "primary", "fallback", "none"
 
@@ -17,6 +17,7 @@ _FALLBACK_FIELDS = (
     "success boolean, country_code string, region string, city string, "
     "connection struct<isp string, org string>"
 )
+_TEXT_NAMES = ("country", "country_code", "region", "city", "org", "isp")
 
 
 def primary_location(status: str = "status", body: str = "body") -> Column:
@@ -45,5 +46,6 @@ def _location(
     """Parse the body once and read the location from it; the keywords are SQL over answer ``a``."""
     location = f"""named_struct('source', '{source}', 'country', {country}, 'region', a.region,
                                 'city', a.city, 'isp', {isp})"""
-    accepted = f"filter(array({json_object_sql(body, fields)}), a -> a IS NOT NULL AND {good})"
+    parsed = json_object_sql(decimals_as_text_sql(body, _TEXT_NAMES), fields)
+    accepted = f"filter(array({parsed}), a -> a IS NOT NULL AND {good})"
     return F.expr(f"if({status} = 200, get(transform({accepted}, a -> {location}), 0), NULL)")

@@ -1,8 +1,10 @@
 """Parsing text that must be exactly one JSON object."""
 
 import uuid
+from collections.abc import Iterable
 
 _SEAL = uuid.uuid4().hex
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
 
 def json_object_sql(text: str, fields: str) -> str:
@@ -18,3 +20,12 @@ def json_object_sql(text: str, fields: str) -> str:
                            map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
     whole = f"size(p) = 2 AND p[1]._seal = '{_SEAL}'"
     return f"transform(array({parsed}), p -> if({whole}, p[0], NULL))[0]"
+
+
+def decimals_as_text_sql(text: str, names: Iterable[str]) -> str:
+    """SQL for a JSON text in which a decimal number under one of some names is put in quotes.
+
+    Spark would read it as a double and print it anew, so that ``1.50`` became ``1.5``.
+    """
+    member = rf'("(?:{"|".join(names)})"\s*:\s*)({_NUMBER})'
+    return f"""regexp_replace({text}, r'{member}', '$1"$2"')"""

@@ -42,8 +42,12 @@ def test_a_primary_answer_must_be_exactly_one_json_object(spark):
         FULL: ("XA", "North", "Åby", "Net"),
         '\n{"bogon": true}\n': NOWHERE,
         '{"city": 7, "region": [1,2], "org": "", "country": null}': (None, "[1,2]", "7", ""),
+        '{"country": 1.50, "city" : -1e999, "org": "\\"city\\": 2.0"}': (
+            ("1.50", None, "-1e999", '"city": 2.0')
+        ),
     }
     broken = ["", "null", "[]", "[{}]", "{bad", "{} x", "{}]", "{},{}", "{'a': 1}", '{"a": NaN}']
+    broken += ['{"city": 1.}', '{"city": 01.5}', '{"city": 1.5e}']
     expected = accepted | dict.fromkeys(broken)
     assert parsed(parse_primary_geo, spark, expected) == expected
 
