@@ -91,16 +91,22 @@ def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, min_rows: int
+    batches: Iterable[pa.RecordBatch], key: str, least: int, measured: str | None = None
 ) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``key`` after every ``min_rows``, at the next new key."""
+    """Recut batches that are sorted by ``key``, at the first new key after ``least`` rows.
+
+    If a column is ``measured``, a row counts as many times as it has bytes there.
+    """
     pending = None
     for batch in batches:
         pending = batch if pending is None else pa.concat_batches([pending, batch])
-        starts, taken = run_starts(pending[key].to_numpy()), 0
-        while (group := np.searchsorted(starts, taken + min_rows)) < len(starts):
-            yield pending[taken : starts[group]]
-            taken = starts[group]
-        pending = pending[taken:]
-    if pending is not None and len(pending):
+        starts = before = run_starts(pending[key].to_numpy())
+        if measured:
+            before = bounds_of(pc.binary_length(pending[measured]).to_numpy())[starts]
+        first = 0
+        while (following := np.searchsorted(before, before[first] + least)) < len(starts):
+            yield pending[starts[first] : starts[following]]
+            first = following
+        pending = pending[starts[first] :]
+    if pending is not None:
         yield pending

@@ -27,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import (
+    SLICE_BYTES,
     rows_as_lists,
     run_starts,
     small_batches,
@@ -53,7 +54,6 @@ _CELLS = pa.schema(
 _ID_ROW_BYTES = 32
 _EVIDENCE_ROW_BYTES = 1024
 _POSTINGS_PER_BATCH = 1 << 15
-_TEXTS_PER_BATCH = 128
 
 
 def near_duplicates(
@@ -283,7 +283,7 @@ def _as_links(rows: DataFrame, one: str, other: str) -> DataFrame:
 
 
 def _grow_cells(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "block", _TEXTS_PER_BATCH):
+    for batch in whole_groups(batches, "block", SLICE_BYTES, "text"):
         comparison = _comparison(minhash, batch)
         rows = batch.select(["node", "doc_id", "block", "lists"]).to_pylist()
         for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):

@@ -85,15 +85,10 @@ class PassageSearch:
         """The furthest that an anchor can begin into its window."""
         return self.length - self.anchor_bytes
 
-    @property
-    def shard_pieces(self) -> int:
-        """The number of pieces that fill a shard."""
-        return max(1, self.shard_bytes // (self.length + self.max_lead // 2))
-
     @property
     def anchor_pieces(self) -> int:
-        """The number of pieces that one anchor may bring into a shard."""
-        return max(4, self.shard_pieces // 16)
+        """The number of pieces that one anchor may bring into a shard: a small part of it."""
+        return max(4, self.shard_bytes // (16 * (self.length + self.max_lead // 2)))
 
 
 def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -269,7 +264,7 @@ def _search_shards(
     search: PassageSearch, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Runs of repeated windows without content, and runs that must meet again with theirs."""
-    for shard in whole_groups(batches, "shard", search.shard_pieces):
+    for shard in whole_groups(batches, "shard", search.shard_bytes, "content"):
         shard = shard.sort_by([(name, "ascending") for name in (*_DOCUMENT, "start")])
         doc, tie, start, windows, lead, shards = (
             shard[name].to_numpy() for name in (*_DOCUMENT, "start", "windows", "lead", "shards")

@@ -115,7 +115,7 @@ class SuffixSorter:
             depth *= 2
 
     def _split_at_pivots(self, ordering: _Ordering) -> None:
-        """One round of quicksort in every group of ties at once, comparing by sample ranks."""
+        """One step of quicksort in every group of ties at once, comparing by sample ranks."""
         tied, (starts, sizes) = ordering.tied(), ordering.tie_groups()
         draws = (scramble(tied[starts] + sizes) >> 1).view(np.int64) % sizes
         pivots = np.repeat(tied[starts + draws], sizes)
