@@ -18,6 +18,7 @@ from coursetrail.functions.columns import named
 from coursetrail.operators.joins import broadcast_if_small, lookup_join, union_all
 from coursetrail.storage.scratch import discard, materialize, materialize_measured
 
+_SOURCE = "string(source) AS source"
 _IDENTITY = "xxhash64(doc_id, text) AS identity"
 _SOURCE_ROW_BYTES = 64
 
@@ -44,7 +45,7 @@ def word_count(text: Column) -> Column:
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
     order = F.asc_nulls_last("source")
-    sources = docs.select("source").distinct().repartitionByRange(order)
+    sources = docs.selectExpr(_SOURCE).distinct().repartitionByRange(order)
     ranged = materialize(sources.withColumn("part", F.spark_partition_id()))
     before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
     offsets = ranged.groupBy("part").count().select("part", before.alias("before"))
@@ -75,13 +76,13 @@ def mix_sources(
     sized = _sized(docs)
     rates = _rates(sized, weights, options)
     discard(sized)
-    counted = _with_copies(docs.selectExpr("struct(*) AS doc", "source", _IDENTITY), rates)
+    counted = _with_copies(docs.selectExpr("struct(*) AS doc", _SOURCE, _IDENTITY), rates)
     return counted.selectExpr("doc", "explode(array_repeat(0, copies))").select("doc.*")
 
 
 def _sized(docs: DataFrame) -> DataFrame:
     size = word_count(F.col("text")).alias("size")
-    return materialize(docs.select("doc_id", "source", size, F.expr(_IDENTITY)))
+    return materialize(docs.select("doc_id", F.expr(_SOURCE), size, F.expr(_IDENTITY)))
 
 
 def _rates(sized: DataFrame, weights: DataFrame, options: MixOptions) -> DataFrame:
