@@ -1,0 +1,27 @@
+"""What holds for every corpus job."""
+
+import io
+import pickle
+
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql.classic.dataframe import DataFrame
+
+
+class WithoutTheLibrary(pickle.Unpickler):
+    """Loads task code as an executor would that doesn't have this library."""
+
+    def find_class(self, module: str, name: str):
+        assert not module.startswith("coursetrail"), f"{module}.{name} doesn't travel with the job"
+        return super().find_class(module, name)
+
+
+@pytest.fixture(autouse=True)
+def task_code_travels_with_the_job(monkeypatch: pytest.MonkeyPatch) -> None:
+    map_in_arrow = DataFrame.mapInArrow
+
+    def checked(rows, function, schema):
+        WithoutTheLibrary(io.BytesIO(cloudpickle.dumps(function))).load()
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", checked)
