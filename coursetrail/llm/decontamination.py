@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import bounds_of, list_array, ranges, slices_by_weight, small_batches
-from coursetrail.llm.frames import ids_and_texts
+from coursetrail.llm.frames import broadcast_ids, ids_and_texts
 from coursetrail.llm.hashing import HashFilter, hash_windows
 from coursetrail.llm.words import ALPHANUMERIC, Words
 from coursetrail.operators.joins import broadcast_if_small
@@ -105,7 +105,7 @@ def drop_contaminated(
     leaks, count = materialize_counted(found.select("doc_id", "text_hash").distinct())
     same = F.expr("doc.doc_id <=> doc_id AND xxhash64(doc.text) = text_hash")
     rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(broadcast_if_small(leaks, 32 * count), same, "left_anti").select("doc.*")
+    return rows.join(broadcast_ids(leaks, count), same, "left_anti").select("doc.*")
 
 
 def winnow(hashes: np.ndarray, span: int) -> np.ndarray:

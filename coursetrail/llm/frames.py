@@ -6,7 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.functions.columns import ColumnOrName
+from coursetrail.operators.joins import broadcast_if_small
 
+_ID_ROW_BYTES = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -15,6 +17,11 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "ifnull(string(text), '') AS text")
 
 
+def broadcast_ids(table: DataFrame, counted_rows: int) -> DataFrame:
+    """Mark a table of a few integer columns for broadcast, if it was counted to be small."""
+    return broadcast_if_small(table, counted_rows * _ID_ROW_BYTES)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

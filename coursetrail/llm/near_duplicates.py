@@ -1,59 +1,33 @@
-"""Near-duplicate detection by an inverted join on the coordinates of MinHash signatures.
+"""Near-duplicate detection with MinHash.
 
-1. Documents with equal shingle sets are collapsed to one representative.
-2. Each representative is posted under every (coordinate, value) of its signature.
-3. Two documents that collide ``t`` times must meet in a list that is not among the ``t - 1``
-   longest of either. Only that prefix of a document's lists is merged. The long ones are skipped,
-   and are counted for a candidate from its signature (Li, Lu and Lu, "Efficient Merging and
-   Filtering Algorithms for Approximate String Searches", 2008).
-4. Pairs that reach the match threshold are confirmed on their full sets, and joined in components.
-
-No list is expanded into pairs. Documents that meet in lists are gathered in blocks of bounded size,
-and a task grows the *cells* of a block, its components, comparing a document only with those not
-yet reached. Where a list spans blocks, one document of its largest cell visits the others, which
-joins up a large group of near copies. Then all that are still outside the list's largest component
-do so too, and so no link between components is lost.
+Documents with equal shingle sets are collapsed to one representative. An inverted join on the
+coordinates of their signatures finds those that may collide often enough (``posting_lists``). Pairs
+that do reach the match threshold are confirmed on their full sets and joined in components
+(``block_linking``). Within the job, a row is known by a number of its own, its ``node``.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from coursetrail.functions.columns import named
-from coursetrail.llm.arrays import (
-    SLICE_BYTES,
-    rows_as_lists,
-    run_starts,
-    small_batches,
-    sums_between,
-    whole_groups,
-)
-from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles
-from coursetrail.llm.hashing import scramble
-from coursetrail.llm.minhash import Comparison, MinHash, set_digests, sketch_differences, sketches
+from coursetrail.llm.arrays import rows_as_lists, small_batches
+from coursetrail.llm.block_linking import confirmed_links, in_blocks
+from coursetrail.llm.frames import broadcast_ids, ids_and_texts, releasing_shuffles
+from coursetrail.llm.minhash import MinHash, set_digests, sketches
+from coursetrail.llm.posting_lists import list_members
 from coursetrail.operators.graphs import connected_components
-from coursetrail.operators.joins import broadcast_if_small, lookup_join, union_all
-from coursetrail.operators.ranking import first_per_key
+from coursetrail.operators.joins import lookup_join, union_all
 from coursetrail.storage.scratch import discard, materialize, materialize_counted
 
 _SIGNED = (
     "node bigint, doc_id bigint, text_hash bigint, n_bytes int, n_shingles bigint,"
     " digest array<bigint>, signature array<bigint>, sketch array<bigint>"
 )
-# A cell is named after its first document, and only that one has the ``size`` and the ``lists``.
-_CELLS = pa.schema(
-    dict.fromkeys(["node", "doc_id", "block", "cell", "size"], pa.int64())
-    | {"lists": pa.list_(pa.int64())}
-)
-_ID_ROW_BYTES = 32
-_EVIDENCE_ROW_BYTES = 1024
-_POSTINGS_PER_BATCH = 1 << 15
 
 
 def near_duplicates(
@@ -80,9 +54,9 @@ def near_duplicates(
         )
         signed = materialize(numbered.mapInArrow(partial(_sign, minhash), _SIGNED))
         distinct, copy_links = _collapse_equal_sets(signed)
-        members = _list_members(distinct, minhash, crowded_list)
-        evidence = _in_blocks(members, distinct, texts, block_bytes)
-        links = union_all([copy_links, *_links(evidence, minhash)])
+        members = list_members(distinct, minhash, crowded_list)
+        evidence = in_blocks(members, distinct, texts, block_bytes)
+        links = union_all([copy_links, *confirmed_links(evidence, minhash)])
         discard(members, evidence)
         components = connected_components(links).toDF("doc_id", "component")
     return (
@@ -104,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         .count()
         .where("NOT kept OR count > 1")
     )
-    exceptions = broadcast_if_small(exceptions, number * _ID_ROW_BYTES)
+    exceptions = broadcast_ids(exceptions, number)
     rows = docs.selectExpr("doc_id", "text", "struct(*) AS doc")
     ordinary = rows.join(exceptions, "doc_id", "left_anti")
     repeated = rows.join(exceptions.where("kept"), "doc_id", "left_semi")
@@ -137,196 +111,5 @@ def _collapse_equal_sets(signed: DataFrame) -> tuple[DataFrame, DataFrame]:
         .where("node <> first.node")
         .selectExpr("node", "first.doc_id AS low", "doc_id AS high")
     )
-    distinct = usable.join(broadcast_if_small(copies, number * _ID_ROW_BYTES), "node", "left_anti")
+    distinct = usable.join(broadcast_ids(copies, number), "node", "left_anti")
     return distinct, copies.where("low < high").select("low", "high")
-
-
-def _prefixes(distinct: DataFrame, min_matches: int) -> DataFrame:
-    """Each ``node`` that collides often enough, with the shortest ``lists`` that it shares."""
-    postings = distinct.selectExpr("node", "explode(signature) AS list")
-    lengths = postings.groupBy("list").count().where("count > 1")
-    shared = named(shared="sort_array(collect_list((count, list)))", collisions="count(*)")
-    return (
-        lookup_join(postings, lengths, ["list"])
-        .repartition("node")
-        .groupBy("node")
-        .agg(*shared)
-        .where(F.col("collisions") >= min_matches)
-        .selectExpr("node", f"slice(shared.list, 1, collisions - {min_matches - 1}) AS lists")
-    )
-
-
-def _list_members(distinct: DataFrame, minhash: MinHash, crowded_list: int) -> DataFrame:
-    """Each ``node`` that may have a partner, those ``lists``, and the least node in any of them."""
-    sketched = distinct.select("node", "sketch")
-    prefixes = materialize(_prefixes(distinct, minhash.min_matches).join(sketched, "node"))
-    postings = prefixes.selectExpr("explode(lists) AS list", "node", "sketch")
-    lists = postings.groupBy("list").agg(*named(n="count(*)", leader="min(node)"))
-    crowded, number = materialize_counted(lists.where(F.col("n") > crowded_list))
-    crowded = broadcast_if_small(crowded, number * _ID_ROW_BYTES)
-    merged = grouped_by(postings.join(crowded, "list", "left_anti"), "list").mapInArrow(
-        partial(_merge_lists, minhash), "list bigint, node bigint, leader bigint"
-    )
-    members = materialize(
-        merged.union(postings.join(crowded, "list").select(merged.columns))
-        .groupBy("node")
-        .agg(*named(lists="collect_set(list)", leader="min(leader)", centrality="count(*)"))
-    )
-    discard(prefixes)
-    return members
-
-
-def _merge_lists(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the postings whose sketch allows enough collisions with another in the same list.
-
-    What is left of a list is named after its members, so that the many lists in which the same
-    documents meet become one.
-    """
-    allowed = minhash.coordinates - minhash.min_matches
-    for batch in whole_groups(batches, "list", _POSTINGS_PER_BATCH):
-        sketch = batch["sketch"].flatten().to_numpy().view(np.uint64).reshape(len(batch), -1)
-        bounds = np.append(run_starts(batch["list"].to_numpy()), len(batch))
-        lengths = np.diff(bounds)
-        length, end = np.repeat(lengths, lengths), np.repeat(bounds[1:], lengths)
-        partnered, searching = np.zeros(len(batch), bool), np.flatnonzero(length > 1)
-        for distance in count(1):
-            if not len(searching):
-                break
-            other = searching + distance
-            other -= length[searching] * (other >= end[searching])
-            close = sketch_differences(sketch.take(searching, 0), sketch.take(other, 0)) <= allowed
-            partnered[searching[close]] = True
-            searching = searching[~close & (length[searching] > distance + 1)]
-        nodes = batch["node"].to_numpy()
-        names = sums_between(scramble(nodes) * partnered, bounds).view(np.int64)
-        leaders = np.minimum.reduceat(np.where(partnered, nodes, nodes.max()), bounds[:-1])
-        merged = {"list": names.repeat(lengths), "node": nodes, "leader": leaders.repeat(lengths)}
-        yield pa.record_batch(merged).filter(partnered)
-
-
-def _in_blocks(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, block_bytes: int
-) -> DataFrame:
-    """The members with their signature and text, and a ``block`` among those of their leader."""
-    described, keys = members.join(distinct, "node"), ["doc_id", "text_hash"]
-    needed = named(blocks=f"ceil(sum(n_bytes + {_EVIDENCE_ROW_BYTES}L) / {block_bytes})")
-    block = "xxhash64(leader, pmod(xxhash64(node), blocks)) AS block"
-    dealt = lookup_join(described, described.groupBy("leader").agg(*needed), ["leader"])
-    placed, number = materialize_counted(
-        dealt.selectExpr("node", *keys, "signature", "lists", "centrality", block)
-    )
-    wanted = broadcast_if_small(placed.select(keys), number * _ID_ROW_BYTES)
-    evidence = materialize(placed.join(texts.join(wanted, keys, "left_semi").distinct(), keys))
-    discard(placed)
-    return evidence
-
-
-def _links(evidence: DataFrame, minhash: MinHash) -> Iterator[DataFrame]:
-    """Stored links ``low, high`` that connect whatever the similar pairs in the lists connect."""
-    blocks = grouped_by(evidence, "block", F.desc("centrality"), "node")
-    cells = materialize(blocks.mapInArrow(partial(_grow_cells, minhash), from_arrow_schema(_CELLS)))
-    yield _as_links(cells, "doc_id", "cell")
-
-    listed = cells.selectExpr("explode(lists) AS list", "node", "block", "cell", "size")
-    spread = listed.groupBy("list").agg(*named(spans="min(block) < max(block)")).where("spans")
-    present, number = materialize_counted(lookup_join(listed, spread, ["list"], "left_semi"))
-    if not number:
-        return
-    stops = present.selectExpr("list", "block AS stop").distinct()
-    envoys = first_per_key(present, ["list"], [F.desc("size"), "node"])
-    trips = lookup_join(stops, envoys, ["list"]).where("stop <> block").select("node", "stop")
-    links = _visit(trips.distinct(), cells.withColumn("component", cells.cell), evidence, minhash)
-    components = connected_components(links).toDF("cell", "joined")
-    yield _as_links(components, "cell", "joined")
-
-    def with_component(rows: DataFrame) -> DataFrame:
-        joined = lookup_join(rows, components, ["cell"], "left")
-        return joined.withColumn("component", F.coalesce("joined", "cell"))
-
-    present = with_component(present)
-    sizes = present.groupBy("list", "component").agg(*named(total="sum(size)"))
-    largest = first_per_key(sizes, ["list"], [F.desc("total"), "component"])
-    routes = (
-        lookup_join(present, largest, ["list", "component"], "left_anti")
-        .transform(lookup_join, stops, ["list"])
-        .where("stop <> block")
-        .select("block", "cell", "stop")
-        .distinct()
-    )
-    trips = cells.join(routes, ["block", "cell"]).select("node", "stop")
-    yield _visit(trips, with_component(cells), evidence, minhash)
-
-
-def _visit(trips: DataFrame, labels: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
-    """Compare each ``node`` with the block at its ``stop``, and link their components."""
-    trips, number = materialize_counted(trips)
-    if not number:
-        return _as_links(trips, "node", "stop")
-    own = evidence.select("node", "block", "signature", "text")
-    visited = trips.selectExpr("stop AS block").distinct()
-    hosts = own.join(broadcast_if_small(visited, number * _ID_ROW_BYTES), "block", "left_semi")
-    guests = own.join(broadcast_if_small(trips, number * _ID_ROW_BYTES), "node")
-    meeting = (
-        union_all([hosts, guests.withColumn("block", F.col("stop"))])
-        .join(labels.select("node", "component"), "node")
-        .selectExpr("block", "stop IS NOT NULL AS is_guest", "component", "signature", "text")
-    )
-    found = grouped_by(meeting, "block", "is_guest").mapInArrow(
-        partial(_host_guests, minhash), "guest bigint, host bigint"
-    )
-    return materialize(_as_links(found, "guest", "host").distinct())
-
-
-def _as_links(rows: DataFrame, one: str, other: str) -> DataFrame:
-    ends = named(low=f"least({one}, {other})", high=f"greatest({one}, {other})")
-    return rows.select(*ends).where("low < high")
-
-
-def _grow_cells(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "block", SLICE_BYTES, "text"):
-        comparison = _comparison(minhash, batch)
-        rows = batch.select(["node", "doc_id", "block", "lists"]).to_pylist()
-        for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
-            unreached = np.arange(start, stop)
-            while len(unreached):
-                cell, unreached = [unreached[0]], unreached[1:]
-                for member in cell:
-                    if len(unreached) and len(found := comparison.similar(member, unreached)):
-                        cell += found.tolist()
-                        unreached = np.setdiff1d(unreached, found, assume_unique=True)
-                first, lists = rows[cell[0]], set()
-                for member in cell:
-                    rows[member]["cell"] = first["doc_id"]
-                    lists.update(rows[member].pop("lists"))
-                first.update(size=len(cell), lists=list(lists))
-        yield pa.RecordBatch.from_pylist(rows, _CELLS)
-
-
-def _host_guests(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A block's own documents come first and are held; its guests, however many, stream past."""
-    hosts: list[pa.RecordBatch] = []
-    for batch in small_batches(batches, max_bytes=4 << 20):
-        for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
-            if hosts and hosts[0]["block"][0] != batch["block"][start]:
-                hosts = []
-            first_guest = stop - batch["is_guest"][start:stop].true_count
-            if start < first_guest:
-                hosts.append(batch[start:first_guest])
-            if first_guest < stop:
-                yield _meet(minhash, pa.concat_batches([*hosts, batch[first_guest:stop]]))
-
-
-def _meet(minhash: MinHash, rows: pa.RecordBatch) -> pa.RecordBatch:
-    comparison, components = _comparison(minhash, rows), rows["component"].to_numpy()
-    hosts, linked = components[: rows["is_guest"].false_count], {}
-    for guest in range(len(hosts), len(rows)):
-        known = linked.setdefault(components[guest], {components[guest]})
-        strangers = np.flatnonzero(~np.isin(hosts, list(known)))
-        known.update(hosts[comparison.similar(guest, strangers)])
-    pairs = np.array([(guest, host) for guest, known in linked.items() for host in known])
-    return pa.record_batch({"guest": pairs[:, 0], "host": pairs[:, 1]})
-
-
-def _comparison(minhash: MinHash, batch: pa.RecordBatch) -> Comparison:
-    signatures = batch["signature"].flatten().to_numpy().reshape(len(batch), -1)
-    return Comparison(minhash, batch["text"], signatures)
