@@ -91,71 +91,63 @@ INSTRUCT = ChatTemplate(
 )
 
 
-def format_turns(
-    turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = 1024
-) -> DataFrame:
-    """Each turn of ``conv_id, turn, role, text`` as a row of its own, checked and formatted.
+def format_conversations(turns: DataFrame, template: ChatTemplate = INSTRUCT) -> DataFrame:
+    """Rows of ``conv_id, turn, role, text`` as one training example per conversation.
 
-    The result has ``conv_id``, the turn's ``position`` from 0, its ``role``, the machine's
-    ``state`` after it, and its ``segments`` of ``text, loss``. The state is null from the first
-    turn that the template doesn't allow; such turns are formatted like all others.
+    The result has ``conv_id``, the ``segments`` of ``text, loss``, their joined text as
+    ``formatted``, the position from 0 of the ``first_error`` in the order of roles or else null,
+    and whether the conversation is ``complete``. Turns out of order are formatted like all others.
 
     Turns are ordered by ``turn`` with nulls last, then by role and text. A null role or text is
     empty, a repeated row is a further turn, and rows without ``conv_id`` form one conversation.
-
-    A conversation of any length is spread over tasks in blocks of ``block_turns`` turn numbers. The
-    machine first runs through each block from every state; chaining those outcomes gives the state
-    in which each block is really entered.
+    The text is shuffled once. Use :func:`format_turns` where a conversation may outgrow a row.
     """
     machine = _Machine(template)
-    rows = turns.selectExpr(
-        "conv_id",
-        f"ifnull(turn DIV {block_turns}, {2**63 - 1}) AS block",
-        "turn IS NULL AS unnumbered",
-        "turn",
-        "ifnull(string(role), '') AS role",
-        "ifnull(string(text), '') AS text",
-    )
-    blocks = rows.groupBy("conv_id", "block")
-    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
-    entries = _block_entries(blocks, machine).toDF("entry_id", "entry_block", "before", "entry")
-    located = blocks.agg(in_order.alias("turns")).join(
-        entries, F.expr("conv_id <=> entry_id AND block = entry_block")
+    segments = F.transform("turns", lambda turn: _segments(turn["role"], turn["text"], template))
+    examples = (
+        _normalised(turns)
+        .groupBy("conv_id")
+        .agg(_in_order("text").alias("turns"))
+        .withColumns({"segments": F.flatten(segments), "run": machine.run(F.col("turns.role"))})
     )
-    steps = located.withColumn("states", machine.trace(F.col("entry"), F.col("turns.role")))
-    return steps.select(
-        "conv_id", "before", F.posexplode(F.arrays_zip("turns", "states")).alias("index", "step")
-    ).select(
+    complete = machine.name(F.col("run.state")).isin(*template.accepting).eqNullSafe(True)
+    return examples.select(
         "conv_id",
-        F.expr("before + index AS position"),
-        "step.turns.role",
-        machine.name(F.col("step.states")).alias("state"),
-        _segments(F.col("step.turns.role"), F.col("step.turns.text"), template).alias("segments"),
+        "segments",
+        F.array_join("segments.text", "").alias("formatted"),
+        F.expr("if(run.state IS NULL, run.allowed, NULL) AS first_error"),
+        complete.alias("complete"),
     )
 
 
-def format_conversations(
+def format_turns(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, block_turns: int = 1024
 ) -> DataFrame:
-    """The turns of :func:`format_turns` put together, as one training example per conversation.
+    """Like :func:`format_conversations`, with a row for each turn, for conversations of any length.
+
+    The result has ``conv_id``, the turn's ``position`` from 0, its ``role``, the machine's
+    ``state`` after it, and its ``segments``. The state is null from the first error on.
 
-    The result has ``conv_id``, ``segments``, their joined text as ``formatted``, the position of
-    the ``first_error`` in the order of roles or else null, and whether the conversation is
-    ``complete``. Use :func:`format_turns` where a conversation may be too large for one row.
+    A conversation is spread over tasks in blocks of ``block_turns`` turn numbers. The machine first
+    runs through each block from every state; chaining those outcomes gives the state in which each
+    block is really entered.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("position", "segments")))
-    last_state = F.max(F.struct("position", "state"))["state"]
-    examples = (
-        format_turns(turns, template, block_turns)
-        .groupBy("conv_id")
-        .agg(
-            F.flatten(in_order["segments"]).alias("segments"),
-            F.min(F.when(F.isnull("state"), F.col("position"))).alias("first_error"),
-            last_state.isin(*template.accepting).eqNullSafe(True).alias("complete"),
-        )
+    machine = _Machine(template)
+    place = f"struct(conv_id, ifnull(turn DIV {block_turns}, {2**63 - 1}) AS block) AS place"
+    blocks = _normalised(turns).groupBy(F.expr(place))
+    steps = (
+        blocks.agg(_in_order("text").alias("turns"))
+        .join(_block_entries(blocks, machine), "place")
+        .withColumn("states", machine.trace(F.col("entry"), F.col("turns.role")))
+        .select("*", F.posexplode(F.arrays_zip("turns", "states")).alias("index", "step"))
+    )
+    return steps.select(
+        "place.conv_id",
+        F.expr("before + index AS position"),
+        "step.turns.role",
+        machine.name(F.col("step.states")).alias("state"),
+        _segments(F.col("step.turns.role"), F.col("step.turns.text"), template).alias("segments"),
     )
-    formatted = F.array_join("segments.text", "").alias("formatted")
-    return examples.select("conv_id", "segments", formatted, "first_error", "complete")
 
 
 def read_turns(formatted: Column, template: ChatTemplate = INSTRUCT) -> Column:
@@ -207,6 +199,17 @@ class _Machine:
         line = F.array_position(F.lit(self._roles).cast("array<string>"), role).cast("int")
         return F.get(F.lit(self._table).cast("array<int>"), line * len(self.states) + state)
 
+    def run(self, roles: Column) -> Column:
+        """The ``state`` after a whole conversation, and how many turns were ``allowed``."""
+
+        def advance(so_far: Column, role: Column) -> Column:
+            state = self.step(so_far["state"], role)
+            allowed = so_far["allowed"] + state.isNotNull().cast("int")
+            return F.struct(state.alias("state"), allowed.alias("allowed"))
+
+        start = F.expr("CAST((0, 0) AS struct<state int, allowed bigint>)")
+        return F.aggregate(roles, start, advance)
+
     def outcomes(self, roles: Column) -> Column:
         """For each state, the state that a series of turns leads to from there."""
         return F.transform(
@@ -228,14 +231,25 @@ class _Machine:
         return F.get(F.lit(self.states), state)
 
 
+def _normalised(turns: DataFrame) -> DataFrame:
+    return turns.selectExpr(
+        "conv_id", "turn", "ifnull(string(role), '') AS role", "ifnull(string(text), '') AS text"
+    )
+
+
+def _in_order(*extra: str) -> Column:
+    """An aggregate: the turns in their order, each with its role and some further columns."""
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    return F.sort_array(F.collect_list(F.struct(unnumbered, "turn", "role", *extra)))
+
+
 def _block_entries(blocks: GroupedData, machine: _Machine) -> DataFrame:
-    """Each ``conv_id, block`` with the turns ``before`` it and the state of ``entry``.
+    """Each block's ``place`` with the turns ``before`` it and the state of ``entry``.
 
     Only one small summary per block, and no text, is gathered for a conversation.
     """
-    roles = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role")))["role"]
-    summaries = blocks.agg(F.count("*").alias("size"), roles.alias("roles"))
-    summary = F.struct("block", "size", machine.outcomes(F.col("roles")).alias("outcomes"))
+    summaries = blocks.agg(F.count("*").alias("size"), _in_order()["role"].alias("roles"))
+    summary = F.struct("place.block", "size", machine.outcomes(F.col("roles")).alias("outcomes"))
 
     def enter_next(entries: Column, block: Column) -> Column:
         last = F.element_at(entries, -1)
@@ -244,12 +258,12 @@ def _block_entries(blocks: GroupedData, machine: _Machine) -> DataFrame:
 
     first = F.expr("CAST(array((0, 0)) AS array<struct<before bigint, entry int>>)")
     return (
-        summaries.groupBy("conv_id")
+        summaries.groupBy("place.conv_id")
         .agg(F.sort_array(F.collect_list(summary)).alias("blocks"))
         .withColumn("entries", F.aggregate("blocks", first, enter_next))
         .select("conv_id", F.inline(F.arrays_zip("blocks", "entries")))
         .where("blocks IS NOT NULL")
-        .select("conv_id", "blocks.block", "entries.before", "entries.entry")
+        .selectExpr("struct(conv_id, blocks.block) AS place", "entries.before", "entries.entry")
     )
 
 

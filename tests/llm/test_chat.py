@@ -80,6 +80,11 @@ def test_nulls_ties_and_repeated_rows(spark):
             (3, "[INST]open[/INST]", None, False),
         ]
     )
+    by_turn = format_turns(turns(spark, rows)).where("conv_id IS NULL OR conv_id = 1")
+    assert bag(by_turn.selectExpr("conv_id", "position", "state", "segments[1].text")) == bag(
+        [(None, 0, "asked", "a"), (None, 1, "answered", "b")]
+        + [(1, 0, "asked", "x"), (1, 1, None, "x"), (1, 2, None, "y")]
+    )
 
 
 def test_a_template_of_ones_own(spark):
