@@ -67,9 +67,18 @@ def fit_network(
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
-    """The divisor of the logits that gives the labels the greatest likelihood."""
+    """The divisor of the logits that gives the labels the greatest likelihood.
+
+    Each label is doubted by one part in its number of rows plus two (Platt, 1999), so that a few
+    rows without an error don't make the network certain.
+    """
     margins = np.where(labels == 1, logits, -logits)
-    return float(min(_TEMPERATURES, key=lambda value: np.logaddexp(0, -margins / value).sum()))
+    doubt = 1 / (np.where(labels == 1, labels.sum(), len(labels) - labels.sum()) + 2)
+
+    def loss(temperature: float) -> float:
+        return (np.logaddexp(0, -margins / temperature) + doubt * margins / temperature).sum()
+
+    return float(min(_TEMPERATURES, key=loss))
 
 
 def _fit_weights(
