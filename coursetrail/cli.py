@@ -130,8 +130,8 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if not audit.progress_table(spark, arguments.root).version:
         raise FileNotFoundError(f"Nothing has been delivered under {arguments.root}")
-    verdicts = audit.verify_exports(spark, arguments.root).select("status", "folder", "kind")
-    return verdicts.orderBy(verdicts.status == "intact", "folder", "kind")
+    findings = audit.verify_exports(spark, arguments.root).select("status", "folder", "kind")
+    return findings.orderBy(findings.status == "intact", "folder", "kind")
 
 
 def _expirable(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -210,7 +210,7 @@ def test_each_single_audit_has_its_own_row_and_leaves_no_copies(spark, school, r
     assert ["ben-activity" in path for path in opened if "/folders/" in path] == [True]
 
 
-def test_verifying_finds_every_kind_of_damage(spark, school, root):
+def test_verifying_finds_every_kind_of_damage(spark, school, root, capsys):
     run_audit(school, school.audit_requests, str(root), AuditOptions(rows_per_part=3))
     record = progress_table(spark, str(root)).read().where("folder = 'ana'")
     assert mapping(record, "kind", "parts") == {"activity": 2, "submissions": 1, "summary": 3}
@@ -221,8 +221,8 @@ def test_verifying_finds_every_kind_of_damage(spark, school, root):
     for name, kind in (("ana", "submissions"), ("ana", "summary")):
         part_files(root, name, kind)[0].unlink()
     (root / "folders/folder=ben/note.txt").write_text("foreign")
-    verdicts = verify_exports(spark, str(root)).collect()
-    assert sorted(row[:5] for row in verdicts) == [
+    findings = verify_exports(spark, str(root)).collect()
+    assert sorted(row[:5] for row in findings) == [
         ("ana", "activity", 1, 4, "altered"),
         ("ana", "submissions", 1, 1, "missing"),
         ("ana", "summary", 1, 8, "altered"),
@@ -231,7 +231,10 @@ def test_verifying_finds_every_kind_of_damage(spark, school, root):
         ("ben", "submissions", 2, 0, "intact"),
         ("ben", "summary", 2, 1, "intact"),
     ]
-    assert all((row[5] == row[6]) == (row.status == "intact") for row in verdicts)
+    assert all((row[5] == row[6]) == (row.status == "intact") for row in findings)
+    cli.main(["verify", str(root)], spark)
+    shown = capsys.readouterr().out
+    assert shown.index("unexpected") < shown.index("intact")
 
 
 def made_up_provider(ip):

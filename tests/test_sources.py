@@ -1,6 +1,7 @@
 """Loading source tables from files, raw logs and a database."""
 
 import json
+import re
 import uuid
 from datetime import datetime
 
@@ -63,7 +64,7 @@ def test_a_table_that_was_not_given_is_named(spark):
         Tables(courses=spark.range(1))["web_logs"]
 
 
-def test_a_snapshot_takes_over_only_when_it_is_complete(spark, tmp_path):
+def test_a_snapshot_takes_over_only_when_it_is_complete(spark, tmp_path, capsys):
     root = str(tmp_path / "snapshots")
     school = small_school(spark, tmp_path / "tables")
     with pytest.raises(FileNotFoundError):
@@ -76,6 +77,8 @@ def test_a_snapshot_takes_over_only_when_it_is_complete(spark, tmp_path):
     assert open_snapshot(spark, root).courses.first().name == "Biology"
     assert write_snapshot(spark, renamed, root).courses.first().name == "Botany"
     assert first.courses.first().name == "Biology"
+    cli.main(["expirable", root], spark)
+    assert re.findall("/v0*([0-9]+)-full", capsys.readouterr().out) == ["1"]
 
 
 def test_every_row_comes_out_of_the_database_exactly_once(spark, derby):
