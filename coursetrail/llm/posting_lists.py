@@ -21,7 +21,6 @@ from coursetrail.llm.arrays import run_starts, sums_between, whole_groups
 from coursetrail.llm.frames import broadcast_ids, grouped_by
 from coursetrail.llm.hashing import scramble
 from coursetrail.llm.minhash import MinHash, sketch_differences
-from coursetrail.operators.joins import lookup_join
 from coursetrail.storage.scratch import discard, materialize, materialize_counted
 
 _POSTINGS_PER_BATCH = 1 << 15
@@ -50,10 +49,10 @@ def list_members(distinct: DataFrame, minhash: MinHash, crowded_list: int) -> Da
 def _prefixes(distinct: DataFrame, min_matches: int) -> DataFrame:
     """Each ``node`` that collides often enough, with the shortest ``lists`` that it shares."""
     postings = distinct.selectExpr("node", "explode(signature) AS list")
-    lengths = postings.groupBy("list").count().where("count > 1")
+    lengths = materialize(postings.groupBy("list").count().where("count > 1"))
     shared = named(shared="sort_array(collect_list((count, list)))", collisions="count(*)")
     return (
-        lookup_join(postings, lengths, ["list"])
+        postings.join(lengths, "list")
         .repartition("node")
         .groupBy("node")
         .agg(*shared)
