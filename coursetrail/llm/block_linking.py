@@ -4,7 +4,8 @@ Documents that meet in lists are gathered in blocks of bounded size. A task grow
 block, its components, comparing a document only with those not yet reached. Where a list spans
 blocks, one document of its largest cell visits the others, which joins up a large group of near
 copies. Then all that are still outside the list's largest component do so too, and so no link
-between components is lost.
+between components is lost. Where those would be many, as with texts made from one template, the
+ones with too many shingles of their own to be like any other stay at home.
 """
 
 from collections.abc import Iterator
@@ -28,10 +29,12 @@ from coursetrail.storage.scratch import discard, materialize, materialize_counte
 
 # A cell is named after its first document, and only that one has the ``size`` and the ``lists``.
 _CELLS = pa.schema(
-    dict.fromkeys(["node", "doc_id", "block", "cell", "size"], pa.int64())
+    dict.fromkeys(["node", "doc_id", "n_shingles", "block", "cell", "size"], pa.int64())
     | {"lists": pa.list_(pa.int64())}
 )
+_CELL = ["block", "cell"]
 _EVIDENCE_ROW_BYTES = 1024
+_CHEAP_VISITS_PER_DOCUMENT = 2
 
 
 def in_blocks(
@@ -43,7 +46,7 @@ def in_blocks(
     block = "xxhash64(leader, pmod(xxhash64(node), blocks)) AS block"
     dealt = lookup_join(described, described.groupBy("leader").agg(*needed), ["leader"])
     placed, number = materialize_counted(
-        dealt.selectExpr("node", *keys, "signature", "lists", "centrality", block)
+        dealt.selectExpr("node", *keys, "n_shingles", "signature", "lists", "centrality", block)
     )
     wanted = broadcast_ids(placed.select(keys), number)
     evidence = materialize(placed.join(texts.join(wanted, keys, "left_semi").distinct(), keys))
@@ -73,20 +76,68 @@ def confirmed_links(evidence: DataFrame, minhash: MinHash) -> Iterator[DataFrame
         joined = lookup_join(rows, components, ["cell"], "left")
         return joined.withColumn("component", F.coalesce("joined", "cell"))
 
-    present = with_component(present)
-    sizes = present.groupBy("list", "component").agg(*named(total="sum(size)"))
+    labelled = with_component(present)
+    sizes = labelled.groupBy("list", "component").agg(*named(total="sum(size)"))
     largest = first_per_key(sizes, ["list"], [F.desc("total"), "component"])
-    routes = (
-        lookup_join(present, largest, ["list", "component"], "left_anti")
-        .transform(lookup_join, stops, ["list"])
-        .where("stop <> block")
-        .select("block", "cell", "stop")
-        .distinct()
-    )
-    trips = cells.join(routes, ["block", "cell"]).select("node", "stop")
+    outsiders = lookup_join(labelled, largest, ["list", "component"], "left_anti")
+    hopeful = _with_a_chance(materialize(outsiders), present, cells, evidence, minhash)
+    routes = lookup_join(hopeful, stops, ["list"]).where("stop <> block").select(*_CELL, "stop")
+    trips = cells.join(routes.distinct(), _CELL).select("node", "stop")
     yield _visit(trips, with_component(cells), evidence, minhash)
 
 
+def _with_a_chance(
+    outsiders: DataFrame,
+    present: DataFrame,
+    cells: DataFrame,
+    evidence: DataFrame,
+    minhash: MinHash,
+) -> DataFrame:
+    """In lists where visits would be costly, drop the cells that cannot have a further link.
+
+    A shingle that no other document of those lists holds is in no intersection. That bounds the
+    size of a set that could be similar, and the list may have none so small.
+    """
+    visiting = outsiders.groupBy("list").agg(*named(guests="sum(size)"))
+    costly, number = materialize_counted(
+        present.groupBy("list")
+        .agg(*named(total="sum(size)", stops="count(DISTINCT block) - 1"))
+        .join(visiting, "list")
+        .where(f"guests * stops > {_CHEAP_VISITS_PER_DOCUMENT} * total")
+    )
+    if not number:
+        return outsiders
+    concerned = present.join(costly, "list", "left_semi")
+    members = cells.join(concerned, _CELL, "left_semi")
+    unshared = (
+        evidence.join(members, "node", "left_semi")
+        .select("node", "text")
+        .mapInArrow(partial(_holders, minhash), "shingle bigint, node bigint, n bigint")
+        .groupBy("shingle")
+        .agg(*named(node="min(node)", holders="sum(n)"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+    )
+    reach = f"(n_shingles - ifnull(count, 0)) * {100 + minhash.percent} DIV {minhash.percent}"
+    bounds = materialize(
+        members.join(unshared, "node", "left")
+        .groupBy(_CELL)
+        .agg(*named(smallest="min(n_shingles)", largest_partner=f"max({reach} - n_shingles)"))
+    )
+    smallest = concerned.join(bounds, _CELL).groupBy("list").agg(*named(least="min(smallest)"))
+    judged = lookup_join(outsiders.join(bounds, _CELL, "left"), smallest, ["list"], "left")
+    return judged.where("least IS NULL OR least <= largest_partner")
+
+
+def _holders(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        shingles, bounds = minhash.shingle_sets(batch["text"])
+        distinct, first, counts = np.unique(shingles, return_index=True, return_counts=True)
+        nodes = batch["node"].to_numpy().repeat(np.diff(bounds))[first]
+        yield pa.record_batch({"shingle": distinct.view(np.int64), "node": nodes, "n": counts})
+
+
 def _visit(trips: DataFrame, labels: DataFrame, evidence: DataFrame, minhash: MinHash) -> DataFrame:
     """Compare each ``node`` with the block at its ``stop``, and link their components."""
     trips, number = materialize_counted(trips)
@@ -115,7 +166,7 @@ def _as_links(rows: DataFrame, one: str, other: str) -> DataFrame:
 def _grow_cells(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "block", SLICE_BYTES, "text"):
         comparison = _comparison(minhash, batch)
-        rows = batch.select(["node", "doc_id", "block", "lists"]).to_pylist()
+        rows = batch.select(["node", "doc_id", "n_shingles", "block", "lists"]).to_pylist()
         for start, stop in pairwise([*run_starts(batch["block"].to_numpy()), len(batch)]):
             unreached = np.arange(start, stop)
             while len(unreached):

@@ -90,18 +90,24 @@ class Comparison:
         self._signatures = signatures
         self._shingles, self._bounds = minhash.exact_sets(texts)
         self._sizes = np.diff(self._bounds)
-        self._held = np.zeros(self._shingles.max(initial=0) + 1, np.int32)
+        holders = np.bincount(self._shingles)
+        self._shared = sums_between((holders[self._shingles] > 1).astype(np.int64), self._bounds)
+        self._held = np.zeros(len(holders), np.int32)
 
     def similar(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others that reach the match threshold, and ``percent`` on the full sets."""
+        others = self._reaching(one, others, np.minimum(self._shared[others], self._shared[one]))
         collisions = np.count_nonzero(self._signatures[others] == self._signatures[one], axis=1)
         others = others[collisions >= self._min_matches]
         own, sizes = self._shingles[self._bounds[one] : self._bounds[one + 1]], self._sizes[others]
         self._held[own] = 1
         held = self._held[self._shingles[ranges(self._bounds[others], sizes)]]
         self._held[own] = 0
-        common = sums_between(held, bounds_of(sizes)).astype(np.int64)
-        return others[100 * common >= self._percent * (len(own) + sizes - common)]
+        return self._reaching(one, others, sums_between(held, bounds_of(sizes)).astype(np.int64))
+
+    def _reaching(self, one: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
+        unions = self._sizes[one] + self._sizes[others] - common
+        return others[100 * common >= self._percent * unions]
 
 
 def _distinct(shingles: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
