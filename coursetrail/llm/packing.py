@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, batched
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +37,7 @@ SEQUENCES = pa.schema(
     }
 )
 _MAX_POOL_DOCUMENTS = 1 << 17
+_TOKENS_PER_BATCH = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -158,7 +159,10 @@ def _pack(
     )
     for pool in _pools(documents, options.matrix_tokens * options.interleave):
         for turn in range(min(options.interleave, len(pool))):
-            yield _matrix(pool[turn :: options.interleave], options.length, end_id, dtype)
+            rows = _matrix(pool[turn :: options.interleave], options.length, end_id, dtype)
+            for some in batched(rows, max(1, _TOKENS_PER_BATCH // options.length)):
+                yield pa.RecordBatch.from_pylist(list(some), SEQUENCES)
+        pool.clear()
 
 
 def _pools(documents: Iterator[_Document], tokens: int) -> Iterator[list[_Document]]:
@@ -171,30 +175,27 @@ def _pools(documents: Iterator[_Document], tokens: int) -> Iterator[list[_Docume
     yield pool
 
 
-def _matrix(documents: list[_Document], length: int, pad_id: int, dtype: str) -> pa.RecordBatch:
+def _matrix(documents: list[_Document], length: int, pad_id: int, dtype: str) -> Iterator[dict]:
     segments = [
         (number, offset, document.ids[offset : offset + length])
         for number, document in enumerate(documents)
         for offset in range(0, len(document.ids), length)
     ]
-    counting, rows = np.arange(length, dtype=dtype), []
-    for placed in best_fit_decreasing([len(ids) for _, _, ids in segments], length):
+    counting, sizes = np.arange(length, dtype=dtype), [len(ids) for _, _, ids in segments]
+    for row, placed in enumerate(best_fit_decreasing(sizes, length)):
         numbers, offsets, parts = zip(*(segments[index] for index in placed), strict=True)
         bounds = list(accumulate(map(len, parts), initial=0))
         padding = np.zeros(length - bounds[-1], dtype)
         positions = [counting[: len(part)] for part in parts]
-        rows.append(
-            {
-                "matrix_id": documents[0].row_id,
-                "row": len(rows),
-                "n_tokens": bounds[-1],
-                "doc_ids": [documents[number].doc_id for number in numbers],
-                "doc_numbers": numbers,
-                "doc_offsets": offsets,
-                "cu_seqlens": bounds,
-                "dtype": dtype,
-                "input_ids": b"".join([*parts, np.full_like(padding, pad_id)]),
-                "position_ids": b"".join([*positions, padding]),
-            }
-        )
-    return pa.RecordBatch.from_pylist(rows, SEQUENCES)
+        yield {
+            "matrix_id": documents[0].row_id,
+            "row": row,
+            "n_tokens": bounds[-1],
+            "doc_ids": [documents[number].doc_id for number in numbers],
+            "doc_numbers": numbers,
+            "doc_offsets": offsets,
+            "cu_seqlens": bounds,
+            "dtype": dtype,
+            "input_ids": b"".join([*parts, np.full_like(padding, pad_id)]),
+            "position_ids": b"".join([*positions, padding]),
+        }
