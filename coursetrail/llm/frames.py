@@ -35,6 +35,16 @@ def grouped_by(rows: DataFrame, key: str, *order: ColumnOrName) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, *order)
 
 
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+    """From now on, hand no more than about ``max_bytes`` to a Python worker at a time.
+
+    By default a batch of texts may reach 64 MB, of which each task holds several copies outside the
+    heap. The setting is read when a result is computed, so it has to stay in the session.
+    """
+    if not 0 < spark._jconf.arrowMaxBytesPerBatch() <= max_bytes:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete each job's shuffle files as soon as the job ends.
