@@ -3,12 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus tables. All but the last return rows of ``docs`` unchanged,
 with any further columns. An empty table stays empty; the operators say what becomes of nulls, blank
-texts and repeated rows.
+texts and repeated rows. Stages that run Python lower the session's Arrow batch size to save memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.llm.decontamination import drop_contaminated
+from coursetrail.llm.frames import limit_arrow_batches
 from coursetrail.llm.language import keep_identified, train_language_model
 from coursetrail.llm.mixing import MixOptions, cyclic_weights, mix_sources
 from coursetrail.llm.near_duplicates import drop_near_duplicates
@@ -22,16 +23,19 @@ MAX_REPEATS = 3
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, and those in which no language has half of the words."""
+    limit_arrow_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that share ten consecutive words with an item of the benchmark."""
+    limit_arrow_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -43,6 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack the mix, with the repeats of a document in different matrices."""
+    limit_arrow_batches(spark)
     return pack_documents(docs, Tokenizer.load(), PackOptions(interleave=MAX_REPEATS))
 
 
