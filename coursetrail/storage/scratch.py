@@ -7,7 +7,7 @@ Tables that back a returned DataFrame stay there until the folder's retention po
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -66,16 +66,24 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+def discarding_intermediates(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the tables that :func:`materialize` wrote inside the block, and nothing else.
 
-    For work whose results are stored elsewhere. No DataFrame made in the block may outlive it
-    unless it reads only those results.
+    The block is given a function that spares one of them, and leaves it to any enclosing block. No
+    DataFrame made in the block may outlive it unless all the tables that it reads do.
     """
     written: list[str] = []
+    enclosing = _written_in_block.get()
+
+    def spare(table: DataFrame) -> DataFrame:
+        written.remove(_paths[table])
+        if enclosing is not None:
+            enclosing.append(_paths[table])
+        return table
+
     outer = _written_in_block.set(written)
     try:
-        yield
+        yield spare
     finally:
         _written_in_block.reset(outer)
         for path in written:

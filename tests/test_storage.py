@@ -111,3 +111,13 @@ def test_a_block_discards_only_the_intermediate_tables_written_in_it(spark):
     after = materialize(before)
     kept = [exists(spark, table.inputFiles()[0]) for table in (before, inside, after)]
     assert kept == [True, False, True]
+
+
+def test_a_spared_table_lasts_as_long_as_the_enclosing_block(spark):
+    with discarding_intermediates(spark):
+        with discarding_intermediates(spark) as spare:
+            step = materialize(spark.range(1))
+            result = spare(materialize(step))
+        assert not exists(spark, step.inputFiles()[0])
+        assert result.collect() == [(0,)]
+    assert not exists(spark, result.inputFiles()[0])
