@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules, match_tier
+from coursetrail.functions.times import SECOND_US
 from coursetrail.matching.inputs import ADDRESS, graded_logs, submission_probes
 from coursetrail.operators.joins import lookup_join, tiled_join
 from coursetrail.operators.nearest import in_own_bucket, in_reached_buckets, near_any
+from coursetrail.operators.running import total, with_running
+from coursetrail.storage.scratch import discard, materialize, materialize_counted
 
 _TILE_SUBMISSIONS = 8
 
@@ -69,12 +72,38 @@ def nearby_logs(
 
 
 def rank_candidates(
-    eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES
+    eligible: DataFrame, logs: DataFrame, rules: MatchRules = DEFAULT_RULES, crowd: int = 1 << 16
 ) -> DataFrame:
-    """All the evidence behind each match, ranked so that the winner is number 1."""
-    rank = F.row_number().over(Window.partitionBy("submission_id").orderBy(*candidate_order()))
-    return (
-        nearby_logs(eligible, logs, rules)
-        .withColumn("candidate_rank", rank.cast("bigint"))
-        .select("submission_id", "candidate_rank", "log_id", "match_tier", "offset_us", "remote_ip")
-    )
+    """All the evidence behind each match, ranked so that the winner is number 1.
+
+    A submission with more than ``crowd`` candidates is ranked by many tasks, with the same result.
+    """
+    evidence = ("log_id", "match_tier", "offset_us", "remote_ip")
+    listed = materialize(nearby_logs(eligible, logs, rules).select("submission_id", *evidence))
+    counts = listed.groupBy("submission_id").count()
+    crowded, number = materialize_counted(counts.where(F.col("count") > crowd))
+    if number:
+        few, many = (listed.join(crowded, "submission_id", how) for how in ("anti", "semi"))
+        placed = _count_better(few).unionByName(_count_better_in_chunks(many, rules))
+    else:
+        discard(crowded)
+        placed = _count_better(listed)
+    return placed.selectExpr("submission_id", "better + 1L AS candidate_rank", *evidence)
+
+
+def _count_better(candidates: DataFrame) -> DataFrame:
+    """Add the number of the submission's candidates that are ``better`` than each."""
+    best_first = Window.partitionBy("submission_id").orderBy(*candidate_order())
+    return candidates.withColumn("better", F.row_number().over(best_first) - 1)
+
+
+def _count_better_in_chunks(candidates: DataFrame, rules: MatchRules) -> DataFrame:
+    """Like :func:`_count_better`, sorting only one tier and one second of distance together."""
+    cost = F.expr(f"match_tier * {rules.window_us + 1}L + ifnull(abs(offset_us), 0)")
+    return with_running(
+        candidates.withColumn("cost", cost),
+        ["submission_id"],
+        ["cost", "offset_us", "log_id"],
+        before={"better": total("1")},
+        chunk=F.expr(f"cost DIV {SECOND_US}"),
+    ).drop("cost")
