@@ -24,7 +24,10 @@ QUICK_JOBS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """Neither the session nor the JVM is in UTC, so any reliance on their zone shows."""
+    """Neither the session nor the JVM is in UTC, so any reliance on their zone shows.
+
+    A task may fail once, so that tests can break tasks off and see them recover.
+    """
     settings = {
         **QUICK_JOBS,
         "spark.sql.shuffle.partitions": "8",
@@ -32,7 +35,7 @@ def spark() -> SparkSession:
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Duser.timezone=America/Chicago {QUICK_JVM}",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
