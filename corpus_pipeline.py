@@ -16,7 +16,7 @@ from coursetrail.llm.near_duplicates import drop_near_duplicates
 from coursetrail.llm.packing import PackOptions, pack_documents
 from coursetrail.llm.queries import SOURCE_WEIGHTS, read_table
 from coursetrail.llm.tokenizer import Tokenizer
-from coursetrail.storage.scratch import discard, materialize
+from coursetrail.storage.scratch import discard, discarding_intermediates, materialize
 
 MAX_REPEATS = 3
 
@@ -64,10 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packed sequences of a folder's documents.
 
     What a stage keeps is stored in the shared checkpoint folder until the next stage is stored.
+    Whatever else it wrote there is removed as soon as it ends.
     """
     docs = read_table(spark, sf_dir)
     *filters, (_, last) = STAGES
     for _, stage in filters:
-        previous, docs = docs, materialize(stage(spark, docs, sf_dir))
+        with discarding_intermediates(spark) as spare:
+            previous, docs = docs, spare(materialize(stage(spark, docs, sf_dir)))
         discard(previous)
     return last(spark, docs, sf_dir)
