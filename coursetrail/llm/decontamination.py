@@ -22,7 +22,12 @@ from coursetrail.llm.frames import broadcast_ids, ids_and_texts
 from coursetrail.llm.hashing import HashFilter, hash_windows
 from coursetrail.llm.words import ALPHANUMERIC, Words
 from coursetrail.operators.joins import broadcast_if_small
-from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
+from coursetrail.storage.scratch import (
+    discarding_intermediates,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 _WINDOWS = "item_id string, fingerprint bigint, lead bigint, words array<string>"
 _PROBES = (
@@ -101,8 +106,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, winnowing: Winnowing = Winnowing()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`contamination` finds no hit."""
-    found = contamination(docs, benchmark, winnowing).where("n_hit > 0")
-    leaks, count = materialize_counted(found.select("doc_id", "text_hash").distinct())
+    with discarding_intermediates(docs.sparkSession) as spare:
+        found = contamination(docs, benchmark, winnowing).where("n_hit > 0")
+        leaks, count = materialize_counted(found.select("doc_id", "text_hash").distinct())
+        spare(leaks)
     same = F.expr("doc.doc_id <=> doc_id AND xxhash64(doc.text) = text_hash")
     rows = docs.select(F.struct("*").alias("doc"))
     return rows.join(broadcast_ids(leaks, count), same, "left_anti").select("doc.*")

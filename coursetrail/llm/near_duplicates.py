@@ -22,7 +22,12 @@ from coursetrail.llm.minhash import MinHash, set_digests, sketches
 from coursetrail.llm.posting_lists import list_members
 from coursetrail.operators.graphs import connected_components
 from coursetrail.operators.joins import lookup_join, union_all
-from coursetrail.storage.scratch import discard, materialize, materialize_counted
+from coursetrail.storage.scratch import (
+    discard,
+    discarding_intermediates,
+    materialize,
+    materialize_counted,
+)
 
 _SIGNED = (
     "node bigint, doc_id bigint, text_hash bigint, n_bytes int, n_shingles bigint,"
@@ -47,8 +52,9 @@ def near_duplicates(
     its texts. No task merges a list of over ``crowded_list`` documents, or compares much more than
     ``block_bytes`` of them with each other; neither has an effect on the result.
     """
+    spark = docs.sparkSession
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(spark), discarding_intermediates(spark) as spare:
         numbered = texts.select(
             "*", *named(node="monotonically_increasing_id()", n_bytes="octet_length(text)")
         )
@@ -59,11 +65,12 @@ def near_duplicates(
         links = union_all([copy_links, *confirmed_links(evidence, minhash)])
         discard(members, evidence)
         components = connected_components(links).toDF("doc_id", "component")
-    return (
-        signed.join(components, "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id")
-        .withColumn("kept", F.expr("doc_id <=> component_id"))
-    )
+        groups = (
+            signed.join(components, "doc_id", "left")
+            .selectExpr("doc_id", "n_shingles", "ifnull(component, doc_id) AS component_id")
+            .withColumn("kept", F.expr("doc_id <=> component_id"))
+        )
+        return spare(materialize(groups))
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -71,13 +78,14 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
     Of kept rows that repeat both an id and its text, one stays.
     """
+    groups = near_duplicates(docs, minhash)
     exceptions, number = materialize_counted(
-        near_duplicates(docs, minhash)
-        .where("doc_id IS NOT NULL")
+        groups.where("doc_id IS NOT NULL")
         .groupBy("doc_id", "kept")
         .count()
         .where("NOT kept OR count > 1")
     )
+    discard(groups)
     exceptions = broadcast_ids(exceptions, number)
     rows = docs.selectExpr("doc_id", "text", "struct(*) AS doc")
     ordinary = rows.join(exceptions, "doc_id", "left_anti")

@@ -21,7 +21,12 @@ from coursetrail.llm.arrays import run_starts, sums_between, whole_groups
 from coursetrail.llm.frames import broadcast_ids, grouped_by
 from coursetrail.llm.hashing import scramble
 from coursetrail.llm.minhash import MinHash, sketch_differences
-from coursetrail.storage.scratch import discard, materialize, materialize_counted
+from coursetrail.storage.scratch import (
+    discard,
+    discarding_intermediates,
+    materialize,
+    materialize_counted,
+)
 
 _POSTINGS_PER_BATCH = 1 << 15
 
@@ -29,7 +34,9 @@ _POSTINGS_PER_BATCH = 1 << 15
 def list_members(distinct: DataFrame, minhash: MinHash, crowded_list: int) -> DataFrame:
     """Each ``node`` that may have a partner, those ``lists``, and the least node in any of them."""
     sketched = distinct.select("node", "sketch")
-    prefixes = materialize(_prefixes(distinct, minhash.min_matches).join(sketched, "node"))
+    with discarding_intermediates(distinct.sparkSession) as spare:
+        shortest = _prefixes(distinct, minhash.min_matches)
+        prefixes = spare(materialize(shortest.join(sketched, "node")))
     postings = prefixes.selectExpr("explode(lists) AS list", "node", "sketch")
     lists = postings.groupBy("list").agg(*named(n="count(*)", leader="min(node)"))
     crowded, number = materialize_counted(lists.where(F.col("n") > crowded_list))

@@ -40,6 +40,7 @@ from coursetrail.llm.words import ALPHANUMERIC, Words
 from coursetrail.operators.joins import broadcast_if_small, lookup_join
 from coursetrail.storage.scratch import (
     discard,
+    discarding_intermediates,
     materialize,
     materialize_counted,
     materialize_measured,
@@ -111,7 +112,9 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counts and is returned, and equal texts get equal results.
     """
     texts = _valid_texts(docs)
-    terms, number = materialize_counted(disclosing_terms(docs, policy))
+    with discarding_intermediates(docs.sparkSession) as spare:
+        terms, number = materialize_counted(disclosing_terms(docs, policy))
+        spare(terms)
     suspect = HashFilter.of(terms, "term", number)
     kind = f"if(disclosure >= {policy.remove_from}D, '{REMOVED}', '{GENERALISED}')"
     masks, measures = materialize_measured(
