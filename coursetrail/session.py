@@ -1,6 +1,7 @@
 """A Spark session with the settings these jobs run best under."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overriding(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Change a SQL setting for the jobs that run inside the block, and restore it afterwards."""
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
