@@ -11,9 +11,9 @@ import hashlib
 import logging
 import math
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, groupby
+from itertools import count, filterfalse, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -22,16 +22,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.llm.arrays import small_batches
+from coursetrail.llm.arrays import SLICE_BYTES, small_batches
 from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles, shuffle_partitions
 from coursetrail.operators.joins import broadcast_if_small, union_all
-from coursetrail.storage.scratch import materialize_measured
+from coursetrail.storage.scratch import discard, materialize_measured
 
 logger = logging.getLogger(__name__)
 
 Record = tuple[bytes, int | None, int]
 """A content, the largest id among its copies so far, and their number."""
 
+TABLE_BYTES = 32 << 20
+
 _RECORDS = "content binary, keep_id bigint, group_size bigint"
 _ENTRY_BYTES = 160
 _RECORD_BYTES = f"octet_length(content) + {_ENTRY_BYTES}L"
@@ -70,7 +72,7 @@ class ContentTable:
         return True
 
 
-def exact_duplicates(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFrame:
+def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """Each row with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Of identical texts, the row with the largest ``doc_id`` stays. A null text equals the empty one.
@@ -78,6 +80,33 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFrame:
     both the id and the text of the one that stays are all marked as kept. ``table_bytes`` bounds
     the table that a task holds, and has no effect on the result.
     """
+    rows, groups = _rows_and_groups(docs, table_bytes)
+    keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return rows.join(groups, "digest", "left").select(
+        "doc_id",
+        keep_id.alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.lower(F.hex("digest")).alias("text_sha256"),
+    )
+
+
+def drop_exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFrame:
+    """The rows of ``docs``, unchanged, that :func:`exact_duplicates` keeps: each text once.
+
+    Of kept rows that repeat both an id and its text, one stays.
+    """
+    digests, groups = _rows_and_groups(docs, table_bytes)
+    discard(digests)
+    digest = "unhex(sha2(ifnull(string(text), ''), 256))"
+    rows = docs.select(*named(doc="struct(*)", digest=digest))
+    staying = rows.join(groups, "digest").where("bigint(doc.doc_id) <=> keep_id")
+    once = staying.groupBy("digest").agg(F.min_by("doc", F.to_json("doc")).alias("doc"))
+    return rows.join(groups, "digest", "left_anti").unionByName(once).select("doc.*")
+
+
+def _rows_and_groups(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``doc_id`` and ``digest``, stored, and the :func:`_groups_of_copies`."""
     if table_bytes < 1:
         raise ValueError("table_bytes must be positive")
     records = ids_and_texts(docs).selectExpr(
@@ -91,15 +120,7 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = 32 << 20) -> DataFrame:
     )
     merged = records.mapInArrow(partial(_merge_locally, table_bytes), _RECORDS)
     with releasing_shuffles(docs.sparkSession):
-        groups = _groups_of_copies(merged, measures["size"], table_bytes)
-    keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))
-    return rows.join(groups, "digest", "left").select(
-        "doc_id",
-        keep_id.alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        keep_id.eqNullSafe(F.col("doc_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"),
-    )
+        return rows, _groups_of_copies(merged, measures["size"], table_bytes)
 
 
 def _groups_of_copies(records: DataFrame, size: int, table_bytes: int) -> DataFrame:
@@ -125,26 +146,31 @@ def _groups_of_copies(records: DataFrame, size: int, table_bytes: int) -> DataFr
 
 
 def _merge_locally(table_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    table = ContentTable(table_bytes)
-    for record in _rows(batches):
-        if not table.add(record):
-            yield _batch(table.records)
-            table = ContentTable(table_bytes)
-            table.add(record)
-    yield _batch(table.records)
+    return map(_batch, _merged(_rows(batches), table_bytes))
 
 
 def _resolve(table_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spilled records as they came, and finished groups with a digest in place of their content."""
     for _, bucket in groupby(_rows(batches), itemgetter(3)):
         table = ContentTable(table_bytes)
-        for row in bucket:
-            if not table.add(row[:3]):
-                yield _batch([row[:3]], spilled=True)
+        overflow = filterfalse(table.add, (row[:3] for row in bucket))
+        for records in _merged(overflow, min(table_bytes, SLICE_BYTES)):
+            yield _batch(records, spilled=True)
         groups = [(hashlib.sha256(text).digest(), i, n) for text, i, n in table.records if n > 1]
         yield _batch(groups, spilled=False)
 
 
+def _merged(records: Iterable[Record], table_bytes: int) -> Iterator[list[Record]]:
+    """The contents of one table after another, each filled as far as it goes."""
+    table = ContentTable(table_bytes)
+    for record in records:
+        if not table.add(record):
+            yield table.records
+            table = ContentTable(table_bytes)
+            table.add(record)
+    yield table.records
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in small_batches(batches, "content"):
         yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)

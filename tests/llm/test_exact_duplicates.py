@@ -5,9 +5,9 @@ import logging
 import pytest
 
 from coursetrail.definitions import definition
-from coursetrail.llm.exact_duplicates import ContentTable, exact_duplicates
+from coursetrail.llm.exact_duplicates import ContentTable, drop_exact_duplicates, exact_duplicates
 from coursetrail.llm.queries import exact_duplicate_groups
-from tests.llm.corpus import ODD_ROWS, assert_matches_sql, frame, write_corpus
+from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, write_corpus
 
 DEFINITION = definition("exact_duplicate_groups")
 
@@ -30,6 +30,16 @@ def test_buckets_that_overflow_are_partitioned_again(spark, tmp_path, no_broadca
     assert_matches_sql(result, write_corpus(tmp_path, documents=rows), DEFINITION)
 
 
+def test_dropping_leaves_each_text_once_with_all_its_columns(spark):
+    kept = [(3, "a", "en"), (4, "A"), (6, None), (7, "b", "de"), (7, "c"), (None, "d"), (None, "e")]
+    dropped = [(1, "a", "fr"), (None, "a"), (5, ""), (7, "b", "de"), (7, "b", "en"), (None, "d")]
+    docs = frame(spark, kept + dropped)
+    result = drop_exact_duplicates(docs)
+    assert result.columns == docs.columns
+    assert bag(result) == bag(frame(spark, kept))
+    assert drop_exact_duplicates(frame(spark, [])).isEmpty()
+
+
 def test_the_table_compares_contents_and_not_hashes(monkeypatch):
     monkeypatch.setattr("xxhash.xxh3_64_intdigest", lambda content: 5)
     table = ContentTable(capacity_bytes=400)
