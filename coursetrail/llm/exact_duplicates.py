@@ -23,7 +23,13 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import SLICE_BYTES, small_batches
-from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles, shuffle_partitions
+from coursetrail.llm.frames import (
+    grouped_by,
+    ids_and_texts,
+    releasing_shuffles,
+    shuffle_partitions,
+    with_small_arrow_batches,
+)
 from coursetrail.operators.joins import broadcast_if_small, union_all
 from coursetrail.storage.scratch import discard, materialize_measured
 
@@ -119,7 +125,7 @@ def _rows_and_groups(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, Data
         size="ifnull(sum(size), 0)",
     )
     merged = records.mapInArrow(partial(_merge_locally, table_bytes), _RECORDS)
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), with_small_arrow_batches(docs.sparkSession):
         return rows, _groups_of_copies(merged, measures["size"], table_bytes)
 
 

@@ -1,14 +1,16 @@
 """DataFrame helpers that the corpus operators share."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.functions.columns import ColumnOrName
 from coursetrail.operators.joins import broadcast_if_small
+from coursetrail.session import overriding
 
 _ID_ROW_BYTES = 32
+_ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,26 +37,25 @@ def grouped_by(rows: DataFrame, key: str, *order: ColumnOrName) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, *order)
 
 
-def limit_arrow_batches(spark: SparkSession, max_bytes: int = 4 << 20) -> None:
+def limit_arrow_batches(spark: SparkSession, max_bytes: int = _ARROW_BATCH_BYTES) -> None:
     """From now on, hand no more than about ``max_bytes`` to a Python worker at a time.
 
     By default a batch of texts may reach 64 MB, of which each task holds several copies outside the
     heap. The setting is read when a result is computed, so it has to stay in the session.
     """
     if not 0 < spark._jconf.arrowMaxBytesPerBatch() <= max_bytes:
-        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", max_bytes)
+        spark.conf.set(_ARROW_BATCH, max_bytes)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def with_small_arrow_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Like :func:`limit_arrow_batches`, but only for the steps that are stored inside the block."""
+    return overriding(spark, _ARROW_BATCH, _ARROW_BATCH_BYTES)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark delete each job's shuffle files as soon as the job ends.
 
     They would otherwise stay until a garbage collection, so an operator that stores one step after
     another would hold the disk space of all its steps at once. The setting is restored afterwards.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return overriding(spark, _SHUFFLE_CLEANUP, "true")
