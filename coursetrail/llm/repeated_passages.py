@@ -91,13 +91,16 @@ class PassageSearch:
         return max(4, self.shard_bytes // (16 * (self.length + self.max_lead // 2)))
 
 
-def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, search: PassageSearch = PassageSearch(), whole_characters: bool = False
+) -> DataFrame:
     """Each row without the bytes covered by a window that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Windows
     are taken from the UTF-8 input, may overlap, and never cross documents. The result has
     ``doc_id``, ``n_bytes``, ``n_removed``, the maximal removed ``spans`` with the end excluded, and
-    the ``kept`` bytes, in which a cut may have split a character.
+    the ``kept`` bytes, in which a cut may have split a character. With ``whole_characters``, one
+    that is only partly covered stays, so that ``kept`` can be cast to a string.
 
     A null text is empty, and a null id comes last. Rows that repeat an id and its text are the same
     document and get the same result. Different texts under one id are ordered by their hash.
@@ -116,7 +119,8 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
         .groupBy(_DOCUMENT)
         .agg(*named(removals=f"sort_array(collect_set({stretch}))"))
     )
-    return lookup_join(texts, removals, _DOCUMENT, "left").mapInArrow(_clean, _CLEANED)
+    marked = lookup_join(texts, removals, _DOCUMENT, "left")
+    return marked.mapInArrow(partial(_clean, whole_characters), _CLEANED)
 
 
 def _repeated_windows(texts: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
@@ -315,7 +319,7 @@ def _earliest_places(pieces: pa.Array, places: np.ndarray, search: PassageSearch
     return earliest[ranges(bounds[codes], windows[codes])]
 
 
-def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _clean(whole_characters: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "content"):
         content, bounds = text_bytes(batch["content"])
         counts = batch["removals"].value_lengths().fill_null(0).to_numpy()
@@ -324,6 +328,8 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reach = np.maximum.accumulate(removals.field("end").to_numpy() + bounds[owners])
         begins = begins_run(owners) | (starts > np.roll(reach, 1))
         owners, starts, ends = owners[begins], starts[begins], reach[np.roll(begins, -1)]
+        if whole_characters:
+            starts, ends = _shrunk_to_characters(content, bounds, starts, ends)
         span_bounds = np.searchsorted(owners, np.arange(len(batch) + 1))
         removed = sums_between(ends - starts, span_bounds)
         edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(content)]])
@@ -340,6 +346,17 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _shrunk_to_characters(
+    content: np.ndarray, bounds: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move the ends of spans inwards, past the up to three bytes that continue a character."""
+    continues = np.append(content & 0xC0 == 0x80, False)
+    continues[bounds] = False
+    for _ in range(3):
+        starts, ends = starts + continues[starts], ends - continues[ends]
+    return starts, ends
+
+
 def _excerpts(content: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return _binary_array(content[ranges(starts, sizes)], sizes)
 

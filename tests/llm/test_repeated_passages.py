@@ -86,3 +86,17 @@ def test_a_common_passage_is_spread_over_shards(spark, no_broadcasts, caplog, le
     with caplog.at_level(logging.INFO, "coursetrail"):
         check(spark, rows, PassageSearch(length, shard_bytes=600, bucket_suffixes=100))
     assert caplog.text.count("meet again") >= 1 + (length > 8)
+
+
+def test_characters_that_are_partly_repeated_can_be_kept_whole(spark):
+    """The first characters end in the same three bytes, and the last ones begin with the same."""
+    passage = prose(1, 40)
+    docs = frame(spark, [(1, f"\U0001f600{passage}😀"), (2, f"\U0005f600{passage}😁"), (3, None)])
+    by_bytes = remove_repeated_passages(docs).where("doc_id = 2").first()
+    assert by_bytes.kept == b"\xf1\x81"
+    whole = remove_repeated_passages(docs, whole_characters=True)
+    assert sorted(whole.selectExpr("doc_id", "string(kept)", "n_removed").collect()) == [
+        (1, f"\U0001f600{passage}😀", 0),
+        (2, "\U0005f600😁", len(passage.encode())),
+        (3, "", 0),
+    ]
