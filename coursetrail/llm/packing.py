@@ -150,16 +150,16 @@ def as_matrix(sequences: pa.Table | pa.RecordBatch, column: str = "input_ids") -
 def _pack(
     tokenizer: Tokenizer, options: PackOptions, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encode, end_id = tokenizer.encoder(), tokenizer.end_id
-    dtype = "<u2" if max(end_id, options.length - 1) < 1 << 16 else "<u4"
+    codec = tokenizer.open()
+    dtype = "<u2" if max(codec.size, options.length) <= 1 << 16 else "<u4"
     documents = (
-        _Document(row["row_id"], row["doc_id"], encode(row["text"]).astype(dtype))
+        _Document(row["row_id"], row["doc_id"], codec.encode(row["text"]).astype(dtype))
         for batch in small_batches(batches)
         for row in batch.to_pylist()
     )
     for pool in _pools(documents, options.matrix_tokens * options.interleave):
         for turn in range(min(options.interleave, len(pool))):
-            rows = _matrix(pool[turn :: options.interleave], options.length, end_id, dtype)
+            rows = _matrix(pool[turn :: options.interleave], options.length, codec.end_id, dtype)
             for some in batched(rows, max(1, _TOKENS_PER_BATCH // options.length)):
                 yield pa.RecordBatch.from_pylist(list(some), SEQUENCES)
         pool.clear()

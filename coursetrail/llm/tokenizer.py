@@ -1,9 +1,15 @@
-"""A byte-level BPE tokenizer, read from a file of ranks."""
+"""Tokenizers, read from the vocabulary files of tiktoken, tokenizers and sentencepiece.
+
+Each holds its file's content and travels with the job, so executors need no copy of the file. The
+string of a special token inside a text is ordinary text. The last two libraries are optional, and
+are imported only for a file of their kind.
+"""
 
 import base64
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from pathlib import Path
 
@@ -19,43 +25,112 @@ _TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
 
 
 @dataclass(frozen=True)
-class Tokenizer:
-    """A vocabulary that travels with the job, so that executors need no copy of its file."""
+class Codec:
+    """A tokenizer that is ready for use in this process."""
 
-    ranks: dict[bytes, int] = field(repr=False)
+    size: int
+    """All ids, the end id too, are below this."""
+    end_id: int
+    """The id that ends a document. If the vocabulary has none, it is the first id after it."""
+    to_ids: Callable[[str], Iterable[Sequence[int]]]
+    """Gives the ids of a text in one or more parts."""
+    to_text: Callable[[list[int]], str]
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text, followed by the end id."""
+        parts = [*self.to_ids(text), [self.end_id]]
+        return np.concatenate([np.asarray(part, np.uint32) for part in parts])
+
+    def decode(self, ids: Sequence[int]) -> str:
+        """The inverse of :meth:`encode`, but for what the vocabulary itself normalises away."""
+        return self.to_text([number for number in ids if number != self.end_id])
+
+
+class Tokenizer(ABC):
+    """A vocabulary in a form that can be sent to executors."""
+
+    @staticmethod
+    def load(path: str | None = None) -> "Tokenizer":
+        """Read a ``.tiktoken``, ``.json`` or ``.model`` file.
 
-    @classmethod
-    def load(cls, path: str | None = None) -> "Tokenizer":
-        """Read a ``.tiktoken`` file; by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``."""
+        The default is ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
+        """
         if path is None:
             if "TOKENIZER_DIR" not in os.environ:
                 raise LookupError("Give the path of a vocabulary file, or set TOKENIZER_DIR")
             path = os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        lines = map(bytes.split, Path(path).read_bytes().splitlines())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+        file = Path(path)
+        if file.suffix == ".tiktoken":
+            lines = map(bytes.split, file.read_bytes().splitlines())
+            return RankTokenizer({base64.b64decode(token): int(rank) for token, rank in lines})
+        if file.suffix == ".json":
+            return JsonTokenizer(file.read_text("utf-8"))
+        if file.suffix == ".model":
+            return PieceTokenizer(file.read_bytes())
+        raise ValueError(f"{path} is not a .tiktoken, .json or .model file")
 
-    @property
-    def end_id(self) -> int:
-        """The id that ends a document: the first after the vocabulary, which no text can yield."""
-        return max(self.ranks.values()) + 1
+    @abstractmethod
+    def open(self) -> Codec:
+        """Build the tokenizer's tables, which is worth doing once per task."""
 
-    def encoder(self) -> Callable[[str], np.ndarray]:
-        """A function from a text to its ids, followed by :attr:`end_id`."""
+
+@dataclass(frozen=True)
+class RankTokenizer(Tokenizer):
+    """Byte-level BPE, given by the rank of each token."""
+
+    ranks: dict[bytes, int] = field(repr=False)
+
+    def open(self) -> Codec:
+        """Long texts are encoded in pieces, so that memory follows the ids alone."""
         encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
-        end = np.array([self.end_id], np.uint32)
 
-        def encode(text: str) -> np.ndarray:
-            ids = [encoding.encode_to_numpy(part, disallowed_special=()) for part in _pieces(text)]
-            return np.concatenate([*ids, end])
+        def to_ids(text: str) -> Iterator[np.ndarray]:
+            return (encoding.encode_to_numpy(part, disallowed_special=()) for part in _pieces(text))
+
+        return Codec(encoding.n_vocab + 1, encoding.n_vocab, to_ids, encoding.decode)
+
+
+@dataclass(frozen=True)
+class JsonTokenizer(Tokenizer):
+    """Any tokenizer that the ``tokenizers`` library has saved."""
+
+    definition: str = field(repr=False)
+    end_token: str = "<|endoftext|>"
+
+    def open(self) -> Codec:
+        """Truncation and padding are switched off, whatever the file says."""
+        import tokenizers
+
+        model = tokenizers.Tokenizer.from_str(self.definition)
+        model.no_truncation()
+        model.no_padding()
+        model.encode_special_tokens = True
+        vocabulary = model.get_vocab()
+        size = max(vocabulary.values()) + 1
+        end_id = vocabulary.get(self.end_token, size)
+
+        def to_ids(text: str) -> list[list[int]]:
+            return [model.encode(text, add_special_tokens=False).ids]
+
+        return Codec(max(size, end_id + 1), end_id, to_ids, model.decode)
+
+
+@dataclass(frozen=True)
+class PieceTokenizer(Tokenizer):
+    """A ``sentencepiece`` model."""
+
+    model: bytes = field(repr=False)
 
-        return encode
+    def open(self) -> Codec:
+        """Documents end with the model's own end-of-sentence id."""
+        import sentencepiece
 
-    def decoder(self) -> Callable[[Sequence[int]], str]:
-        """The inverse of :meth:`encoder`."""
-        tokens = {rank: token for token, rank in self.ranks.items()} | {self.end_id: b""}
-        return lambda ids: b"".join(tokens[number] for number in ids).decode()
+        model = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        size = model.vocab_size()
+        end_id = model.eos_id() if model.eos_id() >= 0 else size
+        return Codec(max(size, end_id + 1), end_id, lambda text: [model.encode(text)], model.decode)
 
 
 def _pieces(text: str) -> Iterator[str]:

@@ -1,5 +1,6 @@
 """Packing against a plain best-fit search, and round trips from texts to stored ids and back."""
 
+import json
 import os
 from collections import defaultdict
 from itertools import pairwise
@@ -19,30 +20,29 @@ from coursetrail.llm.packing import (
     write_packed,
 )
 from coursetrail.llm.queries import packed_sequences
-from coursetrail.llm.tokenizer import SPLIT_PATTERN, Tokenizer
+from coursetrail.llm.tokenizer import SPLIT_PATTERN, JsonTokenizer, RankTokenizer, Tokenizer
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, read_rows
 
-BYTES = Tokenizer({bytes([value]): value for value in range(256)})
+BYTES = RankTokenizer({bytes([value]): value for value in range(256)})
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary")
 
 
 def unpacked(sequences, tokenizer):
     """The ``doc_id, text`` of all documents, checking each sequence's layout on the way."""
-    segments = defaultdict(dict)
+    segments, codec = defaultdict(dict), tokenizer.open()
     for row in sequences:
         ids = np.frombuffer(row.input_ids, row.dtype).tolist()
         bounds, padding = list(pairwise(row.cu_seqlens)), len(ids) - row.n_tokens
         positions = [n for start, end in bounds for n in range(end - start)] + [0] * padding
         assert np.frombuffer(row.position_ids, row.dtype).tolist() == positions
-        assert ids[row.n_tokens :] == [tokenizer.end_id] * padding
+        assert ids[row.n_tokens :] == [codec.end_id] * padding
         for doc_id, number, offset, (start, end) in zip(
             row.doc_ids, row.doc_numbers, row.doc_offsets, bounds, strict=True
         ):
-            assert ids[end - 1] == tokenizer.end_id or end - start == len(ids)
+            assert ids[end - 1] == codec.end_id or end - start == len(ids)
             segments[doc_id, row.matrix_id, number][offset] = ids[start:end]
-    decode = tokenizer.decoder()
     return [
-        (key[0], decode([number for offset in sorted(parts) for number in parts[offset]]))
+        (key[0], codec.decode([number for offset in sorted(parts) for number in parts[offset]]))
         for key, parts in segments.items()
     ]
 
@@ -73,14 +73,41 @@ def test_the_query_loses_no_text_and_pads_little(spark, small_folder):
 @needs_vocabulary
 def test_long_texts_get_the_ids_of_the_whole_and_survive_any_content():
     tokenizer = Tokenizer.load()
-    encode, decode = tokenizer.encoder(), tokenizer.decoder()
+    codec = tokenizer.open()
     whole = tiktoken.Encoding(
         "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
     )
     text = prose(1, 40_000, "the's \n é1.") + "<|endoftext|>"
-    assert encode(text).tolist() == [*whole.encode_ordinary(text), tokenizer.end_id]
+    assert codec.encode(text).tolist() == [*whole.encode_ordinary(text), codec.end_id]
     for run in ("a" * 300_000, " " * 2_000_000, "😀" * 40_000):
-        assert decode(encode(run).tolist()) == run
+        assert codec.decode(codec.encode(run).tolist()) == run
+
+
+@needs_vocabulary
+@pytest.mark.parametrize(
+    ("name", "end_id"), [("byte_bpe_50k.json", 50_256), ("piece_bpe_32k.model", 2)]
+)
+def test_other_kinds_of_vocabulary_lose_no_text(spark, name, end_id):
+    tokenizer = Tokenizer.load(os.path.join(os.environ["TOKENIZER_DIR"], name))
+    rows = [*ODD_ROWS, (1, " no <|endoftext|> or </s> ends this ")]
+    sequences = pack_documents(frame(spark, rows), tokenizer).collect()
+    assert tokenizer.open().end_id == end_id
+    assert bag(unpacked(sequences, tokenizer)) == bag((row[0], row[1] or "") for row in rows)
+
+
+@pytest.mark.parametrize(("end_token", "end_id"), [("end", 0), ("absent", 70_001)])
+def test_a_saved_tokenizer_neither_truncates_nor_overflows(spark, end_token, end_id):
+    words = {"type": "WordLevel", "vocab": {"end": 0, "?": 1, "far": 70_000}, "unk_token": "?"}
+    cut = {"max_length": 1, "stride": 0, "strategy": "LongestFirst", "direction": "Right"}
+    saved = {"model": words, "pre_tokenizer": {"type": "Whitespace"}, "truncation": cut}
+    tokenizer = JsonTokenizer(json.dumps(saved), end_token)
+    packed = pack_documents(frame(spark, [(1, "far too far")]), tokenizer, PackOptions(length=4))
+    assert as_matrix(packed.toArrow()).tolist() == [[70_000, 1, 70_000, end_id]]
+
+
+def test_an_unknown_kind_of_vocabulary_is_refused():
+    with pytest.raises(ValueError, match="words.txt"):
+        Tokenizer.load("words.txt")
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
@@ -92,7 +119,7 @@ def test_odd_rows_come_back_from_storage(spark, tmp_path, rows):
 
 
 def test_stored_sequences_read_as_matrices_of_any_width(spark, tmp_path):
-    wide = Tokenizer(BYTES.ranks | {b"ab": 70_000})
+    wide = RankTokenizer(BYTES.ranks | {b"ab": 70_000})
     docs = frame(spark, [(1, "abcde"), (2, "ff")]).coalesce(1)
     write_packed(docs, f"{tmp_path}/packed", wide, PackOptions(length=4))
     table = pq.read_table(f"{tmp_path}/packed")
