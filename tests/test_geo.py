@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from coursetrail.geo.cache import cached, geo_cache, update_geo_cache
 from coursetrail.geo.fetch import CallLimits, calling, fetch_geo, fetched_answers
@@ -153,6 +154,22 @@ def test_a_failed_fetch_keeps_the_portions_that_it_finished(spark, tmp_path):
     assert Counter(asked) == dict.fromkeys("abcdefgh", 2)
 
 
+def test_each_portion_is_picked_out_at_the_scan(spark, tmp_path):
+    scans = []
+
+    def primary(ips):
+        scans.append(ips._jdf.queryExecution().sparkPlan().collectLeaves().head())
+        return ips.withColumns({"status": F.lit(200), "body": F.lit(FULL)})
+
+    def fallback(ips):
+        return ips.selectExpr("ip", "503 AS status", "'' AS body")
+
+    calls = fetch_geo(addresses(spark, *"abcdef"), primary, fallback, str(tmp_path), portion=2)
+    assert sorted(row.ip for row in calls.collect()) == list("abcdef") and len(scans) == 3
+    for number, scan in enumerate(scans):
+        assert f"EqualTo(portion,{number})" in scan.metadata().apply("PushedFilters")
+
+
 def test_calls_are_limited_and_paced(spark):
     def lookup(ip):
         return 200, str(time.monotonic())
