@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from coursetrail.functions.columns import named
 from coursetrail.llm.arrays import rows_as_lists, small_batches
 from coursetrail.llm.block_linking import confirmed_links, in_blocks
-from coursetrail.llm.frames import broadcast_ids, ids_and_texts, releasing_shuffles
+from coursetrail.llm.frames import (
+    broadcast_ids,
+    ids_and_texts,
+    releasing_shuffles,
+    with_small_arrow_batches,
+)
 from coursetrail.llm.minhash import MinHash, set_digests, sketches
 from coursetrail.llm.posting_lists import list_members
 from coursetrail.operators.graphs import connected_components
@@ -54,7 +59,11 @@ def near_duplicates(
     """
     spark = docs.sparkSession
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
-    with releasing_shuffles(spark), discarding_intermediates(spark) as spare:
+    with (
+        releasing_shuffles(spark),
+        with_small_arrow_batches(spark),
+        discarding_intermediates(spark) as spare,
+    ):
         numbered = texts.select(
             "*", *named(node="monotonically_increasing_id()", n_bytes="octet_length(text)")
         )
