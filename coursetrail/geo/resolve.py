@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import quoted
 from coursetrail.functions.geo_answers import UNRESOLVED, fallback_location, primary_location
-from coursetrail.operators.joins import lookup_join, union_all
+from coursetrail.operators.joins import hybrid_join, lookup_join, union_all
 
 # The names under which a table may hold its address, and the columns added after it.
 ADDRESS_COLUMNS = ("ip", "remote_ip", "ip_at_submit")
@@ -98,7 +98,8 @@ def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
     """Put country, region, city and isp directly after the address column of any table.
 
     Location columns that the table has already are replaced, and a table without an address column
-    is returned as it is. ``ip_geo`` must have at most one row per ``ip``.
+    is returned as it is. ``ip_geo`` must have at most one row per ``ip``. If it is too large to
+    broadcast, the rows of gateways and other busy addresses are still located without a shuffle.
     """
     address = address_column(rows)
     if address is None:
@@ -108,7 +109,7 @@ def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
     split = bare.columns.index(address) + 1
     keyed = bare.selectExpr("*", f"string({quoted(address)}) AS _address")
     locations = ip_geo.selectExpr("ip AS _address", *LOCATION_COLUMNS)
-    joined = lookup_join(keyed, locations, ["_address"], "left")
+    joined = hybrid_join(keyed, locations, "_address")
     return joined.selectExpr(*columns[:split], *LOCATION_COLUMNS, *columns[split:])
 
 

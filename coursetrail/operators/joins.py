@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.storage.scratch import materialize_measured
+from coursetrail.storage.scratch import discard, materialize, materialize_measured, stored
 
 BROADCAST_BYTES = 32 << 20
 
@@ -29,9 +29,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def is_small(measured_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast."""
+    return measured_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int) -> DataFrame:
     """Mark a table for broadcast if it was measured at no more than ``BROADCAST_BYTES``."""
-    return F.broadcast(table) if measured_bytes <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(measured_bytes) else table
 
 
 def key_bytes_sql(keys: Sequence[str]) -> str:
@@ -85,6 +90,38 @@ def lookup_join(
     return rows.join(afresh, list(keys), how)
 
 
+def hybrid_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows to a table with one row per key, balanced even without adaptive execution.
+
+    A small table is broadcast whole. Of a large one, only the entries of the hot keys are, and the
+    rows with those keys, or with none, are joined where they lie. The other rows are shuffled. A
+    key is hot if it has over half a task's share of the rows, so there are fewer hot keys than
+    twice the shuffle partitions.
+
+    With a large table, the key of ``rows`` is read to count it and the rows once for either half.
+    Rows that take a shuffle or a join to compute are therefore stored first.
+    """
+    if fits_broadcast(table) or fits_broadcast(table := stored(table)):
+        return rows.join(table, key, "left")
+    if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
+        rows = materialize(rows)
+    hot = F.broadcast(_hot_keys(rows, key))
+    marked = rows.join(hot.withColumn("_hot", F.lit(True)), key, "left")
+    stays = F.isnotnull("_hot") | F.isnull(key)
+    in_place = marked.where(stays).join(F.broadcast(table.join(hot, key)), key, "left")
+    shuffled = marked.where(~stays).join(table, key, "left")
+    return in_place.union(shuffled).drop("_hot")
+
+
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = rows.groupBy(key).agg(F.count("*").alias("_rows"))
+    counts, measures = materialize_measured(counted, total="ifnull(sum(_rows), 0)")
+    hot = materialize(counts.where(F.col("_rows") > measures["total"] / (2 * tasks)).select(key))
+    discard(counts)
+    return hot
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 256
 ) -> DataFrame:

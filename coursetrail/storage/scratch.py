@@ -55,6 +55,11 @@ def materialize_counted(rows: DataFrame, condition: str = "true") -> tuple[DataF
     return table, measures["n"]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but a table that it returned earlier is not copied again."""
+    return rows if rows in _paths else materialize(rows)
+
+
 def discard(*tables: DataFrame) -> None:
     """Remove tables that :func:`materialize` returned, once nothing will read them again.
 

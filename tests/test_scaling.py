@@ -11,7 +11,7 @@ from coursetrail.functions.times import MINUTE_US
 from coursetrail.geo.resolve import enrich_geo, known_locations
 from coursetrail.matching import candidates
 from coursetrail.matching.inputs import eligible_submissions
-from coursetrail.operators.joins import salt_hot_keys
+from coursetrail.operators.joins import lookup_join, salt_hot_keys
 from coursetrail.operators.nearest import nearest_events
 from coursetrail.operators.ranges import count_distinct_nearby
 from coursetrail.operators.running import total, with_running
@@ -112,16 +112,40 @@ def test_one_audit_prunes_days_users_and_columns_of_the_landed_log(spark, tables
     assert details["ReadSchema"] == "struct<id:bigint,user_id:bigint,timestamp:timestamp_ntz>"
 
 
-def test_a_gateway_is_split_over_tasks_when_locations_are_too_many_to_broadcast(spark, configure):
-    configure(NO_BROADCASTS | EAGER_SKEW_SPLITTING)
-    address = "if(id % 10 > 0, '0', string(id))"
+def gateway_traffic(spark):
+    """Most rows come from the address 0, and a tenth from none."""
+    address = "CASE id % 10 WHEN 0 THEN string(id) WHEN 1 THEN NULL ELSE '0' END"
     logs = spark.range(0, 20_000, 1, 8).selectExpr(f"{address} AS ip", "sha1(string(id)) AS url")
-    answers = spark.range(100).selectExpr("string(id) AS ip", "200 AS status", "'{}' AS body")
-    located = enrich_geo(logs, known_locations(answers, answers))
+    body = "to_json(named_struct('city', 'Town ' || id)) AS body"
+    answers = spark.range(100).selectExpr("string(id) AS ip", "200 AS status", body)
+    return logs, known_locations(answers, answers)
+
+
+def test_adaptive_execution_splits_the_hot_key_of_a_lookup(spark, configure):
+    configure(NO_BROADCASTS | EAGER_SKEW_SPLITTING)
+    located = lookup_join(*gateway_traffic(spark), ["ip"], "left")
     assert len(located.collect()) == 20_000
     assert "skew=true" in physical_plan(located)
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_gateway_is_located_where_it_lies_when_locations_are_many(spark, configure, adaptive):
+    configure(NO_BROADCASTS | {"spark.sql.adaptive.enabled": adaptive})
+    logs, ip_geo = gateway_traffic(spark)
+    located = enrich_geo(logs, ip_geo)
+    assert max(shuffled_rows(located)) == 1999
+    assert tally(located) == tally(logs.join(ip_geo, "ip", "left"), *located.columns)
+    placed = located.withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in placed if row.city == "Town 0").values()) < 2100
+
+
+def test_rows_that_were_costly_are_computed_once_for_a_hybrid_join(spark, configure):
+    configure(NO_BROADCASTS)
+    logs, ip_geo = gateway_traffic(spark)
+    located = enrich_geo(logs.distinct(), ip_geo)
+    assert "Range" not in physical_plan(located) and located.count() == 20_000
+
+
 @pytest.mark.parametrize("rows_per_task", [100, 1_000_000])
 def test_outputs_are_cut_alike_by_any_number_of_tasks(spark, tmp_path, monkeypatch, rows_per_task):
     monkeypatch.setattr(layout, "ROWS_PER_TASK", rows_per_task)
