@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.llm import chat
+from coursetrail.llm.conversation_repair import repair_conversations, summarize_repairs
 from coursetrail.llm.decontamination import contamination
 from coursetrail.llm.exact_duplicates import exact_duplicates
 from coursetrail.llm.identifiers import KINDS
@@ -12,15 +13,31 @@ from coursetrail.llm.minhash import MinHash
 from coursetrail.llm.mixing import cyclic_weights, plan_mix
 from coursetrail.llm.near_duplicates import near_duplicates
 from coursetrail.llm.packing import pack_documents
+from coursetrail.llm.periodic_runs import collapse_runs
 from coursetrail.llm.quality import score_quality, train_quality_model
 from coursetrail.llm.repeated_passages import remove_repeated_passages
 from coursetrail.llm.sanitization import sanitize
 from coursetrail.llm.tokenizer import Tokenizer
+from coursetrail.llm.url_filters import judge_urls
+from coursetrail.llm.url_rules import ALLOW, BLOCK, HOST_ANCHOR, Rule, rule_table, site_rule
 from coursetrail.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_THRESHOLD = 0.3
 
+# What is done with a host, its subdomains and a path on them.
+SITES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
+# Words of adult, gambling and spam sites, which block a URL that no site rule covers.
+BLOCKED_WORDS = (
+    "adult bets betting casino escort jackpot payday pills poker porn spam viagra warez xxx"
+).split()
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One of the tables of a corpus folder."""
@@ -121,6 +138,44 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     )
 
 
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's run with the most periods, and digests of its runs and of the words it keeps.
+
+    Exponents are compared exactly. Of equal ones the first run counts, and without a run its four
+    columns are null.
+    """
+    beats = "best IS NULL OR run.length * best.period > best.length * run.period"
+    steepest = f"aggregate(runs, get(runs, 0), (best, run) -> if({beats}, run, best)) AS best"
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    spaced = r"trim(regexp_replace(collapsed, r'\s{2,}|[\x09-\x0D]', ' '))"
+    return (
+        collapse_runs(docs)
+        .selectExpr("*", steepest)
+        .selectExpr(
+            "doc_id",
+            "bigint(size(runs)) AS n_runs",
+            "best.*",
+            "1000 * best.length DIV best.period AS exponent_milli",
+            f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+            f"sha2({spaced}, 256) AS collapsed_sha256",
+        )
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed: by the longest site ``rule``, or else by its URL's words."""
+    sites = (site_rule(*site, priority=1) for site in SITES)
+    rules = rule_table(spark, [*sites, *(Rule(f"^{word}^") for word in BLOCKED_WORDS)])
+    site = F.when(F.col("priority") == 1, F.substr("pattern", F.lit(len(HOST_ANCHOR) + 1)))
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", "pattern")
+
+
+def repair_reports(turns: DataFrame) -> DataFrame:
+    """The faults of each conversation, and the cost, audit and digest of its cheapest repair."""
+    return summarize_repairs(repair_conversations(turns))
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row's id falls into one of some fixed folds. A null id falls into none."""
     return F.expr(f"crc32(string(doc_id)) % {folds} <=> {fold}")

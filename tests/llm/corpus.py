@@ -19,13 +19,15 @@ SCHEMAS = {
     "documents": DOCUMENTS,
     "benchmark": pa.schema({"item_id": pa.int64(), "text": pa.utf8()}),
     "labels": pa.schema({"doc_id": pa.int64(), "quality": pa.int32()}),
+    "pages": pa.schema({"page_id": pa.int64(), "url": pa.utf8()}),
     "conversations": pa.schema(
         {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.utf8(), "text": pa.utf8()}
     ),
 }
 CLASHING_COLUMNS = (
     "doc size rate copies weight content digest keep_id kept node text_hash row count score "
-    "found seed spans tie term masks row_id quality block position state segments"
+    "found seed spans tie term masks row_id quality block position state segments page address "
+    "host path pattern action verdict token runs collapsed conv part turns cost audit repeated"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -37,9 +39,14 @@ def prose(seed: int, words: int, letters: str = string.ascii_lowercase + "éß")
     return " ".join("".join(draw.choices(letters, k=draw.randint(2, 7))) for _ in range(words))
 
 
+def ascii_lower(text: str) -> str:
+    """A text with A to Z lower-cased."""
+    return text.translate(_ASCII_LOWER)
+
+
 def split(text: str | None, pattern: str) -> list[str]:
     """The matches of a pattern in a text, with A to Z lower-cased."""
-    return re.findall(pattern, (text or "").translate(_ASCII_LOWER))
+    return re.findall(pattern, ascii_lower(text or ""))
 
 
 ODD_ROWS = [

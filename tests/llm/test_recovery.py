@@ -10,10 +10,21 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 import corpus_pipeline
 from coursetrail.llm import queries
+from coursetrail.llm.conversation_repair import repair_conversations, summarize_repairs
 from coursetrail.storage import scratch
 from tests.llm.corpus import prose, write_corpus
 from tests.llm.test_packing import needs_vocabulary
 
+
+def run_digests(spark, folder):
+    return queries.run_digests(queries.read_table(spark, folder))
+
+
+def repairs_in_parts(spark, folder):
+    turns = queries.read_table(spark, folder, "conversations")
+    return summarize_repairs(repair_conversations(turns, part_turns=4))
+
+
 PIPELINE = pytest.param(corpus_pipeline.run, marks=needs_vocabulary, id="pipeline")
 JOBS = [
     queries.near_duplicate_groups,
@@ -22,13 +33,15 @@ JOBS = [
     queries.quality_scores,
     queries.passage_repeats,
     queries.exact_duplicate_groups,
+    run_digests,
+    repairs_in_parts,
     PIPELINE,
 ]
 
 
 @pytest.fixture(scope="module")
 def folder(tmp_path_factory: pytest.TempPathFactory) -> str:
-    """Copies, near copies, a benchmark passage, and an address that is made up for the test."""
+    """Copies, near copies, a benchmark passage, and a made-up address, page and chat."""
     texts = [prose(n, 80) for n in range(30)]
     texts += [texts[0], f"{texts[1]} end", f"{prose(40, 30)} {prose(99, 12)}"]
     texts += [f"{prose(41, 30)} ana@campus.example"]
@@ -37,6 +50,8 @@ def folder(tmp_path_factory: pytest.TempPathFactory) -> str:
         documents=[(n, text, "en", f"source{n % 3}") for n, text in enumerate(texts)],
         benchmark=[(1, prose(99, 30))],
         labels=[(n, n % 2) for n in range(30)],
+        pages=[(1, "http://example.com/en/"), (2, "http://example.org/")],
+        conversations=[(n // 9, n, "user", f"Turn {n}.") for n in range(12)],
     )
 
 
@@ -66,7 +81,7 @@ def test_tasks_that_break_off_leave_the_result_as_it_is(spark, folder, tmp_path,
     assert undisturbed and (tmp_path / "broken").exists()
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", [*JOBS, queries.url_verdicts])
 def test_only_the_tables_that_the_result_reads_are_left(spark, folder, tmp_path, monkeypatch, job):
     monkeypatch.setattr(scratch, "_shared_folder", lambda spark: tmp_path.as_uri())
     result = job(spark, folder)
