@@ -38,8 +38,9 @@ def prepare_outputs(
 
     resolve = options.resolver or recorded_answers(tables.geo_primary, tables.geo_fallback)
     ip_geo = materialize(resolve(distinct_ips(*(rows for rows, _ in extracts.values()))))
+    layout = options.rows_per_part, options.extract_format
     outputs = {
-        kind: Output(kind, enrich_geo(rows, ip_geo), row_count, options.rows_per_part)
+        kind: Output(kind, enrich_geo(rows, ip_geo), row_count, *layout)
         for kind, (rows, row_count) in extracts.items()
     }
     if SUMMARY in kinds:

@@ -66,6 +66,7 @@ class Output(NamedTuple):
     rows: DataFrame
     row_count: int
     rows_per_part: int = ROWS_PER_PART
+    file_format: str | None = None
 
 
 def folder_owners(requests: DataFrame) -> DataFrame:
@@ -91,6 +92,11 @@ def folder_path(stem: str) -> Column:
     return F.concat(F.lit("folders/folder="), stem)
 
 
+def output_place(stem: str, kind: str) -> Column:
+    """Where one output of a folder lies, relative to :func:`folders_under` the root."""
+    return F.format_string(f"folder=%1$s/output=%1$s-{kind}", stem)
+
+
 def export_counts(owners: DataFrame, output: Output) -> DataFrame:
     """The ``row_count`` of an output in each folder of ``owners``, zero included."""
     counted = owners.join(output.rows.groupBy("request_id").count(), "request_id", "left")
@@ -100,16 +106,16 @@ def export_counts(owners: DataFrame, output: Output) -> DataFrame:
 
 
 def export(output: Output, owners: DataFrame, root: str) -> None:
-    """Write one kind of output into the folders of ``owners``, in its usual format."""
+    """Write one kind of output into the folders of ``owners``, by default in its usual format."""
     if output.kind == SUMMARY:
         export_summaries(output, owners, root)
     else:
-        export_table(output, owners, root, FORMATS[output.kind])
+        export_table(output, owners, root, output.file_format or FORMATS[output.kind])
 
 
 def export_table(output: Output, owners: DataFrame, root: str, file_format: str) -> None:
     """Write an extract per folder as CSV or Parquet, ascending by the UTC time ``at_us``."""
-    columns = [c for c in output.rows.columns if c not in ("request_id", "submission_id", "at_us")]
+    columns = extract_columns(output)
     places = _deliver(order_by_time(output), columns, output, owners, root, file_format)
     _blank_out(places.where("begun").join(output.rows, "request_id", "left_anti"), root)
 
@@ -127,12 +133,22 @@ def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
 
 def order_by_time(output: Output) -> DataFrame:
     """The rows with their UTC time as ``sort_key``, and the ``part`` that their position is in."""
-    rows = output.rows.withColumn("sort_key", F.col("at_us"))
     if output.row_count <= output.rows_per_part:
-        return rows.withColumn("part", F.lit(0))
-    decided = rows.withColumn("tie", F.xxhash64(F.to_json(F.struct(*output.rows.columns))))
-    placed = with_running(decided, ["request_id"], ["at_us", "tie"], before={"before": total("1")})
-    return placed.selectExpr(*rows.columns, f"before DIV {output.rows_per_part} AS part")
+        return output.rows.selectExpr("*", "at_us AS sort_key", "0 AS part")
+    part = f"position DIV {output.rows_per_part} AS part"
+    return with_positions(output.rows).selectExpr(*output.rows.columns, "at_us AS sort_key", part)
+
+
+def with_positions(rows: DataFrame) -> DataFrame:
+    """Add each row's ``position`` from 0 in its extract: by UTC time, and alike in every run."""
+    decided = rows.withColumn("tie", F.xxhash64(F.to_json(F.struct(*rows.columns))))
+    counted = {"position": total("1")}
+    return with_running(decided, ["request_id"], ["at_us", "tie"], before=counted).drop("tie")
+
+
+def extract_columns(output: Output) -> list[str]:
+    """The columns that the files of an extract show."""
+    return [c for c in output.rows.columns if c not in ("request_id", "submission_id", "at_us")]
 
 
 def folders_under(root: str) -> str:

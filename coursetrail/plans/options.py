@@ -8,6 +8,7 @@ from coursetrail.geo.resolve import Resolver
 
 EXTERNAL_TOOL_NOTICE = "Third-party tool: activity is not logged; the time shows grade arrival."
 ROWS_PER_PART = 250_000
+EXTRACT_FORMATS = ("csv", "parquet")
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,8 @@ class AuditOptions:
         notice: What the report says about work done in a third-party tool.
         resolver: How a delivery locates addresses. By default, from the tables of recorded answers.
         rows_per_part: The rows, or lines, in each file of an output but its last.
+        extract_format: The format of both extracts. By default, activity is CSV and submissions
+            are Parquet.
     """
 
     zone: str = LOCAL_ZONE
@@ -30,10 +33,13 @@ class AuditOptions:
     notice: str = EXTERNAL_TOOL_NOTICE
     resolver: Resolver | None = None
     rows_per_part: int = ROWS_PER_PART
+    extract_format: str | None = None
 
     def __post_init__(self) -> None:
         if self.rows_per_part < 1:
             raise ValueError(f"rows_per_part must be at least 1, not {self.rows_per_part}")
+        if self.extract_format not in (None, *EXTRACT_FORMATS):
+            raise ValueError(f"extract_format must be {' or '.join(EXTRACT_FORMATS)}")
 
 
 DEFAULT_OPTIONS = AuditOptions()

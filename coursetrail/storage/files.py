@@ -1,5 +1,7 @@
 """The few file operations Spark's writers lack, on whatever file system a path names."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -9,6 +11,13 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """The scheme, authority and absolute path that a path stands for."""
+    system, location = _resolve(spark, path)
+    uri = system.makeQualified(location).toUri()
+    return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _resolve(spark, path)
@@ -32,6 +41,20 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Delete a folder. Only for tables that this process has just written itself."""
     system, location = _resolve(spark, path)

@@ -10,6 +10,7 @@ from coursetrail.operators import joins
 from coursetrail.session import build_session
 from tests.support.campus import awkward_campus
 from tests.support.rows import write_tables
+from tests.support.tasks import require_travelling_task_code
 
 # Tests run thousands of tiny jobs, so start-up costs matter more than peak speed.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -40,6 +41,11 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def task_code_travels_with_the_job(monkeypatch: pytest.MonkeyPatch) -> None:
+    require_travelling_task_code(monkeypatch)
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator:
     """A function that changes SQL settings until the end of the test."""

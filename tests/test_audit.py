@@ -232,7 +232,8 @@ def test_verifying_finds_every_kind_of_damage(spark, school, root, capsys):
         ("ben", "summary", 2, 1, "intact"),
     ]
     assert all((row[5] == row[6]) == (row.status == "intact") for row in findings)
-    cli.main(["verify", str(root)], spark)
+    with pytest.raises(SystemExit, match="4 findings"):
+        cli.main(["verify", str(root)], spark)
     shown = capsys.readouterr().out
     assert shown.index("unexpected") < shown.index("intact")
 
