@@ -31,7 +31,6 @@ def fetch_geo(spark: SparkSession, folder: str) -> DataFrame:
         fetch.replaying(tables.geo_primary, limits),
         fetch.replaying(tables.geo_fallback, limits),
         scratch_path(spark, "answers"),
-        portion=250 * limits.parallelism,
     )
 
 
