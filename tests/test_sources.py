@@ -39,6 +39,17 @@ def derby(spark, tmp_path):
     connection.close()
 
 
+@pytest.fixture
+def platform(derby):
+    """The same, with the platform's tables in it and no rows."""
+    url, execute = derby
+    types = {"string": "VARCHAR(40)", "timestamp_ntz": "TIMESTAMP"}
+    for name, columns in PLATFORM_TABLES.items():
+        listed = ", ".join(f"{column} {types.get(kind, kind)}" for column, kind in columns.items())
+        execute(f"CREATE TABLE {DATABASE_NAMES.get(name, name)} ({listed})")
+    return url, execute
+
+
 def test_foreign_columns_are_converted_and_undeclared_ones_dropped(spark):
     foreign = source_frame(spark, "web_logs", [log_row(2**60 + 1)]).selectExpr(
         "* EXCEPT (participated, timestamp)",
@@ -137,12 +148,58 @@ def test_a_connection_string_wins_over_separate_settings(connection):
     assert Database.from_settings("jdbc:any", variables) == Database("jdbc:any")
 
 
-def test_an_audit_has_the_database_select_its_rows(spark, derby, tmp_path):
-    url, execute = derby
-    types = {"string": "VARCHAR(40)", "timestamp_ntz": "TIMESTAMP"}
-    for name, columns in PLATFORM_TABLES.items():
-        listed = ", ".join(f"{column} {types.get(kind, kind)}" for column, kind in columns.items())
-        execute(f"CREATE TABLE {DATABASE_NAMES.get(name, name)} ({listed})")
+def test_rows_added_during_a_read_are_in_no_slice(spark, platform):
+    url, execute = platform
+    insert = "INSERT INTO submissions (id, user_id) VALUES "
+    empty = Database(url, slices=4).read_table(spark, "submissions")
+    execute(insert + ", ".join(f"({n}, {n % 20})" for n in range(100)))
+    rows = Database(url, slices=4).read_table(spark, "submissions")
+    slices = rows.toLocalIterator()
+    seen = [next(slices).id]
+    execute(insert + ", ".join(f"({n}, {n % 20})" for n in range(100, 140)))
+    seen += [row.id for row in slices]
+    assert sorted(seen) == sorted(row.id for row in rows.collect()) == list(range(100))
+    assert len(tally(rows.selectExpr("spark_partition_id() AS n"))) == 4 and empty.isEmpty()
+
+
+def test_an_audit_fetches_only_the_titles_that_its_rows_name(spark, platform, monkeypatch):
+    url, execute = platform
+    execute("INSERT INTO pseudonyms VALUES (1, 'ana')")
+    visits = (f"({n}, {1 + n // 25}, '{NOON}', {2 * n}, 3, 1)" for n in range(30))
+    columns = "id, user_id, timestamp, quiz_id, conversation_id, course_id"
+    execute(f"INSERT INTO web_logs ({columns}) VALUES {', '.join(visits)}")
+    columns = "id, user_id, assignment_id, submitted_at"
+    execute(f"INSERT INTO submissions ({columns}) VALUES (1, 1, 12, '{NOON}')")
+    for table in ("quizzes", "conversations", "discussion_topics", "courses", "assignments"):
+        execute(f"INSERT INTO {table} (id) VALUES {', '.join(map(str, range(300)))}")
+    execute("UPDATE assignments SET context_type = 'Course', context_id = id + 100")
+
+    sent, query = [], Database._query
+
+    def noted(self, session, statement, slices=()):
+        rows = query(self, session, statement, slices)
+        sent.extend([rows] if slices else [])
+        return rows
+
+    database = Database(url, slices=2, ids_per_statement=4, ids_per_job=15)
+    tables = database.tables_of_login(spark, "ana", NOON.date(), NOON.date())
+    assert (tables.web_logs.count(), tables.submissions.count()) == (25, 1)
+    monkeypatch.setattr(Database, "_query", noted)
+    wanted = {
+        "quizzes": list(range(0, 50, 2)),
+        "lms_conversations": [3],
+        "discussion_topics": [],
+        "assignments": [12],
+        "courses": [1, 112],
+    }
+    assert {name: sorted(row.id for row in tables[name].collect()) for name in wanted} == wanted
+    assert sum(rows.count() for rows in sent) == sum(map(len, wanted.values()))
+    statements = (tally(rows.selectExpr("spark_partition_id() AS n")) for rows in sent)
+    assert max(size for sizes in statements for size in sizes.values()) == 4
+
+
+def test_an_audit_has_the_database_select_its_rows(spark, platform, tmp_path):
+    url, execute = platform
     execute("INSERT INTO pseudonyms VALUES (1, 'o''neil'), (2, 'ben'), (3, 'o''neil ')")
     visits = [(1, "09-10"), (1, "09-11"), (1, "10-10"), (2, "09-10"), (3, "09-10")]
     for number, (user, day) in enumerate(visits):
