@@ -4,33 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.geo.resolve import RESOLVED_SCHEMA, Resolver
-from coursetrail.storage.keyed_table import KeyedTable
-from coursetrail.storage.scratch import materialize_counted
+from coursetrail.storage.bucketed_table import BucketedTable
+from coursetrail.storage.scratch import discarding_intermediates, materialize_counted, stored
 
 
-def geo_cache(spark: SparkSession, path: str) -> KeyedTable:
+def geo_cache(spark: SparkSession, path: str) -> BucketedTable:
     """The cache at ``path``: one row per address, with the number of the run that added it."""
-    return KeyedTable(spark, path, f"{RESOLVED_SCHEMA}, run_no int", ["ip"])
+    return BucketedTable(spark, path, f"{RESOLVED_SCHEMA}, run_no int", "ip")
 
 
 def update_geo_cache(
-    cache: KeyedTable, ips: DataFrame, resolve: Resolver, run_no: int | None = None
+    cache: BucketedTable, ips: DataFrame, resolve: Resolver, run_no: int | None = None
 ) -> None:
     """Resolve and add those of the distinct addresses that the cache lacks.
 
     Failures are added too and entries never change, so no address costs a second lookup. Without a
-    ``run_no``, the runs that add something are numbered from 1.
+    ``run_no``, the runs that add something are numbered from 1. Only the buckets of these addresses
+    are read, so a small update costs the same whatever the size of the cache.
     """
-    unseen, count = materialize_counted(ips.join(cache.read(), "ip", "left_anti"))
-    if count:
-        cache.merge(resolve(unseen).withColumn("run_no", F.lit(run_no or cache.version + 1)))
+    with discarding_intermediates(ips.sparkSession):
+        ips = stored(ips)
+        unseen, count = materialize_counted(ips.join(cache.read_matching(ips), "ip", "left_anti"))
+        if count:
+            cache.add(resolve(unseen).withColumn("run_no", F.lit(run_no or cache.version + 1)))
 
 
-def cached(resolve: Resolver, cache: KeyedTable) -> Resolver:
+def cached(resolve: Resolver, cache: BucketedTable) -> Resolver:
     """A resolver that answers from the cache and asks ``resolve`` only for the rest."""
 
     def resolve_once(ips: DataFrame) -> DataFrame:
+        ips = stored(ips)
         update_geo_cache(cache, ips, resolve)
-        return cache.read_matching(ips, ["ip"]).drop("run_no")
+        return cache.read_matching(ips).drop("run_no")
 
     return resolve_once
