@@ -1,13 +1,14 @@
 """Reading the raw answers of the two location providers.
 
 Each function gives a ``(source, country, region, city, isp)`` struct for an accepted answer and
-null for any other, so that whole records, not single fields, fall back on each other.
+null for any other, so that whole records, not single fields, fall back on each other. A field that
+is no string gives its JSON text, exactly as the provider wrote it.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coursetrail.functions.strict_json import decimals_as_text_sql, json_object_sql
+from coursetrail.functions.strict_json import as_written_sql, json_object_sql
 
 PRIMARY, FALLBACK, UNRESOLVED = "primary", "fallback", "none"
 
@@ -17,35 +18,33 @@ _FALLBACK_FIELDS = (
     "success boolean, country_code string, region string, city string, "
     "connection struct<isp string, org string>"
 )
-_TEXT_NAMES = ("country", "country_code", "region", "city", "org", "isp")
 
 
 def primary_location(status: str = "status", body: str = "body") -> Column:
     """The location in a primary answer. Any JSON object is accepted, even one without a place."""
-    return _location(
-        PRIMARY, status, body, _PRIMARY_FIELDS, good="true", country="a.country", isp="a.org"
-    )
+    values = [_at(name) for name in ("country", "region", "city", "org")]
+    return _location(PRIMARY, status, body, _PRIMARY_FIELDS, "true", values)
 
 
 def fallback_location(status: str = "status", body: str = "body") -> Column:
     """The location in a fallback answer, which must say ``success`` with a real JSON ``true``."""
-    return _location(
-        FALLBACK,
-        status,
-        body,
-        _FALLBACK_FIELDS,
-        good="a.success",
-        country="a.country_code",
-        isp="if(a.connection.isp <> '', a.connection.isp, a.connection.org)",
-    )
+    isp = f"if(a.connection.isp <> '', {_at('connection', 'isp')}, {_at('connection', 'org')})"
+    values = [_at("country_code"), _at("region"), _at("city"), isp]
+    return _location(FALLBACK, status, body, _FALLBACK_FIELDS, "a.success", values)
+
+
+def _at(*names: str) -> str:
+    """SQL for a field of the parsed answer ``a``, together with the path that leads to it."""
+    return f"struct(a.{'.'.join(names)} AS parsed, array({', '.join(map(repr, names))}) AS path)"
 
 
 def _location(
-    source: str, status: str, body: str, fields: str, *, good: str, country: str, isp: str
+    source: str, status: str, body: str, fields: str, good: str, values: list[str]
 ) -> Column:
-    """Parse the body once and read the location from it; the keywords are SQL over answer ``a``."""
-    location = f"""named_struct('source', '{source}', 'country', {country}, 'region', a.region,
-                                'city', a.city, 'isp', {isp})"""
-    parsed = json_object_sql(decimals_as_text_sql(body, _TEXT_NAMES), fields)
-    accepted = f"filter(array({parsed}), a -> a IS NOT NULL AND {good})"
-    return F.expr(f"if({status} = 200, get(transform({accepted}, a -> {location}), 0), NULL)")
+    """Parse the body once, and read the four ``values`` from an answer ``a`` that is ``good``."""
+    accepted = f"filter(array({json_object_sql(body, fields)}), a -> a IS NOT NULL AND {good})"
+    spelled = as_written_sql("v.parsed", body, "v.path")
+    texts = f"transform({accepted}, a -> transform(array({', '.join(values)}), v -> {spelled}))"
+    location = f"""named_struct('source', '{source}', 'country', four[0], 'region', four[1],
+                                'city', four[2], 'isp', four[3])"""
+    return F.expr(f"if({status} = 200, get(transform({texts}, four -> {location}), 0), NULL)")

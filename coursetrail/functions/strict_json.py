@@ -1,10 +1,10 @@
-"""Parsing text that must be exactly one JSON object."""
+"""Parsing text that must be exactly one JSON object, and taking its values as they are written."""
 
 import uuid
-from collections.abc import Iterable
 
 _SEAL = uuid.uuid4().hex
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:[.][0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A name with its colon, a string, a bracket, a comma, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?|[\[\]{},]|[^"\[\]{},]++'
 
 
 def json_object_sql(text: str, fields: str) -> str:
@@ -22,10 +22,32 @@ def json_object_sql(text: str, fields: str) -> str:
     return f"transform(array({parsed}), p -> if({whole}, p[0], NULL))[0]"
 
 
-def decimals_as_text_sql(text: str, names: Iterable[str]) -> str:
-    """SQL for a JSON text in which a decimal number under one of some names is put in quotes.
+def as_written_sql(parsed: str, text: str, path: str) -> str:
+    """SQL for a value that was ``parsed`` as a string, but in its own spelling if it is none.
 
-    Spark would read it as a double and print it anew, so that ``1.50`` became ``1.5``.
+    Spark prints numbers, arrays and objects anew, so that ``[1.50]`` becomes ``[1.5]``. Only a
+    value that begins like one of those is looked up again in the well-formed ``text``, along the
+    array of names ``path``. A number too large for a double is printed in quotes.
     """
-    member = rf'("(?:{"|".join(names)})"\s*:\s*)({_NUMBER})'
-    return f"""regexp_replace({text}, r'{member}', '$1"$2"')"""
+    raw = f"aggregate({path}, {text}, (object, name) -> {_member_sql('object', 'name')})"
+    spelled = f"""transform(array({raw}), raw -> if(startswith(raw, '"'), {parsed}, raw))[0]"""
+    return f"""if(contains('-0123456789[{{"', left({parsed}, 1)), {spelled}, {parsed})"""
+
+
+def _member_sql(text: str, name: str) -> str:
+    """The text of the value under a name in an object; of several, the last.
+
+    One pass over the tokens counts brackets, so names inside nested values or strings are not taken
+    for the object's own. A value starts after its name, and ends at the next comma or closing brace
+    at the same depth.
+    """
+    is_name = f"endswith(t, ':') AND json_object_keys('{{' || t || '0}}')[0] = {name}"
+    step = f"""named_struct(
+        'at', s.at + length(t),
+        'depth', s.depth + int(t IN ('{{', '[')) - int(t IN ('}}', ']')),
+        'start', if(s.depth = 1 AND {is_name}, s.at + length(t), s.start),
+        'end', if(s.depth = 1 AND s.end < s.start AND t IN (',', '}}'), s.at, s.end))"""
+    return rf"""aggregate(regexp_extract_all({text}, r'{_TOKEN}', 0),
+                          named_struct('at', 0, 'depth', 0, 'start', 0, 'end', 0),
+                          (s, t) -> {step},
+                          s -> btrim(substr({text}, s.start + 1, s.end - s.start), ' \t\r\n'))"""

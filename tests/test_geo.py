@@ -1,11 +1,12 @@
 """Reading, fetching, caching and attaching locations. All answers are made up for the test."""
 
+import json
+import random
 import time
 from collections import Counter
 from itertools import groupby
 
 import pytest
-from pyspark.sql import functions as F
 
 from coursetrail.geo.cache import cached, geo_cache, update_geo_cache
 from coursetrail.geo.fetch import CallLimits, calling, fetch_geo, fetched_answers
@@ -66,6 +67,36 @@ def test_a_fallback_answer_needs_a_real_true_and_prefers_the_isp(spark):
     assert parsed(parse_fallback_geo, spark, expected) == expected
 
 
+def json_text(draw, depth):
+    """A value with odd spacing and numbers, whose nested names and strings look like fields."""
+
+    def spaced(text):
+        return draw.choice(["", " ", "\n\t"]) + text + draw.choice(["", " ", "\r"])
+
+    plain = ["1.50", "-0", "1E+2", "1e999", "7", "true", "null", '"1.50"', '"[é😀"']
+    plain += ['"\\"city\\":{,"', '"\\\\"', '""', "123456789012345678901234567890.0"]
+    inner = [spaced(json_text(draw, depth - 1)) for _ in range(draw.randint(0, 3) if depth else 0)]
+    members = (spaced(draw.choice(['"city"', '"isp"', '"}"'])) + ":" + value for value in inner)
+    return draw.choice([draw.choice(plain), f"[{','.join(inner)}]", f"{{{','.join(members)}}}"])
+
+
+def test_values_that_are_no_strings_come_back_as_written(spark):
+    def meaning(text):
+        return json.loads(text) if text[0] in '"n' else text
+
+    draw, first, second = random.Random(1), {}, {}
+    for _ in range(300):
+        a, b, c, d, other = (json_text(draw, 2) for _ in range(5))
+        body = f'{{"x":{other}, "country" : {a} ,"region":{b},"ci\\u0074y":{c},"org":\n{d}\n}} '
+        first[body] = tuple(map(meaning, (a, b, c, d)))
+        body = f'{{"city":1.0,"connection":{{"org":{c},"isp":{d}}},"city":{a},"success":true}}'
+        second[body] = None, None, meaning(a), meaning(d) or meaning(c)
+    long = "[" + '"\\"", 1.0, ' * 20_000 + '"' + "\\n" * 50_000 + '"]'
+    first[f'{{"city": {long}}}'] = None, None, long, None
+    assert parsed(parse_primary_geo, spark, first) == first
+    assert parsed(parse_fallback_geo, spark, second) == second
+
+
 def test_whole_records_fall_back_and_fields_never_mix(spark):
     primary = answers(spark, {"empty": "{}", "broken": "{bad"})
     fallback = answers(spark, dict.fromkeys(["empty", "broken", "unasked"], GOOD_FALLBACK))
@@ -136,40 +167,24 @@ def test_each_address_is_asked_once_and_failures_become_rows(spark, tmp_path):
     assert list(Counter(journal.read_text().split()).values()) == [1] * 7
 
 
-def test_a_failed_fetch_keeps_the_portions_that_it_finished(spark, tmp_path):
+def test_a_failed_fetch_keeps_the_answers_that_it_got(spark, tmp_path):
     asked = []
 
-    def provider(ips):
+    def provider(ips, journal):
         asked.extend(row.ip for row in ips.collect())
         return ips.selectExpr("ip", "503 AS status", "'' AS body")
 
-    def broken(ips):
+    def broken(ips, journal):
         raise InterruptedError
 
     ips = addresses(spark, *"abcdefgh")
     with pytest.raises(InterruptedError):
-        fetch_geo(ips, provider, broken, str(tmp_path), portion=4)
-    assert 0 < len(asked) < 8
-    assert fetch_geo(ips, provider, provider, str(tmp_path), portion=4).count() == 16
+        fetch_geo(ips, provider, broken, str(tmp_path))
+    assert sorted(asked) == list("abcdefgh")
+    assert fetch_geo(ips, provider, provider, str(tmp_path)).count() == 16
     assert Counter(asked) == dict.fromkeys("abcdefgh", 2)
 
 
-def test_each_portion_is_picked_out_at_the_scan(spark, tmp_path):
-    scans = []
-
-    def primary(ips):
-        scans.append(ips._jdf.queryExecution().sparkPlan().collectLeaves().head())
-        return ips.withColumns({"status": F.lit(200), "body": F.lit(FULL)})
-
-    def fallback(ips):
-        return ips.selectExpr("ip", "503 AS status", "'' AS body")
-
-    calls = fetch_geo(addresses(spark, *"abcdef"), primary, fallback, str(tmp_path), portion=2)
-    assert sorted(row.ip for row in calls.collect()) == list("abcdef") and len(scans) == 3
-    for number, scan in enumerate(scans):
-        assert f"EqualTo(portion,{number})" in scan.metadata().apply("PushedFilters")
-
-
 def test_calls_are_limited_and_paced(spark):
     def lookup(ip):
         return 200, str(time.monotonic())
