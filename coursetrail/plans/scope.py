@@ -1,12 +1,15 @@
 """Which rows an audit covers: those of the requested logins, in the requested ranges."""
 
 import math
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import ColumnOrName, as_column, named
 from coursetrail.functions.times import DAY_US, MINUTE_US, from_micros, to_micros
+from coursetrail.operators.bloom import WORD_BYTES, BloomFilter
 from coursetrail.operators.joins import salt_hot_keys
 from coursetrail.storage.daily_table import DAY
 from coursetrail.storage.scratch import materialize_measured
@@ -49,8 +52,9 @@ class AuditScope:
     the day modulo ``SLOTS``. That keeps short ranges away from most of a very active user's rows,
     while even a range of decades is copied only ``SLOTS`` times.
 
-    A scope too large to broadcast is joined by shuffle. The rows are then first reduced to the
-    audited users, whose ids take far less room, and each busy user is salted by their share.
+    A scope too large to broadcast is joined by shuffle, with each busy user salted by their share.
+    The rows are first reduced at their scan to the audited users, whose ids take far less room. If
+    even those are too many, a Bloom filter of them that keeps within the same bound does it.
     """
 
     def __init__(
@@ -99,14 +103,15 @@ class AuditScope:
         renamed = slots.withColumnsRenamed({"user_id": "_user_id", "_salt": "_slot_salt"})
         return rows.join(renamed, condition, how)
 
-    def _of_audited_users(self, rows: DataFrame) -> DataFrame:
-        users = self._accounts.select("user_id").distinct()
-        size = self._extent["users_size"]
-        if size > self._broadcast_bytes:
-            size = users.count() * _USER_ROW_BYTES
-        if size > self._broadcast_bytes:
-            return rows
-        return rows.join(F.broadcast(users), "user_id", "left_semi")
+    @cached_property
+    def _of_audited_users(self) -> Callable[[DataFrame], DataFrame]:
+        users, room = self._accounts.select("user_id").distinct(), self._broadcast_bytes
+        if self._extent["users_size"] <= room or (count := users.count()) * _USER_ROW_BYTES <= room:
+            return lambda rows: rows.join(F.broadcast(users), "user_id", "left_semi")
+        if room < WORD_BYTES:
+            return lambda rows: rows
+        audited = BloomFilter.of(users, "user_id", count, room)
+        return lambda rows: audited.admit(rows, "user_id")
 
     def _slots(self, margin_minutes: int) -> DataFrame:
         first_day, last_day = "unix_date(CAST(_start AS date))", "unix_date(CAST(_end AS date))"

@@ -11,11 +11,12 @@ from coursetrail.functions.times import MINUTE_US
 from coursetrail.geo.resolve import enrich_geo, known_locations
 from coursetrail.matching import candidates
 from coursetrail.matching.inputs import eligible_submissions
+from coursetrail.operators.bloom import BloomFilter
 from coursetrail.operators.joins import lookup_join, salt_hot_keys
 from coursetrail.operators.nearest import nearest_events
 from coursetrail.operators.ranges import count_distinct_nearby
 from coursetrail.operators.running import total, with_running
-from coursetrail.plans import exports, queries, readback
+from coursetrail.plans import exports, queries
 from coursetrail.plans.activity import label_activity
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.options import AuditOptions
@@ -69,6 +70,27 @@ def test_a_large_scope_shuffles_only_the_rows_of_audited_users(spark, tables, co
     assert tally(covered, "id") == wanted
 
 
+def test_users_too_many_to_broadcast_still_reduce_the_log_before_its_shuffle(spark, configure):
+    configure(NO_BROADCASTS)
+    noon = "TIMESTAMP_NTZ'2025-09-10 12:00' AS timestamp"
+    logs = spark.range(100_000).selectExpr("id AS user_id", noon)
+    logins = spark.range(0, 100_000, 50).selectExpr("id AS user_id", "'ana' AS unique_id")
+    request = valid_requests(single_request(spark, "ana", "2025-09-10", "2025-09-10 12:00:00"))
+    covered = AuditScope(request, logins, broadcast_bytes=5000).join_logins(logs, "timestamp")
+    assert max(shuffled_rows(covered)) < 3000 and "Python" not in physical_plan(covered)
+    assert tally(covered, "user_id") == tally(logins, "user_id")
+
+
+@pytest.mark.parametrize(("max_bytes", "admitted"), [(1 << 20, 0.01), (4200, 0.2), (8, 1)])
+def test_a_bloom_filter_keeps_every_member_and_its_bound(spark, max_bytes, admitted):
+    members = spark.range(-3000, 3000).selectExpr("int(id * 7) AS key")
+    found = BloomFilter.of(members, "key", 6000, max_bytes)
+    assert found.words * 8 <= max_bytes
+    rows = spark.range(-21_000, 21_000).selectExpr("id", "id % 7 = 0 AS member")
+    kept = tally(found.admit(rows, "id"), "member")
+    assert kept[True,] == 6000 and kept[False,] <= admitted * 36_000
+
+
 def test_a_hot_key_is_salted_by_its_share(spark):
     rows = spark.range(8000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     salted, table = salt_hot_keys(rows, spark.range(3).toDF("key"), "key", "id")
@@ -166,7 +188,6 @@ def test_outputs_are_cut_alike_by_any_number_of_tasks(spark, tmp_path, monkeypat
 def test_outputs_in_several_parts_read_back_the_same(spark, awkward_folder, monkeypatch, name):
     small_parts = partial(queries.prepare_outputs, options=AuditOptions(rows_per_part=100))
     monkeypatch.setattr(queries, "prepare_outputs", small_parts)
-    monkeypatch.setattr(readback, "_NAMED_OUTPUTS", 3)
     result = library_queries()[name](spark, awkward_folder)
     assert_matches_sql(result, awkward_folder, definition(name))
 
