@@ -8,33 +8,49 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursetrail.casefiles.handover import hand_over, measure_case_files
+from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import LOCAL_ZONE
-from coursetrail.geo.fetch import calling, fetched_answers
+from coursetrail.geo.cache import cached, geo_cache
+from coursetrail.geo.fetch import CallLimits, calling, fetched_answers
+from coursetrail.geo.networks import network_file_resolver
+from coursetrail.geo.resolve import Resolver
+from coursetrail.geo.urls import url_lookup
 from coursetrail.plans import audit
-from coursetrail.plans.options import ROWS_PER_PART, AuditOptions
+from coursetrail.plans.custody import INTACT
+from coursetrail.plans.options import EXTRACT_FORMATS, ROWS_PER_PART, AuditOptions
+from coursetrail.plans.requests import single_request
 from coursetrail.session import build_session
 from coursetrail.sources.database import Database, is_connection_string
 from coursetrail.sources.schemas import PLATFORM_TABLES
 from coursetrail.sources.snapshot import open_snapshot, profile_tables, write_snapshot
 from coursetrail.sources.tables import Tables
+from coursetrail.storage.bucketed_table import superseded_pieces
+from coursetrail.storage.scratch import discarding_intermediates, materialize_counted
 from coursetrail.storage.versions import superseded
 
+_SHOWN_ROWS = 100
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command and print its outcome. Unusable arguments or sources end the process."""
+    """Run one command and print its outcome.
+
+    Unusable arguments or sources end the process with status 2, and damaged outputs with status 1.
+    """
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("coursetrail").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        outcome = arguments.run(spark or build_session(), arguments)
+        with discarding_intermediates(spark):
+            arguments.run(spark, arguments).show(_SHOWN_ROWS, truncate=False)
     except (ValueError, FileNotFoundError) as error:
         parser.error(str(error))
-    outcome.show(100, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _audit_arguments() -> argparse.ArgumentParser:
     auditing = argparse.ArgumentParser(add_help=False)
     auditing.add_argument("tables", help="folder of NAME.parquet tables, or a connection string")
     auditing.add_argument("root", help="where the outputs go")
@@ -44,14 +60,35 @@ def _parser() -> argparse.ArgumentParser:
     auditing.add_argument("--strict-url", action="store_true", help="match whole ids in URLs only")
     auditing.add_argument("--dedupe", action="store_true", help="list each submission once")
     auditing.add_argument("--rows-per-part", type=int, default=ROWS_PER_PART, help="rows in a file")
-    auditing.add_argument(
+    form = auditing.add_mutually_exclusive_group()
+    form.add_argument("--format", choices=EXTRACT_FORMATS, help="the format of both extracts")
+    form.add_argument(
+        "--case-files", action="store_true", help="write two Excel workbooks and a Word summary"
+    )
+    locations = auditing.add_mutually_exclusive_group()
+    locations.add_argument("--network-file", help="locate offline, from a CSV file of blocks")
+    locations.add_argument(
+        "--provider-urls",
+        dest="lookups",
+        nargs=2,
+        metavar=("PRIMARY", "FALLBACK"),
+        type=url_lookup,
+        help="two URLs, each with {ip} in it, that answer with an address's location",
+    )
+    locations.add_argument(
         "--lookups",
         nargs=2,
         metavar=("PRIMARY", "FALLBACK"),
         type=pkgutil.resolve_name,
         help="two functions, each as module:name, that ask a provider for an address's location",
     )
+    auditing.add_argument("--calls-at-once", type=int, default=CallLimits.parallelism)
+    auditing.add_argument("--geo-cache", help="keep what the providers say here, for all roots")
+    return auditing
+
 
+def _parser() -> argparse.ArgumentParser:
+    auditing = _audit_arguments()
     parser = argparse.ArgumentParser(prog="coursetrail", description="Learning-platform audits.")
     commands = parser.add_subparsers(required=True)
 
@@ -93,33 +130,55 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
     return tables.replace(**{name: snapshot[name] for name in PLATFORM_TABLES})
 
 
-def _options(arguments: argparse.Namespace) -> AuditOptions:
-    rules = MatchRules(arguments.window_minutes, arguments.strict_url)
-    resolver = None
-    if arguments.lookups:
-        resolver = fetched_answers(*map(calling, arguments.lookups), f"{arguments.root}/answers")
+def _resolver(spark: SparkSession, arguments: argparse.Namespace) -> Resolver | None:
+    if not arguments.lookups:
+        if arguments.geo_cache:
+            raise ValueError("--geo-cache needs --provider-urls or --lookups")
+        return network_file_resolver(arguments.network_file) if arguments.network_file else None
+    providers = (calling(each, CallLimits(arguments.calls_at_once)) for each in arguments.lookups)
+    resolver = fetched_answers(*providers, f"{arguments.root}/answers")
+    if arguments.geo_cache:
+        return cached(resolver, geo_cache(spark, arguments.geo_cache))
+    return resolver
+
+
+def _options(spark: SparkSession, arguments: argparse.Namespace) -> AuditOptions:
     return AuditOptions(
         zone=arguments.zone,
-        rules=rules,
+        rules=MatchRules(arguments.window_minutes, arguments.strict_url),
         dedupe=arguments.dedupe,
-        resolver=resolver,
+        resolver=_resolver(spark, arguments),
         rows_per_part=arguments.rows_per_part,
+        extract_format=arguments.format,
     )
 
 
 def _audit_login(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    order = (arguments.username, arguments.start, arguments.end, arguments.root, arguments.name)
+    order = arguments.username, arguments.start, arguments.end
+    options = _options(spark, arguments)
     if is_connection_string(arguments.tables) and not arguments.snapshot:
         database = Database.from_settings(arguments.tables, os.environ)
-        return audit.audit_login_in_database(spark, database, *order, _options(arguments))
-    return audit.audit_login(_tables(spark, arguments), *order, _options(arguments))
+        tables = audit.tables_for_audit(spark, database, *order, options)
+    else:
+        tables = _tables(spark, arguments)
+    if not arguments.case_files:
+        return audit.audit_login(tables, *order, arguments.root, arguments.name, options)
+    audit.check_arguments(spark, *order, options.zone)
+    request = single_request(spark, *order, arguments.name)
+    files = hand_over(tables, request, arguments.root, options)
+    return measure_case_files(files, arguments.root).select("path", "row_count").orderBy("path")
 
 
 def _audit_requests(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     tables = _tables(spark, arguments)
-    serve = audit.resume_audit if arguments.resume else audit.run_audit
-    manifest = serve(tables, tables.audit_requests, arguments.root, _options(arguments))
-    return manifest.groupBy("status").count()
+    order = tables, tables.audit_requests, arguments.root, _options(spark, arguments)
+    if not arguments.case_files:
+        serve = audit.resume_audit if arguments.resume else audit.run_audit
+        return serve(*order).groupBy("status").count()
+    if arguments.resume:
+        raise ValueError("--resume cannot be used with --case-files")
+    files = measure_case_files(hand_over(*order), arguments.root)
+    return files.groupBy("kind").agg(*named(files="count(*)", rows="sum(row_count)"))
 
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -130,9 +189,17 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if not audit.progress_table(spark, arguments.root).version:
         raise FileNotFoundError(f"Nothing has been delivered under {arguments.root}")
-    findings = audit.verify_exports(spark, arguments.root).select("status", "folder", "kind")
-    return findings.orderBy(findings.status == "intact", "folder", "kind")
+    faulty = f"status <> '{INTACT}'"
+    verdicts, findings = materialize_counted(audit.verify_exports(spark, arguments.root), faulty)
+    for row in verdicts.where(faulty).orderBy("folder", "kind").toLocalIterator():
+        print(f"{row.status}: {row.kind} in {row.folder!r}")
+    totals = verdicts.groupBy("status").count().orderBy("status")
+    if findings:
+        totals.show()
+        raise SystemExit(f"{findings} findings: the files are not as they were delivered")
+    return totals
 
 
 def _expirable(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    return spark.createDataFrame(zip(superseded(spark, arguments.root)), "path string")
+    paths = superseded(spark, arguments.root) + superseded_pieces(spark, arguments.root)
+    return spark.createDataFrame(zip(paths), "path string")
