@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
-from coursetrail.integrity import access, coincidences, concurrency, origins
+from coursetrail.integrity import access, break_ins, coincidences, concurrency, origins
 from coursetrail.matching.best import best_match
 from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
@@ -52,3 +52,8 @@ def unenrolled_course_access(spark: SparkSession, folder: str) -> DataFrame:
     """Users who saw a course in which they have no active enrollment."""
     tables = Tables.open(spark, folder)
     return access.unenrolled_course_access(tables.web_logs, tables.enrollments, tables.courses)
+
+
+def break_in_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bursts of failed sign-ins from one address, and the accounts that then appeared there."""
+    return break_ins.break_in_attempts(Tables.open(spark, folder).web_logs)

@@ -10,7 +10,7 @@ from coursetrail.matching.claims import submit_attempts
 from coursetrail.operators.spans import number_islands, with_span_times
 from coursetrail.storage.scratch import materialize
 
-_SERVER_ERROR = "http_status BETWEEN 500 AND 599"
+SERVER_ERROR = "http_status BETWEEN 500 AND 599"
 
 
 def outage_windows(
@@ -21,7 +21,7 @@ def outage_windows(
     tallies = materialize(
         logs.where("timestamp IS NOT NULL")
         .withColumn("from_us", floor_to(to_micros("timestamp"), width))
-        .selectExpr("id", "from_us", "user_id", f"{_SERVER_ERROR} AS failed")
+        .selectExpr("id", "from_us", "user_id", f"{SERVER_ERROR} AS failed")
         .groupBy("from_us", "failed", *named(affected="if(failed, user_id, NULL)"))
         .agg(*named(requests="count(DISTINCT id)"))
     )
@@ -60,7 +60,7 @@ def outage_claims(
         "started_at", to_micros("started_at").alias("from_us"), to_micros("ended_at").alias("to_us")
     ).withColumn("hour", F.explode(hours))
     return (
-        submit_attempts(eligible, logs.where(_SERVER_ERROR), rules)
+        submit_attempts(eligible, logs.where(SERVER_ERROR), rules)
         .withColumn("at_us", to_micros("log_time"))
         .join(by_hour, F.expr(f"at_us DIV {HOUR_US} = hour AND at_us >= from_us AND at_us < to_us"))
         .groupBy(*named(outage_started_at="started_at"), "user_id", "assignment_id")

@@ -5,7 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from coursetrail.geo.resolve import known_locations
 from coursetrail.matching.inputs import eligible_submissions
 from coursetrail.sources.tables import Tables
-from coursetrail.usage import attendance, deadlines, effort, outages, places, sessions, visits
+from coursetrail.usage import (
+    attendance,
+    deadlines,
+    effort,
+    extensions,
+    outages,
+    places,
+    sessions,
+    visits,
+)
 
 
 def session_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +49,13 @@ def late_and_missing_work(spark: SparkSession, folder: str) -> DataFrame:
     return deadlines.late_and_missing_work(Tables.open(spark, folder))
 
 
+def outage_extensions(spark: SparkSession, folder: str) -> DataFrame:
+    """Who is owed an extension after an outage, until when, and whether their work came by then."""
+    tables = Tables.open(spark, folder)
+    work, down = deadlines.late_and_missing_work(tables), outages.outage_windows(tables.web_logs)
+    return extensions.outage_extensions(work, down, tables.web_logs)
+
+
 def daily_course_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Activity per course and local day."""
     return attendance.daily_course_activity(Tables.open(spark, folder).web_logs)

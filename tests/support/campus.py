@@ -76,6 +76,7 @@ def awkward_campus(seed: int) -> dict[str, list[dict]]:
         for number in ASSIGNMENTS
     ]
     _add_travel(rng, tables)
+    _add_sign_ins(rng, logs)
     return tables
 
 
@@ -88,6 +89,16 @@ def _add_travel(rng: random.Random, tables: dict[str, list[dict]]) -> None:
         tables["web_logs"] += [_log(rng, log_id) | {"remote_ip": ip} for log_id in ids]
 
 
+def _add_sign_ins(rng: random.Random, logs: list[dict]) -> None:
+    """Anonymous sign-ins, most of which fail, at the gateway and at a few other addresses."""
+    route = {"web_application_controller": "login", "web_application_action": "create"}
+    for log_id in range(4000, 4400):
+        time, address = _time(rng), rng.choice([GATEWAY, *ADDRESSES[:2], "203.0.113.9", ""])
+        row = {"id": log_id, "timestamp": time, "received_at": time, "remote_ip": address, **route}
+        row["http_status"] = rng.choice([399, 400, 401, 401, 401, 499, 500])
+        logs += [row] * rng.choice([1, 1, 1, 2])
+
+
 def _user(rng: random.Random) -> int:
     return BUSY_USER if rng.random() < 1 / 3 else rng.choice(USERS)
 

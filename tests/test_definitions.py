@@ -10,8 +10,10 @@ from tests.support.expected import assert_matches_sql
 
 QUERIES = library_queries()
 DEFINED = sorted(QUERIES.keys() & definition_files().keys())
-# Nobody fails to hand in during an outage of the tiny data set.
-STORED_DATA = {"outage_claims": "large_folder"}
+# In the tiny data set, no outage holds anyone up and nobody tries to break in.
+STORED_DATA = dict.fromkeys(
+    ["outage_claims", "outage_extensions", "break_in_attempts"], "large_folder"
+)
 CASES = [
     (name, data_set)
     for name in DEFINED

@@ -481,6 +481,36 @@ example(
     ],
     **AUDIT,
 )
+example(
+    "outage_extensions",
+    [
+        (1, 12, 5, at(5), at(45), "late", 30 * MINUTE_US, at(45), True, 5, 1),
+        (2, 12, 5, at(5), None, "missing", 30 * MINUTE_US, at(45), False, 0, 0),
+    ],
+    assignment_deadlines=[{"assignment_id": 12, "due_at": at(5)}],
+    submissions=[work(1, at(45))],
+    web_logs=[
+        log(n, at(minutes), http_status=503, **(HAND_IN if minutes in (4, 5) else {}))
+        for n, minutes in enumerate([-1440, -1436, -1435, -730, -729, -728, 4, 5, 6, 60, 61, 62])
+    ]
+    * 2,
+)
+SIGN_IN = {"web_application_controller": "login", "web_application_action": "create"}
+example(
+    "break_in_attempts",
+    [("a", NOON, at(60), 5, 1, 3, 2, NOON)],
+    web_logs=[
+        log(n, time, user_id=None, remote_ip="a", http_status=401, **SIGN_IN)
+        for n, time in enumerate([NOON, NOON, at(20), at(40), at(60), *[at(80) + TICK] * 4])
+    ]
+    * 2
+    + [
+        log(20 + n, time, user_id=user, remote_ip="a")
+        for n, (user, time) in enumerate(
+            [(1, NOON - TICK), (1, NOON), (3, NOON), (2, NOON), (4, at(1500)), (5, at(1500) + TICK)]
+        )
+    ],
+)
 
 
 @pytest.fixture(scope="module")
