@@ -1,8 +1,8 @@
 """Tokenizers, read from the vocabulary files of tiktoken, tokenizers and sentencepiece.
 
 Each holds its file's content and travels with the job, so executors need no copy of the file. The
-string of a special token inside a text is ordinary text. The last two libraries are optional, and
-are imported only for a file of their kind.
+string of a special token inside a text is ordinary text. Each library is imported only for a file
+of its kind.
 """
 
 import base64
@@ -14,14 +14,21 @@ from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
-import tiktoken
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the common byte-level vocabularies cut a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
+)
 
 _PIECE_CHARS = 1 << 14
-_TO_LAST_WORD_END = re.compile(r".*\S(?=[ \n])", re.DOTALL)
+# Places at which a match of that pattern always ends: before the first and the last character of
+# some white space, and where ASCII letters or digits give way to other ASCII characters.
+_SPACE, _NO_SPACE = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
+_BETWEEN_MATCHES = re.compile(
+    rf"(?<={_NO_SPACE})(?={_SPACE})|(?={_SPACE}{_NO_SPACE})"
+    r"|(?:(?<=[A-Za-z])(?![A-Za-z])|(?<=[0-9])(?![0-9]))(?=[\x00-\x7f])"
+)
 
 
 @dataclass(frozen=True)
@@ -82,6 +89,8 @@ class RankTokenizer(Tokenizer):
 
     def open(self) -> Codec:
         """Long texts are encoded in pieces, so that memory follows the ids alone."""
+        import tiktoken
+
         encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
@@ -134,14 +143,9 @@ class PieceTokenizer(Tokenizer):
 
 
 def _pieces(text: str) -> Iterator[str]:
-    """Cut a long text at ends of words, where no token spans the cut.
-
-    Only a huge run without any is cut inside, which bounds the work of splitting and merging.
-    """
+    """Cut a long text only between two matches of ``SPLIT_PATTERN``, so that no id changes."""
     start = 0
-    while len(text) - start > _PIECE_CHARS:
-        words = _TO_LAST_WORD_END.match(text, start, start + _PIECE_CHARS)
-        stop = words.end() if words else start + _PIECE_CHARS
-        yield text[start:stop]
-        start = stop
+    while cut := _BETWEEN_MATCHES.search(text, start + _PIECE_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
     yield text[start:]

@@ -24,6 +24,7 @@ from coursetrail.llm.tokenizer import SPLIT_PATTERN, JsonTokenizer, RankTokenize
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, read_rows
 
 BYTES = RankTokenizer({bytes([value]): value for value in range(256)})
+FRAGMENTS = [*"  \n\n\t\xa0\x1c\x85.,'sé1²語", "the", "'ll", "00"]
 needs_vocabulary = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no vocabulary")
 
 
@@ -70,19 +71,34 @@ def test_the_query_loses_no_text_and_pads_little(spark, small_folder):
     assert sum(row.n_tokens for row in sequences) > 0.98 * 2048 * len(sequences)
 
 
+@pytest.fixture(scope="module")
+def encoders():
+    """The library's codec, and the same vocabulary as it encodes a text in one call."""
+    tokenizer, usual = Tokenizer.load(), SPLIT_PATTERN.replace(r"\s++$|", "")
+    whole = tiktoken.Encoding("", pat_str=usual, mergeable_ranks=tokenizer.ranks, special_tokens={})
+    return tokenizer.open(), whole
+
+
 @needs_vocabulary
-def test_long_texts_get_the_ids_of_the_whole_and_survive_any_content():
-    tokenizer = Tokenizer.load()
-    codec = tokenizer.open()
-    whole = tiktoken.Encoding(
-        "whole", pat_str=SPLIT_PATTERN, mergeable_ranks=tokenizer.ranks, special_tokens={}
-    )
-    text = prose(1, 40_000, "the's \n é1.") + "<|endoftext|>"
-    assert codec.encode(text).tolist() == [*whole.encode_ordinary(text), codec.end_id]
-    for run in ("a" * 300_000, " " * 2_000_000, "😀" * 40_000):
+def test_long_texts_get_the_ids_of_the_whole_and_survive_any_content(encoders):
+    codec, whole = encoders
+    texts = [prose(1, 40_000, "the's \n é1.") + "<|endoftext|>", "\n" * 50_001 + "a", "語" * 40_000]
+    for text in texts + [f"information{gap}" * 5000 for gap in ("\t", ",", "\r\n", "")]:
+        assert codec.encode(text).tolist() == [*whole.encode_ordinary(text), codec.end_id]
+    for run in ("a" * 300_000, " " * 2_000_000, "a" + "\n" * 2_000_000 + "a", "😀" * 40_000):
         assert codec.decode(codec.encode(run).tolist()) == run
 
 
+@needs_vocabulary
+@settings(deadline=None, max_examples=2000)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join))
+def test_cutting_wherever_it_is_allowed_changes_no_id(encoders, text):
+    codec, whole = encoders
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("coursetrail.llm.tokenizer._PIECE_CHARS", 1)
+        assert codec.encode(text).tolist()[:-1] == whole.encode_ordinary(text)
+
+
 @needs_vocabulary
 @pytest.mark.parametrize(
     ("name", "end_id"), [("byte_bpe_50k.json", 50_256), ("piece_bpe_32k.model", 2)]
