@@ -65,12 +65,12 @@ class Policy:
     min_texts: int = 1
     """In how many different texts a term must stand near an entity. One catches a rare name beside
     an address that is mentioned once; more spare rare words that stand there by chance."""
+    min_texts_to_spread: int = 2
+    """The same for a term that also occurs away from the entity, and will be masked there too."""
     protected_words: tuple[str, ...] = ()
     """Single words, such as names or diagnoses, to protect like the direct identifiers."""
     broader: Mapping[str, str] = field(default_factory=dict)
     """What a lower-cased term is generalised to. Others become a name, a number or a word."""
-    everywhere: bool = False
-    """Whether to mask disclosing terms also in texts that mention no protected entity."""
 
 
 def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -94,6 +94,7 @@ def disclosing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     lost = f"try_divide(ln(with_term / together), ln({texts.count()} / with_entity))"
     return (
         lookup_join(pairs.join(entities, "entity"), terms, ["term"])
+        .where(f"together = with_term OR texts >= {policy.min_texts_to_spread}")
         .groupBy("term")
         .agg(*named(disclosure=f"max(1 - {lost})"))
         .where(F.col("disclosure") >= min(policy.generalise_from, policy.remove_from))
@@ -106,10 +107,11 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     Spans count code points and are ordered by start. Their kinds are those of the direct
     identifiers, ``protected``, ``generalised`` and ``removed``. A generalised term is replaced by
     something broader, and any other span by its kind in brackets. Spans that overlap are replaced
-    as one, under the first kind.
+    as one, under the first kind. A disclosing term is masked in every text, also where the entity
+    that it gives away is not mentioned.
 
-    A null text is empty, and bytes that are not UTF-8 become U+FFFD. Ids play no part: every row
-    counts and is returned, and equal texts get equal results.
+    A null text is empty, and bytes that are not UTF-8 become U+FFFD. Texts are read whole, however
+    long. Ids play no part: every row counts and is returned, and equal texts get equal results.
     """
     texts = _valid_texts(docs)
     with discarding_intermediates(docs.sparkSession) as spare:
@@ -118,8 +120,7 @@ def sanitize(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     suspect = HashFilter.of(terms, "term", number)
     kind = f"if(disclosure >= {policy.remove_from}D, '{REMOVED}', '{GENERALISED}')"
     masks, measures = materialize_measured(
-        (texts if policy.everywhere else _mentioning(texts, policy))
-        .mapInArrow(
+        texts.mapInArrow(
             partial(_suspect_words, policy, suspect),
             "text_hash bigint, size int, term bigint, start bigint, end bigint",
         )
@@ -232,11 +233,12 @@ def _suspect_words(
 ) -> Iterator[pa.RecordBatch]:
     """The place of every word outside the entities that may be a disclosing term."""
     for batch in small_batches(batches):
-        mentions, layout = _mentions(batch["text"], policy), _Layout(batch["text"])
+        layout = _Layout(batch["text"])
         terms = layout.words.hashes()
-        concerned = np.array([policy.everywhere or bool(spans) for spans in mentions])
-        free = layout.outside(*layout.touched(mentions)[1:]) & concerned[layout.words.owners()]
-        chosen = np.flatnonzero(free & suspect.may_hold(terms))
+        suspected = suspect.may_hold(terms)
+        concerned = np.bincount(layout.words.owners()[suspected], minlength=len(batch)) > 0
+        mentions = _mentions(pc.if_else(concerned, batch["text"], ""), policy)
+        chosen = np.flatnonzero(suspected & layout.outside(*layout.touched(mentions)[1:]))
         owners, starts, ends = layout.places(chosen)
         keys = {name: batch[name].take(owners) for name in ("text_hash", "size")}
         places = {"term": terms[chosen].view(np.int64), "start": starts, "end": ends}

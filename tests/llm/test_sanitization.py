@@ -4,6 +4,7 @@ import hashlib
 import math
 import re
 import time
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from coursetrail.llm.identifiers import KINDS, find_identifiers
 from coursetrail.llm.queries import personal_data
 from coursetrail.llm.sanitization import Policy, disclosing_terms, sanitize
-from tests.llm.corpus import ODD_ROWS, bag, frame, read_rows
+from tests.llm.corpus import ODD_ROWS, ascii_lower, bag, frame, read_rows
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -58,15 +59,49 @@ def test_long_runs_take_linear_time(unit):
     assert time.process_time() - started < 5
 
 
-def test_the_query_reports_all_identifiers_and_leaves_other_texts_alone(spark, small_folder):
+def plain_disclosures(texts):
+    """The spans that counting every term near every identifier adds to each text."""
+    with_term, with_entity, together, free_words = Counter(), Counter(), defaultdict(list), []
+    for text in texts:
+        words = list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text)))
+        touched = {
+            (start, end): [n for n, w in enumerate(words) if w.start() < end and w.end() > start]
+            for _, start, end in plain_spans(text)
+        }
+        inside = {n for numbers in touched.values() for n in numbers}
+        free = {n: word for n, word in enumerate(words) if n not in inside}
+        near = {
+            (text[start:end].lower(), free[n][0])
+            for (start, end), numbers in touched.items()
+            for n in free.keys() & range(numbers[0] - 10, numbers[-1] + 11)
+        }
+        with_term.update({word[0] for word in words})
+        with_entity.update({text[start:end].lower() for start, end in touched})
+        free_words.append(free.values())
+        for pair in near:
+            together[pair].append(text)
+    most = defaultdict(float)
+    for (entity, term), own in together.items():
+        mutual = math.log(len(texts) * len(own) / (with_entity[entity] * with_term[term]))
+        if len(set(own)) >= 2 or len(own) == with_term[term]:
+            most[term] = max(most[term], mutual / math.log(len(texts) / with_entity[entity]))
+    kinds = {t: "removed" if d >= 0.99 else "generalised" for t, d in most.items() if d >= 0.9}
+    return [[(kinds[w[0]], *w.span()) for w in words if w[0] in kinds] for words in free_words]
+
+
+def test_the_query_reports_all_identifiers_and_the_terms_that_counting_finds(spark, small_folder):
     found = {row.doc_id: row for row in personal_data(spark, small_folder).collect()}
-    for doc_id, text, *_ in read_rows(small_folder):
+    ids, texts, *_ = zip(*read_rows(small_folder))
+    added = plain_disclosures(texts)
+    for doc_id, text, terms in zip(ids, texts, added):
         spans, row = plain_spans(text), found[doc_id]
-        listed = [":".join(map(str, span)) for span in spans]
+        listed = ",".join(":".join(map(str, span)) for span in spans)
         assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in KINDS]
-        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        assert [span for span in row.spans.split(",") if span.startswith(KINDS)] == listed
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        in_order = sorted(spans + terms, key=lambda span: span[1])
+        assert row.spans == ",".join(":".join(map(str, span)) for span in in_order)
         assert bool(row.spans) == bool(spans)
+    assert any(added)
 
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
@@ -75,21 +110,29 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
     assert sorted(row.disclosure for row in terms.collect()) == pytest.approx([harbour, 1])
 
 
-def test_disclosing_terms_are_generalised_or_removed(spark, no_broadcasts):
+def test_disclosing_terms_are_generalised_or_removed_in_every_text(spark, no_broadcasts):
     found = sanitize(frame(spark, BACKGROUND + MENTIONS), Policy(0.8, min_texts=2)).collect()
     assert {row.doc_id: row.sanitized for row in found} == dict(BACKGROUND) | {
         301: "Zoë [removed]: write to [email] of the [name] office",
         302: "😀 the [name] [removed], [email]",
-        303: "Harbour without anyone",
+        303: "[name] without anyone",
         304: "[name] [ip]",
     }
     spans = next(row.spans for row in found if row.doc_id == 302)
     assert spans == [("generalised", 6, 13), ("removed", 14, 19), ("email", 21, 36)]
 
 
+def test_only_repeated_evidence_spreads_to_texts_without_an_identifier(spark):
+    letters = [(400 + n, f"Quillfeather town{n} q@mail.example") for n in range(21)]
+    chance = [(500, "rarely c@mail.example")] * 3
+    others = [(1000, "Quillfeather has been ill"), (1001, "rarely ill")]
+    found = sanitize(frame(spark, BACKGROUND + letters + chance + others)).where("doc_id >= 1000")
+    assert {row.sanitized for row in found.collect()} == {"[name] has been ill", "rarely ill"}
+
+
 def test_named_words_are_protected_and_given_away_nowhere(spark):
     rows = [(1, "zorvex to Glimmerpox"), (2, "glimmerpox: the zorvex"), (3, "the zorvex of town")]
-    policy = Policy(protected_words=("GlimmerPox",), broader={"zorvex": "drug"}, everywhere=True)
+    policy = Policy(protected_words=("GlimmerPox",), broader={"zorvex": "drug"})
     found = sanitize(frame(spark, BACKGROUND + rows), policy).where("size(spans) > 0")
     assert {row.sanitized for row in found.collect()} == {
         "drug to [protected]",
