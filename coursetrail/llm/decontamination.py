@@ -21,7 +21,7 @@ from coursetrail.llm.arrays import bounds_of, list_array, ranges, slices_by_weig
 from coursetrail.llm.frames import broadcast_ids, ids_and_texts
 from coursetrail.llm.hashing import HashFilter, hash_windows
 from coursetrail.llm.words import ALPHANUMERIC, Words
-from coursetrail.operators.joins import broadcast_if_small
+from coursetrail.operators.joins import hybrid_join
 from coursetrail.storage.scratch import (
     discarding_intermediates,
     materialize,
@@ -34,6 +34,7 @@ _PROBES = (
     "row bigint, doc_id bigint, text_hash bigint, n_words bigint,"
     " fingerprint bigint, position bigint, first bigint, context array<string>"
 )
+_CUT_OUT = "if(start < first, NULL, slice(context, start - first + 1, width))"
 _WORDS_PER_BATCH = 1 << 19
 
 
@@ -68,15 +69,15 @@ def contamination(
     window. The result has ``doc_id``, ``text_hash``, ``n_words``, ``n_hit``, the sorted ``items``
     as strings, and the maximal ``spans`` of hit words, counted from 0 with the end excluded.
 
-    Null and empty texts have no words. Each row is judged by itself, whatever its id. Rows of one
-    item count as one item; an item with a null id causes hits but is not listed.
+    Null and empty texts have no words, and long ones are read whole. Each row is judged by itself,
+    whatever its id. Rows of one item count as one item; an item with a null id causes hits but is
+    not listed.
     """
     items = benchmark.selectExpr("string(item_id) AS item_id", "string(text) AS text")
     windows, measures = materialize_measured(
         items.mapInArrow(partial(_item_windows, winnowing), _WINDOWS).distinct(),
         count="count(*)",
         widths="collect_set(size(words))",
-        size="ifnull(sum(96 + 16 * size(words) + octet_length(concat_ws('', item_id, words))), 0)",
     )
     wanted = HashFilter.of(windows, "fingerprint", measures["count"])
     scanned = materialize(
@@ -84,7 +85,7 @@ def contamination(
         .selectExpr("*", "monotonically_increasing_id() AS row", "xxhash64(text) AS text_hash")
         .mapInArrow(partial(_scan_documents, winnowing, list(measures["widths"]), wanted), _PROBES)
     )
-    hits = _extend_hits(scanned, broadcast_if_small(windows, measures["size"]))
+    hits = _extend_hits(scanned, windows)
     starts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
     lasts = "filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1)"
     spans = f"zip_with({starts}, {lasts}, (a, z) -> named_struct('start', a, 'end', z + 1))"
@@ -129,19 +130,35 @@ def winnow(hashes: np.ndarray, span: int) -> np.ndarray:
     return np.flatnonzero(chosen)
 
 
+def candidate_windows(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The ``words`` from each ``start`` at which a matching fingerprint allows a window to lie.
+
+    A fingerprint can have only a few places within a window. So a probe gives only that many rows,
+    even if it is part of a phrase that thousands of items share.
+    """
+    places = named(places="collect_set(struct(lead, size(words) AS width))")
+    fingerprints = windows.groupBy("fingerprint").agg(*places)
+    return (
+        hybrid_join(probes.where("fingerprint IS NOT NULL"), fingerprints, "fingerprint")
+        .selectExpr("*", "inline(places)")
+        .withColumn("start", F.expr("position - lead"))
+        .selectExpr("row", "start", f"{_CUT_OUT} AS words")
+    )
+
+
 def _extend_hits(probes: DataFrame, windows: DataFrame) -> DataFrame:
     """For each ``row`` with an occurrence of a window, its ``hit`` words and the ``items``."""
+    holders = windows.groupBy("words").agg(*named(holders="collect_set(item_id)"))
     covered = "transform(collect_set((start, last)), found -> sequence(found.start, found.last))"
     return (
-        probes.join(windows, "fingerprint")
-        .withColumn("start", F.expr("position - lead"))
-        .where("if(start < first, false, slice(context, start - first + 1, size(words)) = words)")
+        hybrid_join(candidate_windows(probes, windows), holders, "words")
+        .where("holders IS NOT NULL")
         .withColumn("last", F.expr("start + size(words) - 1"))
         .groupBy("row")
         .agg(
             *named(
                 hit=f"sort_array(array_distinct(flatten({covered})))",
-                items="sort_array(collect_set(item_id))",
+                items="sort_array(array_distinct(flatten(collect_set(holders))))",
             )
         )
     )
