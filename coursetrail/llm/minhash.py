@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -15,6 +16,9 @@ COORDINATES_PER_WORD = 32
 """A sketch keeps two bits of each coordinate, so this many share a 64-bit word."""
 LOW_BITS = 0x5555_5555_5555_5555
 
+_BITS_PER_SHINGLE = 4
+_WORTH_BITMAPS = 64
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -97,13 +101,41 @@ class Comparison:
     def similar(self, one: int, others: np.ndarray) -> np.ndarray:
         """Those of the others that reach the match threshold, and ``percent`` on the full sets."""
         others = self._reaching(one, others, np.minimum(self._shared[others], self._shared[one]))
+        if len(others) >= _WORTH_BITMAPS:
+            others = self._reaching(one, others, self._most_in_common(one, others))
         collisions = np.count_nonzero(self._signatures[others] == self._signatures[one], axis=1)
         others = others[collisions >= self._min_matches]
+        return self._reaching(one, others, self.intersections(one, others))
+
+    def intersections(self, one: int, others: np.ndarray) -> np.ndarray:
+        """The full comparison: how many shingles each of the others has in common with one."""
         own, sizes = self._shingles[self._bounds[one] : self._bounds[one + 1]], self._sizes[others]
         self._held[own] = 1
         held = self._held[self._shingles[ranges(self._bounds[others], sizes)]]
         self._held[own] = 0
-        return self._reaching(one, others, sums_between(held, bounds_of(sizes)).astype(np.int64))
+        return sums_between(held, bounds_of(sizes)).astype(np.int64)
+
+    def _most_in_common(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Each bit in which two bitmaps differ stands for a shingle that only one set has.
+
+        Form letters collide often enough to pass the match threshold. This bound is exact and much
+        sharper, and costs a small fraction of a full comparison.
+        """
+        different = self._bitmaps.take(others, axis=0)
+        different ^= self._bitmaps[one]
+        unshared = np.bitwise_count(different).sum(axis=1, dtype=np.int64)
+        return (self._sizes[one] + self._sizes[others] - unshared) // 2
+
+    @cached_property
+    def _bitmaps(self) -> np.ndarray:
+        """For each set, the parity of how many of its shingles fall on each bit."""
+        sets = len(self._sizes)
+        bits = 64 * (1 + _BITS_PER_SHINGLE * len(self._shingles) // (64 * sets))
+        counts = np.zeros(sets * bits, np.uint8)
+        places = np.repeat(np.arange(sets) * bits, self._sizes)
+        places += self._shingles % bits
+        np.add.at(counts, places, np.uint8(1))
+        return np.packbits(counts & 1).view(np.uint64).reshape(sets, -1)
 
     def _reaching(self, one: int, others: np.ndarray, common: np.ndarray) -> np.ndarray:
         unions = self._sizes[one] + self._sizes[others] - common

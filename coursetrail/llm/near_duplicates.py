@@ -54,8 +54,9 @@ def near_duplicates(
 
     A null or blank text has no shingles and is linked with nothing. So is a row without an id; it
     is kept, with a null component. Rows that share an id are one document, with the links of all
-    its texts. No task merges a list of over ``crowded_list`` documents, or compares much more than
-    ``block_bytes`` of them with each other; neither has an effect on the result.
+    its texts. Long texts are compared whole. No task merges a list of over ``crowded_list``
+    documents, or compares much more than ``block_bytes`` of them with each other; neither has an
+    effect on the result.
     """
     spark = docs.sparkSession
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
