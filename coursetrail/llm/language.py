@@ -4,8 +4,12 @@ A word is scored by its prefixes and suffixes, its character n-grams and the lex
 Learned transitions favour staying in a language, and forward-backward over the whole text gives
 each word's probabilities. So a text that switches language gets a label for each stretch, and the
 language of a document is the one with the largest expected share of its words.
+
+A word is a run of letters of one script. Scripts that use no spaces are cut into pieces about as
+long as a word, so that they weigh as much as the same content would in any other.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,9 +37,19 @@ from coursetrail.storage.scratch import discard, materialize_measured
 
 UNDETERMINED = "und"
 
-_PREDICTION = "lang string, score double, runs array<struct<lang: string, start: int, end: int>>"
+_PREDICTION = """lang string, score double, familiarity double,
+    runs array<struct<lang: string, start: int, end: int>>"""
 _LETTERS = byte_classes(rb"[A-Za-z\x80-\xFF]")
-_FEATURE_BITS = 17
+# The scripts that are written without spaces, and the commonest of those that have them.
+_IDEOGRAPHIC = r"[\p{Han}\p{Hiragana}\p{Katakana}ー]"
+_UNSPACED = r"[\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+_SPACED = "Arabic Bengali Cyrillic Devanagari Greek Hangul Hebrew Latin".split()
+_ONE_WORD = "|".join(
+    [f"{_IDEOGRAPHIC}{{1,2}}", f"{_UNSPACED}{{1,4}}", *(rf"[\p{{{s}}}\pM]+" for s in _SPACED)]
+)
+_NO_LETTERS = r"(\A\PL|[^\pL\pM])\PL*"
+_FEATURE_BITS, _TRIGRAM_BITS = 17, 20
+_WELL_COVERED = 0.8
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _LEXICON_COUNT = 3
 _LONGEST_SPLICE = 24
@@ -103,6 +117,7 @@ class _Features:
         grams = growing(places, np.repeat(ends, self._lengths) - places, 1, _LONGEST_GRAM)
         prefixes = growing(starts, self._lengths, 1, _LONGEST_AFFIX)
         suffixes = growing(ends - 1, self._lengths, -1, _LONGEST_AFFIX)
+        self._trigrams = (scramble(grams[-1]) >> 64 - _TRIGRAM_BITS).view(np.int64)
         self._of_chars = slots(grams, 0)
         self._of_words = slots([*prefixes, *suffixes, whole, lexicons.holding(whole)], len(grams))
 
@@ -112,6 +127,16 @@ class _Features:
         of_words = sum(weights.take(slots, axis=0) for slots in self._of_words)
         return sums_between(np.ascontiguousarray(of_chars.T), self._bounds) + of_words.T
 
+    def trigrams(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashed trigram at each character of some words, and the number of each word's."""
+        lengths = self._lengths[codes]
+        return self._trigrams[ranges(self._bounds[codes], lengths)], lengths
+
+    def known_shares(self, known: np.ndarray, languages: int) -> np.ndarray:
+        """For each language (row), the share of each word's trigrams that are ``known`` in it."""
+        flags = np.unpackbits(known.take(self._trigrams, axis=0), axis=1, count=languages)
+        return sums_between(np.ascontiguousarray(flags.T, np.float32), self._bounds) / self._lengths
+
     def gradient(self, by_score: np.ndarray) -> np.ndarray:
         """Turn a gradient with respect to :meth:`scores` into one with respect to the weights."""
         slots = np.concatenate(self._of_chars + self._of_words)
@@ -131,6 +156,8 @@ class LanguageModel:
     lexicons: Lexicons | None = None
     weights: np.ndarray | None = None
     transitions: np.ndarray | None = None
+    known: np.ndarray | None = None
+    """For each hashed trigram, one bit per language that says whether its sample attests it."""
 
     def predict(self, text: Column) -> Column:
         """A struct of the text's ``lang``, its ``score`` and the ``runs`` of words by language.
@@ -139,6 +166,10 @@ class LanguageModel:
         first by code point wins. Runs count words that have a letter, from 0 and with the end
         excluded. A null text, or one without a letter, is ``und`` with score 0 and no runs. So is
         every text for a model that has learned no language.
+
+        The score only compares the learned languages, so it may be high for a text in none of them.
+        ``familiarity`` is the share of a word's trigrams that its language knows, averaged over the
+        words. It is near 0 for an unseen script, and low for noise.
         """
 
         def predict_all(texts: pa.Array) -> pa.Array:
@@ -149,9 +180,11 @@ class LanguageModel:
     def _predict(self, texts: pa.Array) -> pa.StructArray:
         words = _lettered_words(texts if self.languages else pa.nulls(len(texts), pa.utf8()))
         counts, first = words.counts(), begins_run(words.owners())
-        marginals = np.zeros((1, 0), np.float32)
+        marginals = known = np.zeros((1, 0), np.float32)
         if counts.any():
-            scores = _Features(words.vocabulary, self.lexicons).scores(self.weights)
+            features = _Features(words.vocabulary, self.lexicons)
+            scores = features.scores(self.weights)
+            known = features.known_shares(self.known, len(self.languages))
             marginals = Posterior(scores.take(words.codes, 1), self.transitions, first).marginals
         shares = sums_between(marginals.astype(np.float64), words.bounds) / np.maximum(counts, 1)
         names = pa.array([*self.languages, UNDETERMINED])
@@ -164,9 +197,11 @@ class LanguageModel:
             "start": pa.array(starts - origins, pa.int32()),
             "end": pa.array(np.append(starts, len(labels))[1:] - origins, pa.int32()),
         }
+        familiar = sums_between(known[labels, words.codes].astype(np.float64), words.bounds)
         found = {
             "lang": names.take(np.where(counts > 0, shares.argmax(axis=0), len(self.languages))),
             "score": shares.max(axis=0).round(4),
+            "familiarity": (familiar / np.maximum(counts, 1)).round(4),
             "runs": list_array(pa.record_batch(runs).to_struct_array(), run_bounds),
         }
         return pa.record_batch(found).to_struct_array()
@@ -191,7 +226,13 @@ def train_language_model(
     order = _spliced(len(labels), np.random.default_rng(training.seed))
     features = _Features(words.vocabulary, lexicons)
     fitted = _fit(features, words.codes[order], labels[order], training)
-    return LanguageModel(tuple(languages), lexicons, *fitted)
+    texts = np.repeat(np.unique(sample["seed"], return_inverse=True)[1], words.counts())
+    attested = [
+        _attested(features, words.codes[labels == label], texts[labels == label])
+        for label in range(len(languages))
+    ]
+    known = np.packbits(np.stack(attested, axis=1), axis=1)
+    return LanguageModel(tuple(languages), lexicons, *fitted, known)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -203,23 +244,53 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return found.selectExpr("doc_id", "found.lang AS lang_pred", "found.score", "found.runs")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = 0.5,
+    min_familiarity: float = 0.5,
+    languages: Collection[str] | None = None,
+) -> DataFrame:
     """The rows of ``docs``, unchanged, with at least ``min_score`` of their words in one language.
 
-    Texts without a letter go. A model that has learned no language rejects only those.
+    That must be among ``languages`` if they are given. Texts without a letter go, and so do those
+    in an unseen script or of random keys; see :meth:`LanguageModel.predict`. A model that has
+    learned no language rejects only the first kind. Each row is judged by its whole text alone, so
+    repeated rows stay or go together.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    score = model.predict(F.col("text"))["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    wanted = model.languages if languages is None else languages
+
+    def passes(found: Column) -> Column:
+        certain = (found["score"] >= min_score) & (found["familiarity"] >= min_familiarity)
+        return certain & found["lang"].isin(*wanted)
+
+    return docs.where(F.exists(F.array(model.predict(F.col("text"))), passes))
 
 
 def _lettered_words(texts: pa.Array) -> Words:
-    words = Words.split(texts, _LETTERS)
-    lettered = pc.match_substring_regex(words.vocabulary, r"\p{L}").to_numpy(zero_copy_only=False)
-    kept = lettered[words.codes]
-    bounds = bounds_of(kept)[words.bounds]
-    return Words(words.vocabulary, words.codes[kept], bounds, words.starts[kept])
+    """Split at ASCII characters first, and look closer only at distinct runs that aren't Latin."""
+    runs = Words.split(texts, _LETTERS)
+    mixed = pc.match_substring_regex(runs.vocabulary, r"\P{Latin}|\PL")
+    letters = pc.replace_substring_regex(runs.vocabulary.filter(mixed), _NO_LETTERS, " ")
+    spaced = pc.replace_substring_regex(letters, _ONE_WORD, r" \0 ")
+    pieces = Words.split(pc.replace_with_mask(runs.vocabulary, mixed, spaced), _LETTERS)
+    sizes = pieces.counts()[runs.codes]
+    codes = pieces.codes[ranges(pieces.bounds[runs.codes], sizes)]
+    return Words(pieces.vocabulary, codes, bounds_of(sizes)[runs.bounds], runs.starts.repeat(sizes))
+
+
+def _attested(features: _Features, codes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each hashed trigram is known in a language, given its sampled words and their texts.
+
+    It takes two texts to attest one, so that noise in the sample doesn't vouch for itself. One is
+    enough in a sample so thin that two would leave much of the sample itself unknown.
+    """
+    trigrams, lengths = features.trigrams(codes)
+    once_per_text = np.unique(texts.repeat(lengths) << _TRIGRAM_BITS | trigrams)
+    holders = np.bincount(once_per_text % (1 << _TRIGRAM_BITS), minlength=1 << _TRIGRAM_BITS)
+    return holders >= (2 if np.mean(holders[trigrams] >= 2) >= _WELL_COVERED else 1)
 
 
 def _sample_passages(labelled: DataFrame, training: LanguageTraining) -> pa.Table:
@@ -243,7 +314,7 @@ def _sample_passages(labelled: DataFrame, training: LanguageTraining) -> pa.Tabl
     cut = f"n -> named_struct('rank', {rank}, 'text', substring(text, n * {width} + 1, {width}))"
     sample = (
         rows.join(broadcast_if_small(totals, measures["size"]), "lang")
-        .selectExpr(f"inline(transform({drawn}, {cut}))", "lang")
+        .selectExpr(f"inline(transform({drawn}, {cut}))", "lang", "seed")
         .distinct()
         .orderBy("rank", "lang", "text")
         .limit(training.max_passages)

@@ -1,5 +1,7 @@
 """Language identification, and the forward-backward pass that it rests on."""
 
+import string
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -9,6 +11,7 @@ from coursetrail.llm.crf import Posterior
 from coursetrail.llm.language import identify_languages, keep_identified, train_language_model
 from coursetrail.llm.queries import document_languages
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose, read_rows, write_corpus
+from tests.support.plans import physical_plan
 
 ALPHABETS = {"el": "αβγδεζηθ", "north": "abcdefghij", "south": "ghijklmnop"}
 
@@ -53,7 +56,7 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, small_folder,
     found = {row.doc_id: row for row in document_languages(spark, small_folder).collect()}
     right = [found[i].lang_pred == lang for i, _, lang, _ in rows if found[i].held_out]
     assert len(found) == len(rows) and 200 < len(right) < 300
-    assert np.mean(right) > 0.97
+    assert np.mean(right) > 0.99
     hidden = [(i, text, "xx" if found[i].held_out else lang) for i, text, lang, _ in rows]
     again = document_languages(spark, write_corpus(tmp_path, documents=hidden[::-1])).collect()
     assert all(row.lang_pred == found[row.doc_id].lang_pred for row in again)
@@ -82,6 +85,40 @@ def test_the_filter_keeps_texts_that_have_a_main_language(spark, model):
     assert bag(keep_identified(frame(spark, clean + rejected), model)) == bag(frame(spark, clean))
 
 
+def test_a_script_without_spaces_is_not_outvoted_by_a_few_latin_words(spark):
+    def unspaced(seed, clauses):
+        return prose(seed, clauses, [chr(0x4E00 + n) for n in range(300)]).replace(" ", "，")
+
+    rows = [(n, unspaced(n, 80), "zh") for n in range(20)]
+    rows += [(n, prose(n, 80), "en") for n in range(20)]
+    texts = [(1, f"{unspaced(99, 200)}read the news"), (2, f"{prose(99, 40)}—{unspaced(99, 2)}")]
+    found = identify_languages(frame(spark, texts), train_language_model(frame(spark, rows)))
+    chinese, english = sorted(found.collect())
+    assert (chinese.lang_pred, english.lang_pred) == ("zh", "en") and chinese.score > 0.98
+    assert [(run.lang, run.end - run.start) for run in chinese.runs][1:] == [("en", 3)]
+
+
+def test_the_filter_drops_unseen_scripts_noise_and_unwanted_languages(spark, small_folder):
+    russian = "Это обычный русский текст о погоде, новостях и жизни большого города. " * 9
+    strange = [(-1, russian, "en"), (-2, prose(1, 200, string.ascii_lowercase), "de")]
+    strange.append((-3, "今天的天气很好，我们一起去公园散步。" * 9, "fr"))
+    rows = read_rows(small_folder)
+    docs = frame(spark, rows + strange)
+    model = train_language_model(docs)
+    kept = [row.doc_id for row in keep_identified(docs, model).collect()]
+    assert min(kept) >= 0 and len(kept) > 0.98 * len(rows)
+    french = keep_identified(docs, model, languages=["fr"])
+    assert physical_plan(french).count("ArrowEvalPython (") == 1
+    labels = [row.lang for row in french.collect()]
+    assert labels.count("fr") > 0.97 * max(len(labels), [row[2] for row in rows].count("fr"))
+
+
+def test_of_tied_languages_the_first_wins(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    (row,) = identify_languages(frame(spark, [(1, spoken("south", 9))]), undecided).collect()
+    assert (row.lang_pred, row.score) == ("el", 0.3333)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "no label"), (2, "...", "en")]], ids=["empty", "bare"])
 def test_with_nothing_to_learn_from(spark, rows):
     docs = frame(spark, rows)
