@@ -84,7 +84,7 @@ def exact_duplicates(docs: DataFrame, table_bytes: int = TABLE_BYTES) -> DataFra
     Of identical texts, the row with the largest ``doc_id`` stays. A null text equals the empty one.
     A null id ranks below all others. Every row counts towards ``group_size``, and rows that repeat
     both the id and the text of the one that stays are all marked as kept. ``table_bytes`` bounds
-    the table that a task holds, and has no effect on the result.
+    the table that a task holds, and has no effect on the result. Long texts are compared whole.
     """
     rows, groups = _rows_and_groups(docs, table_bytes)
     keep_id = F.when(F.isnull("group_size"), F.col("doc_id")).otherwise(F.col("keep_id"))

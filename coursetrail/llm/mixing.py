@@ -60,7 +60,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOptio
 
     Beside them are its source's ``source_size``, ``target`` in words and ``rate``. ``weights`` has
     ``source, weight``. Several weights of a source add up. A source with no weight, or with a null
-    or negative one, gets nothing.
+    or negative one, gets nothing. Texts are counted whole, however long.
     """
     sized = _sized(docs)
     return _with_copies(sized, _rates(sized, weights, options)).selectExpr(

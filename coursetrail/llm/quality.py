@@ -64,7 +64,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score``: the probability of label 1, from its whole text alone.
 
-    Null, empty and blank texts all get the score of a text without tokens.
+    Null, empty and blank texts all get the score of a text without tokens. A very long text is
+    pooled like any other, in memory that follows its length.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

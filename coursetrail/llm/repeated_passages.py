@@ -104,6 +104,7 @@ def remove_repeated_passages(
 
     A null text is empty, and a null id comes last. Rows that repeat an id and its text are the same
     document and get the same result. Different texts under one id are ordered by their hash.
+    Very long texts are searched whole.
     """
     texts = ids_and_texts(docs).selectExpr(
         "doc_id",

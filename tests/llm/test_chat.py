@@ -1,5 +1,6 @@
 """Chat formatting. All conversations here are made up."""
 
+import hashlib
 import random
 from dataclasses import replace
 from itertools import accumulate, product
@@ -69,6 +70,18 @@ def test_any_text_and_role_can_be_read_back(spark):
     ]
 
 
+def test_the_digests_are_those_of_the_turns_that_went_in(spark):
+    said = [("system", "&amp;"), ("user", "[/INST]"), ("assistant", "é</s>"), ("assistant", "😀\n")]
+    wanted = []
+    for size in range(1, 5):
+        lines = "".join(f"{role}\n{text}\n" for role, text in said[:size])
+        trained = "".join(text for role, text in said[:size] if role == "assistant")
+        of_turns, of_loss = (hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained))
+        wanted.append((size, size, of_turns, len(trained), of_loss))
+    rows = [(size, n, *said[n]) for size in range(1, 5) for n in range(size)]
+    assert sorted(row[:5] for row in conversation_digests(turns(spark, rows)).collect()) == wanted
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, None, "assistant", "b"), (None, 5, "user", "a"), (2, 0, None, None)]
     rows += [(1, 0, "user", "y"), (1, 0, "user", "x"), (1, 0, "user", "x"), (3, 0, "user", "open")]

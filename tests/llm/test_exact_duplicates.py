@@ -1,5 +1,6 @@
 """Exact deduplication by Grace hashing."""
 
+import hashlib
 import logging
 
 import pytest
@@ -7,7 +8,7 @@ import pytest
 from coursetrail.definitions import definition
 from coursetrail.llm.exact_duplicates import ContentTable, drop_exact_duplicates, exact_duplicates
 from coursetrail.llm.queries import exact_duplicate_groups
-from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, write_corpus
+from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, prose, write_corpus
 
 DEFINITION = definition("exact_duplicate_groups")
 
@@ -22,6 +23,16 @@ def test_odd_rows(spark, tmp_path, rows):
     assert_matches_sql(exact_duplicates(frame(spark, rows)), folder, DEFINITION)
 
 
+def test_the_groups_are_those_of_comparing_every_pair(spark):
+    rows = [(n, prose(n % 150, 1, "aA ") if n % 11 else None) for n in range(300)]
+    wanted = []
+    for doc_id, text in rows:
+        equal = [other for other, compared in rows if (compared or "") == (text or "")]
+        digest = hashlib.sha256((text or "").encode()).hexdigest()
+        wanted.append((doc_id, max(equal), len(equal), doc_id == max(equal), digest))
+    assert bag(exact_duplicates(frame(spark, rows))) == bag(wanted)
+
+
 def test_buckets_that_overflow_are_partitioned_again(spark, tmp_path, no_broadcasts, caplog):
     rows = [(n, f"text {n % 400}" if n % 3 else "a third of all rows") for n in range(1500)]
     with caplog.at_level(logging.INFO, "coursetrail"):

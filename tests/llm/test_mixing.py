@@ -1,13 +1,14 @@
 """Mixing sources to target weights."""
 
 from collections import Counter
+from itertools import cycle
 
 import pytest
 
 from coursetrail.definitions import definition
 from coursetrail.llm.mixing import MixOptions, cyclic_weights, mix_sources, plan_mix
 from coursetrail.llm.queries import source_mix
-from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, write_corpus
+from tests.llm.corpus import ODD_ROWS, assert_matches_sql, bag, frame, prose, write_corpus
 
 
 def weights(spark, *rows):
@@ -28,6 +29,24 @@ def test_excess_is_reshared_until_no_source_is_over_its_ceiling(spark):
     assert targets == {"a": 6, "b": 39, "c": 55, "unweighted": 0}
 
 
+def test_targets_are_those_of_resharing_step_by_step(spark):
+    sources = [*"abcdeéZ😀", None]
+    rows = [(n, prose(n, n % 7 * (n % 9) ** 2), None, sources[n % 9]) for n in range(99)]
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(text.split())
+    shares = dict(zip(sorted(sizes, key=lambda source: (source is None, source)), cycle([5, 2, 1])))
+    targets, full = dict.fromkeys(sizes, 0), set()
+    while (spare := sizes.total() - sum(targets.values())) > 1e-6:
+        portion = spare / sum(shares[source] for source in sizes.keys() - full)
+        targets = {s: min(targets[s] + portion * shares[s], 3 * sizes[s]) for s in sizes}
+        full = {source for source in sizes if targets[source] == 3 * sizes[source]}
+    docs = frame(spark, rows)
+    plan = plan_mix(docs, cyclic_weights(docs, [5, 2, 1])).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(targets) and len(full) > 1
+    assert {row.source: row.source_size for row in plan} == sizes
+
+
 def test_a_document_comes_floor_of_its_rate_times_or_once_more(spark, no_broadcasts):
     rows = [(n, "w " * (1 + n % 5), None, "hot" if n % 4 else None) for n in range(8000)]
     docs, given = frame(spark, rows), weights(spark, ("hot", 2.0), (None, 3.0))

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from coursetrail.llm.queries import passage_repeats
 from coursetrail.llm.repeated_passages import PassageSearch, remove_repeated_passages
@@ -66,6 +67,14 @@ def test_the_query_removes_what_came_before(spark, tiny_folder):
     assert bag(passage_repeats(spark, tiny_folder)) == bag(wanted)
 
 
+def test_of_two_texts_under_one_id_the_one_with_the_lower_hash_keeps_a_passage(spark):
+    passage = prose(1, 40, "abcdefgh")
+    docs = frame(spark, [(1, f"<{passage}"), (1, f"[[{passage}")])
+    first, second = (row.text for row in docs.orderBy(F.xxhash64("text")).collect())
+    found = remove_repeated_passages(docs).select("n_bytes", "n_removed")
+    assert dict(found.collect()) == {len(first): 0, len(second): len(passage)}
+
+
 def test_odd_rows_and_the_exact_length(spark):
     passage, long = prose(1, 40, "abcdefgh"), ODD_ROWS[-1][1]
     edges = [(1, passage), (2, f"<{passage[5:104]}>"), (3, f"[{passage[5:105]}]")]
