@@ -2,8 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus tables. All but the last return rows of ``docs`` unchanged,
-with any further columns. An empty table stays empty; the operators say what becomes of nulls, blank
-texts and repeated rows. Stages that run Python lower the session's Arrow batch size to save memory.
+with any further columns. An empty table stays empty, and every stage reads even very long texts
+whole; the operators say what becomes of nulls, blank texts and repeated rows. Stages that run
+Python lower the session's Arrow batch size to save memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ MAX_REPEATS = 3
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, and those in which no language has half of the words."""
+    """Drop documents without a main language, and those that look like no learned one."""
     limit_arrow_batches(spark)
     return keep_identified(docs, train_language_model(docs))
 
