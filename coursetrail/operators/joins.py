@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.storage.scratch import discard, materialize, materialize_measured, stored
+from coursetrail.storage.scratch import discard, materialize, materialize_measured
 
 BROADCAST_BYTES = 32 << 20
 
@@ -98,13 +98,12 @@ def hybrid_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     key is hot if it has over half a task's share of the rows, so there are fewer hot keys than
     twice the shuffle partitions.
 
-    With a large table, the key of ``rows`` is read to count it and the rows once for either half.
-    Rows that take a shuffle or a join to compute are therefore stored first.
+    With a large table, the key of ``rows`` is read to count it, and both sides once for either
+    half. A side that takes a shuffle or a join to compute is therefore stored first.
     """
-    if fits_broadcast(table) or fits_broadcast(table := stored(table)):
+    if fits_broadcast(table) or fits_broadcast(table := _cheap_to_reread(table)):
         return rows.join(table, key, "left")
-    if "Exchange" in rows._jdf.queryExecution().executedPlan().toString():
-        rows = materialize(rows)
+    rows = _cheap_to_reread(rows)
     hot = F.broadcast(_hot_keys(rows, key))
     marked = rows.join(hot.withColumn("_hot", F.lit(True)), key, "left")
     stays = F.isnotnull("_hot") | F.isnull(key)
@@ -113,6 +112,11 @@ def hybrid_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return in_place.union(shuffled).drop("_hot")
 
 
+def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return materialize(rows) if "Exchange" in plan else rows
+
+
 def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counted = rows.groupBy(key).agg(F.count("*").alias("_rows"))
