@@ -3,13 +3,26 @@
 Trying every rule on every URL would cost their product. So each rule is filed under just one of its
 literal tokens, the one that the fewest URLs hold. A URL's own tokens then fetch the few rules that
 may fit it, and only those run their regular expressions.
+
+A rule that has no whole token is filed under its rarest fragment of a few characters. URLs are cut
+into fragments only of the widths that some rule needs.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
-from coursetrail.llm.url_rules import ALLOW, BLOCK, ascii_lower, compile_rules, tokens
+from coursetrail.llm.url_rules import (
+    ALLOW,
+    BLOCK,
+    FRAGMENT_MARK,
+    ascii_lower,
+    compile_rules,
+    fragments,
+    tokens,
+)
 from coursetrail.operators.joins import (
     hybrid_join,
     is_small,
@@ -21,6 +34,7 @@ from coursetrail.storage.scratch import discarding_intermediates, materialize, m
 
 _ANY_URL = ""
 _RULE = ("pattern", "action", "priority", "regex")
+_WIDTHS_IN_USE = f"collect_set(if(startswith(token, '{FRAGMENT_MARK}'), length(token) - 1, NULL))"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -48,12 +62,13 @@ def index_rules(compiled: DataFrame, addresses: DataFrame) -> DataFrame:
     """Each compiled rule under its rarest ``token`` among all ``addresses``.
 
     Of equally rare tokens the longest is taken. A rule with a token that no address holds can fit
-    none and is left out. A rule without any literal token is filed under the empty one, which every
-    URL looks up; keep such rules few.
+    none and is left out. A rule made of wildcards and anchors alone is filed under the empty token,
+    which every URL looks up.
     """
     literals = compiled.select(*_RULE, F.explode_outer("tokens").alias("token"))
+    (widths,) = literals.selectExpr(_WIDTHS_IN_USE).first()
     counts = (
-        addresses.select(F.explode(tokens("address")).alias("token"))
+        addresses.select(F.explode(_address_tokens(widths)).alias("token"))
         .groupBy("token")
         .count()
         .join(measured_keys(literals, ["token"]), "token", "left_semi")
@@ -73,8 +88,10 @@ def candidate_rules(addresses: DataFrame, index: DataFrame) -> DataFrame:
 
     The index is broadcast if it is measured to be small. Otherwise common tokens are salted.
     """
-    index, measures = materialize_measured(index, size=key_bytes_sql(index.columns))
-    looked_up = F.explode(F.array_append(tokens("address"), _ANY_URL))
+    index, measures = materialize_measured(
+        index, size=key_bytes_sql(index.columns), widths=_WIDTHS_IN_USE
+    )
+    looked_up = F.explode(F.array_append(_address_tokens(measures["widths"]), _ANY_URL))
     probes = addresses.select("address", looked_up.alias("token"))
     if is_small(measures["size"]):
         return probes.join(F.broadcast(index), "token")
@@ -82,6 +99,11 @@ def candidate_rules(addresses: DataFrame, index: DataFrame) -> DataFrame:
     return probes.join(index, ["token", "_salt"]).drop("_salt")
 
 
+def _address_tokens(fragment_widths: Iterable[int]) -> Column:
+    cut = (fragments("address", width) for width in sorted(fragment_widths))
+    return F.concat(tokens("address"), *cut)
+
+
 def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
     """Each row as ``page``, with its verdict. A URL is matched once, however many rows have it."""
     if default not in (ALLOW, BLOCK):

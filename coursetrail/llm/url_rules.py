@@ -26,8 +26,10 @@ from coursetrail.functions.columns import ColumnOrName
 
 ALLOW, BLOCK = "allow", "block"
 HOST_ANCHOR = "||"
+FRAGMENT_MARK = "*"
 
 _SCHEMA = "pattern string, action string, priority int, match_case boolean"
+_FRAGMENT_WIDTHS = (5, 4, 3, 2, 1)
 
 # The ASCII characters other than letters and digits, which part a text into tokens.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -77,7 +79,8 @@ def compile_rules(rules: DataFrame) -> DataFrame:
     """The distinct rules, each with its ``regex`` and the ``tokens`` that any URL it fits holds.
 
     ``rules`` has ``pattern`` and ``action``, and may have ``priority`` and ``match_case``. A rule
-    without a pattern is ignored, and one with an unknown action fails the job.
+    without a pattern is ignored, and one with an unknown action fails the job. A pattern such as
+    ``banner`` may lie inside a longer word, so its tokens are its widest :func:`fragments`.
     """
     optional = {"priority": F.lit(0), "match_case": F.lit(False)}
     given = {name: F.ifnull(name, optional[name]) for name in optional if name in rules.columns}
@@ -102,6 +105,12 @@ def tokens(text: ColumnOrName, pattern: str = _TOKEN) -> Column:
     return F.array_distinct(F.regexp_extract_all(ascii_lower(text), F.lit(pattern), 0))
 
 
+def fragments(text: ColumnOrName, width: int) -> Column:
+    """The distinct stretches of ``width`` literal characters, lower-cased and marked as such."""
+    found = F.regexp_extract_all(ascii_lower(text), F.lit(f"(?=([^*^]{{{width}}}))"), 1)
+    return F.transform(F.array_distinct(found), lambda each: F.concat(F.lit(FRAGMENT_MARK), each))
+
+
 def _parts() -> tuple[Column, Column, Column]:
     """The anchor at the start of a pattern, its body, and the anchor at its end."""
     parts = r"(?s)\A([|]{0,2})(.*?)([|]?)\z"
@@ -113,7 +122,9 @@ def _literal_tokens() -> Column:
     """Next to a wildcard or an open end, letters may be just part of one of a URL's tokens."""
     start, body, end = _parts()
     before, after = (F.when(anchor == "", "*").otherwise("/") for anchor in (start, end))
-    return tokens(F.concat(before, body, after), _BETWEEN_SEPARATORS)
+    whole = tokens(F.concat(before, body, after), _BETWEEN_SEPARATORS)
+    choices = [whole, *(fragments(body, width) for width in _FRAGMENT_WIDTHS)]
+    return F.coalesce(*(F.when(F.size(choice) > 0, choice) for choice in choices), whole)
 
 
 def _regex() -> Column:

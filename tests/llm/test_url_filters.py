@@ -119,16 +119,19 @@ def test_the_index_loses_no_rule(spark, request, shuffled):
     assert set(bag(found.select("address", "pattern"))) == every_fit
 
 
-def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
+def test_a_rule_is_filed_under_its_rarest_whole_token_or_else_fragment(spark):
     seen = addresses(spark, "a.example.com/en/", "b.example.com/en/ads", "shop.com/en/adsense")
     wanted = {
         "||example.com/en/": "example",
         "||com/en/ads": "com",
         "/EN/Ads|": "ads",
         "^shop*/en/": "en",
-        "sense": "",
+        "sense": "*sense",
+        "N/ADSE": "*/adse",
+        "ad*se": "*se",
+        "|*^": "",
     }
-    rules = rule_table(spark, map(Rule, [*wanted, "||unseen.com/"]))
+    rules = rule_table(spark, map(Rule, [*wanted, "||unseen.com/", "adsensed"]))
     index = index_rules(compile_rules(rules), seen)
     assert dict(index.select("pattern", "token").collect()) == wanted
 
@@ -140,6 +143,23 @@ def test_many_rules_cost_each_url_only_its_own(spark, no_broadcasts):
     assert candidate_rules(seen, index_rules(compiled, seen)).count() == 10_000
 
 
+def test_rules_for_parts_of_words_are_not_tried_on_every_url(spark, no_broadcasts):
+    word = "left(md5(string(id)), 12)"
+    rules = spark.range(4000).selectExpr(f"{word} AS pattern", "'block' AS action")
+    seen = spark.range(2000, 6000).selectExpr(f"'a.example/x' || {word} || 'y' AS address")
+    tried = candidate_rules(seen, index_rules(compile_rules(rules), seen))
+    outcomes = bag(tried.selectExpr("regexp_like(address, regex)"))
+    assert outcomes[True,] == 2000 and outcomes[False,] < 20
+
+
+def test_fragments_may_hold_any_character(spark):
+    rules = [Rule(pattern) for pattern in ("😀", "b😀😀", "казино", "É", "\n", "😀*x😀yz😀😀")]
+    paths = ["a😀", "ab😀😀c", "онлайнказино24", "é", "aÉb", "a\nb", "😀ax😀yz😀😀", "?"]
+    pages = [(n, f"http://h/{path}") for n, path in enumerate(paths)]
+    judged = judge_urls(frame(spark, pages, "pages"), rule_table(spark, rules))
+    assert bag(judged) == bag(plain_verdict(*page, rules) for page in pages)
+
+
 def test_wildcards_do_not_backtrack(spark):
     pages = frame(spark, [(1, "http://" + "a." * 5000)], "pages")
     started = time.monotonic()
