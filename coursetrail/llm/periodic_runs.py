@@ -13,13 +13,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursetrail.llm.arrays import list_array, small_batches, text_bytes
 from coursetrail.llm.basic_factors import Runs, find_runs
 from coursetrail.llm.frames import ids_and_texts
 from coursetrail.llm.words import NON_BLANK, Words
 
-_SCHEMA = """doc_id bigint, n_words bigint, n_dropped bigint,
+_FINDINGS = """n_words bigint, n_dropped bigint,
     runs array<struct<start bigint, length bigint, period bigint>>, collapsed string"""
 
 
@@ -46,7 +48,32 @@ def collapse_runs(docs: DataFrame, limits: RunLimits = RunLimits()) -> DataFrame
     A null text is empty. Ids play no part: every row is returned, and equal texts get equal
     results. A text is searched whole, however long, in a few hundred bytes of memory per word.
     """
-    return ids_and_texts(docs).mapInArrow(partial(_collapse, limits), _SCHEMA)
+    return _searched(ids_and_texts(docs), limits)
+
+
+def remove_loops(
+    docs: DataFrame, limits: RunLimits = RunLimits(), max_dropped_share: float = 1
+) -> DataFrame:
+    """The rows of any table with a ``text``, which is collapsed as by :func:`collapse_runs`.
+
+    A row goes altogether if loops make up more than ``max_dropped_share`` of its words, as the rest
+    of such a text is seldom worth having. Null and empty texts stay as they are, and so do repeated
+    rows and all other columns, whatever their names. Long texts are searched whole.
+    """
+    rows = docs.selectExpr("struct(*) AS doc", "ifnull(string(text), '') AS text")
+    text = F.when(F.isnotnull("doc.text"), F.col("collapsed"))
+    return (
+        _searched(rows, limits)
+        .where(F.col("n_dropped") <= F.col("n_words") * max_dropped_share)
+        .select(F.col("doc").withField("text", text).alias("doc"))
+        .select("doc.*")
+    )
+
+
+def _searched(rows: DataFrame, limits: RunLimits) -> DataFrame:
+    """The first column of each row, with what was found in its ``text``."""
+    schema = StructType([rows.schema[0], *StructType.fromDDL(_FINDINGS)])
+    return rows.mapInArrow(partial(_collapse, limits), schema)
 
 
 def _collapse(limits: RunLimits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +91,7 @@ def _collapse(limits: RunLimits, batches: Iterator[pa.RecordBatch]) -> Iterator[
         dropped = np.bincount(owners[firsts], afters - firsts, len(batch))
         yield pa.record_batch(
             {
-                "doc_id": batch["doc_id"],
+                batch.column_names[0]: batch[0],
                 "n_words": words.counts(),
                 "n_dropped": dropped.astype(np.int64),
                 "runs": list_array(pa.record_batch(fields).to_struct_array(), run_bounds),

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from coursetrail.llm.basic_factors import BasicFactors, find_runs
-from coursetrail.llm.periodic_runs import RunLimits, collapse_runs
+from coursetrail.llm.periodic_runs import RunLimits, collapse_runs, remove_loops
 from coursetrail.llm.queries import run_digests
 from tests.llm.corpus import ODD_ROWS, bag, frame, prose
 from tests.support.plans import physical_plan
@@ -153,3 +153,14 @@ def test_an_empty_table_and_no_shuffle(spark):
     assert run_digests(frame(spark, [])).collect() == []
     docs = spark.range(3).selectExpr("id AS doc_id", "'a' AS text")
     assert "Exchange" not in physical_plan(run_digests(docs))
+
+
+def test_removing_loops_keeps_all_other_columns(spark):
+    clean = prose(1, 100)
+    untouched = [(1, clean, "en", "a"), (1, clean, "en", "a"), (None, None), (2, ""), (3, " \t")]
+    docs = frame(spark, [*untouched, (4, clean + " buy now" * 20, "en"), (5, "ha " * 50)])
+    shortened = [*untouched, (4, f"{clean} buy now", "en")]
+    assert remove_loops(docs).columns == docs.columns
+    assert bag(remove_loops(docs)) == bag(frame(spark, [*shortened, (5, "ha ")]))
+    assert bag(remove_loops(docs, max_dropped_share=0.5)) == bag(frame(spark, shortened))
+    assert remove_loops(frame(spark, [])).isEmpty()
