@@ -24,6 +24,7 @@ from coursetrail.llm import turn_edits
 from coursetrail.llm.arrays import small_batches
 from coursetrail.llm.frames import grouped_by, shuffle_partitions
 from coursetrail.llm.turn_edits import END, SOUND, START, TRUNCATED, UNUSABLE, Costs
+from coursetrail.operators import running
 from coursetrail.operators.joins import broadcast_if_small
 from coursetrail.storage.scratch import (
     discard,
@@ -43,6 +44,7 @@ _SHAPE = f"""array_join(transform(turns, t -> rpad(t.role, 1) || CASE
     WHEN t.fault IS NULL THEN '{SOUND}' WHEN t.fault = 'truncated' THEN '{TRUNCATED}'
     ELSE '{UNUSABLE}' END), '')"""
 _KEY_ROW_BYTES = 64
+_PARTS_NUMBERED_TOGETHER = 256
 
 _OPTIONS = pa.list_(pa.list_(pa.int64()))
 _PLAN = pa.list_(pa.struct({"source": pa.int32(), "role": pa.utf8()}))
@@ -98,6 +100,28 @@ def repair_conversations(
     return ordinary.union(_repaired(parts.join(states, ["conv", "part"]), costs, whole=False))
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """Repaired parts as rows of ``conv_id, turn, role, text`` again, ready for chat formatting.
+
+    Turns are numbered from 0 without gaps, and a conversation that was repaired to nothing has no
+    row. Whole conversations are numbered where they lie, and long ones by many tasks.
+    """
+    columns = ["conv_id", "part", "turns"]
+    whole = parts.where("whole").selectExpr(*columns, "0L AS earlier")
+    long = running.with_running(
+        materialize(parts.where("NOT whole").selectExpr("struct(conv_id) AS conv", *columns)),
+        ["conv"],
+        ["part"],
+        before={"earlier": running.total("size(turns)")},
+        chunk=F.expr(f"part DIV {_PARTS_NUMBERED_TOGETHER}"),
+    )
+    return (
+        whole.unionByName(long.drop("conv"))
+        .selectExpr("conv_id", "earlier", "posexplode(turns) AS (place, said)")
+        .selectExpr("conv_id", "earlier + place AS turn", "said.role", "said.text")
+    )
+
+
 def summarize_repairs(parts: DataFrame) -> DataFrame:
     """One row per conversation: its counts, its ``audit`` and its ``repaired_sha256``.
 

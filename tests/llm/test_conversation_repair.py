@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 
 from coursetrail.llm import turn_edits
 from coursetrail.llm.agenda import Deduction, lightest_derivations
-from coursetrail.llm.conversation_repair import repair_conversations, summarize_repairs
+from coursetrail.llm.conversation_repair import (
+    repair_conversations,
+    repaired_turns,
+    summarize_repairs,
+)
 from coursetrail.llm.queries import repair_reports
 from coursetrail.llm.turn_edits import END, START, Costs
 from tests.llm.corpus import bag, frame
@@ -206,3 +210,22 @@ def test_an_empty_table_and_unusable_settings(spark):
     assert repair_reports(frame(spark, [], "conversations")).collect() == []
     with pytest.raises(ValueError, match="inserting"):
         Costs(insert=0)
+
+
+def test_repaired_turns_are_numbered_without_gaps_across_parts(spark, monkeypatch):
+    monkeypatch.setattr("coursetrail.llm.conversation_repair._PARTS_NUMBERED_TOGETHER", 2)
+    draw = random.Random(5)
+    long = [(None, 2 * n, draw.choice([*ROLES.values()]), f"Turn {n % 40}.") for n in range(50)]
+    rows = ODD_TURNS + long
+    parts = repair_conversations(frame(spark, rows, "conversations"), part_turns=8)
+    turns, lines = repaired_turns(parts), defaultdict(list)
+    for conv_id, turn, role, text in sorted(turns.collect(), key=lambda row: row.turn):
+        assert turn == len(lines[conv_id])
+        lines[conv_id].append(f"{role}:{text}")
+    for conv_id, *_, digest in plain_reports(rows):
+        assert hashlib.sha256("\n".join(lines.pop(conv_id, [])).encode()).hexdigest() == digest
+    assert not lines
+
+
+def test_no_turns_are_repaired_to_none(spark):
+    assert repaired_turns(repair_conversations(frame(spark, [], "conversations"))).isEmpty()
