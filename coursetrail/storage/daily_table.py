@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from coursetrail.storage.scratch import discard, materialize_measured
 DAY = "log_date"
 
 _EPOCH = date(1970, 1, 1)
+_MOST_FILTER_TERMS = 32
 
 
 @dataclass(frozen=True)
@@ -66,12 +68,7 @@ class DailyTable:
         keys, column = list(self.keys), [*self.cluster_by, *self.keys][0]
         extremes = (F.min(column), F.max(column), F.bool_or(F.isnull(column)))
         spans = arrived.groupBy(F.unix_date(DAY)).agg(*extremes).collect()
-        in_span = [
-            f"({DAY} = date_from_unix_date({day}) AND ({nulls} AND {column} IS NULL"
-            + ("))" if low is None else f" OR {column} >= {low} AND {column} <= {high}))")
-            for day, low, high, nulls in spans
-        ]
-        stored = self.read(_dates(span[0] for span in spans)).where(" OR ".join(in_span) or "false")
+        stored = self.read(_dates(span[0] for span in spans)).where(in_spans_sql(column, spans))
         copies = stored.join(broadcast_if_small(arrived.select(keys), key_bytes), keys, "left_semi")
         new = arrived.join(broadcast_if_small(copies.select(keys), key_bytes), keys, "left_anti")
         return new.select(*stored.columns)
@@ -83,6 +80,23 @@ class DailyTable:
         ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
 
 
+def in_spans_sql(column: str, spans: Sequence[tuple[int, int | None, int | None, bool]]) -> str:
+    """A scan filter that passes at least the rows in some spans of a column, one span to a day.
+
+    A span is a day's number, its least and greatest value, and whether it has nulls. Every stored
+    row is tried on every term, so in a long backfill neighbouring days share one.
+    """
+    terms = []
+    for group in batched(sorted(spans), max(1, -(-len(spans) // _MOST_FILTER_TERMS))):
+        days, lows, highs, nulls = zip(*group)
+        values = [value for value in lows + highs if value is not None]
+        in_range = f"{column} >= {min(values)} AND {column} <= {max(values)}" if values else "false"
+        first, last = (f"date_from_unix_date({day})" for day in (days[0], days[-1]))
+        has_value = f"{any(nulls)} AND {column} IS NULL OR {in_range}"
+        terms.append(f"({DAY} >= {first} AND {DAY} <= {last} AND ({has_value}))")
+    return " OR ".join(terms) or "false"
+
+
 def materialize_with_days(rows: DataFrame, time: str) -> tuple[DataFrame, int, list[date]]:
     """Store rows, and tell their number and the days that a column of dates or times falls on."""
     table, extent = materialize_measured(rows, row_count="count(*)", days=_days_sql(time))
@@ -99,8 +113,10 @@ def _dates(day_numbers: Iterable[int]) -> list[date]:
 
 def near_days_sql(from_us: str, to_us: str, days: Iterable[date], margin_us: int) -> str:
     """Whether a span of time comes within a margin of any of some days, as a scan can test it."""
-    midnights = ((day - _EPOCH).days * DAY_US for day in days)
-    reaches = ((start - margin_us, start + DAY_US + margin_us) for start in midnights)
+    numbers = {(day - _EPOCH).days for day in days}
+    starts = sorted(n * DAY_US - margin_us for n in numbers if n - 1 not in numbers)
+    ends = sorted((n + 1) * DAY_US + margin_us for n in numbers if n + 1 not in numbers)
+    reaches = zip(starts, ends, strict=True)
     return " OR ".join(f"{to_us} >= {a} AND {from_us} <= {z}" for a, z in reaches) or "false"
 
 

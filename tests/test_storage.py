@@ -4,7 +4,8 @@ from datetime import date
 
 import pytest
 
-from coursetrail.storage.daily_table import DailyTable, with_adjacent
+from coursetrail.functions.times import DAY_US
+from coursetrail.storage.daily_table import DailyTable, in_spans_sql, near_days_sql, with_adjacent
 from coursetrail.storage.files import exists
 from coursetrail.storage.keyed_table import KeyedTable
 from coursetrail.storage.scratch import (
@@ -121,3 +122,22 @@ def test_a_spared_table_lasts_as_long_as_the_enclosing_block(spark):
         assert not exists(spark, step.inputFiles()[0])
         assert result.collect() == [(0,)]
     assert not exists(spark, result.inputFiles()[0])
+
+
+def test_a_backfill_of_years_gets_a_short_filter_that_loses_no_row(spark):
+    spans = [(n, n, n, False) if n % 100 else (n, None, None, True) for n in range(3650)]
+    condition = in_spans_sql("user_id", spans[::-1])
+    assert condition.count("IS NULL") <= 32
+    days = spark.range(3650).selectExpr("id", "date_from_unix_date(int(id)) AS log_date")
+    within = days.selectExpr("*", "if(id % 100 = 0, NULL, id) AS user_id")
+    assert within.where(condition).count() == 3650
+    assert days.selectExpr("*", "id + 200 AS user_id").where(condition).isEmpty()
+
+
+def test_consecutive_days_are_tested_as_one_stretch():
+    days = [date(1970, 1, day) for day in (9, 2, 1, 3, 2)]
+    assert near_days_sql("a", "z", days, 5).split(" OR ") == [
+        f"z >= -5 AND a <= {3 * DAY_US + 5}",
+        f"z >= {8 * DAY_US - 5} AND a <= {9 * DAY_US + 5}",
+    ]
+    assert near_days_sql("a", "z", [], 5) == "false"
