@@ -23,6 +23,8 @@ from coursetrail.sources.tables import Tables
 from coursetrail.storage.layout import write_tasks
 from coursetrail.storage.scratch import discarding_intermediates, materialize
 
+CASES = "cases"
+
 # The characters that some file system refuses in a name, and the sign that escapes them.
 _REFUSED = r'[\x00-\x1F\x7F"%*:<>?\\|]'
 _NAME_BYTES, _SHORTENED_CHARACTERS = 230, 50
@@ -64,7 +66,7 @@ def case_files(owners: DataFrame) -> DataFrame:
         "kind",
         "request_id",
         F.concat(name, ending).alias("file_name"),
-        F.format_string("cases/%s/%s%s", "stem", _storable(name), ending).alias("path"),
+        F.format_string(f"{CASES}/%s/%s%s", "stem", _storable(name), ending).alias("path"),
     )
 
 

@@ -5,9 +5,11 @@ import logging
 import os
 import pkgutil
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from coursetrail.casefiles.custody import case_record, record_case_files, verify_case_files
 from coursetrail.casefiles.handover import hand_over, measure_case_files
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
@@ -17,10 +19,12 @@ from coursetrail.geo.fetch import CallLimits, calling, fetched_answers
 from coursetrail.geo.networks import network_file_resolver
 from coursetrail.geo.resolve import Resolver
 from coursetrail.geo.urls import url_lookup
+from coursetrail.operators.joins import union_all
 from coursetrail.plans import audit
 from coursetrail.plans.custody import INTACT
 from coursetrail.plans.options import EXTRACT_FORMATS, ROWS_PER_PART, AuditOptions
 from coursetrail.plans.requests import single_request
+from coursetrail.plans.retention import retain_log
 from coursetrail.session import build_session
 from coursetrail.sources.database import Database, is_connection_string
 from coursetrail.sources.schemas import PLATFORM_TABLES
@@ -113,6 +117,15 @@ def _parser() -> argparse.ArgumentParser:
     verify.add_argument("root", help="where the outputs are")
     verify.set_defaults(run=_verify)
 
+    retain = commands.add_parser("retain", help="copy the log without its expired rows")
+    retain.add_argument("tables", help="folder of NAME.parquet tables, or a connection string")
+    retain.add_argument("root", help="where the new log table goes")
+    retain.add_argument("cutoff", type=datetime.fromisoformat, help="ISO time, by default in UTC")
+    retain.add_argument("--snapshot", help="take the platform's tables from this snapshot root")
+    retain.add_argument("--zone", default=LOCAL_ZONE, help="zone of the requests' typed times")
+    retain.add_argument("--window-minutes", type=int, default=DEFAULT_RULES.window_minutes)
+    retain.set_defaults(run=_retain)
+
     expirable = commands.add_parser("expirable", help="list versions that are no longer needed")
     expirable.add_argument("root", help="a snapshot root or a stored table")
     expirable.set_defaults(run=_expirable)
@@ -165,8 +178,8 @@ def _audit_login(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
         return audit.audit_login(tables, *order, arguments.root, arguments.name, options)
     audit.check_arguments(spark, *order, options.zone)
     request = single_request(spark, *order, arguments.name)
-    files = hand_over(tables, request, arguments.root, options)
-    return measure_case_files(files, arguments.root).select("path", "row_count").orderBy("path")
+    files = _case_files(tables, request, arguments.root, options)
+    return files.select("path", "row_count").orderBy("path")
 
 
 def _audit_requests(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -177,8 +190,13 @@ def _audit_requests(spark: SparkSession, arguments: argparse.Namespace) -> DataF
         return serve(*order).groupBy("status").count()
     if arguments.resume:
         raise ValueError("--resume cannot be used with --case-files")
-    files = measure_case_files(hand_over(*order), arguments.root)
-    return files.groupBy("kind").agg(*named(files="count(*)", rows="sum(row_count)"))
+    return _case_files(*order).groupBy("kind").agg(*named(files="count(*)", rows="sum(row_count)"))
+
+
+def _case_files(tables: Tables, requests: DataFrame, root: str, options: AuditOptions) -> DataFrame:
+    files = hand_over(tables, requests, root, options)
+    record_case_files(files, root)
+    return measure_case_files(files, root)
 
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
@@ -186,13 +204,26 @@ def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return profile_tables(write_snapshot(spark, database.tables(spark), arguments.root))
 
 
+def _verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The ``status`` of each output and each case file that was delivered under a root."""
+    parts = []
+    if audit.progress_table(spark, root).version:
+        described = "status", "kind", "folder AS place", "string(NULL) AS content_of"
+        parts.append(audit.verify_exports(spark, root).selectExpr(*described))
+    if case_record(spark, root).version:
+        described = "status", "kind", "path AS place", "content_of"
+        parts.append(verify_case_files(spark, root).selectExpr(*described))
+    if not parts:
+        raise FileNotFoundError(f"Nothing has been delivered under {root}")
+    return union_all(parts)
+
+
 def _verify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
-    if not audit.progress_table(spark, arguments.root).version:
-        raise FileNotFoundError(f"Nothing has been delivered under {arguments.root}")
     faulty = f"status <> '{INTACT}'"
-    verdicts, findings = materialize_counted(audit.verify_exports(spark, arguments.root), faulty)
-    for row in verdicts.where(faulty).orderBy("folder", "kind").toLocalIterator():
-        print(f"{row.status}: {row.kind} in {row.folder!r}")
+    verdicts, findings = materialize_counted(_verdicts(spark, arguments.root), faulty)
+    for row in verdicts.where(faulty).orderBy("place", "kind").toLocalIterator():
+        origin = f", with the content of {row.content_of!r}" if row.content_of else ""
+        print(f"{row.status}: {row.kind} in {row.place!r}{origin}")
     totals = verdicts.groupBy("status").count().orderBy("status")
     if findings:
         totals.show()
@@ -200,6 +231,13 @@ def _verify(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return totals
 
 
+def _retain(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+    tables = _tables(spark, arguments)
+    options = AuditOptions(zone=arguments.zone, rules=MatchRules(arguments.window_minutes))
+    counts = retain_log(tables, tables.audit_requests, arguments.cutoff, arguments.root, options)
+    return counts.orderBy("log_date")
+
+
 def _expirable(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     paths = superseded(spark, arguments.root) + superseded_pieces(spark, arguments.root)
     return spark.createDataFrame(zip(paths), "path string")

@@ -3,6 +3,8 @@
 Jobs that write files take an output ``root``; without one they use a fresh scratch folder.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from coursetrail.geo.resolve import known_locations
@@ -10,9 +12,13 @@ from coursetrail.plans import activity, audit, details, exports, forensics, repo
 from coursetrail.plans.delivery import count_outputs, prepare_outputs
 from coursetrail.plans.options import CORRECTED_OPTIONS
 from coursetrail.plans.readback import number_blocks, read_extracts, read_summaries
+from coursetrail.plans.retention import retain_log
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, scratch_path
 
+# The local new year, in UTC.
+RETENTION_CUTOFF = datetime(2026, 1, 1, 5)
+
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[Tables, DataFrame, DataFrame]:
     """The tables, their valid requests and the known locations."""
@@ -156,3 +162,11 @@ def audit_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """How long each audit had to wait for the last log row of its range."""
     tables = Tables.open(spark, folder)
     return details.completeness(tables, requests.valid_requests(tables.audit_requests))
+
+
+def retain_web_logs(
+    spark: SparkSession, folder: str, root: str | None = None, cutoff: datetime = RETENTION_CUTOFF
+) -> DataFrame:
+    """Copy the log without the expired rows that no request holds, and count each date's rows."""
+    tables, root = Tables.open(spark, folder), root or scratch_path(spark, "retained")
+    return retain_log(tables, tables.audit_requests, cutoff, root)

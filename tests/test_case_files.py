@@ -195,3 +195,5 @@ def test_one_command_gives_located_files_from_provider_urls(spark, tmp_path, cap
     cli.main(["login", *order, "--case-files", *settings], spark)
     assert "cases/ana/ana-summary.docx" in capsys.readouterr().out
     assert sheets(tmp_path / "out/cases/ana/ana-activity.xlsx")["Activity"][0]["city"] == "Bree"
+    cli.main(["verify", str(tmp_path / "out")], spark)
+    assert "|intact|3 " in capsys.readouterr().out
