@@ -1,5 +1,6 @@
 """DataFrame helpers that the corpus operators share."""
 
+import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from coursetrail.functions.columns import ColumnOrName
 from coursetrail.operators.joins import broadcast_if_small
 from coursetrail.session import overriding
 
+TASK_BYTES = 64 << 20
+
 _ID_ROW_BYTES = 32
 _ARROW_BATCH_BYTES = 4 << 20
 _ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
@@ -26,7 +30,17 @@ def broadcast_ids(table: DataFrame, counted_rows: int) -> DataFrame:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(_PARTITIONS))
+
+
+def with_shuffles_sized(spark: SparkSession, measured_bytes: int) -> AbstractContextManager[None]:
+    """Inside the block, have enough shuffle partitions for each to get about ``TASK_BYTES``.
+
+    Adaptive execution merges small partitions, but doesn't split ones that are all too large. There
+    are never fewer than the session has, and its setting is restored afterwards.
+    """
+    needed = math.ceil(measured_bytes / TASK_BYTES)
+    return overriding(spark, _PARTITIONS, max(needed, int(spark.conf.get(_PARTITIONS))))
 
 
 def grouped_by(rows: DataFrame, key: str, *order: ColumnOrName) -> DataFrame:

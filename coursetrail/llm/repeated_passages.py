@@ -37,11 +37,22 @@ from coursetrail.llm.arrays import (
     text_bytes,
     whole_groups,
 )
-from coursetrail.llm.frames import grouped_by, ids_and_texts, releasing_shuffles
+from coursetrail.llm.frames import (
+    grouped_by,
+    ids_and_texts,
+    releasing_shuffles,
+    shuffle_partitions,
+    with_shuffles_sized,
+)
 from coursetrail.llm.hashing import chain, scramble
 from coursetrail.llm.suffix_array import MAX_BYTES, SuffixSorter
-from coursetrail.operators.joins import lookup_join, union_all
-from coursetrail.storage.scratch import discard, materialize, materialize_counted
+from coursetrail.operators.joins import lookup_join, salt_hot_keys, union_all
+from coursetrail.storage.scratch import (
+    discard,
+    materialize,
+    materialize_counted,
+    materialize_measured,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -112,22 +123,46 @@ def remove_repeated_passages(
         "xxhash64(text) AS tie",
         "binary(text) AS content",
     )
-    with releasing_shuffles(docs.sparkSession):
-        repeats = union_all(list(_repeated_windows(texts, search)))
+    segments = _segments(texts, search.length)
+    anchors, measures = materialize_measured(
+        segments.mapInArrow(partial(_find_anchors, search), f"{_PLACE}, anchor bigint"),
+        piece_bytes=f"ifnull(sum(windows + {search.length - 1}), 0)",
+    )
+    spark, usual_tasks = docs.sparkSession, shuffle_partitions(docs)
+    with releasing_shuffles(spark), with_shuffles_sized(spark, measures["piece_bytes"]):
+        repeats = union_all(list(_repeated_windows(segments, anchors, search)))
+        marked = _with_removals(texts, repeats, search, usual_tasks)
+    return marked.mapInArrow(partial(_clean, whole_characters), _CLEANED)
+
+
+def _with_removals(
+    texts: DataFrame, repeats: DataFrame, search: PassageSearch, usual_tasks: int
+) -> DataFrame:
+    """Each text with its ``removals``.
+
+    This join runs only when the result is read, under the session's usual number of tasks. If it
+    needs more it has to name them, and then to spread the rows of a frequent id by itself.
+    """
     stretch = f"struct(start, start + windows + {search.length - 1} AS end)"
+    tasks = shuffle_partitions(texts)
     removals = (
-        repeats.repartition(*_DOCUMENT)
+        repeats.repartition(tasks, *_DOCUMENT)
         .groupBy(_DOCUMENT)
         .agg(*named(removals=f"sort_array(collect_set({stretch}))"))
     )
-    marked = lookup_join(texts, removals, _DOCUMENT, "left")
-    return marked.mapInArrow(partial(_clean, whole_characters), _CLEANED)
+    if tasks == usual_tasks:
+        return lookup_join(texts, removals, _DOCUMENT, "left")
+    place = [*_DOCUMENT, "_salt"]
+    salted = salt_hot_keys(texts, removals, "doc", "spark_partition_id()")
+    texts, removals = (side.repartition(tasks, *place) for side in salted)
+    return texts.join(removals, place, "left").drop("_salt")
 
 
-def _repeated_windows(texts: DataFrame, search: PassageSearch) -> Iterator[DataFrame]:
+def _repeated_windows(
+    segments: DataFrame, anchors: DataFrame, search: PassageSearch
+) -> Iterator[DataFrame]:
     """Stored tables of ``doc, tie, start, windows`` that together list all repeats."""
-    segments = _segments(texts, search.length)
-    plans = _pieces_with_shared_anchors(segments, search)
+    plans = _pieces_with_shared_anchors(anchors, search)
     pieces = segments.join(plans, [*_DOCUMENT, "offset"]).mapInArrow(
         partial(_cut_pieces, search.length), f"{_PLACE}, shards bigint, content binary"
     )
@@ -158,11 +193,8 @@ def _segments(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _pieces_with_shared_anchors(segments: DataFrame, search: PassageSearch) -> DataFrame:
+def _pieces_with_shared_anchors(anchors: DataFrame, search: PassageSearch) -> DataFrame:
     """For each segment, the ``pieces`` to cut from it. No text is shuffled to find them."""
-    anchors = materialize(
-        segments.mapInArrow(partial(_find_anchors, search), f"{_PLACE}, anchor bigint")
-    )
     shared = lookup_join(anchors, _shards_needed(anchors, search), ["anchor"])
     plans = materialize(
         shared.withColumn("offset", F.expr(f"int(start - start % {_SEGMENT})"))
