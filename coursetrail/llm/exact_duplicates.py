@@ -28,6 +28,7 @@ from coursetrail.llm.frames import (
     ids_and_texts,
     releasing_shuffles,
     shuffle_partitions,
+    with_shuffles_sized,
     with_small_arrow_batches,
 )
 from coursetrail.operators.joins import broadcast_if_small, union_all
@@ -125,8 +126,10 @@ def _rows_and_groups(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, Data
         size="ifnull(sum(size), 0)",
     )
     merged = records.mapInArrow(partial(_merge_locally, table_bytes), _RECORDS)
-    with releasing_shuffles(docs.sparkSession), with_small_arrow_batches(docs.sparkSession):
-        return rows, _groups_of_copies(merged, measures["size"], table_bytes)
+    spark, size = docs.sparkSession, measures["size"]
+    with releasing_shuffles(spark), with_small_arrow_batches(spark):
+        with with_shuffles_sized(spark, size):
+            return rows, _groups_of_copies(merged, size, table_bytes)
 
 
 def _groups_of_copies(records: DataFrame, size: int, table_bytes: int) -> DataFrame:
