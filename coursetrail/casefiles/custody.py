@@ -20,8 +20,9 @@ _STATUS = f"""CASE WHEN recorded_digest IS NULL THEN 'unexpected'
 
 
 def case_record(spark: SparkSession, root: str) -> KeyedTable:
-    """The case files under ``root``, each with the digest that it had when it was last written."""
-    schema = "path string, folder string, kind string, request_id bigint, sha256 string"
+    """The case files under ``root``, with their digests and any fingerprints of their rows."""
+    schema = """path string, folder string, kind string, request_id bigint, sha256 string,
+        content string"""
     return KeyedTable(spark, f"{root}/handed_over", schema, ["path"])
 
 

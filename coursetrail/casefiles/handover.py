@@ -46,12 +46,19 @@ def hand_over(
     with discarding_intermediates(spark) as spare:
         owners = materialize(exports.folder_owners(valid_requests(requests, options.zone)))
         files = spare(materialize(case_files(owners)))
-        outputs = prepare_outputs(tables, owners, KINDS, options)
-        fragments = union_all(_fragments(output, files, sheet_rows) for output in outputs)
-        write_archives(fragments, root, write_tasks(spark, sum(each.row_count for each in outputs)))
+        write_case_files(prepare_outputs(tables, owners, KINDS, options), files, root, sheet_rows)
     return files
 
 
+def write_case_files(
+    outputs: list[Output], files: DataFrame, root: str, sheet_rows: int = SHEET_ROWS
+) -> None:
+    """Write some of :func:`case_files`, from outputs that hold their rows and no others."""
+    fragments = union_all(_fragments(output, files, sheet_rows) for output in outputs)
+    row_count = sum(output.row_count for output in outputs)
+    write_archives(fragments, root, write_tasks(files.sparkSession, row_count))
+
+
 def case_files(owners: DataFrame) -> DataFrame:
     """The ``folder``, ``kind``, ``request_id``, ``file_name`` and ``path`` of each file due.
 

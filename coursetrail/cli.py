@@ -9,8 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coursetrail.casefiles.custody import case_record, record_case_files, verify_case_files
-from coursetrail.casefiles.handover import hand_over, measure_case_files
+from coursetrail.casefiles.custody import case_record, verify_case_files
+from coursetrail.casefiles.delivery import deliver_case_files
+from coursetrail.casefiles.handover import measure_case_files
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import LOCAL_ZONE
@@ -24,6 +25,7 @@ from coursetrail.plans import audit
 from coursetrail.plans.custody import INTACT
 from coursetrail.plans.options import EXTRACT_FORMATS, ROWS_PER_PART, AuditOptions
 from coursetrail.plans.requests import single_request
+from coursetrail.plans.rerun import rerun_audit
 from coursetrail.plans.retention import retain_log
 from coursetrail.session import build_session
 from coursetrail.sources.database import Database, is_connection_string
@@ -104,7 +106,14 @@ def _parser() -> argparse.ArgumentParser:
     login.set_defaults(run=_audit_login)
 
     table = commands.add_parser("requests", parents=[auditing], help="serve all audit_requests")
-    table.add_argument("--resume", action="store_true", help="write only the missing outputs")
+    extent = table.add_mutually_exclusive_group()
+    extent.add_argument("--resume", action="store_true", help="write only the missing outputs")
+    extent.add_argument(
+        "--changed-only", action="store_true", help="write only the missing and outdated outputs"
+    )
+    extent.add_argument(
+        "--repair", action="store_true", help="like --changed-only, and replace damaged outputs too"
+    )
     table.set_defaults(run=_audit_requests)
 
     snapshot = commands.add_parser("snapshot", help="copy the tables out of PostgreSQL")
@@ -185,18 +194,23 @@ def _audit_login(spark: SparkSession, arguments: argparse.Namespace) -> DataFram
 def _audit_requests(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     tables = _tables(spark, arguments)
     order = tables, tables.audit_requests, arguments.root, _options(spark, arguments)
+    if arguments.changed_only or arguments.repair:
+        if arguments.case_files:
+            report = deliver_case_files(*order, changed_only=True, repair=arguments.repair)
+        else:
+            report = rerun_audit(*order, repair=arguments.repair)
+        return report.groupBy("kind", "outcome").count().orderBy("kind", "outcome")
     if not arguments.case_files:
         serve = audit.resume_audit if arguments.resume else audit.run_audit
         return serve(*order).groupBy("status").count()
     if arguments.resume:
-        raise ValueError("--resume cannot be used with --case-files")
+        raise ValueError("--resume cannot be used with --case-files; try --changed-only")
     return _case_files(*order).groupBy("kind").agg(*named(files="count(*)", rows="sum(row_count)"))
 
 
 def _case_files(tables: Tables, requests: DataFrame, root: str, options: AuditOptions) -> DataFrame:
-    files = hand_over(tables, requests, root, options)
-    record_case_files(files, root)
-    return measure_case_files(files, root)
+    files = deliver_case_files(tables, requests, root, options)
+    return measure_case_files(files.select("kind", "path"), root)
 
 
 def _snapshot(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursetrail.functions.columns import named
 from coursetrail.operators.ranking import first_per_key
 from coursetrail.operators.running import total, with_running
 from coursetrail.plans.options import ROWS_PER_PART
@@ -105,6 +106,33 @@ def export_counts(owners: DataFrame, output: Output) -> DataFrame:
     )
 
 
+def export_contents(owners: DataFrame, output: Output) -> DataFrame:
+    """Like :func:`export_counts`, with a fingerprint of what the files would hold as ``content``.
+
+    It names their layout and sums a hash of each row, so it doesn't depend on the partitioning and
+    no folder's rows have to meet in one task. It shows change, but is no proof against forgery.
+    """
+    if output.kind == SUMMARY:
+        form, shown = "text", ["line_no", "style", "text"]
+    else:
+        form = output.file_format or FORMATS[output.kind]
+        shown = ["at_us", *extract_columns(output)]
+    # The hash skips nulls, so by itself it misses a value that moves to the next column.
+    row_hash = F.xxhash64(*shown, *map(F.isnull, shown)).cast("decimal(28, 0)")
+    sums = (
+        output.rows.select("request_id", row_hash.alias("row_hash"))
+        .groupBy("request_id")
+        .agg(*named(counted="count(*)", summed="sum(row_hash)"))
+    )
+    return owners.join(sums, "request_id", "left").selectExpr(
+        "folder",
+        f"'{output.kind}' AS kind",
+        "request_id",
+        "ifnull(counted, 0) AS row_count",
+        f"concat_ws(':', '{form}:{output.rows_per_part}', counted, summed) AS content",
+    )
+
+
 def export(output: Output, owners: DataFrame, root: str) -> None:
     """Write one kind of output into the folders of ``owners``, by default in its usual format."""
     if output.kind == SUMMARY:
