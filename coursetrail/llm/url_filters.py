@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
+from coursetrail.llm.url_forms import canonical_url
 from coursetrail.llm.url_rules import (
     ALLOW,
     BLOCK,
@@ -34,10 +35,13 @@ from coursetrail.storage.scratch import discarding_intermediates, materialize, m
 
 _ANY_URL = ""
 _RULE = ("pattern", "action", "priority", "regex")
+_STRENGTH = f"struct(priority, length(pattern), action = '{BLOCK}', pattern, action)"
 _WIDTHS_IN_USE = f"collect_set(if(startswith(token, '{FRAGMENT_MARK}'), length(token) - 1, NULL))"
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
+) -> DataFrame:
     """Each row's ``page_id``, the ``host`` and ``path`` of its ``url``, and its ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with any port or user name, and
@@ -48,14 +52,45 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     A URL that is null or has no ``://`` has an empty host and path. URLs are matched whole, however
     long. Ids play no part: every row is returned, and equal URLs get equal verdicts. See
     :func:`~coursetrail.llm.url_rules.compile_rules` for the columns of ``rules``.
+
+    With ``canonical``, each URL is first spelt as its :func:`~.url_forms.canonical_url`, so that a
+    port, a user name or an escape doesn't take it past a rule.
     """
-    judged = _judged(pages.select("page_id", "url"), rules, default)
+    judged = _judged(pages.select("page_id", "url"), rules, default, canonical)
     return judged.select("page.page_id", "host", "path", "pattern", "priority", "verdict")
 
 
-def drop_blocked(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def drop_blocked(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, canonical: bool = False
+) -> DataFrame:
     """The rows of any table with a ``url``, unchanged, that :func:`judge_urls` allows."""
-    return _judged(pages, rules, default).where(F.col("verdict") == ALLOW).select("page.*")
+    judged = _judged(pages, rules, default, canonical)
+    return judged.where(F.col("verdict") == ALLOW).select("page.*")
+
+
+def rule_usage(pages: DataFrame, rules: DataFrame, canonical: bool = False) -> DataFrame:
+    """For each distinct rule, the rows that it ``fits`` and those of them that it ``decides``.
+
+    This shows a list's overbroad, shadowed and dead rules before it is used. Repeated rows each
+    count, and URLs are read as by :func:`judge_urls`. Of rules that differ only in ``match_case``,
+    the one that ignores case decides.
+    """
+    url = canonical_url("url") if canonical else F.col("url")
+    with discarding_intermediates(pages.sparkSession) as spare:
+        compiled = materialize(compile_rules(rules))
+        spelt = pages.select(url.alias("url")).withColumns(_url_parts("url"))
+        addresses = materialize(spelt.groupBy("address").count())
+        fitting = materialize(
+            candidate_rules(addresses, index_rules(compiled, addresses))
+            .where("regexp_like(address, regex)")
+            .join(addresses, "address")
+        )
+        winner = f"max_by(struct({', '.join(_RULE)}), struct({_STRENGTH}, regex))"
+        won = fitting.groupBy("address", "count").agg(*named(rule=winner)).select("rule.*", "count")
+        decided = won.groupBy(*_RULE).agg(*named(decides="sum(count)"))
+        fitted = fitting.groupBy(*_RULE).agg(*named(fits="sum(count)"))
+        usage = compiled.join(fitted, list(_RULE), "left").join(decided, list(_RULE), "left")
+        return spare(materialize(usage.drop("regex", "tokens").fillna(0, ["fits", "decides"])))
 
 
 def index_rules(compiled: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -104,12 +139,13 @@ def _address_tokens(fragment_widths: Iterable[int]) -> Column:
     return F.concat(tokens("address"), *cut)
 
 
-def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
+def _judged(pages: DataFrame, rules: DataFrame, default: str, canonical: bool) -> DataFrame:
     """Each row as ``page``, with its verdict. A URL is matched once, however many rows have it."""
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW} or {BLOCK}, not {default!r}")
-    rows = pages.select(F.struct("*").alias("page")).withColumns(_url_parts("page.url"))
-    strength = f"struct(priority, length(pattern), action = '{BLOCK}', pattern, action)"
+    url = canonical_url("page.url") if canonical else F.col("page.url")
+    rows = pages.select(F.struct("*").alias("page")).withColumn("url", url)
+    rows = rows.withColumns(_url_parts("url"))
     with discarding_intermediates(pages.sparkSession) as spare:
         addresses = materialize(rows.select("address").distinct())
         index = index_rules(materialize(compile_rules(rules)), addresses)
@@ -117,7 +153,7 @@ def _judged(pages: DataFrame, rules: DataFrame, default: str) -> DataFrame:
             candidate_rules(addresses, index)
             .where("regexp_like(address, regex)")
             .groupBy("address")
-            .agg(*named(rule=f"max({strength})"))
+            .agg(*named(rule=f"max({_STRENGTH})"))
             .select("address", "rule.pattern", "rule.priority", "rule.action")
         )
         winners = spare(materialize(winners))

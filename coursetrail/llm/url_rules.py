@@ -30,6 +30,7 @@ FRAGMENT_MARK = "*"
 
 _SCHEMA = "pattern string, action string, priority int, match_case boolean"
 _FRAGMENT_WIDTHS = (5, 4, 3, 2, 1)
+_SINK_ADDRESS = r"\A\s*(?:[0-9.]+|\S*:\S*)\s+(?=\S)"
 
 # The ASCII characters other than letters and digits, which part a text into tokens.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
@@ -75,6 +76,23 @@ def read_rules(spark: SparkSession, path: str, priority: int = 0) -> DataFrame:
     )
 
 
+def read_hosts(spark: SparkSession, path: str, action: str = BLOCK, priority: int = 0) -> DataFrame:
+    """A rule for each host in lists of domains or in hosts files, which covers its subdomains too.
+
+    A line holds names, perhaps after the IP address that a hosts file sends them to, and ``#``
+    starts a comment. The rules expect a path, so judge URLs in their canonical form.
+    """
+    entry = F.regexp_replace(ascii_lower(F.substring_index("value", "#", 1)), _SINK_ADDRESS, "")
+    names = F.explode(F.regexp_extract_all(entry, F.lit(r"\S+"), 0)).alias("name")
+    hosts = spark.read.text(path).select(names).selectExpr("btrim(name, '*.') AS host")
+    return hosts.where("host <> ''").select(
+        F.concat(F.lit(HOST_ANCHOR), "host", F.lit("/")).alias("pattern"),
+        F.lit(action).alias("action"),
+        F.lit(priority).alias("priority"),
+        F.lit(False).alias("match_case"),
+    )
+
+
 def compile_rules(rules: DataFrame) -> DataFrame:
     """The distinct rules, each with its ``regex`` and the ``tokens`` that any URL it fits holds.
 
