@@ -48,7 +48,8 @@ def verify_case_files(spark: SparkSession, root: str) -> DataFrame:
     content a file now has, unless several were recorded with it, as workbooks without rows are.
     Nothing is written, and no source table is needed.
     """
-    recorded = case_record(spark, root).read().withColumnRenamed("sha256", "recorded_digest")
+    record = case_record(spark, root).read().drop("content")
+    recorded = record.withColumnRenamed("sha256", "recorded_digest")
     originals = (
         recorded.groupBy(*named(content="recorded_digest"))
         .agg(*named(content_of="min(path)", holders="count(*)"))
