@@ -1,7 +1,7 @@
 """Writing and recording case files, and later only those that would come out differently.
 
-The report of such a rerun is the list of files to hand over again. All other files keep their bytes,
-so the copies and digests that their recipients hold stay valid.
+The report of such a rerun is the list of files to hand over again. All other files keep their
+bytes, so the copies and digests that their recipients hold stay valid.
 """
 
 from pyspark.sql import DataFrame
