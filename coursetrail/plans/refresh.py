@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 
 from coursetrail.plans.audit import AuditRun, next_run_no, write_recorded
 from coursetrail.plans.delivery import prepare_outputs
-from coursetrail.plans.exports import ACTIVITY, export_counts
+from coursetrail.plans.exports import ACTIVITY, export_counts, narrowed
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
-from coursetrail.storage.scratch import materialize
+from coursetrail.storage.scratch import materialize, materialize_measured
 
 
 def refresh_activity_exports(
@@ -32,13 +32,15 @@ def refresh_activity_exports(
     covering = AuditScope(delivered, tables.pseudonyms).join_logins(late_logs, "timestamp")
     touched = materialize(delivered.join(covering.select("request_id").distinct(), "request_id"))
     (output,) = prepare_outputs(tables, touched, [ACTIVITY], options)
-    compared = materialize(
+    compared, found = materialize_measured(
         delivered.join(export_counts(touched, output), ["folder", "request_id"], "left")
         .selectExpr("*", "ifnull(row_count, rows_before) AS rows_after")
-        .selectExpr("*", "rows_after <> rows_before AS rewritten")
+        .selectExpr("*", "rows_after <> rows_before AS rewritten"),
+        size="ifnull(sum(if(rewritten, rows_after, 0)), 0)",
     )
 
-    write_recorded(output, compared.where("rewritten"), root, next_run_no(run.progress))
+    outdated, run_no = compared.where("rewritten"), next_run_no(run.progress)
+    write_recorded(narrowed(output, outdated, found["size"]), outdated, root, run_no)
     if run.manifest.version:
         run.write_manifest()
     return compared.select("folder", "request_id", "rows_before", "rows_after", "rewritten")
