@@ -11,10 +11,10 @@ from coursetrail.casefiles.custody import case_record, record_case_files
 from coursetrail.casefiles.handover import case_files, write_case_files
 from coursetrail.operators.joins import union_all
 from coursetrail.plans.delivery import prepare_outputs
-from coursetrail.plans.exports import KINDS, Output, export_contents, folder_owners
+from coursetrail.plans.exports import KINDS, Output, export_contents, folder_owners, narrowed
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
 from coursetrail.plans.requests import valid_requests
-from coursetrail.plans.rerun import IS_OUTDATED, REPAIRED, UNCHANGED, narrowed, outcome
+from coursetrail.plans.rerun import IS_OUTDATED, REPAIRED, UNCHANGED, outcome
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import discarding_intermediates, materialize, materialize_measured
 from coursetrail.storage.walk import hash_files

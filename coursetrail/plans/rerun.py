@@ -1,7 +1,7 @@
 """Running an audit again, and replacing only the outputs that come out differently.
 
-Replacing an output costs a swap of folders when the job ends, one after the other, and voids the
-digests that its recipient was given. So each output's rows are fingerprinted when it is delivered.
+Replacing an output means sorting, writing and hashing it again, and voids the digests that its
+recipient was given. So each output's rows are fingerprinted when it is delivered.
 A rerun computes all rows anew, but writes only where the fingerprint differs. Unlike a comparison
 of row counts, that also notices a renamed course, a new grade, a better match or another location.
 """
@@ -11,11 +11,11 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.operators.joins import measured_keys, union_all
+from coursetrail.operators.joins import union_all
 from coursetrail.plans.audit import AuditRun, next_run_no, write_recorded
 from coursetrail.plans.custody import damaged_outputs
 from coursetrail.plans.delivery import prepare_outputs
-from coursetrail.plans.exports import Output, export_contents
+from coursetrail.plans.exports import Output, export_contents, narrowed
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import discarding_intermediates, materialize, materialize_measured
@@ -65,12 +65,6 @@ def outcome(recorded: str) -> Column:
     return F.when(F.isnull(recorded), NEW).when(is_same, UNCHANGED).otherwise(CHANGED)
 
 
-def narrowed(output: Output, owners: DataFrame, row_count: int) -> Output:
-    """Just the ``row_count`` rows that some owners have in an output, so no others are sorted."""
-    rows = output.rows.join(measured_keys(owners, ["request_id"]), "request_id", "left_semi")
-    return output._replace(rows=rows, row_count=row_count)
-
-
 def _compare(output: Output, owners: DataFrame, record: DataFrame) -> DataFrame:
     keys = ["folder", "kind", "request_id"]
     before = record.selectExpr(
@@ -97,7 +91,8 @@ def _replace_outdated(run: AuditRun, output: Output, compared: DataFrame, run_no
     )
     logger.info("%d %s outputs under %s are out of date", found["outputs"], output.kind, run.root)
     if found["outputs"]:
-        outdated = compared.where(IS_OUTDATED).select("folder", "kind", "request_id", "stem")
+        due = compared.where(IS_OUTDATED).select("folder", "kind", "request_id", "stem")
+        outdated = run.with_unrecorded(due)
         if run.progress.version:
             run.progress.merge(deletes=outdated)
         write_recorded(narrowed(output, outdated, found["size"]), outdated, run.root, run_no)

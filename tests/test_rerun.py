@@ -144,3 +144,17 @@ def test_what_a_stopped_rerun_wrote_is_not_taken_for_the_earlier_output(school,
 def test_no_requests_and_no_root(school, tmp_path):
     requests = school.audit_requests.where("request_id < 0")
     assert rerun_audit(school, requests, str(tmp_path / "new"), repair=True).isEmpty()
+
+
+def test_a_changed_part_is_replaced_without_swapping_its_folder(school, root):
+    def identities():
+        return {path: path.stat().st_ino for path in (root / "folders").rglob("*")}
+
+    before = identities()
+    changed = school.replace(submissions=school.submissions.withColumn("score", F.lit(7.5)))
+    rerun_audit(changed, school.audit_requests, str(root), CSV)
+    after = identities()
+    assert after.keys() == before.keys()
+    assert [path for path in after if after[path] != before[path]] == [
+        *parts(root, "ana-submissions")
+    ]
