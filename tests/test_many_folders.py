@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from coursetrail.plans import exports
-from coursetrail.plans.audit import AuditRun
+from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.refresh import refresh_activity_exports
 from tests.support.rows import log_row, request_row, small_school, source_frame
@@ -52,3 +52,11 @@ def test_an_extract_that_grows_or_shrinks_holds_just_its_latest_rows(spark, tmp_
         parts = sorted(tmp_path.glob("folders/*/*/part-*"))
         values = [int(value) for part in parts for value in part.read_text().split()[1:]]
         assert values == list(range(size, 2 * size))
+
+
+def test_a_resumed_run_writes_the_missing_outputs_in_tasks(school, tmp_path, no_partitioned_writes):
+    stopped = AuditRun(school, school.audit_requests, str(tmp_path))
+    stopped.deliver(stopped.due([ACTIVITY]))
+    manifest = resume_audit(school, school.audit_requests, str(tmp_path))
+    assert manifest.collect() == [(1, "written", "ana", 1, 0, 1, "folders/folder=ana")]
+    assert sorted(part.suffix for part in tmp_path.glob("folders/*/*/*")) == [".csv", ".txt"]
