@@ -7,7 +7,8 @@ from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.refresh import refresh_activity_exports
-from tests.support.rows import log_row, request_row, small_school, source_frame
+from tests.support.plans import shuffled_rows
+from tests.support.rows import log_row, request_row, small_school, source_frame, tally
 
 TEXTS = [None, "", " ", ' a,"b" ', '""', "\r", "\n", "a\r\nb", "\\", "#", "NULL", "\x00", "é😀\t"]
 
@@ -60,3 +61,10 @@ def test_a_resumed_run_writes_the_missing_outputs_in_tasks(school, tmp_path, no_
     manifest = resume_audit(school, school.audit_requests, str(tmp_path))
     assert manifest.collect() == [(1, "written", "ana", 1, 0, 1, "folders/folder=ana")]
     assert sorted(part.suffix for part in tmp_path.glob("folders/*/*/*")) == [".csv", ".txt"]
+
+
+def test_only_extracts_of_several_parts_are_shuffled_to_be_cut(spark):
+    rows = spark.range(5000).selectExpr("if(id < 30, -1, id DIV 5) AS request_id", "id AS at_us")
+    ordered = exports.order_by_time(Output(ACTIVITY, rows, 5000, 20))
+    assert max(shuffled_rows(ordered)) == 30
+    assert tally(ordered, "part") == {(0,): 4990, (1,): 10}
