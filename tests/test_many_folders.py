@@ -7,8 +7,9 @@ from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.refresh import refresh_activity_exports
+from coursetrail.streaming.audits import AuditQueue
 from tests.support.plans import shuffled_rows
-from tests.support.rows import log_row, request_row, small_school, source_frame, tally
+from tests.support.rows import log_row, mapping, request_row, small_school, source_frame, tally
 
 TEXTS = [None, "", " ", ' a,"b" ', '""', "\r", "\n", "a\r\nb", "\\", "#", "NULL", "\x00", "é😀\t"]
 
@@ -68,3 +69,13 @@ def test_only_extracts_of_several_parts_are_shuffled_to_be_cut(spark):
     ordered = exports.order_by_time(Output(ACTIVITY, rows, 5000, 20))
     assert max(shuffled_rows(ordered)) == 30
     assert tally(ordered, "part") == {(0,): 4990, (1,): 10}
+
+
+def test_a_later_request_takes_a_folder_over(spark, school, tmp_path, no_partitioned_writes):
+    queue = AuditQueue(spark, school, str(tmp_path))
+    for number, name in enumerate(["ana", "ben"]):
+        request = request_row(number, name, output_name="shared")
+        queue.apply(source_frame(spark, "audit_requests", [request]), number)
+    assert mapping(queue.result(), "request_id", "status") == {0: "overwritten", 1: "written"}
+    texts = [part.read_text() for part in tmp_path.glob("folders/*/*/*")]
+    assert len(texts) == 2 and all("ben" in text and "ana" not in text for text in texts)
