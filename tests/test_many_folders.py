@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
+from coursetrail.plans.custody import file_digests
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.streaming.audits import AuditQueue
@@ -79,3 +80,17 @@ def test_a_later_request_takes_a_folder_over(spark, school, tmp_path, no_partiti
     assert mapping(queue.result(), "request_id", "status") == {0: "overwritten", 1: "written"}
     texts = [part.read_text() for part in tmp_path.glob("folders/*/*/*")]
     assert len(texts) == 2 and all("ben" in text and "ana" not in text for text in texts)
+
+
+def test_tasks_deliver_the_bytes_that_spark_would(spark, tmp_path, no_partitioned_writes):
+    values = spark.createDataFrame(list(enumerate(TEXTS)), "at_us long, url string")
+    time = "TIMESTAMP_NTZ'1582-10-10 01:02:03.4' AS time"
+    rows = values.selectExpr("0L AS request_id", "*", time, "at_us / 3 AS score", "url AS last")
+    output, owners = Output(ACTIVITY, rows, len(TEXTS)), numbered_owners(spark, 1)
+    exports.export(output, owners, str(tmp_path))
+    plain = rows.select(exports.extract_columns(output)).coalesce(1)
+    plain.write.options(**exports.CSV_OPTIONS).csv(str(tmp_path / "plain"))
+    (part,), (wanted,) = tmp_path.glob("folders/*/*/*"), tmp_path.glob("plain/part-*")
+    assert part.read_bytes() == wanted.read_bytes()
+    (recorded,) = file_digests(owners, str(tmp_path), ACTIVITY).first().files
+    assert recorded.name == part.name
