@@ -1,12 +1,17 @@
 """Deliveries that leave nothing to one process for each folder. All values are made up."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.custody import file_digests
 from coursetrail.plans.exports import ACTIVITY, Output
+from coursetrail.plans.readback import read_extracts
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.streaming.audits import AuditQueue
 from tests.support.plans import shuffled_rows
@@ -94,3 +99,26 @@ def test_tasks_deliver_the_bytes_that_spark_would(spark, tmp_path, no_partitione
     assert part.read_bytes() == wanted.read_bytes()
     (recorded,) = file_digests(owners, str(tmp_path), ACTIVITY).first().files
     assert recorded.name == part.name
+
+
+def assert_read_back_by_tasks(spark, root, kind, values):
+    """Forty folders get the same rows, in two parts each."""
+    schema = StructType.fromDDL(f"at_us long, {exports.EXTRACT_SCHEMAS[kind]}")
+    extract = spark.createDataFrame([{"at_us": n, **row} for n, row in enumerate(values)], schema)
+    owners, shown = numbered_owners(spark, 40), schema.names[1:]
+    day_before = F.expr("timestamp_est - INTERVAL 1 DAY")
+    rows = owners.crossJoin(extract).withColumn("timestamp_est", day_before)
+    output = Output(kind, rows.select("request_id", *schema.names), 40 * len(values), 8)
+    exports.export(output, owners, root)
+    found = read_extracts(owners, root, kind)
+    assert not [path for path in found.inputFiles() if "/folders/" in path]
+    assert found.select(shown).dtypes == rows.select(shown).dtypes
+    row = f"to_json(struct({', '.join(shown)}, string(timestamp_est) AS exact)) AS row"
+    placed = found.selectExpr("folder", "file DIV 1000000 * 8 + position AS at_us", row)
+    assert tally(placed) == tally(rows.selectExpr("folder", "at_us", row))
+
+
+def test_many_csv_extracts_are_listed_and_read_by_tasks(spark, tmp_path):
+    values = [{"url": text, "course_name": text, "context_id": -(2**63)} for text in TEXTS]
+    values += [{"timestamp_est": time} for time in (datetime.min, datetime.max)]
+    assert_read_back_by_tasks(spark, str(tmp_path), ACTIVITY, values)
