@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.custody import file_digests
-from coursetrail.plans.exports import ACTIVITY, Output
+from coursetrail.plans.exports import ACTIVITY, SUBMISSIONS, Output
 from coursetrail.plans.readback import read_extracts
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.streaming.audits import AuditQueue
@@ -122,3 +122,9 @@ def test_many_csv_extracts_are_listed_and_read_by_tasks(spark, tmp_path):
     values = [{"url": text, "course_name": text, "context_id": -(2**63)} for text in TEXTS]
     values += [{"timestamp_est": time} for time in (datetime.min, datetime.max)]
     assert_read_back_by_tasks(spark, str(tmp_path), ACTIVITY, values)
+
+
+def test_many_parquet_extracts_are_listed_and_read_by_tasks(spark, tmp_path):
+    values = [{"assignment": text, "score": float("nan"), "attempt": 1} for text in TEXTS]
+    values += [{"timestamp_est": time, "score": 0.1} for time in (datetime.min, datetime.max)]
+    assert_read_back_by_tasks(spark, str(tmp_path), SUBMISSIONS, values)
