@@ -55,15 +55,16 @@ def measured_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, tasks: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides of a join a ``_salt`` that spreads each key of ``rows`` by its share.
 
     A key with a third of the rows gets a third as many salts as there are shuffle partitions, and
     the table's rows for it are copied to each. Fewer keys than partitions can need more than one,
     which bounds the list of them. The key column of ``rows`` is read once more to find them.
+    ``tasks`` is the number of partitions, if the join won't have the session's.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts, measures = materialize_measured(rows.groupBy(key).count(), total="sum(count)")
     salts = counts.selectExpr(key, f"ceil(count / {measures['total'] or 1} * {tasks}) AS _salts")
     hot = F.broadcast(salts.where("_salts > 1"))
@@ -101,9 +102,9 @@ def hybrid_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     With a large table, the key of ``rows`` is read to count it, and both sides once for either
     half. A side that takes a shuffle or a join to compute is therefore stored first.
     """
-    if fits_broadcast(table) or fits_broadcast(table := _cheap_to_reread(table)):
+    if fits_broadcast(table) or fits_broadcast(table := cheap_to_reread(table)):
         return rows.join(table, key, "left")
-    rows = _cheap_to_reread(rows)
+    rows = cheap_to_reread(rows)
     hot = F.broadcast(_hot_keys(rows, key))
     marked = rows.join(hot.withColumn("_hot", F.lit(True)), key, "left")
     stays = F.isnotnull("_hot") | F.isnull(key)
@@ -112,7 +113,8 @@ def hybrid_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return in_place.union(shuffled).drop("_hot")
 
 
-def _cheap_to_reread(rows: DataFrame) -> DataFrame:
+def cheap_to_reread(rows: DataFrame) -> DataFrame:
+    """The rows as they are, or stored if it takes a shuffle or a join to compute them."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return materialize(rows) if "Exchange" in plan else rows
 

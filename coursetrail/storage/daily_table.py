@@ -5,14 +5,22 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from coursetrail.functions.columns import named
 from coursetrail.functions.times import DAY_US
-from coursetrail.operators.joins import broadcast_if_small, key_bytes_sql
+from coursetrail.operators.joins import (
+    broadcast_if_small,
+    cheap_to_reread,
+    is_small,
+    key_bytes_sql,
+    measured_keys,
+)
+from coursetrail.operators.ranking import first_per_key
 from coursetrail.storage import files
 from coursetrail.storage.layout import no_rows, write_tasks
-from coursetrail.storage.scratch import discard, materialize_measured
+from coursetrail.storage.scratch import discarding_intermediates, materialize_measured
 
 DAY = "log_date"
 
@@ -49,15 +57,18 @@ class DailyTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def append_new(self, rows: DataFrame) -> list[date]:
-        """Store the rows that aren't stored yet, and return the days that ``rows`` touch."""
-        arrived, extent = materialize_measured(
-            rows.distinct(), count="count(*)", size=key_bytes_sql(self.keys), days=_days_sql(DAY)
-        )
-        if extent["count"]:
-            new = self.unseen(arrived, extent["size"])
-            self._append(new, write_tasks(self.spark, extent["count"]))
-        discard(arrived)
-        return _dates(extent["days"])
+        """Store the rows that aren't stored yet, and return the days that ``rows`` touch.
+
+        Whole rows are shuffled once, unless very many of them are stored already. ``rows`` are read
+        more than once, and must be the same each time.
+        """
+        with discarding_intermediates(self.spark):
+            arrived = cheap_to_reread(rows)
+            days = self._measure_days(arrived)
+            if days:
+                new = self._unseen(arrived, days, sum(day.key_bytes for day in days))
+                self._append(new, write_tasks(self.spark, sum(day.row_count for day in days)))
+        return _dates(day.number for day in days)
 
     def unseen(self, arrived: DataFrame, key_bytes: int) -> DataFrame:
         """Those of some rows that aren't stored, given the measured size of their keys.
@@ -65,19 +76,39 @@ class DailyTable:
         The stored rows are reduced at the scan: to the days of the arrived rows, to each day's
         range of the sort column, and to the arrived keys. So what is shuffled follows the batch.
         """
-        keys, column = list(self.keys), [*self.cluster_by, *self.keys][0]
-        extremes = (F.min(column), F.max(column), F.bool_or(F.isnull(column)))
-        spans = arrived.groupBy(F.unix_date(DAY)).agg(*extremes).collect()
-        stored = self.read(_dates(span[0] for span in spans)).where(in_spans_sql(column, spans))
+        return self._unseen(arrived, self._measure_days(arrived), key_bytes)
+
+    @property
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self.cluster_by, *self.keys]))
+
+    def _measure_days(self, rows: DataFrame) -> list[Row]:
+        """Each day's span of the sort column, and then its ``row_count`` and ``key_bytes``."""
+        column = self._order[0]
+        span = F.min(column), F.max(column), F.bool_or(F.isnull(column))
+        sizes = named(row_count="count(*)", key_bytes=key_bytes_sql(self.keys))
+        return rows.groupBy(F.unix_date(DAY).alias("number")).agg(*span, *sizes).collect()
+
+    def _unseen(self, arrived: DataFrame, days: list[Row], key_bytes: int) -> DataFrame:
+        keys, in_spans = list(self.keys), in_spans_sql(self._order[0], [day[:4] for day in days])
+        stored = self.read(_dates(day.number for day in days)).where(in_spans)
         copies = stored.join(broadcast_if_small(arrived.select(keys), key_bytes), keys, "left_semi")
-        new = arrived.join(broadcast_if_small(copies.select(keys), key_bytes), keys, "left_anti")
-        return new.select(*stored.columns)
+        # Even a large batch mostly repeats few stored rows, and then stays where it is.
+        if is_small(key_bytes):
+            known = F.broadcast(copies.select(keys))
+        else:
+            known = measured_keys(copies, keys)
+        return arrived.join(known, keys, "left_anti").select(*stored.columns)
 
     def _append(self, rows: DataFrame, tasks: int) -> None:
-        """Ranges rather than hashes spread a busy day over many tasks."""
-        order = [DAY, *self.cluster_by, *self.keys]
-        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-        ordered.write.partitionBy(DAY).mode("append").parquet(self.path)
+        """Ranges rather than hashes spread a busy day over many tasks.
+
+        Copies end up side by side in the sort that the files need anyway, and are dropped there.
+        """
+        order = [DAY, *self._order]
+        spread = rows.repartitionByRange(tasks, *order)
+        once = first_per_key(spread, [*order, *rows.drop(*order).columns], [DAY])
+        once.sortWithinPartitions(*order).write.partitionBy(DAY).mode("append").parquet(self.path)
 
 
 def in_spans_sql(column: str, spans: Sequence[tuple[int, int | None, int | None, bool]]) -> str:

@@ -4,7 +4,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-ROWS_PER_TASK = 1_000_000
+# So many whole log rows take some 120 MB to sort, which a task has without spilling.
+ROWS_PER_TASK = 250_000
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -3,7 +3,8 @@
 import contextlib
 import io
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def physical_plan(rows: DataFrame) -> str:
@@ -13,6 +14,24 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gets the plan of each Parquet table written until the end of the test."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def noted(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    return plans
+
+
+def steps_with(plans: list[str], operator: str, *columns: str) -> int:
+    """How many steps of one kind in some plans handle all the given columns."""
+    steps = (step for plan in plans for step in plan.split("\n\n") if f") {operator}\n" in step)
+    return sum(all(f"{column}#" in step for column in columns) for step in steps)
+
+
 def shuffled_rows(rows: DataFrame) -> list[int]:
     """Run a query, and tell how many rows each of its shuffles wrote."""
     rows.collect()
