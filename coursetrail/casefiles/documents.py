@@ -64,7 +64,7 @@ def document_fragments(files: DataFrame, lines: DataFrame) -> DataFrame:
         media_type("word/numbering.xml", "wordprocessingml.numbering"),
     )
     relations = relation("numbering", "numbering", "numbering.xml")
-    frame = package(files, BODY, types, relations, {"word/numbering.xml": _NUMBERING})
+    frame = fragments(files, *package(BODY, types, relations, {"word/numbering.xml": _NUMBERING}))
     return union_all([frame, ends, fragments(lines, fragment(BODY, F.col("line_no"), paragraph))])
 
 

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from coursetrail.casefiles.archives import read_documents, read_workbooks, write_archives
+from coursetrail.casefiles.archives import (
+    in_writing_order,
+    read_documents,
+    read_workbooks,
+    write_archives,
+)
 from coursetrail.casefiles.documents import document_fragments
 from coursetrail.casefiles.workbooks import SHEET_ROWS, workbook_fragments
 from coursetrail.functions.columns import named
@@ -54,9 +59,9 @@ def write_case_files(
     outputs: list[Output], files: DataFrame, root: str, sheet_rows: int = SHEET_ROWS
 ) -> None:
     """Write some of :func:`case_files`, from outputs that hold their rows and no others."""
-    fragments = union_all(_fragments(output, files, sheet_rows) for output in outputs)
-    row_count = sum(output.row_count for output in outputs)
-    write_archives(fragments, root, write_tasks(files.sparkSession, row_count))
+    tasks = write_tasks(files.sparkSession, sum(output.row_count for output in outputs))
+    for output in outputs:
+        write_archives(_fragments(output, files, tasks, sheet_rows), root)
 
 
 def case_files(owners: DataFrame) -> DataFrame:
@@ -97,14 +102,16 @@ def measure_case_files(files: DataFrame, root: str) -> DataFrame:
     return files.join(counts, "path", "left").fillna(0, list(sums)).select(*files.columns, *sums)
 
 
-def _fragments(output: Output, files: DataFrame, sheet_rows: int) -> DataFrame:
+def _fragments(output: Output, files: DataFrame, tasks: int, sheet_rows: int) -> DataFrame:
     own = files.where(F.col("kind") == output.kind).select("folder", "request_id", "path")
     if output.kind == SUMMARY:
-        return document_fragments(own, hybrid_join(output.rows, own, "request_id"))
-    rows = hybrid_join(exports.with_positions(output.rows), own, "request_id")
-    shown = rows.select("path", "position", *exports.extract_columns(output))
-    counted = own.join(exports.export_counts(own, output), "request_id")
-    return workbook_fragments(counted, shown, output.kind.capitalize(), sheet_rows)
+        lines = hybrid_join(output.rows, own, "request_id")
+        return in_writing_order(document_fragments(own, lines), tasks)
+    books = own.drop("folder").repartition(tasks, "request_id").hint("shuffle_hash")
+    rows = exports.with_tie_breaker(output.rows).repartition(tasks, "request_id")
+    placed, columns = books.join(rows, "request_id", "left"), exports.extract_columns(output)
+    title = output.kind.capitalize()
+    return workbook_fragments(placed, columns, ["at_us", "tie"], title, sheet_rows)
 
 
 def _storable(name: Column) -> Column:

@@ -59,13 +59,9 @@ def media_type(member: str | Column, kind: str) -> Column:
 
 
 def package(
-    files: DataFrame,
-    main: str,
-    types: Column,
-    relations: Column,
-    members: Mapping[str, str | Column],
-) -> DataFrame:
-    """The small members of each file: the given ones, and those that tie all members together."""
+    main: str, types: Column, relations: Column, members: Mapping[str, str | Column]
+) -> list[Column]:
+    """The small members of a file by name: the given ones, and those that tie all together."""
     folder, name = main.split("/")
     listing = f'<Relationships xmlns="{SCHEMAS}/package/2006/relationships">'
     entrance = relation("main", "officeDocument", main)
@@ -81,4 +77,4 @@ def package(
         f"{folder}/_rels/{name}.rels": joined(listing, relations, "</Relationships>"),
     }
     whole = {**linking, **members}
-    return fragments(files, *(fragment(each, FIRST, DECLARATION, whole[each]) for each in whole))
+    return [fragment(each, FIRST, DECLARATION, whole[each]) for each in sorted(whole)]

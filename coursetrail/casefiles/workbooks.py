@@ -4,22 +4,19 @@ Texts are stored in their cells and not in a shared table, so every row is rende
 no text is ever taken for a formula.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count, product
 from string import ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StructField, TimestampNTZType
+from pyspark.sql.types import DoubleType, IntegralType, StringType, StructField, TimestampNTZType
 
 from coursetrail.casefiles.markup import (
     DECLARATION,
-    FIRST,
-    LAST,
     RELATION_TYPES,
     SCHEMAS,
     fragment,
-    fragments,
     joined,
     media_type,
     package,
@@ -28,7 +25,6 @@ from coursetrail.casefiles.markup import (
 )
 from coursetrail.functions.columns import quoted
 from coursetrail.functions.times import DAY_US, to_micros
-from coursetrail.operators.joins import union_all
 
 SPREADSHEET = f"{SCHEMAS}/spreadsheetml/2006/main"
 
@@ -58,39 +54,71 @@ _SHEET_START = (
     '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView>'
     '</sheetViews><sheetFormatPr defaultColWidth="20" defaultRowHeight="15"/><sheetData>'
 )
+_SHEET_END = "</sheetData></worksheet>"
+
+# The most bytes that a cell takes beside its text, and that escaping adds for one character.
+_TEXT_CELL_BYTES, _OTHER_CELL_BYTES, _ESCAPE_BYTES = 75, 100, 6
+_ESCAPED = r"[&<>\x00-\x1F\uFFFD]|_x"
 
 
 def workbook_fragments(
-    files: DataFrame, rows: DataFrame, title: str, sheet_rows: int = SHEET_ROWS
+    rows: DataFrame,
+    columns: Sequence[str],
+    order: Sequence[str],
+    title: str,
+    sheet_rows: int = SHEET_ROWS,
 ) -> DataFrame:
-    """The fragments of a workbook for each of ``files``, which have ``path`` and ``row_count``.
+    """The fragments of a workbook for each ``request_id`` at its ``path``, ready to be written.
+
+    A workbook shows some ``columns`` of its rows, ascending by those in ``order``. One without data
+    is given as a single row of nulls. The first sheet is called ``title``. Further ones are
+    numbered from 2, and each repeats the header. Times and numbers are typed cells, but numbers
+    that Excel would round or cannot hold are text.
 
-    ``rows`` have a ``path``, their ``position`` there from 0, and the columns to show. The first
-    sheet is called ``title``. Further ones are numbered from 2, and each repeats the header. Times
-    and numbers are typed cells, but numbers that Excel would round or cannot hold are text.
+    XML is several times as large as its values, so rows are rendered only once they are in order.
     """
-    fields = [field for field in rows.schema if field.name not in ("path", "position")]
-    placed = rows.withColumns(
+    fields = [rows.schema[name] for name in columns]
+    in_order = Window.partitionBy("request_id").orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = rows.withColumn("_bytes", _most_bytes(fields)).withColumns(
+        {
+            "_position": F.row_number().over(in_order) - 1,
+            "_last": F.count("*").over(whole) - 1,
+            "size": F.sum("_bytes").over(whole),
+        }
+    )
+    placed = numbered.sortWithinPartitions("request_id", *order).withColumns(
         {
-            "_sheet": F.expr(f"position DIV {sheet_rows} + 1"),
-            "_row": F.expr(f"position % {sheet_rows} + 2"),
+            "_sheet": F.expr(f"_position DIV {sheet_rows} + 1"),
+            "_row": F.expr(f"_position % {sheet_rows} + 2"),
         }
     )
-    data = fragment(_sheet(F.col("_sheet")), F.col("_row"), _row(F.col("_row"), map(_cell, fields)))
     header = _row(F.lit(1), (joined(' s="2"', _text(F.lit(field.name))) for field in fields))
-    last_sheet = f"greatest(row_count - 1, 0) DIV {sheet_rows} + 1"
-    books = files.selectExpr("path", f"sequence(1, {last_sheet}) AS sheets")
-    ends = fragments(
-        books.select("path", F.explode("sheets").alias("sheet")),
-        fragment(_sheet(F.col("sheet")), FIRST, _SHEET_START, header),
-        fragment(_sheet(F.col("sheet")), LAST, "</sheetData></worksheet>"),
+    xml = F.concat_ws(
+        "",
+        F.when(F.col("_row") == 2, joined(_SHEET_START, header)),
+        F.when(F.isnotnull(order[0]), _row(F.col("_row"), map(_cell, fields))),
+        F.when(F.expr(f"_row > {sheet_rows} OR _position = _last"), _SHEET_END),
+    )
+    frame = F.array(*_package(F.expr(f"sequence(1, _last DIV {sheet_rows} + 1)"), title))
+    pieces = F.concat(
+        F.when(F.col("_position") == 0, frame).otherwise(F.array()),
+        F.array(fragment(_sheet(F.col("_sheet")), F.col("_row"), F.col("_xml"))),
     )
-    return union_all([_package(books, title), ends, fragments(placed, data)])
+    return placed.withColumn("_xml", xml).select("path", "size", F.inline(pieces))
+
+
+def _most_bytes(fields: Sequence[StructField]) -> Column:
+    """A close upper bound on the size of a row's XML."""
+    names = [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
+    texts = F.concat_ws(" ", *names)
+    markup = len(names) * _TEXT_CELL_BYTES + (len(fields) - len(names) + 1) * _OTHER_CELL_BYTES
+    return F.octet_length(texts) + F.regexp_count(texts, F.lit(_ESCAPED)) * _ESCAPE_BYTES + markup
 
 
-def _package(books: DataFrame, title: str) -> DataFrame:
+def _package(sheets: Column, title: str) -> list[Column]:
     def for_sheets(entry: Callable[[Column], Column]) -> Column:
-        return F.array_join(F.transform("sheets", entry), "")
+        return F.array_join(F.transform(sheets, entry), "")
 
     def tab(number: Column) -> Column:
         name = F.when(number == 1, title).otherwise(joined(f"{title} ", number))
@@ -109,7 +137,7 @@ def _package(books: DataFrame, title: str) -> DataFrame:
     views = "<bookViews><workbookView/></bookViews>"
     workbook = joined(start, views, "<sheets>", for_sheets(tab), "</sheets></workbook>")
     members = {"xl/workbook.xml": workbook, "xl/styles.xml": _STYLES}
-    return package(books, "xl/workbook.xml", types, relations, members)
+    return package("xl/workbook.xml", types, relations, members)
 
 
 def _sheet(number: Column, folder: str = "xl/") -> Column:

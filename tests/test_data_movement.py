@@ -1,7 +1,12 @@
 """How often, and how wide, rows are shuffled and stored. All rows are made up."""
 
+from xml.parsers.expat import ExpatError
+from zipfile import ZipFile
+
 import pytest
 
+from coursetrail.casefiles import archives, handover
+from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.sources.landing import log_table, with_log_date
 from tests.support.plans import steps_with, written_plans
 from tests.support.rows import HOUR, MINUTE, NOON, log_row, request_row, small_school, tally
@@ -22,3 +27,18 @@ def test_landed_rows_are_shuffled_once_and_written_once(spark, school, tmp_path,
     table.append_new(with_log_date(school.web_logs))
     assert len(plans) == 1 and steps_with(plans, "Exchange", "url") == 1
     assert tally(table.read(), "id") == {(1,): 1, (2,): 1, (3,): 1}
+
+
+def test_sheets_are_checked_and_read_without_a_tree(spark, tmp_path, monkeypatch):
+    rows = spark.range(3).selectExpr("1L AS request_id", "id AS at_us", "'é</row>' || id AS url")
+    owners = spark.sql("SELECT 1L AS request_id, 'ana' AS folder, 'ana' AS stem")
+    files = handover.case_files(owners)
+    handover.write_case_files([Output(ACTIVITY, rows, 3)], files, str(tmp_path))
+    monkeypatch.delattr(archives, "iterparse")
+    monkeypatch.setattr(archives, "_CHUNK_BYTES", 1)
+    with ZipFile(tmp_path / "cases/ana/ana-activity.xlsx") as book:
+        found = [dict(cells)["url"] for _, _, cells in archives._sheet_rows(book)]
+        (tmp_path / "cut").write_bytes(book.read("xl/worksheets/sheet1.xml")[:-5])
+    assert found == ["url", "é</row>0", "é</row>1", "é</row>2"]
+    with pytest.raises(ExpatError), (tmp_path / "cut").open("rb") as sheet:
+        list(archives._row_texts(sheet))
