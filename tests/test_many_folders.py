@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 from coursetrail.plans import exports
 from coursetrail.plans.audit import AuditRun, resume_audit
 from coursetrail.plans.custody import file_digests
-from coursetrail.plans.exports import ACTIVITY, SUBMISSIONS, Output
-from coursetrail.plans.readback import read_extracts
+from coursetrail.plans.exports import ACTIVITY, SUBMISSIONS, SUMMARY, Output
+from coursetrail.plans.readback import read_extracts, read_summaries
 from coursetrail.plans.refresh import refresh_activity_exports
 from coursetrail.streaming.audits import AuditQueue
 from tests.support.plans import shuffled_rows
@@ -128,3 +128,13 @@ def test_many_parquet_extracts_are_listed_and_read_by_tasks(spark, tmp_path):
     values = [{"assignment": text, "score": float("nan"), "attempt": 1} for text in TEXTS]
     values += [{"timestamp_est": time, "score": 0.1} for time in (datetime.min, datetime.max)]
     assert_read_back_by_tasks(spark, str(tmp_path), SUBMISSIONS, values)
+
+
+def test_summaries_are_listed_and_read_by_tasks(spark, tmp_path):
+    texts, owners = TEXTS[1:], numbered_owners(spark, 3)
+    lines = spark.createDataFrame(list(enumerate(texts, 1)), "line_no long, text string")
+    rows = owners.crossJoin(lines).selectExpr("request_id", "line_no", "'label' AS style", "text")
+    exports.export(Output(SUMMARY, rows, 3 * len(texts), 5), owners, str(tmp_path))
+    found = read_summaries(owners, str(tmp_path))
+    assert not [path for path in found.inputFiles() if "/folders/" in path]
+    assert mapping(found, "folder", "document") == {f"f{n}": "\n".join(texts) for n in range(3)}
