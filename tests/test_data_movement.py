@@ -8,7 +8,7 @@ import pytest
 from coursetrail.casefiles import archives, handover
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.sources.landing import log_table, with_log_date
-from tests.support.plans import steps_with, written_plans
+from tests.support.plans import physical_plan, steps_with, written_plans
 from tests.support.rows import HOUR, MINUTE, NOON, log_row, request_row, small_school, tally
 
 
@@ -42,3 +42,12 @@ def test_sheets_are_checked_and_read_without_a_tree(spark, tmp_path, monkeypatch
     assert found == ["url", "é</row>0", "é</row>1", "é</row>2"]
     with pytest.raises(ExpatError), (tmp_path / "cut").open("rb") as sheet:
         list(archives._row_texts(sheet))
+
+
+def test_a_large_batch_meets_the_stored_rows_by_its_keys_alone(spark, school, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, rows = log_table(spark, str(tmp_path)), with_log_date(school.web_logs)
+    table.append_new(rows.where("id = 1"))
+    new = table.unseen(rows, key_bytes=1 << 40)
+    assert steps_with([physical_plan(new)], "Exchange", "url") == 0
+    assert tally(new, "id") == {(2,): 1, (3,): 1}
