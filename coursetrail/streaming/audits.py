@@ -45,13 +45,14 @@ class LiveActivityLog(StreamJob):
 
     def apply(self, batch: DataFrame, batch_no: int) -> None:
         rows = activity_rows(self.tables.replace(web_logs=batch), self.scope, self.zone)
-        keyed = rows.withColumns(
+        # Digests don't compress, so they are added after the rows have been moved to be located.
+        keyed = enrich_geo(rows, self.ip_geo).withColumns(
             {
                 "digest": F.unhex(F.sha2(F.to_json(F.struct(*rows.columns)), 256)),
                 DAY: from_micros("at_us").cast("date"),
             }
         )
-        self.activity.append_new(enrich_geo(keyed, self.ip_geo))
+        self.activity.append_new(keyed)
 
     def result(self) -> DataFrame:
         """The activity log so far."""

@@ -6,8 +6,11 @@ from zipfile import ZipFile
 import pytest
 
 from coursetrail.casefiles import archives, handover
+from coursetrail.geo.resolve import RESOLVED_SCHEMA
 from coursetrail.plans.exports import ACTIVITY, Output
+from coursetrail.plans.requests import valid_requests
 from coursetrail.sources.landing import log_table, with_log_date
+from coursetrail.streaming.audits import LiveActivityLog
 from tests.support.plans import physical_plan, steps_with, written_plans
 from tests.support.rows import HOUR, MINUTE, NOON, log_row, request_row, small_school, tally
 
@@ -51,3 +54,19 @@ def test_a_large_batch_meets_the_stored_rows_by_its_keys_alone(spark, school, tm
     new = table.unseen(rows, key_bytes=1 << 40)
     assert steps_with([physical_plan(new)], "Exchange", "url") == 0
     assert tally(new, "id") == {(2,): 1, (3,): 1}
+
+
+@pytest.fixture
+def ip_geo(spark):
+    countries = {"home": "XA", "abroad": "XB"}
+    rows = [(ip, "primary", country, None, None, None) for ip, country in countries.items()]
+    return spark.createDataFrame(rows, RESOLVED_SCHEMA)
+
+
+def test_activity_moves_once_with_its_digests(school, ip_geo, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    job = LiveActivityLog(school, valid_requests(school.audit_requests), ip_geo, str(tmp_path))
+    plans = written_plans(monkeypatch)
+    job.apply(school.web_logs, 0)
+    assert steps_with(plans, "Exchange", "url", "digest") == 1
+    assert tally(job.result(), "country") == {("XA",): 2, ("XB",): 1}
