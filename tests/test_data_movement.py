@@ -70,3 +70,13 @@ def test_activity_moves_once_with_its_digests(school, ip_geo, tmp_path, configur
     job.apply(school.web_logs, 0)
     assert steps_with(plans, "Exchange", "url", "digest") == 1
     assert tally(job.result(), "country") == {("XA",): 2, ("XB",): 1}
+
+
+def test_workbook_rows_are_shuffled_once_and_never_as_xml(spark, tmp_path, monkeypatch):
+    rows = spark.range(3).selectExpr("id AS request_id", "id AS at_us", "string(id) AS url")
+    owners = spark.range(3).selectExpr("id AS request_id", "'f' || id folder", "'f' || id stem")
+    plans = []
+    monkeypatch.setattr(handover, "write_archives", lambda f, *_: plans.append(physical_plan(f)))
+    files = handover.case_files(owners)
+    handover.write_case_files([Output(ACTIVITY, rows, 3)], files, str(tmp_path))
+    assert steps_with(plans, "Exchange", "xml") == 0 and steps_with(plans, "Exchange", "url") == 1
