@@ -1,5 +1,6 @@
 """How often, and how wide, rows are shuffled and stored. All rows are made up."""
 
+from datetime import datetime
 from xml.parsers.expat import ExpatError
 from zipfile import ZipFile
 
@@ -9,6 +10,7 @@ from coursetrail.casefiles import archives, handover
 from coursetrail.geo.resolve import RESOLVED_SCHEMA
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.requests import valid_requests
+from coursetrail.plans.retention import retain_log
 from coursetrail.sources.landing import log_table, with_log_date
 from coursetrail.streaming.audits import LiveActivityLog
 from tests.support.plans import physical_plan, steps_with, written_plans
@@ -80,3 +82,10 @@ def test_workbook_rows_are_shuffled_once_and_never_as_xml(spark, tmp_path, monke
     files = handover.case_files(owners)
     handover.write_case_files([Output(ACTIVITY, rows, 3)], files, str(tmp_path))
     assert steps_with(plans, "Exchange", "xml") == 0 and steps_with(plans, "Exchange", "url") == 1
+
+
+def test_retention_holds_no_hash_table_of_whole_rows(school, tmp_path, monkeypatch):
+    plans = written_plans(monkeypatch)
+    counts = retain_log(school, school.audit_requests, datetime(2025, 9, 10), str(tmp_path))
+    assert steps_with(plans, "HashAggregate", "url") == 0
+    assert sorted(counts.collect()) == [("2025-09-09", 1, 0, 1, 1), ("2025-09-10", 2, 0, 0, 2)]
