@@ -2,15 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.functions.report_text import location_label
 from coursetrail.functions.times import LOCAL_ZONE, utc_to_local
-from coursetrail.geo.resolve import enrich_geo
-from coursetrail.operators.joins import lookup_join
-from coursetrail.storage.scratch import materialize
+from coursetrail.operators.joins import hybrid_join, salt_hot_keys, union_all
+from coursetrail.storage.layout import write_tasks
+from coursetrail.storage.scratch import materialize, materialize_counted
 from coursetrail.usage.sessions import SESSION, session_rows
 
 # People vary their hours and pages far more freely than their country or browser.
@@ -30,12 +30,7 @@ def session_anomalies(
     history that speaks against it. Each habit's surprise is averaged over the session's requests;
     ``score`` is their weighted sum and ``main_reason`` the habit that adds most to it.
     """
-    shown = materialize(_habits_shown(logs, ip_geo, zone))
-    habit = ["user_id", "habit"]
-    sessions = shown.groupBy(*habit).agg(*named(sessions="count(DISTINCT session_id)"))
-    surprises = lookup_join(shown.groupBy(*habit, "value").count(), sessions, habit).selectExpr(
-        *habit, "value", "ln(sessions / count) AS surprise"
-    )
+    shown, row_count = materialize_counted(_habits_shown(logs, ip_geo, zone))
     per_habit = {
         f"{name}_surprise": f"""ifnull(sum(surprise * requests) FILTER (WHERE habit = '{name}')
                                        / sum(requests) FILTER (WHERE habit = '{name}'), 0)"""
@@ -44,8 +39,8 @@ def session_anomalies(
     parts = {name: f"{weight}D * {name}_surprise" for name, weight in weights.items()}
     reasons = ", ".join(f"struct({part} AS part, '{name}' AS name)" for name, part in parts.items())
     scored = (
-        shown.join(surprises, [*habit, "value"])
-        .groupBy(*SESSION)
+        _with_surprise(shown, write_tasks(logs.sparkSession, row_count))
+        .groupBy(*SESSION, "_salt")
         .agg(
             *named(
                 started_at="min(first_time)",
@@ -53,6 +48,7 @@ def session_anomalies(
                 **per_habit,
             )
         )
+        .drop("_salt")
         .selectExpr("*", f"rint(1000 * ({' + '.join(parts.values())})) / 1000 AS score")
         .selectExpr("*", f"if(score > 0, array_max(array({reasons})).name, NULL) AS main_reason")
     )
@@ -60,24 +56,69 @@ def session_anomalies(
 
 
 def _habits_shown(logs: DataFrame, ip_geo: DataFrame, zone: str) -> DataFrame:
-    """The requests of each session per habit and hashed value. Unknown values are left out."""
-    habits = {
+    """The requests of each session per habit and hashed value. Unknown values are left out.
+
+    Texts are hashed before anything is shuffled. A session's rows are counted a day at a time, so
+    a robot's endless one is spread too. One row of each session and habit ``is_first``.
+    """
+    hour = F.hour(utc_to_local("timestamp", zone))
+    of_address = {
         "country": F.col("country"),
         "place": F.when(F.col("city") != "", location_label("city", "region", "country")),
+    }
+    of_request = {
         "browser": F.col("user_agent"),
-        "hours": F.floor(F.hour(utc_to_local("timestamp", zone)) / 3).cast("string"),
+        "hours": F.floor(hour / 3).cast("string"),
         "pages": F.col("web_application_controller"),
     }
-    hashes = (F.when(text != "", F.xxhash64(text)).alias(name) for name, text in habits.items())
+    habits, day = [*of_address, *of_request], [*SESSION, "day"]
+    places = ip_geo.select(F.col("ip").alias("remote_ip"), *_hashed(of_address))
+    rows = session_rows(logs).select(*SESSION, "id", "timestamp", "remote_ip", *_hashed(of_request))
+    tasks = write_tasks(logs.sparkSession, logs.count())
+    totals = named(requests="sum(requests)", first_time="min(first_time)")
+    by_value = Window.partitionBy(*SESSION, "habit").orderBy("value")
     return (
-        enrich_geo(session_rows(logs), ip_geo)
-        .select(*SESSION, "id", "timestamp", *hashes)
-        .groupBy(*SESSION, *habits)
+        hybrid_join(rows, places, "remote_ip")
+        .withColumn("day", F.col("timestamp").cast("date"))
+        .repartition(tasks, *day)
+        .groupBy(*day, *habits)
         .agg(*named(requests="count(DISTINCT id)", first_time="min(timestamp)"))
-        .unpivot([*SESSION, "requests", "first_time"], list(habits), "habit", "value")
+        .selectExpr("*", _one_per_habit(habits))
         .where("value IS NOT NULL")
+        .groupBy(*day, "habit", "value")
+        .agg(*totals)
+        .repartition(tasks, *SESSION)
         .groupBy(*SESSION, "habit", "value")
-        .agg(*named(requests="sum(requests)", first_time="min(first_time)"))
+        .agg(*totals)
+        .withColumn("is_first", F.row_number().over(by_value) == 1)
+    )
+
+
+def _hashed(texts: Mapping[str, Column]) -> list[Column]:
+    return [F.when(text != "", F.xxhash64(text)).alias(name) for name, text in texts.items()]
+
+
+def _one_per_habit(habits: list[str]) -> str:
+    """Unlike ``unpivot``, a generator lets Spark see that the rows are still partitioned."""
+    pairs = ", ".join(f"'{habit}', {habit}" for habit in habits)
+    return f"stack({len(habits)}, {pairs}) AS (habit, value)"
+
+
+def _with_surprise(shown: DataFrame, tasks: int) -> DataFrame:
+    """Add each value's ``surprise``, and leave a session's rows together under one ``_salt``.
+
+    A join by value would scatter them. Instead an account's profile is sent to its sessions, which
+    are dealt over several tasks if the account is busy.
+    """
+    value = ["user_id", "habit", "value"]
+    counts = shown.groupBy(*value).agg(*named(showing="count(*)", firsts="count_if(is_first)"))
+    sessions = F.sum("firsts").over(Window.partitionBy("user_id", "habit"))
+    profiles = counts.select(*value, F.ln(sessions / F.col("showing")).alias("surprise"))
+    return (
+        union_all(salt_hot_keys(shown, profiles, "user_id", "session_id", tasks))
+        .repartition(tasks, "user_id", "_salt")
+        .withColumn("surprise", F.max("surprise").over(Window.partitionBy(*value, "_salt")))
+        .where("session_id IS NOT NULL")
     )
 
 

@@ -8,10 +8,12 @@ import pytest
 
 from coursetrail.casefiles import archives, handover
 from coursetrail.geo.resolve import RESOLVED_SCHEMA
+from coursetrail.models.session_anomalies import session_anomalies
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.requests import valid_requests
 from coursetrail.plans.retention import retain_log
 from coursetrail.sources.landing import log_table, with_log_date
+from coursetrail.storage import layout
 from coursetrail.streaming.audits import LiveActivityLog
 from tests.support.plans import physical_plan, steps_with, written_plans
 from tests.support.rows import HOUR, MINUTE, NOON, log_row, request_row, small_school, tally
@@ -89,3 +91,14 @@ def test_retention_holds_no_hash_table_of_whole_rows(school, tmp_path, monkeypat
     counts = retain_log(school, school.audit_requests, datetime(2025, 9, 10), str(tmp_path))
     assert steps_with(plans, "HashAggregate", "url") == 0
     assert sorted(counts.collect()) == [("2025-09-09", 1, 0, 1, 1), ("2025-09-10", 2, 0, 0, 2)]
+
+
+def test_sessions_are_scored_without_moving_their_texts(school, ip_geo, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1)
+    plans = written_plans(monkeypatch)
+    scored = session_anomalies(school.web_logs, ip_geo)
+    assert steps_with(plans, "Exchange", "user_agent") == 0
+    assert sorted(tally(scored, "session_id", "log_rows", "score", "main_reason")) == [
+        ("abroad", 1, 1.386, "country"),
+        ("home", 2, 1.386, "country"),
+    ]
