@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import quoted
 from coursetrail.functions.geo_answers import UNRESOLVED, fallback_location, primary_location
-from coursetrail.operators.joins import hybrid_join, lookup_join, union_all
+from coursetrail.operators.joins import (
+    fits_broadcast,
+    hybrid_join,
+    lookup_join,
+    salt_hot_keys,
+    union_all,
+)
+from coursetrail.storage.scratch import materialize
 
 # The names under which a table may hold its address, and the columns added after it.
 ADDRESS_COLUMNS = ("ip", "remote_ip", "ip_at_submit")
@@ -113,8 +120,19 @@ def enrich_geo(rows: DataFrame, ip_geo: DataFrame) -> DataFrame:
     return joined.selectExpr(*columns[:split], *LOCATION_COLUMNS, *columns[split:])
 
 
-def with_country(logs: DataFrame, ip_geo: DataFrame) -> DataFrame:
-    """The timed log rows of a known user in a known ``country``."""
+def with_country(logs: DataFrame, ip_geo: DataFrame, tasks: int | None = None) -> DataFrame:
+    """The timed log rows of a known user in a known ``country``.
+
+    For a whole log the countries are stored, which shows their size. If they are too many to
+    broadcast, the join runs in so many ``tasks``, and a gateway's rows are spread by their share.
+    """
     countries = ip_geo.where("country <> ''").selectExpr("ip AS remote_ip", "country")
     timed = logs.where("user_id IS NOT NULL AND timestamp IS NOT NULL")
-    return lookup_join(timed, countries, ["remote_ip"])
+    if logs.isStreaming:
+        return lookup_join(timed, countries, ["remote_ip"])
+    if fits_broadcast(countries := materialize(countries)):
+        return timed.join(F.broadcast(countries), "remote_ip")
+    keys = ["remote_ip", "_salt"]
+    salted = salt_hot_keys(timed, countries, "remote_ip", "timestamp", tasks)
+    rows, table = (side.repartition(tasks, *keys) if tasks else side for side in salted)
+    return rows.join(table, keys).drop("_salt")

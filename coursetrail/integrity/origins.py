@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import named
 from coursetrail.functions.evidence import DEFAULT_RULES, NEARBY_TIER, MatchRules
-from coursetrail.functions.times import HOUR_US, MINUTE_US, from_micros, to_micros
+from coursetrail.functions.times import HOUR_US, MINUTE_US, floor_to, from_micros, to_micros
 from coursetrail.geo.resolve import enrich_geo, with_country
 from coursetrail.matching.best import best_match
 from coursetrail.matching.inputs import with_submit_time
 from coursetrail.operators.joins import lookup_join, measured_keys, union_all
 from coursetrail.operators.running import highest, total, with_running
+from coursetrail.storage.layout import write_tasks
 from coursetrail.storage.scratch import materialize
 
 _CLIENT = ("remote_ip", "user_agent")
@@ -18,13 +19,21 @@ _TRAITS = {"new_address": "remote_ip", "new_agent": "user_agent", "new_country":
 
 
 def rapid_country_changes(logs: DataFrame, ip_geo: DataFrame, minutes: int = 60) -> DataFrame:
-    """Web requests made from another country than the user's last, at most ``minutes`` later."""
-    located = with_country(logs, ip_geo).select(
+    """Web requests made from another country than the user's last, at most ``minutes`` later.
+
+    One shuffle by user and hour serves both to drop copies and to order the rows. Its tasks follow
+    the size of the log, so the share that each has to hold doesn't grow.
+    """
+    tasks = write_tasks(logs.sparkSession, logs.count())
+    located = with_country(logs, ip_geo, tasks).select(
         "user_id", to_micros("timestamp").alias("at_us"), "id", "country"
     )
+    # An hour that cannot be null is taken for the chunk as it is, and so keeps this shuffle.
+    hourly = located.withColumn("hour", F.coalesce(floor_to("at_us", HOUR_US), F.lit(0)))
+    once = hourly.repartition(tasks, "user_id", "hour").distinct()
     previous = {"previous": highest("struct(at_us, id, country)")}
     return (
-        with_running(located.distinct(), ["user_id"], ["at_us", "id"], before=previous)
+        with_running(once, ["user_id"], ["at_us", "id"], before=previous, chunk=F.col("hour"))
         .where(f"country <> previous.country AND at_us - previous.at_us <= {minutes * MINUTE_US}")
         .withColumn("log_time", from_micros("at_us"))
         .selectExpr(

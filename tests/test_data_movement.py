@@ -8,6 +8,7 @@ import pytest
 
 from coursetrail.casefiles import archives, handover
 from coursetrail.geo.resolve import RESOLVED_SCHEMA
+from coursetrail.integrity.origins import rapid_country_changes
 from coursetrail.models.session_anomalies import session_anomalies
 from coursetrail.plans.exports import ACTIVITY, Output
 from coursetrail.plans.requests import valid_requests
@@ -102,3 +103,16 @@ def test_sessions_are_scored_without_moving_their_texts(school, ip_geo, no_broad
         ("abroad", 1, 1.386, "country"),
         ("home", 2, 1.386, "country"),
     ]
+
+
+def test_country_changes_get_tasks_by_the_logs_size(spark, ip_geo, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 100)
+    logs = spark.range(4000).selectExpr(
+        "id",
+        "id DIV 2000 AS user_id",
+        "TIMESTAMP_NTZ'2025-09-01' + id * INTERVAL 30 MINUTES AS timestamp",
+        "if(id % 2 = 0, 'home', 'abroad') AS remote_ip",
+    )
+    changes = rapid_country_changes(logs, ip_geo)
+    shares = tally(changes.selectExpr("spark_partition_id() AS task"))
+    assert shares.total() == 3998 and max(shares.values()) < 200
