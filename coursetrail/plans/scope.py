@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.columns import ColumnOrName, as_column, named
@@ -17,6 +17,9 @@ from coursetrail.storage.scratch import materialize_measured
 BROADCAST_BYTES = 128 << 20
 SLOTS = 16
 
+# Up to so many ranges of one user are simply all tried on each of that user's rows.
+FEW_RANGES = 16
+
 _FIXED_ROW_BYTES = 80
 _USER_ROW_BYTES = 24
 
@@ -50,7 +53,8 @@ class AuditScope:
     The measurements become literal filters, which reach the scan and prune date partitions, and
     they decide whether the scope is small enough to broadcast. Joins are on the user and a slot,
     the day modulo ``SLOTS``. That keeps short ranges away from most of a very active user's rows,
-    while even a range of decades is copied only ``SLOTS`` times.
+    while even a range of decades is copied only ``SLOTS`` times. In a broadcast, a user with no
+    more than ``FEW_RANGES`` has a single slot, so that about a million such ranges fit.
 
     A scope too large to broadcast is joined by shuffle, with each busy user salted by their share.
     The rows are first reduced at their scan to the audited users, whose ids take far less room. If
@@ -62,14 +66,18 @@ class AuditScope:
     ) -> None:
         ranges = requests.select("request_id", "username", "start_utc", "end_utc")
         accounts = select_logins(pseudonyms, ranges).withColumns(
-            {"start_us": to_micros("start_utc"), "end_us": to_micros("end_utc")}
+            {
+                "start_us": to_micros("start_utc"),
+                "end_us": to_micros("end_utc"),
+                "crowded": F.count("*").over(Window.partitionBy("user_id")) > FEW_RANGES,
+            }
         )
         row_bytes = f"({_FIXED_ROW_BYTES} + octet_length(username))"
         slots = f"least(abs(end_us - start_us) DIV {DAY_US} + 2, {SLOTS})"
         self._accounts, self._extent = materialize_measured(
             accounts,
-            size=f"ifnull(sum({row_bytes}), 0)",
-            slots_size=f"ifnull(sum({row_bytes} * {slots}), 0)",
+            crowded_size=f"ifnull(sum(if(crowded, {row_bytes}, 0)), 0)",
+            slots_size=f"ifnull(sum({row_bytes} * if(crowded, {slots}, 1)), 0)",
             users_size=f"count(*) * {_USER_ROW_BYTES}",
             start_us="ifnull(min(start_us), 0)",
             end_us="ifnull(max(end_us), 0)",
@@ -91,15 +99,20 @@ class AuditScope:
 
     def _join(self, rows: DataFrame, time: str, margin_minutes: int, how: str) -> DataFrame:
         margin_us = margin_minutes * MINUTE_US
-        rows, slots = self._within_extent(rows, time, margin_us), self._slots(margin_minutes)
-        same_slot = f"user_id = _user_id AND pmod(unix_date(CAST({time} AS date)), {SLOTS}) = _slot"
-        condition = F.expr(same_slot) & in_time_range(time, "_start", "_end")
-        margin_size = self._extent["size"] * math.ceil(2 * margin_us / DAY_US)
+        rows = self._within_extent(rows, time, margin_us)
+        slot = f"pmod(unix_date(CAST({time} AS date)), {SLOTS})"
+        condition = F.expr("user_id = _user_id") & in_time_range(time, "_start", "_end")
+        margin_size = self._extent["crowded_size"] * math.ceil(2 * margin_us / DAY_US)
         if self._extent["slots_size"] + margin_size <= self._broadcast_bytes:
-            slots = F.broadcast(slots)
+            slots = F.broadcast(self._slots(margin_minutes, by_day="crowded"))
+            if self._extent["crowded_size"]:
+                crowded = self._accounts.where("crowded").selectExpr("user_id", "true AS _crowded")
+                rows = rows.join(F.broadcast(crowded.distinct()), "user_id", "left")
+                condition &= F.expr(f"if(_crowded, {slot}, 0) = _slot")
         else:
+            slots = self._slots(margin_minutes, by_day="true")
             rows, slots = salt_hot_keys(self._of_audited_users(rows), slots, "user_id", time)
-            condition &= F.expr("_salt = _slot_salt")
+            condition &= F.expr(f"{slot} = _slot AND _salt = _slot_salt")
         renamed = slots.withColumnsRenamed({"user_id": "_user_id", "_salt": "_slot_salt"})
         return rows.join(renamed, condition, how)
 
@@ -113,7 +126,8 @@ class AuditScope:
         audited = BloomFilter.of(users, "user_id", count, room)
         return lambda rows: audited.admit(rows, "user_id")
 
-    def _slots(self, margin_minutes: int) -> DataFrame:
+    def _slots(self, margin_minutes: int, by_day: str) -> DataFrame:
+        """Ranges that meet the condition ``by_day`` are in their days' slots, the others in 0."""
         first_day, last_day = "unix_date(CAST(_start AS date))", "unix_date(CAST(_end AS date))"
         days = f"sequence({first_day}, least({last_day}, {first_day} + {SLOTS - 1}))"
         widened = self._accounts.where("start_utc < end_utc").selectExpr(
@@ -121,12 +135,12 @@ class AuditScope:
             "username",
             "login_rows",
             "user_id",
+            f"{by_day} AS _by_day",
             f"start_utc - INTERVAL {margin_minutes} MINUTES AS _start",
             f"end_utc + INTERVAL {margin_minutes} MINUTES AS _end",
         )
-        return widened.selectExpr("*", f"explode({days}) AS _day").selectExpr(
-            "*", f"pmod(_day, {SLOTS}) AS _slot"
-        )
+        copied = widened.selectExpr("*", f"explode(if(_by_day, {days}, array(0))) AS _day")
+        return copied.selectExpr("*", f"pmod(_day, {SLOTS}) AS _slot")
 
     def _within_extent(self, rows: DataFrame, time: str, margin_us: int) -> DataFrame:
         start = from_micros(F.lit(self._extent["start_us"] - margin_us))
