@@ -10,7 +10,7 @@ from coursetrail.plans.activity import activity_rows
 from coursetrail.plans.exports import ACTIVITY, KINDS, SUBMISSIONS, SUMMARY, Output
 from coursetrail.plans.forensics import forensic_rows, listed_submissions
 from coursetrail.plans.options import DEFAULT_OPTIONS, AuditOptions
-from coursetrail.plans.report import count_lines, summary_lines
+from coursetrail.plans.report import count_lines, report_input, summary_lines
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.scratch import materialize, materialize_counted
@@ -25,7 +25,8 @@ def prepare_outputs(
     """The outputs of the given kinds for some valid requests, ready to be written.
 
     Each extract is computed once and stored, as sorting, counting and the summary all read it. The
-    addresses of both extracts are resolved together, each once, and no others are.
+    addresses of both extracts are resolved together, each once, and no others are. For summaries
+    without their extract, the columns that no report shows are neither shuffled nor stored.
     """
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"kinds must be one or more of {', '.join(KINDS)}, not {list(kinds)}")
@@ -34,7 +35,9 @@ def prepare_outputs(
     if ACTIVITY in kinds:
         extracts[ACTIVITY] = materialize_counted(activity_rows(tables, scope, options.zone))
     if SUBMISSIONS in kinds or SUMMARY in kinds:
-        extracts[SUBMISSIONS] = materialize_counted(forensic_rows(tables, scope, options))
+        listed = forensic_rows(tables, scope, options)
+        needed = listed if SUBMISSIONS in kinds else report_input(listed)
+        extracts[SUBMISSIONS] = materialize_counted(needed)
 
     resolve = options.resolver or recorded_answers(tables.geo_primary, tables.geo_fallback)
     ip_geo = materialize(resolve(distinct_ips(*(rows for rows, _ in extracts.values()))))

@@ -77,6 +77,12 @@ def normalize_report_input(rows: DataFrame, keep: Sequence[str] = ("request_id",
     )
 
 
+def report_input(rows: DataFrame) -> DataFrame:
+    """Just the request and the columns that :func:`normalize_report_input` can draw on."""
+    sources = {name for names in _FIELD_SOURCES.values() for name in names}
+    return rows.select("request_id", *(name for name in rows.columns if name.lower() in sources))
+
+
 def _wall_clock(rows: DataFrame, name: str | None) -> Column:
     if name is None:
         return F.expr("CAST(NULL AS timestamp_ntz)")
