@@ -16,6 +16,7 @@ from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.landing import log_table, with_log_date
 from coursetrail.sources.tables import Tables
 from coursetrail.storage.daily_table import DAY
+from coursetrail.storage.layout import write_tasks
 from coursetrail.storage.scratch import discarding_intermediates, materialize
 
 
@@ -45,7 +46,9 @@ def retain_log(
         if not retained.read().where(is_old).join(held, "id", "left_anti").isEmpty():
             raise ValueError(f"The log under {root} holds expired rows; choose a new root")
         retained.append_new(logs.where(~is_old).unionByName(held))
-    before = logs.groupBy(DAY).agg(F.count_distinct("id").alias("rows_before"))
+    # Ids are dealt out before they are compared, so no task's table of them grows with the log.
+    ids = logs.select(DAY, "id").repartition(write_tasks(spark, logs.count()), DAY, "id")
+    before = ids.groupBy(DAY).agg(F.count_distinct("id").alias("rows_before"))
     stored = F.count_if(is_old).alias("rows_held"), F.count("*").alias("rows_after")
     return (
         before.join(retained.read().groupBy(DAY).agg(*stored), DAY, "left")

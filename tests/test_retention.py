@@ -7,6 +7,8 @@ import pytest
 from coursetrail import cli
 from coursetrail.plans.retention import retain_log
 from coursetrail.sources.landing import log_table
+from coursetrail.storage import layout
+from tests.support.plans import physical_plan
 from tests.support.rows import MICROSECOND, MINUTE, log_row, request_row, small_school, tally
 
 START, END = datetime(2025, 8, 26, 4), datetime(2025, 12, 1, 5)
@@ -66,3 +68,14 @@ def test_the_command_run_again_with_a_zoned_cutoff_adds_nothing(spark, folder, c
 def test_a_root_with_expired_rows_is_refused(school, folder, counts):
     with pytest.raises(ValueError, match="holds expired rows"):
         retain_log(school, school.audit_requests, CUTOFF + MINUTE, str(folder / "new"))
+
+
+def test_ids_are_compared_in_as_many_tasks_as_the_log_needs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 10)
+    logs = [log_row(n) for n in range(100)] * 2
+    school = small_school(spark, tmp_path / "in", web_logs=logs, audit_requests=[request_row(1)])
+    counts = retain_log(school, school.audit_requests, CUTOFF, str(tmp_path / "out"))
+    steps = [step for step in physical_plan(counts).split("\n\n") if "id#" in step]
+    first = next(step for step in steps if ") Exchange" in step or ") HashAggregate" in step)
+    assert ") Exchange" in first and f", {layout.write_tasks(spark, len(logs))})" in first
+    assert counts.collect() == [("2025-09-10", 100, 0, 100, 100)]
