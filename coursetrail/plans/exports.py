@@ -81,6 +81,14 @@ class Output(NamedTuple):
     file_format: str | None = None
 
 
+class _Cut(NamedTuple):
+    """Rows with their ``part`` and ``sort_key``, the columns to write, and a row for each part."""
+
+    rows: DataFrame
+    columns: list[str]
+    parts: DataFrame
+
+
 def folder_owners(requests: DataFrame) -> DataFrame:
     """The latest valid request for each folder, with the folder's ``stem`` on disk."""
     latest = first_per_key(requests, ["folder"], [F.desc("request_id")])
@@ -154,7 +162,12 @@ def export(output: Output, owners: DataFrame, root: str) -> None:
 
 def export_table(output: Output, owners: DataFrame, root: str, file_format: str) -> None:
     """Write an extract per folder as CSV or Parquet, ascending by the UTC time ``at_us``."""
-    _deliver(order_by_time(output), extract_columns(output), output, owners, root, file_format)
+    sizes = output.rows.groupBy("request_id").count()
+    # The sizes tell the parts, so long extracts aren't put in order a second time to list them.
+    numbers = f"explode(sequence(0L, (count - 1) DIV {output.rows_per_part})) AS part"
+    parts = sizes.selectExpr("request_id", numbers)
+    cut = _Cut(order_by_time(output), extract_columns(output), parts)
+    _deliver(cut, output, owners, root, file_format)
 
 
 def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
@@ -165,7 +178,8 @@ def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
         "line_no AS sort_key",
         f"{_MARKDOWN} AS line",
     )
-    _deliver(lines, ["line"], output, owners, root, "text")
+    parts = lines.select("request_id", "part").distinct()
+    _deliver(_Cut(lines, ["line"], parts), output, owners, root, "text")
 
 
 def narrowed(output: Output, owners: DataFrame, row_count: int) -> Output:
@@ -214,23 +228,21 @@ def folders_under(root: str) -> str:
     return f"{root}/folders"
 
 
-def _deliver(
-    rows: DataFrame, columns: list[str], output: Output, owners: DataFrame, root: str, form: str
-) -> None:
+def _deliver(cut: _Cut, output: Output, owners: DataFrame, root: str, form: str) -> None:
     """Write the owners' rows, with whole parts to a task."""
     places, ways = _begin(output, owners, root, form)
     tasks = write_tasks(owners.sparkSession, output.row_count)
     if _BY_PART in ways:
-        parts = _in_parts(rows, places.where(F.col("way") == _BY_PART), tasks, form)
-        _write_parts(parts, columns, root, form)
+        parts = _in_parts(cut, places.where(F.col("way") == _BY_PART), tasks, form)
+        _write_parts(parts, cut.columns, root, form)
     if _SWAPPED in ways:
         swapped = places.where(F.col("way") == _SWAPPED)
         ordered = (
-            _owned_by(rows, swapped)
+            _owned_by(cut.rows, swapped)
             .join(swapped, "request_id")
             .repartitionByRange(tasks, "folder", "part")
             .sortWithinPartitions("folder", "output", "part", "sort_key")
-            .select("folder", "output", *columns)
+            .select("folder", "output", *cut.columns)
         )
         options = CSV_OPTIONS if form == "csv" else {}
         _swap_in(ordered, root, form, maxRecordsPerFile=output.rows_per_part, **options)
@@ -296,7 +308,7 @@ def _over_earlier_files(places: DataFrame, output: Output, root: str, form: str)
     )
 
 
-def _in_parts(rows: DataFrame, places: DataFrame, tasks: int, form: str) -> DataFrame:
+def _in_parts(cut: _Cut, places: DataFrame, tasks: int, form: str) -> DataFrame:
     """The rows of some places in the order of their files, each with the ``path`` of its file.
 
     A path travels with its part's rows as one further row. A join would shuffle the rows again,
@@ -305,12 +317,12 @@ def _in_parts(rows: DataFrame, places: DataFrame, tasks: int, form: str) -> Data
     file = ["request_id", "part"]
     number = "lpad(part, greatest(5, length(part)), '0')"
     name = f"'part-' || {number} || '-' || series || '.c000.{ENDINGS[form]}'"
-    parts = rows.select(*file).distinct().join(places, "request_id")
+    parts = cut.parts.join(places, "request_id")
     paths = parts.selectExpr(*file, f"'folders/' || place || '/' || {name} AS _path")
     in_order = Window.partitionBy(*file).orderBy("sort_key")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        union_all([rows, paths])
+        union_all([cut.rows, paths])
         .repartition(tasks, *file)
         .withColumn("path", F.max("_path").over(whole))
         .where("_path IS NULL AND path IS NOT NULL")
