@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.functions.times import LOCAL_ZONE, to_micros
+from coursetrail.functions.times import HOUR_US, LOCAL_ZONE, floor_to, to_micros
 from coursetrail.geo.resolve import enrich_geo
 from coursetrail.operators.joins import fits_broadcast, lookup_join
 from coursetrail.operators.localize import localize_timestamps
 from coursetrail.plans.scope import AuditScope
 from coursetrail.sources.tables import Tables
+from coursetrail.storage.layout import write_tasks
 
 # For each id on a log row: the table it points to, and the labels taken from there.
 _LABELS = {
@@ -55,10 +56,20 @@ def activity_rows(tables: Tables, scope: AuditScope, zone: str = LOCAL_ZONE) ->
 
     Rows are compared before their time is localized, so two requests that are an hour apart on the
     night the clocks go back both stay.
+
+    Copies are dropped in tasks of a moderate number of rows, for which the log is read twice. A
+    request's rows of one hour stay together. They repeat most of their texts, so they take far less
+    room in this and any later shuffle than if they were scattered.
     """
     covered = scope.join_logins(tables.web_logs, "timestamp")
-    distinct = project_activity(label_activity(covered, tables)).distinct()
-    return localize_timestamps(distinct.withColumn("at_us", to_micros("timestamp_est")), zone)
+    distinct = (
+        project_activity(label_activity(covered, tables))
+        .withColumn("at_us", to_micros("timestamp_est"))
+        .withColumn("_hour", floor_to("at_us", HOUR_US))
+        .repartition(write_tasks(covered.sparkSession, covered.count()), "request_id", "_hour")
+        .distinct()
+    )
+    return localize_timestamps(distinct.drop("_hour"), zone)
 
 
 def label_activity(logs: DataFrame, tables: Tables) -> DataFrame:
