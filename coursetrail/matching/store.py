@@ -7,7 +7,7 @@ from coursetrail.functions.evidence import DEFAULT_RULES, MatchRules
 from coursetrail.functions.times import to_micros
 from coursetrail.matching.best import best_match
 from coursetrail.matching.candidates import candidate_order
-from coursetrail.matching.inputs import with_submit_time
+from coursetrail.matching.inputs import logs_worth_matching, with_submit_time
 from coursetrail.operators.joins import union_all
 from coursetrail.operators.nearest import near_any
 from coursetrail.operators.ranking import first_per_key
@@ -36,13 +36,15 @@ class MatchStore:
         Only rows that change are written, so the same refresh can be run twice.
         """
         arrived = with_submit_time(new_eligible).select(*_SUBMISSION)
-        nearby = near_any(_timed(all_logs), arrived, ["user_id"], self.rules.window_us)
+        thinned = logs_worth_matching(all_logs, new_eligible, self.rules)
+        nearby = near_any(_timed(thinned), arrived, ["user_id"], self.rules.window_us)
         found = best_match(arrived, nearby, self.rules)
         if not self.table.version:
             self.table.merge(found)
             return
         held = materialize(self._stored_near(new_logs))
-        challengers = best_match(held.select(*_SUBMISSION), new_logs, self.rules)
+        rivals = logs_worth_matching(new_logs, held, self.rules)
+        challengers = best_match(held.select(*_SUBMISSION), rivals, self.rules)
         contest = union_all([found, challengers, held.withColumn("is_stored", F.lit(True))])
         order = [*candidate_order(), F.asc_nulls_last("is_stored")]
         winners = first_per_key(contest, ["submission_id"], order)
