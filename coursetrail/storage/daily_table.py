@@ -59,14 +59,17 @@ class DailyTable:
     def append_new(self, rows: DataFrame) -> list[date]:
         """Store the rows that aren't stored yet, and return the days that ``rows`` touch.
 
-        Whole rows are shuffled once, unless very many of them are stored already. ``rows`` are read
-        more than once, and must be the same each time.
+        Whole rows are shuffled once, unless very many of them are stored already. Only those on
+        days that the table has are compared with it. ``rows`` are read more than once, and must be
+        the same each time.
         """
         with discarding_intermediates(self.spark):
             arrived = cheap_to_reread(rows)
             days = self._measure_days(arrived)
             if days:
-                new = self._unseen(arrived, days, sum(day.key_bytes for day in days))
+                present = set(files.children(self.spark, self.path))
+                met = [day for day in days if f"{DAY}={_EPOCH + timedelta(day.number)}" in present]
+                new = self._unseen(arrived, met, sum(day.key_bytes for day in met))
                 self._append(new, write_tasks(self.spark, sum(day.row_count for day in days)))
         return _dates(day.number for day in days)
 
@@ -91,8 +94,10 @@ class DailyTable:
 
     def _unseen(self, arrived: DataFrame, days: list[Row], key_bytes: int) -> DataFrame:
         keys, in_spans = list(self.keys), in_spans_sql(self._order[0], [day[:4] for day in days])
-        stored = self.read(_dates(day.number for day in days)).where(in_spans)
-        copies = stored.join(broadcast_if_small(arrived.select(keys), key_bytes), keys, "left_semi")
+        numbers = [day.number for day in days]
+        stored = self.read(_dates(numbers)).where(in_spans)
+        sought = arrived.where(F.unix_date(DAY).isin(numbers)).select(keys)
+        copies = stored.join(broadcast_if_small(sought, key_bytes), keys, "left_semi")
         # Even a large batch mostly repeats few stored rows, and then stays where it is.
         if is_small(key_bytes):
             known = F.broadcast(copies.select(keys))
