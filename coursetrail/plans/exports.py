@@ -23,7 +23,7 @@ from coursetrail.plans.options import ROWS_PER_PART
 from coursetrail.storage.keyed_table import KeyedTable
 from coursetrail.storage.layout import write_tasks
 from coursetrail.storage.part_writer import write_lines, write_parquet
-from coursetrail.storage.scratch import materialize_counted, materialize_measured
+from coursetrail.storage.scratch import materialize, materialize_counted, materialize_measured
 from coursetrail.storage.walk import list_files
 
 ACTIVITY, SUBMISSIONS, SUMMARY = "activity", "submissions", "summary"
@@ -82,11 +82,12 @@ class Output(NamedTuple):
 
 
 class _Cut(NamedTuple):
-    """Rows with their ``part`` and ``sort_key``, the columns to write, and a row for each part."""
+    """Rows with ``part`` and ``sort_key``, the columns to write, all parts and all row counts."""
 
     rows: DataFrame
     columns: list[str]
     parts: DataFrame
+    sizes: DataFrame
 
 
 def folder_owners(requests: DataFrame) -> DataFrame:
@@ -162,11 +163,13 @@ def export(output: Output, owners: DataFrame, root: str) -> None:
 
 def export_table(output: Output, owners: DataFrame, root: str, file_format: str) -> None:
     """Write an extract per folder as CSV or Parquet, ascending by the UTC time ``at_us``."""
-    sizes = output.rows.groupBy("request_id").count()
+    sizes = _sizes(output)
+    if output.row_count > output.rows_per_part:
+        sizes = materialize(sizes)
     # The sizes tell the parts, so long extracts aren't put in order a second time to list them.
     numbers = f"explode(sequence(0L, (count - 1) DIV {output.rows_per_part})) AS part"
     parts = sizes.selectExpr("request_id", numbers)
-    cut = _Cut(order_by_time(output), extract_columns(output), parts)
+    cut = _Cut(order_by_time(output, sizes), extract_columns(output), parts, sizes)
     _deliver(cut, output, owners, root, file_format)
 
 
@@ -179,7 +182,7 @@ def export_summaries(output: Output, owners: DataFrame, root: str) -> None:
         f"{_MARKDOWN} AS line",
     )
     parts = lines.select("request_id", "part").distinct()
-    _deliver(_Cut(lines, ["line"], parts), output, owners, root, "text")
+    _deliver(_Cut(lines, ["line"], parts, _sizes(output)), output, owners, root, "text")
 
 
 def narrowed(output: Output, owners: DataFrame, row_count: int) -> Output:
@@ -187,16 +190,17 @@ def narrowed(output: Output, owners: DataFrame, row_count: int) -> Output:
     return output._replace(rows=_owned_by(output.rows, owners), row_count=row_count)
 
 
-def order_by_time(output: Output) -> DataFrame:
+def order_by_time(output: Output, sizes: DataFrame | None = None) -> DataFrame:
     """The rows with their UTC time as ``sort_key``, and the ``part`` that their position is in.
 
-    Positions are worked out only in the extracts that have more than one part.
+    Positions are worked out only in the extracts that have more than one part. ``sizes`` has the
+    ``count`` of each request's rows, if that is known already.
     """
     rows, limit = output.rows, output.rows_per_part
     uncut = rows.selectExpr("*", "at_us AS sort_key", "0L AS part")
     if output.row_count <= limit:
         return uncut
-    sizes = rows.groupBy("request_id").count()
+    sizes = _sizes(output) if sizes is None else sizes
     long = measured_keys(sizes.where(F.col("count") > limit), ["request_id"])
     if long.isEmpty():
         return uncut
@@ -228,9 +232,13 @@ def folders_under(root: str) -> str:
     return f"{root}/folders"
 
 
+def _sizes(output: Output) -> DataFrame:
+    return output.rows.groupBy("request_id").count()
+
+
 def _deliver(cut: _Cut, output: Output, owners: DataFrame, root: str, form: str) -> None:
     """Write the owners' rows, with whole parts to a task."""
-    places, ways = _begin(output, owners, root, form)
+    places, ways = _begin(output, cut.sizes, owners, root, form)
     tasks = write_tasks(owners.sparkSession, output.row_count)
     if _BY_PART in ways:
         parts = _in_parts(cut, places.where(F.col("way") == _BY_PART), tasks, form)
@@ -252,7 +260,9 @@ def _deliver(cut: _Cut, output: Output, owners: DataFrame, root: str, form: str)
         _swap_in(blanked.selectExpr("folder", "output", "string(NULL) AS blank"), root, "csv")
 
 
-def _begin(output: Output, owners: DataFrame, root: str, form: str) -> tuple[DataFrame, list[str]]:
+def _begin(
+    output: Output, sizes: DataFrame, owners: DataFrame, root: str, form: str
+) -> tuple[DataFrame, list[str]]:
     """Note the outputs as begun, and give each its ``way`` and the ``series`` in its file names."""
     begun = KeyedTable(owners.sparkSession, f"{root}/begun", "output string", ["output"])
     wanted = owners.withColumn("place", output_place("stem", output.kind)).selectExpr(
@@ -271,12 +281,14 @@ def _begin(output: Output, owners: DataFrame, root: str, form: str) -> tuple[Dat
     if not repeated:
         return places, [_BY_PART]
     places, found = materialize_measured(
-        _over_earlier_files(places, output, root, form), ways="collect_set(way)"
+        _over_earlier_files(places, output, sizes, root, form), ways="collect_set(way)"
     )
     return places, list(found["ways"])
 
 
-def _over_earlier_files(places: DataFrame, output: Output, root: str, form: str) -> DataFrame:
+def _over_earlier_files(
+    places: DataFrame, output: Output, sizes: DataFrame, root: str, form: str
+) -> DataFrame:
     """An output keeps its series if all its files are parts of that series that it writes again."""
     name = rf"r'\Apart-([0-9]{{5,18}})-([0-9a-f]{{32}})\.c000\.{ENDINGS[form]}\z'"
     found = (
@@ -303,7 +315,7 @@ def _over_earlier_files(places: DataFrame, output: Output, root: str, form: str)
     series = "ifnull(earlier_series, series) AS series"
     return (
         places.join(found, "place", "left")
-        .join(output.rows.groupBy("request_id").count(), "request_id", "left")
+        .join(sizes, "request_id", "left")
         .selectExpr("request_id", "place", "folder", "output", way, series)
     )
 

@@ -2,7 +2,7 @@
 
 from coursetrail.plans import exports
 from coursetrail.plans.exports import ACTIVITY, Output
-from tests.support.plans import physical_plan, steps_with
+from tests.support.plans import physical_plan, steps_with, written_plans
 
 
 def two_owners(spark):
@@ -27,3 +27,16 @@ def test_a_long_extract_is_put_in_order_once(spark, tmp_path, monkeypatch):
     assert steps_with(plans, "Window", "tie") == 1
     assert values_in(tmp_path, "f0") == [[6, 5, 4], [3, 2, 1], [0]]
     assert values_in(tmp_path, "f1") == [[9, 8, 7]]
+
+
+def test_taking_folders_over_counts_the_rows_once(spark, tmp_path, monkeypatch):
+    def deliver(first):
+        rows = spark.range(6).selectExpr("id % 2 AS request_id", "id AS at_us", f"id + {first} n")
+        exports.export(Output(ACTIVITY, rows, 6, 3), two_owners(spark), str(tmp_path))
+
+    deliver(0)
+    plans = written_plans(monkeypatch)
+    deliver(10)
+    assert sum("Range (0, 6," in plan for plan in plans) == 1
+    assert values_in(tmp_path, "f0") == [[10, 12, 14]]
+    assert values_in(tmp_path, "f1") == [[11, 13, 15]]
